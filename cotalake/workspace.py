@@ -1,0 +1,73 @@
+"""Intermediate results that survive the loss of an executor.
+
+Everything is kept in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cotalake.sources.catalog import Table, create_database
+from cotalake.sources.files import StoragePath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, made ready for checkpoints.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="cotalake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and cut its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the actions of one block. Lost blocks are recomputed from its lineage."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
+class Workspace:
+    """A new folder and database for the outputs of one run, gone when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._name = f"run_{uuid.uuid4().hex}"
+        self._root = StoragePath(spark, shared_folder(spark)) / self._name
+        self._root.create_temporary_folder()
+
+    def folder(self, name: str) -> str:
+        """The path of a folder inside the workspace."""
+        return f"{self._root}/{name}"
+
+    @cached_property
+    def database(self) -> str:
+        """The name of the workspace's own database."""
+        create_database(self._spark, self._name, self.folder("database"))
+        return self._name
+
+    def table(self, name: str, partition_by: tuple[str, ...] = ()) -> Table:
+        """Where a catalog table of this name would be published."""
+        return Table(self.database, name, self.folder(name), partition_by)

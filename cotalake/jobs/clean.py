@@ -22,17 +22,20 @@ from cotalake.workspace import materialize
 FILE_ORIGIN = schema_of(file_id=LONG, line_no=INT, listed_on=DATE)
 
 
-def load_files(files: DataFrame, listing: Listing, report_folder: str) -> DataFrame:
+def load_files(
+    files: DataFrame, listing: Listing, report_folder: str, fail_on_rejects: bool = False
+) -> DataFrame:
     """The text records of the handed-over files of one kind. Files that do not fit are reported.
 
     Args:
         files: ``file_id``, ``kind`` and ``csv_text``. Further columns pass on to the records.
         listing: The kind to load, whose header each file must have.
         report_folder: Where to list the refused files with their reason.
+        fail_on_rejects: Raise if a file is refused.
     """
     keep = [name for name in files.columns if name not in ("file_id", "kind", "csv_text")]
     checked = materialize(check_files(files.where(F.col("kind") == listing.kind)))
-    write_report(rejected(checked), report_folder, f"{listing.kind} files")
+    write_report(rejected(checked), report_folder, f"{listing.kind} files", fail_on_rejects)
     return file_records(checked, listing, keep)
 
 
@@ -43,6 +46,7 @@ def run_clean(
     output_folder: str,
     origin: StructType | None = None,
     report_folder: str | None = None,
+    fail_on_rejects: bool = False,
 ) -> DataFrame:
     """Export text CSV listings as numbers for spreadsheets, and return the export.
 
@@ -57,12 +61,13 @@ def run_clean(
         origin: The columns in front of the listing's own, of which the first two name the file and
             line that a record came from. Without them, each CSV file stands for itself.
         report_folder: Where to list what was refused.
+        fail_on_rejects: Raise, and leave the last export as it is, if anything is refused.
     """
     report_folder = report_folder or report_folder_of(output_folder)
     require_apart(spark, input_folder, output_folder, report_folder)
     if origin is None:
         files = read_whole_files(spark, input_folder).withColumn("kind", F.lit(listing.kind))
-        records = load_files(files, listing, f"{report_folder}/files")
+        records = load_files(files, listing, f"{report_folder}/files", fail_on_rejects)
     else:
         fields = schema_of(**dict.fromkeys(listing.headers, STRING)).fields
         records = read_csv_text(spark, input_folder, StructType([*origin.fields, *fields]))
@@ -70,9 +75,8 @@ def run_clean(
 
     file, line = records.columns[:2]
     parsed = materialize(parse_listing(records, listing))
-    write_report(
-        malformed_cells(parsed, file, line), f"{report_folder}/cells", f"{listing.kind} cells"
-    )
+    faults = malformed_cells(parsed, file, line)
+    write_report(faults, f"{report_folder}/cells", f"{listing.kind} cells", fail_on_rejects)
     clean = sound_files(parsed, file, line)
     clean = clean.drop(file, line) if origin is None else clean
     export = with_headers(clean, listing)

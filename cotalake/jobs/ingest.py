@@ -41,17 +41,18 @@ def run_ingest(
     raw_folder: str,
     source: str = DEFAULT_SOURCE,
     report_folder: str | None = None,
+    fail_on_rejects: bool = False,
 ) -> Ingestion:
     """Ingest stored fund pages into the raw history.
 
     Every day for which the pages give rows is replaced whole, so a rerun doubles nothing, and all
     other days stay. A page that is an error response, lacks the fund table or has the wrong width
-    is reported and does not stop the others.
+    is reported, and stops the others only with ``fail_on_rejects``.
     """
     report_folder = report_folder or report_folder_of(raw_folder)
     require_apart(spark, pages_path, raw_folder, report_folder)
     checked = materialize(check_pages(read_pages(spark, pages_path), FUNDS))
-    rejected_pages = write_report(rejected(checked), report_folder, "fund pages")
+    rejected_pages = write_report(rejected(checked), report_folder, "fund pages", fail_on_rejects)
     write_snapshot(ingest_funds(checked, source), raw_folder)
 
     sizes = latest_captures(accepted(checked)).groupBy("dt").agg(F.sum("n_rows"))

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.refined import daily_series, daily_summary, fund_detail, temporal_indicators
 from cotalake.operators.snapshots import parse_dates, usable_snapshots
-from cotalake.sources.catalog import Table, publish_days, publish_table, published_days, read_table
+from cotalake.schemas import RAW_SCHEMA
+from cotalake.sources.catalog import (
+    Table,
+    publish_days,
+    publish_table,
+    published_days,
+    read_table,
+    register_external_table,
+)
 
 BY_DAY = ("dt",)
 BY_DAY_AND_TICKER = ("dt", "papel")
@@ -89,13 +97,11 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
     rebuilt from the summary, because one new price can move the extremes on all of a ticker's rows.
     """
     spark = raw.sparkSession
-    published = (tables.detail, tables.summary, tables.temporal)
-    if tables.partition_by != BY_DAY or not all(
-        spark.catalog.tableExists(table.sql_name) for table in published
-    ):
+    published = published_days(spark, tables.summary) if tables.partition_by == BY_DAY else []
+    if not published:
         refine(raw, tables)
         return
-    vanished = set(published_days(spark, tables.temporal)) - set(stored_days(raw))
+    vanished = set(published) - set(stored_days(raw))
     if not changed and not vanished:
         return
     snapshots = usable_snapshots(raw.where(is_one_of("dt", changed)))
@@ -105,6 +111,16 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
     _publish_indicators(spark, tables)
 
 
+def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
+    """Enter the three tables in a catalog that lacks them, over whatever their folders hold."""
+    no_rows = usable_snapshots(spark.createDataFrame([], RAW_SCHEMA))
+    summary = daily_summary(no_rows)
+    register_external_table(spark, tables.detail, fund_detail(no_rows).schema)
+    register_external_table(spark, tables.summary, summary.schema)
+    indicators = temporal_indicators(daily_series(summary))
+    register_external_table(spark, tables.temporal, indicators.schema)
+
+
 def stored_days(raw: DataFrame) -> list[date]:
     """The real days on which raw snapshots have rows."""
     return partition_values(parse_dates(raw.select("dt").distinct(), ["dt"]), "dt")

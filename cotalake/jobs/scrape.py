@@ -30,17 +30,19 @@ def run_scrape(
     output_folder: str,
     keep_origin: bool = False,
     report_folder: str | None = None,
+    fail_on_rejects: bool = False,
 ) -> DataFrame:
     """Write the listing rows of stored pages as comma-separated text, and return them.
 
     Cells stay text, and a page is read whatever its HTTP status. Pages without the table or with
-    the wrong width are reported. With ``keep_origin`` each record starts with its page and row
-    number, so that cleaning can treat each page as a file of its own.
+    the wrong width are reported, and stop the run only with ``fail_on_rejects``. With
+    ``keep_origin`` each record starts with its page and row number, so that cleaning can treat each
+    page as a file of its own.
     """
     report_folder = report_folder or report_folder_of(output_folder)
     require_apart(spark, pages_path, output_folder, report_folder)
     checked = materialize(check_pages(read_pages(spark, pages_path), listing, check_response=False))
-    write_report(rejected(checked), report_folder, f"{listing.kind} pages")
+    write_report(rejected(checked), report_folder, f"{listing.kind} pages", fail_on_rejects)
     rows = listing_rows(checked, listing)
     exported = rows if keep_origin else rows.drop(*PAGE_ORIGIN.names)
     write_csv(with_headers(exported, listing), output_folder)

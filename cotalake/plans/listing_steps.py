@@ -166,6 +166,12 @@ def fund_spreadsheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_spreadsheet_csv(spark, folder, rows.schema)
 
 
+FUND_SPREADSHEET_SQL = f"""
+SELECT * REPLACE (nullif(papel, '') AS papel, nullif(segmento, '') AS segmento)
+FROM ({LENIENT_FUND_NUMBERS_SQL})
+"""
+
+
 def _through_csv(records: DataFrame) -> DataFrame:
     folder = Workspace(records.sparkSession).folder("text")
     csv_files.write_csv(records, folder)

@@ -17,7 +17,7 @@ def utc_time(text: str) -> str:
     """SQL for the UTC instant of ``yyyy-MM-dd HH:mm:ss`` text, else null."""
     return (
         f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d') "
-        f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
+        f"AND {text} NOT LIKE '0000%' THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
     )
 
 

@@ -29,6 +29,8 @@ def build_session(
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(cores),
+        # Small data still has many day folders to write, so it should keep all threads busy.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # A local disk lists years of day folders faster than Spark can schedule a job to do so.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.sql.hive.gatherFastStats": "false",

@@ -9,12 +9,18 @@ from cotalake.sources.parquet import replace_folder
 logger = logging.getLogger(__name__)
 
 
+class RejectedInputError(ValueError):
+    """A job that was told to fail on rejects found some."""
+
+
 def report_folder_of(output_folder: str) -> str:
     """Where a job reports by default: beside its output, so that readers of that never see it."""
     return f"{output_folder.rstrip('/')}_rejected"
 
 
-def write_report(rejected: DataFrame, folder: str, subject: str) -> dict[str, int]:
+def write_report(
+    rejected: DataFrame, folder: str, subject: str, fail_on_rejects: bool = False
+) -> dict[str, int]:
     """Store every rejected item, replacing the last report, and log the count per ``reason``.
 
     There can be as many rejects as inputs, so they go to Parquet. Only the counts, one for each of
@@ -24,5 +30,8 @@ def write_report(rejected: DataFrame, folder: str, subject: str) -> dict[str, in
     stored = rejected.sparkSession.read.schema(rejected.schema).parquet(folder)
     counts = dict(sorted(stored.groupBy("reason").count().collect()))
     if counts:
-        logger.warning("rejected %s: %s; listed in %s", subject, counts, folder)
+        message = f"rejected {subject}: {counts}; listed in {folder}"
+        if fail_on_rejects:
+            raise RejectedInputError(message)
+        logger.warning(message)
     return counts

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotalake.jobs.refine import BY_DAY, RefinedTables, refine_days, stored_days
+from cotalake.jobs.refine import BY_DAY, RefinedTables, refine_days, register_refined, stored_days
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources.files import require_apart
 from cotalake.sources.raw_history import read_history
@@ -24,6 +24,8 @@ def start_refresh(
     """
     require_apart(spark, raw.folder, raw.state_folder, output_folder)
     tables = RefinedTables(database, output_folder, partition_by)
+    if not spark.catalog.tableExists(tables.temporal.sql_name):
+        register_refined(spark, tables)
 
     def refresh(arrived: DataFrame, _: int) -> None:
         refine_days(read_history(spark, raw.folder), tables, stored_days(arrived))

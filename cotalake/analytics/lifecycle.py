@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotalake.operators.calendar import with_calendar
 from cotalake.operators.graphs import follow_chains
-from cotalake.operators.joins import salted_lookup
+from cotalake.operators.joins import lookup
 from cotalake.operators.windows import number_runs, series
 from cotalake.schemas import SNAPSHOT_KEY
 from cotalake.workspace import materialize
@@ -58,15 +58,16 @@ def lineage(snapshots: DataFrame) -> DataFrame:
     complete = (
         (F.col("aluguel_m2") > 0) & F.isnotnull("qtd_de_imoveis") & F.isnotnull("vacancia_media")
     )
+    fingerprint = F.when(complete, F.struct(*FINGERPRINT)).alias("fingerprint")
     fingerprints = materialize(
-        snapshots.groupBy("papel", F.when(complete, F.struct(*FINGERPRINT)).alias("fingerprint")).agg(
+        snapshots.groupBy("papel", fingerprint).agg(
             F.min("dt").alias("from_dt"), F.max("dt").alias("to_dt")
         )
     )
     spans = fingerprints.groupBy("papel").agg(
         F.min("from_dt").alias("first_dt"), F.max("to_dt").alias("last_dt")
     )
-    dated = salted_lookup(fingerprints.dropna(), spans, ["papel"], spread_by=["fingerprint"])
+    dated = lookup(fingerprints.dropna(), spans, ["papel"], spread_by=["fingerprint"])
     starts, ends = F.col("from_dt") == F.col("first_dt"), F.col("to_dt") == F.col("last_dt")
     edges = materialize(dated.where(starts | ends))
     arrivals = edges.where(starts).select("papel", "fingerprint", F.col("first_dt").alias("dt"))
@@ -97,7 +98,7 @@ def _sole_match(seekers: DataFrame, others: DataFrame, direction: int) -> DataFr
         .agg(F.min("papel").alias("smallest"), F.max("papel").alias("greatest"))
     )
     return (
-        salted_lookup(seekers, reachable, ["fingerprint", "dt"], spread_by=["papel"])
+        lookup(seekers, reachable, ["fingerprint", "dt"], spread_by=["papel"])
         .groupBy("papel")
         .agg(F.min("smallest").alias("match"), F.max("greatest").alias("greatest"))
         .where(F.col("match") == F.col("greatest"))

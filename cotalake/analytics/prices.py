@@ -92,8 +92,8 @@ def calendar_average(prices: DataFrame) -> DataFrame:
     """Each price carried over the calendar days until the next, with its age and 7-day average."""
     last_day = F.coalesce(F.date_sub(F.lead("dt").over(series()), 1), "dt")
     return (
-        prices.withColumn("last_day", last_day)
-        .select("papel", "price", F.posexplode(F.sequence("dt", "last_day")).alias("age_days", "dt"))
+        prices.withColumn("days", F.sequence("dt", last_day))
+        .select("papel", "price", F.posexplode("days").alias("age_days", "dt"))
         .withColumn("average_7d", moving_average("price", series(), 7))
         .select("papel", "dt", "price", "age_days", "average_7d")
     )
@@ -133,6 +133,7 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
     """Open, high, low and close per ticker and month, with the return on the month just before."""
     months = series(order=["month_start"])
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
+    previous_close = F.when(follows, F.lag("close").over(months))
     return (
         prices.groupBy("papel", month_start("dt"))
         .agg(
@@ -142,7 +143,7 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
             F.max_by("price", "dt").alias("close"),
             F.count("*").alias("n_days"),
         )
-        .withColumn("month_return", F.when(follows, F.col("close") / F.lag("close").over(months) - 1))
+        .withColumn("month_return", F.col("close") / previous_close - 1)
     )
 
 

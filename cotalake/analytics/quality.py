@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import RATIO_DECIMALS, daily_prices
-from cotalake.functions.dates import parse_day
 from cotalake.functions.numbers import (
     grouped_percent,
     lenient_number,
@@ -13,7 +12,7 @@ from cotalake.functions.numbers import (
 )
 from cotalake.functions.object_keys import key_day
 from cotalake.operators.calendar import is_one_of, partition_values
-from cotalake.operators.joins import salted_lookup
+from cotalake.operators.joins import lookup
 from cotalake.operators.notifications import announced_files
 from cotalake.operators.snapshots import distinct_snapshots, parse_dates, usable_snapshots
 from cotalake.schemas import FUNDS, STOCKS
@@ -89,7 +88,7 @@ def listings_against_history(listings: DataFrame, raw: DataFrame) -> DataFrame:
         .when(F.round(error, RATIO_DECIMALS) <= PRICE_MATCH_TOLERANCE, "match")
         .otherwise("differs")
     )
-    matched = salted_lookup(listed, history, ["papel", "listed_on"], ["file_id", "line_no"])
+    matched = lookup(listed, history, ["papel", "listed_on"], ["file_id", "line_no"])
     return matched.withColumn("status", status)
 
 

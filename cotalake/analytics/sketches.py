@@ -11,7 +11,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1000
 
-# A ticker sketch keeps 2 ** 14 hashes at most: exact up to that, then with a standard error of 0.8%.
+# A sketch is exact up to 2 ** 14 tickers, and has a standard error of 0.8% beyond.
 TICKER_SKETCH_BITS = 14
 
 

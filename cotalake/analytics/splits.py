@@ -7,13 +7,20 @@ value with it.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import positive_price
 from cotalake.functions.arrays import sorted_median
 from cotalake.operators.refined import MOVING_AVERAGE_ROWS
-from cotalake.operators.windows import change_from_previous, moving_average, period_extremes, series
+from cotalake.operators.windows import (
+    change_from_previous,
+    moving_average,
+    period_extremes,
+    series,
+    so_far,
+    whole,
+)
 
 # The smallest split is three for two. Larger ones are taken to be whole or half numbers.
 SMALLEST_RATIO = 1.5
@@ -22,7 +29,7 @@ SMALLEST_RATIO = 1.5
 TOLERANCE = math.log(1.15)
 
 # The level on each side of a step is the median of this many prices, and needs at least two.
-LEVEL_DAYS = 5
+LEVEL_DAYS = 3
 
 
 def split_adjusted(snapshots: DataFrame) -> DataFrame:
@@ -41,12 +48,12 @@ def split_adjusted(snapshots: DataFrame) -> DataFrame:
         )
         .where(F.col("price").isNotNull())
     )
-    later = Window.partitionBy("papel").orderBy(F.desc("dt"))
-    later_splits = F.product("split_ratio").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    ratio = F.coalesce("split_ratio", F.lit(1.0))
+    adjustment = F.product(ratio).over(so_far(series())) / F.product(ratio).over(whole(series()))
     highest, lowest = period_extremes("adjusted_price", series())
     return (
         _with_split_ratio(daily)
-        .withColumn("adjustment", 1 / F.coalesce(later_splits, F.lit(1.0)))
+        .withColumn("adjustment", adjustment)
         .withColumn("adjusted_price", F.col("price") * F.col("adjustment"))
         .withColumns(
             {
@@ -60,26 +67,20 @@ def split_adjusted(snapshots: DataFrame) -> DataFrame:
 
 
 def _with_split_ratio(daily: DataFrame) -> DataFrame:
-    def around(column: str, first: int, last: int) -> Column:
-        return F.array(*(F.lead(column, offset).over(series()) for offset in range(first, last + 1)))
+    def days(offsets: range) -> Column:
+        return F.array(*(F.lead("logs", offset).over(series()) for offset in offsets))
 
     def level(values: str) -> Column:
         present = F.sort_array(F.array_compact(values))
         return F.when(F.size(present) >= 2, sorted_median(present))
 
-    logs = daily.withColumns({"log_price": F.log("price"), "log_worth": F.log("worth")})
-    framed = logs.withColumns(
-        {
-            "step": F.lag("log_price").over(series()) - F.col("log_price"),
-            "prices_before": around("log_price", -LEVEL_DAYS, -1),
-            "prices_after": around("log_price", 0, LEVEL_DAYS - 1),
-            "worth_before": around("log_worth", -LEVEL_DAYS, -1),
-            "worth_after": around("log_worth", 0, LEVEL_DAYS - 1),
-        }
+    logs = F.struct(F.log("price").alias("price"), F.log("worth").alias("worth"))
+    framed = daily.withColumn("logs", logs).withColumns(
+        {"before": days(range(-1, -LEVEL_DAYS - 1, -1)), "after": days(range(LEVEL_DAYS))}
     )
-    step = F.col("step")
-    price_fall = level("prices_before") - level("prices_after")
-    worth_fall = F.zeroifnull(level("worth_before") - level("worth_after"))
+    step = F.col("before")[0]["price"] - F.col("logs.price")
+    price_fall = level("before.price") - level("after.price")
+    worth_fall = F.zeroifnull(level("before.worth") - level("after.worth"))
     lasting = (F.abs(price_fall - step) <= TOLERANCE) & (F.abs(worth_fall) <= TOLERANCE)
 
     # Net of the market's own move, the fall in price is the growth in the number of shares.
@@ -87,5 +88,5 @@ def _with_split_ratio(daily: DataFrame) -> DataFrame:
     simple = F.when(size < 3, F.round(size * 2) / 2).otherwise(F.round(size))
     ratio = F.when(step > 0, simple).otherwise(1 / simple)
     is_step = F.abs(step) >= math.log(SMALLEST_RATIO) - TOLERANCE
-    split_ratio = F.when(is_step & lasting & (simple >= SMALLEST_RATIO), ratio)
+    split_ratio = F.when(is_step, F.when(lasting & (simple >= SMALLEST_RATIO), ratio))
     return framed.select("papel", "dt", "price", split_ratio.alias("split_ratio"))

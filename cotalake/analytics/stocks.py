@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.functions.text import MISSING_TEXTS, null_if_missing
@@ -28,20 +28,11 @@ def listing_changes(listings: DataFrame) -> DataFrame:
     """The tickers that ``entered`` or ``left`` the listings from one scrape day to the next."""
     seen = listings.select("listed_on", null_if_missing(F.col("papel")).alias("papel")).distinct()
     days = series(order=["listed_on"])
-
-    def change(name: str, own_neighbour, neighbour: str, later: str, earlier: str):
-        absent = F.col(neighbour).isNotNull() & ~F.col(neighbour).eqNullSafe(own_neighbour)
-        event = F.struct(
-            F.col(later).alias("listed_on"),
-            F.col(earlier).alias("previous_on"),
-            "papel",
-            F.lit(name).alias("change"),
-        )
-        return F.when(absent, event)
-
+    was_absent = ~F.lag("listed_on").over(days).eqNullSafe(F.col("previous_day"))
+    will_be_absent = ~F.lead("listed_on").over(days).eqNullSafe(F.col("next_day"))
     changes = F.array(
-        change("entered", F.lag("listed_on").over(days), "previous_day", "listed_on", "previous_day"),
-        change("left", F.lead("listed_on").over(days), "next_day", "next_day", "listed_on"),
+        F.when(was_absent, _change("entered", on="listed_on", since="previous_day")),
+        F.when(will_be_absent, _change("left", on="next_day", since="listed_on")),
     )
     return (
         with_calendar(seen, "listed_on")
@@ -104,6 +95,11 @@ def trend_averages(feed: DataFrame) -> DataFrame:
     return with_macd(closes, "papel", "trade_date", "close_price", fast=12, slow=26, signal=9)
 
 
+def _change(name: str, on: str, since: str) -> Column:
+    days = F.col(on).alias("listed_on"), F.col(since).alias("previous_on")
+    return F.struct(*days, "papel", F.lit(name).alias("change"))
+
+
 def _named(listings: DataFrame) -> DataFrame:
     return listings.where(~F.col("papel").isin(*MISSING_TEXTS))
 

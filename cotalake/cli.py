@@ -108,6 +108,7 @@ OPTIONS: dict[str, dict[str, object]] = {
     },
     "data_dir": {"help": "folder that holds the input tables"},
 }
+POSITIONAL = ("query",)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -147,6 +148,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         if parameter.annotation is WatchedFolder:
             _add_options(parser, WatchedFolder)
+        elif name in POSITIONAL:
+            parser.add_argument(name, **OPTIONS[name])
         elif name in OPTIONS:
             required = parameter.default is parameter.empty
             presence = {"required": True} if required else {"default": parameter.default}

@@ -7,26 +7,29 @@ inside quotes. All quantifiers are possessive, so the work is linear in the leng
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++'
-_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
+BYTE_ORDER_MARK = "\ufeff"
+
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
+
+# A comma and the field after it. The group leaves out enclosing quotes.
+_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+'
 
 
 def split_records(text: Column) -> Column:
-    """The records of a file, each an array of fields that still carry their quotes.
+    """The records of a file, each an array of fields that :func:`field_value` can read.
 
     Lines end in LF or CRLF. A leading byte-order mark and empty lines are ignored.
     """
-    records = F.regexp_extract_all(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(_RECORD), 0)
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.transform(
-        records, lambda record: F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+        F.regexp_extract_all(unmarked, F.lit(_RECORD), 0),
+        lambda record: F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1),
     )
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field: without enclosing quotes, and with doubled quotes single again."""
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_value(field: Column) -> Column:
+    """The text of a field, in which doubled quotes are single again."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def ends_inside_quotes(text: Column) -> Column:

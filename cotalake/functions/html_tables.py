@@ -5,46 +5,43 @@ module only finds rows and cells. Checking, naming and typing them is left to Sp
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?[^>=]*+)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
-# One piece of markup with the text after it. A plain cell, end tag included, is a single match.
+# One piece of markup and the text after it. Most of a listing is runs of bare cells, so taking a
+# run in one match halves the time per page.
 _TOKEN = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | (?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z)
-      | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-      | /?[a-z].*+
-      | [!?/][^>]*+>?
-    )
-    (?P<text>(?:[^<]++|<(?![a-z!?/]))*+)
-    (?P<cell_end></t[dh]>)?""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+        (?P<bare_cells>td>[^<&]*+(?:</td><td>[^<&]*+)*)</td>
+      | !--.*?(?:-->|\Z)
+      | (?i:(?P<code>script|style)(?=[\s/>]).*?(?:</(?P=code)\s*>|\Z))
+      | (?P<tag>/?[a-zA-Z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
+      | /?[a-zA-Z].*+     # a tag that the end of the page cut off
+      | [!?/][^>]*+>?     # a declaration
+    )(?P<text>[^<]*+(?:<(?![a-zA-Z!?/])[^<]*+)*+)""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 
 _CELL = [("text", pa.string()), ("classes", pa.string())]
 
 
-@dataclass(slots=True)
-class _Cell:
-    text: str
-    classes: str
-    is_header: bool
-
-
 @dataclass(slots=True)
 class _Table:
+    """A table being read. Each cell of its rows is a ``(text, classes, is_header)`` triple."""
+
     id: str
-    rows: list[list[_Cell]] = field(default_factory=list)
-    open_row: list[_Cell] | None = None
-    open_cell: _Cell | None = None
+    rows: list[list[Sequence]] = field(default_factory=list)
+    open_row: list[Sequence] | None = None
+    open_cell: list | None = None
 
 
 def data_rows(html: Column, table_id: str) -> Column:
@@ -59,7 +56,7 @@ def data_rows(html: Column, table_id: str) -> Column:
         if table is None:
             return None
         rows = (
-            [(cell.text.strip(), cell.classes) for cell in row if not cell.is_header]
+            [(text.strip(), classes) for text, classes, is_header in row if not is_header]
             for row in table.rows[1:]
         )
         return [row for row in rows if row]
@@ -78,7 +75,7 @@ def all_tables(html: Column) -> Column:
 
     def read_page(page: str | None) -> list:
         return [
-            [[(c.text.strip(), c.classes, c.is_header) for c in row] for row in table.rows]
+            [[(text.strip(), *others) for text, *others in row] for row in table.rows]
             for table in _scan(page)
         ]
 
@@ -99,39 +96,47 @@ def _scan(page: str | None) -> list[_Table]:
     """
     tables: list[_Table] = []
     nesting: list[_Table] = []
-    for _, tag, attributes, text, cell_end in _TOKEN.findall(page or ""):
+    for bare_cells, _, tag, attributes, text in _TOKEN.findall(page or ""):
         tag = tag.lower()
         if tag == "table":
             tables.append(_Table(_attribute(attributes, "id")))
             nesting.append(tables[-1])
-        elif tag == "/table" and nesting:
-            nesting.pop()
-        if not nesting:
+        elif not nesting:
             continue
-        inner = nesting[-1]
-        if tag in ("td", "th"):
+        elif tag in ("/td", "/th"):
+            nesting[-1].open_cell = None
+        elif tag in ("td", "th"):
             classes = " ".join(_attribute(attributes, "class").split()) if attributes else ""
-            inner.open_cell = _Cell("", classes, tag == "th")
-            for table in nesting:
-                if table.open_row is not None:
-                    table.open_row.append(inner.open_cell)
+            nesting[-1].open_cell = ["", classes, tag == "th"]
+            _add_cells(nesting, [nesting[-1].open_cell])
+        elif bare_cells:
+            texts = bare_cells.removeprefix("td>").split("</td><td>")
+            nesting[-1].open_cell = None
+            _add_cells(nesting, list(zip(texts, repeat(""), repeat(False))))
+            text = "".join(texts) + text
         elif tag == "tr":
-            inner.open_row, inner.open_cell = [], None
+            nesting[-1].open_row, nesting[-1].open_cell = [], None
             for table in nesting:
-                table.rows.append(inner.open_row)
+                table.rows.append(nesting[-1].open_row)
         elif tag == "/tr":
-            inner.open_row = inner.open_cell = None
-        elif tag in ("/td", "/th"):
-            inner.open_cell = None
+            nesting[-1].open_row = nesting[-1].open_cell = None
+        elif tag == "/table":
+            nesting.pop()
         if text:
             for table in nesting:
                 if table.open_cell is not None:
-                    table.open_cell.text += unescape(text)
-        if cell_end:
-            inner.open_cell = None
+                    table.open_cell[0] += unescape(text)
     return tables
 
 
+def _add_cells(nesting: list[_Table], cells: list[Sequence]) -> None:
+    for table in nesting:
+        if table.open_row is not None:
+            table.open_row += cells
+
+
 def _attribute(attributes: str, wanted: str) -> str:
+    if wanted not in attributes.lower():
+        return ""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     return unescape(values.get(wanted, ""))

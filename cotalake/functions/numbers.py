@@ -68,7 +68,9 @@ def signed_log(value: Column) -> Column:
 
 
 def _number_text(text: Column, delete: str) -> Column:
-    return F.regexp_extract(F.translate(text, "," + delete, "."), _NUMBER, 1)
+    for character in delete:
+        text = F.replace(text, F.lit(character))
+    return F.regexp_extract(F.replace(text, F.lit(","), F.lit(".")), _NUMBER, 1)
 
 
 def _finite_double(digits: Column) -> Column:

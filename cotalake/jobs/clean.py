@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cotalake.concurrency import run_together
 from cotalake.jobs.scrape import PAGE_ORIGIN, run_scrape, with_headers
 from cotalake.operators.cleaning import malformed_cells, parse_listing, sound_files
 from cotalake.operators.listing_files import check_files, file_records
@@ -102,8 +103,9 @@ def run_spreadsheets(
 
     Each page counts as one file. Returns the export of each kind.
     """
-    inputs = ((FUNDS, fund_pages_path), (STOCKS, stock_pages_path))
-    return {
-        listing.kind: run_pages_to_spreadsheet(spark, listing, path, output_folder)
-        for listing, path in inputs
-    }
+    funds, stocks = run_together(
+        spark,
+        lambda: run_pages_to_spreadsheet(spark, FUNDS, fund_pages_path, output_folder),
+        lambda: run_pages_to_spreadsheet(spark, STOCKS, stock_pages_path, output_folder),
+    )
+    return {FUNDS.kind: funds, STOCKS.kind: stocks}

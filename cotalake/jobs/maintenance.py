@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotalake.functions.dates import utc_day
 from cotalake.jobs.ingest import read_pages, run_ingest
 from cotalake.operators.calendar import is_one_of, partition_values
+from cotalake.operators.pages import with_capture_day
 from cotalake.operators.snapshots import (
     DEFAULT_SOURCE,
     dated_snapshots,
@@ -35,7 +35,7 @@ def run_compact(spark: SparkSession, raw_folder: str, output_folder: str) -> Dat
     nothing. Returns the written rows with the ``n_copies`` that each stands for.
     """
     require_apart(spark, raw_folder, output_folder)
-    rows = distinct_snapshots(dated_snapshots(read_history(spark, raw_folder)))
+    rows = materialize(distinct_snapshots(dated_snapshots(read_history(spark, raw_folder))))
     replace_folder(cluster(rows.select(RAW_SCHEMA.names), ["dt"]), output_folder, ["dt"])
     return rows
 
@@ -49,7 +49,7 @@ def run_reingest(
         One row per real day: the ``action`` (``kept``, ``replaced`` or ``added``), its rows before
         and after, and how many tickers were added and removed.
     """
-    captured = read_pages(spark, pages_path).select(utc_day(F.col("fetched_at")).alias("dt"))
+    captured = with_capture_day(read_pages(spark, pages_path))
     at_stake = is_one_of("dt", partition_values(captured, "dt"))
 
     def census(moment: str) -> DataFrame:

@@ -1,17 +1,20 @@
 """The refine job: the raw history becomes the summary, detail and temporal tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotalake.concurrency import run_together
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.refined import daily_series, daily_summary, fund_detail, temporal_indicators
 from cotalake.operators.snapshots import parse_dates, usable_snapshots
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources.catalog import (
     Table,
+    create_database,
     publish_days,
     publish_table,
     published_days,
@@ -84,10 +87,7 @@ def refine(raw: DataFrame, tables: RefinedTables) -> None:
     same tables. The detail needs no shuffle, and the indicators start from the published summary,
     so the history is neither cached nor aggregated twice.
     """
-    snapshots = usable_snapshots(raw)
-    publish_table(fund_detail(snapshots), tables.detail, clustered=tables.partition_by == BY_DAY)
-    publish_table(daily_summary(snapshots), tables.summary)
-    _publish_indicators(raw.sparkSession, tables)
+    _publish(usable_snapshots(raw), tables, publish_table)
 
 
 def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]) -> None:
@@ -106,9 +106,7 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
         return
     snapshots = usable_snapshots(raw.where(is_one_of("dt", changed)))
     emptied = vanished | (set(changed) - set(partition_values(snapshots, "dt")))
-    publish_days(fund_detail(snapshots), tables.detail, emptied, clustered=True)
-    publish_days(daily_summary(snapshots), tables.summary, emptied)
-    _publish_indicators(spark, tables)
+    _publish(snapshots, tables, partial(publish_days, emptied=emptied))
 
 
 def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
@@ -126,6 +124,17 @@ def stored_days(raw: DataFrame) -> list[date]:
     return partition_values(parse_dates(raw.select("dt").distinct(), ["dt"]), "dt")
 
 
-def _publish_indicators(spark: SparkSession, tables: RefinedTables) -> None:
-    daily = daily_series(read_refined(spark, tables.summary))
-    publish_table(temporal_indicators(daily), tables.temporal)
+def _publish(snapshots: DataFrame, tables: RefinedTables, write: Callable[..., None]) -> None:
+    """Write the snapshots' detail and summary, and rebuild the temporal table from the latter."""
+    spark = snapshots.sparkSession
+
+    def detail() -> None:
+        write(fund_detail(snapshots), tables.detail, clustered=tables.partition_by == BY_DAY)
+
+    def summary_and_indicators() -> None:
+        write(daily_summary(snapshots), tables.summary)
+        daily = daily_series(read_refined(spark, tables.summary))
+        publish_table(temporal_indicators(daily), tables.temporal)
+
+    create_database(spark, tables.database)
+    run_together(spark, detail, summary_and_indicators)

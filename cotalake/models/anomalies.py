@@ -1,31 +1,34 @@
 """Scoring each fund and day by how unlike a normal snapshot it is.
 
-Funds differ by orders of magnitude, so a day is first compared with the same fund's days around it.
-The model then learns from the whole history how large such deviations usually are, and how they go
-together: a price that rises normally lifts market value and lowers the yields. The score is the
-Mahalanobis distance under that model. It is high for a wild value, and also for a modest one that
-the other measures do not follow, which no rule on a single column would catch.
+Funds differ by orders of magnitude, so the model looks at changes from one day to the next. From
+the whole history it learns how large they usually are, and how they go together: a price that rises
+normally lifts market value and lowers the yields. The Mahalanobis distance under that model is high
+for a wild value, and also for a modest one that the other measures do not follow, which no rule on
+a single column would catch.
+
+A day's score is its distance from the nearer of its two neighbours. So a fault stands out, whereas
+the days beside it and a lasting change, such as a split, do not.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotalake.functions.arrays import sorted_median
 from cotalake.functions.numbers import signed_log
-from cotalake.operators.moments import measure_moments, weighted_sum
 from cotalake.operators.windows import series
 from cotalake.schemas import FUNDS
 from cotalake.workspace import materialize
 
-# A day is compared with the median of itself and this many days on each side.
-REACH = 2
+MEASURES = FUNDS.measures
 
-# A measure's usual deviation is this quantile of its non-zero ones, and at least the floor.
+# A measure's usual change is this quantile of its non-zero ones, and at least the floor.
 USUAL_QUANTILE = 0.9
-MIN_USUAL_DEVIATION = 1e-3
+MIN_USUAL_CHANGE = 1e-3
 
-# While learning, deviations are cut at this many usual ones, so that faults do not become normal.
+# While learning, changes are cut at this many usual ones, so that faults do not become normal.
 CLIP = 3.0
 
 # Keeps measures that are computed from one another from making the model singular.
@@ -33,67 +36,76 @@ RIDGE = 0.05
 
 ALERT_SCORE = 25.0
 
+_VERDICT = "score double, worst_measure string, observed double, expected double"
+
 
 def anomaly_scores(snapshots: DataFrame) -> DataFrame:
-    """Per ``papel`` and ``dt``: the ``score``, whether it ``is_anomaly``, and the likely culprit.
+    """Per ``papel`` and ``dt``: the ``score``, the likely culprit and whether it ``is_anomaly``.
 
-    ``worst_measure`` deviates most, for what is usual for it, and ``observed`` and ``expected`` are
-    its value and that of the days around. A missing measure counts as unsurprising.
+    ``worst_measure`` changed most for what is usual for it. ``observed`` is its value, and
+    ``expected`` that of the nearer neighbour. A missing measure counts as unchanged.
     """
-    measures = FUNDS.measures
-    deviations = materialize(_deviations(snapshots))
-    usual = _usual_deviations(deviations)
-    scaled = [F.zeroifnull(f"{name}_off") / size for name, size in zip(measures, usual)]
-
-    clipped = (F.greatest(F.least(value, F.lit(CLIP)), F.lit(-CLIP)) for value in scaled)
-    correlation = measure_moments(deviations.select(*clipped).toDF(*measures), measures).correlation
-    np.fill_diagonal(correlation, 1 + RIDGE)
-    whitening = np.linalg.inv(np.linalg.cholesky(correlation))
+    levels = F.array(*(signed_log(F.avg(name)) for name in MEASURES))
+    away = {offset: F.lead("levels", offset).over(series()) for offset in (-2, -1, 1, 2)}
+    # A first or last day takes both its neighbours from the side that it has.
+    neighbours = {"before": F.coalesce(away[-1], away[2]), "after": F.coalesce(away[1], away[-2])}
+    daily = snapshots.groupBy("papel", "dt").agg(levels.alias("levels"))
+    days = materialize(daily.withColumns(neighbours))
+    usual, precision = _learn_changes(days)
+
+    @F.arrow_udf(_VERDICT)
+    def score_days(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+        return _score(_matrix(own), np.stack([_matrix(before), _matrix(after)]), usual, precision)
 
-    values = [F.col("scaled")[index] for index in range(len(measures))]
-    score = F.sqrt(
-        sum(weighted_sum(values[: i + 1], row[: i + 1]) ** 2 for i, row in enumerate(whitening))
-    )
-    suspects = (_suspect(name, value) for name, value in zip(measures, values))
     return (
-        deviations.withColumn("scaled", F.array(*scaled))
-        .select("papel", "dt", score.alias("score"), F.greatest(*suspects).alias("worst"))
+        days.select("papel", "dt", score_days("levels", "before", "after").alias("verdict"))
+        .select("papel", "dt", "verdict.*")
         .withColumn("is_anomaly", F.col("score") >= ALERT_SCORE)
-        .select("papel", "dt", "score", "is_anomaly", "worst.*")
-        .drop("surprise")
-    )
-
-
-def _deviations(snapshots: DataFrame) -> DataFrame:
-    """Each day's mean measures and, as ``<measure>_off``, their log distance from nearby days."""
-    daily = snapshots.groupBy("papel", "dt").agg(
-        *(F.avg(name).alias(name) for name in FUNDS.measures)
-    )
-    around = series().rowsBetween(-REACH, REACH)
-    nearby = daily.withColumns(
-        {f"{name}_off": F.sort_array(F.collect_list(name).over(around)) for name in FUNDS.measures}
-    )
-    return nearby.withColumns(
-        {
-            f"{name}_off": signed_log(F.col(name)) - signed_log(sorted_median(F.col(f"{name}_off")))
-            for name in FUNDS.measures
-        }
     )
 
 
-def _usual_deviations(deviations: DataFrame) -> list[float]:
-    sizes = (F.abs(f"{name}_off") for name in FUNDS.measures)
-    quantiles = (
-        F.percentile_approx(F.when(size > 1e-9, size), USUAL_QUANTILE, 1000) for size in sizes
-    )
-    return [max(size or 0.0, MIN_USUAL_DEVIATION) for size in deviations.agg(*quantiles).first()]
-
-
-def _suspect(name: str, scaled: Column) -> Column:
-    suspect = F.struct(
-        F.abs(scaled).alias("surprise"),
-        F.lit(name).alias("worst_measure"),
-        F.col(name).alias("observed"),
-        F.sinh(signed_log(F.col(name)) - F.col(f"{name}_off")).alias("expected"),
-    )
-    return F.when(scaled != 0, suspect)
+def _learn_changes(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The usual size of each measure's change, and the inverse of the changes' correlations."""
+    changes = [F.col("levels")[index] - F.col("before")[index] for index in range(len(MEASURES))]
+    sizes = (F.when(F.abs(change) > 1e-9, F.abs(change)) for change in changes)
+    n_days, *quantiles = days.agg(
+        F.count("*"), *(F.percentile_approx(size, USUAL_QUANTILE, 1000) for size in sizes)
+    ).first()
+    usual = [max(size or 0.0, MIN_USUAL_CHANGE) for size in quantiles]
+
+    correlation = np.zeros((len(MEASURES), len(MEASURES)))
+    if n_days > 1:
+        clipped = (
+            F.greatest(F.least(F.zeroifnull(change) / size, F.lit(CLIP)), F.lit(-CLIP))
+            for change, size in zip(changes, usual, strict=True)
+        )
+        vectors = days.select(array_to_vector(F.array(*clipped)).alias("changes"))
+        correlation = np.nan_to_num(Correlation.corr(vectors, "changes").first()[0].toArray())
+    np.fill_diagonal(correlation, 1 + RIDGE)
+    return np.array(usual), np.linalg.inv(correlation)
+
+
+def _matrix(levels: pa.Array) -> np.ndarray:
+    values = np.full((len(levels), len(MEASURES)), np.nan)
+    present = levels.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
+    values[levels.is_valid().to_numpy(zero_copy_only=False)] = present
+    return values
+
+
+def _score(
+    own: np.ndarray, neighbours: np.ndarray, usual: np.ndarray, precision: np.ndarray
+) -> pa.Array:
+    # Where one neighbour lacks a measure the other stands in, or the gap would hide a fault.
+    neighbours = np.where(np.isnan(neighbours), neighbours[::-1], neighbours)
+    changes = np.nan_to_num((own - neighbours) / usual)
+    squares = ((changes @ precision) * changes).sum(axis=2)
+    row, nearer = np.arange(len(own)), squares.argmin(axis=0)
+    score = np.sqrt(squares[nearer, row])
+    worst = np.abs(changes[nearer, row]).argmax(axis=1)
+    culprit = {
+        "worst_measure": np.array(MEASURES)[worst],
+        "observed": np.sinh(own[row, worst]),
+        "expected": np.sinh(neighbours[nearer, row, worst]),
+    }
+    fields = [pa.array(score), *(pa.array(values, mask=score == 0) for values in culprit.values())]
+    return pa.StructArray.from_arrays(fields, ["score", *culprit])

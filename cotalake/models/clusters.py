@@ -1,11 +1,14 @@
 """Fund styles: k-means clusters of the standardized profiles."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.similarity import PROFILE_MEASURES
+from cotalake.concurrency import run_together
 from cotalake.workspace import materialize
 
 # k-means finds a local optimum, so the best of several starts is kept.
@@ -19,10 +22,14 @@ TOLERANCE = 0.01
 def cluster_funds(profiles: DataFrame, k: int = 8) -> DataFrame:
     """Each fund's ``cluster_id`` and its ``distance`` from the mean of that cluster's members."""
     points = materialize(profiles.withColumn("features", array_to_vector("profile")))
-    if points.isEmpty():
+    # Profiles that are all the same were standardized to zero, and k-means cannot start on them.
+    if points.where(F.exists("profile", lambda value: value != 0)).isEmpty():
         return points.select("papel", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    learner = KMeans(k=k, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
-    models = (learner.fit(points, {learner.seed: seed}) for seed in range(STARTS))
+    learners = (
+        KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
+        for seed in range(STARTS)
+    )
+    models = run_together(points.sparkSession, *(partial(each.fit, points) for each in learners))
     members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     axes = range(len(PROFILE_MEASURES))

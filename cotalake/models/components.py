@@ -1,18 +1,19 @@
 """Principal components of the stock ratios."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.functions.arrays import evaluate_once
 from cotalake.functions.numbers import lenient_number, signed_log
 from cotalake.operators.moments import measure_moments
-from cotalake.schemas import DOUBLE, INT, STRING, schema_of
 
 RATIOS = ("pl", "pvp", "psr", "dy", "margebit", "roic", "roe", "divbrutapatrim")
 
-_LOADINGS = schema_of(component=INT, ratio=STRING, loading=DOUBLE, variance_share=DOUBLE)
+_LOADING = pa.struct(
+    {"component": "int32", "ratio": "string", "loading": "double", "variance_share": "double"}
+)
 
 
 def ratio_components(listings: DataFrame, n: int = 3) -> DataFrame:
@@ -33,5 +34,5 @@ def ratio_components(listings: DataFrame, n: int = 3) -> DataFrame:
             vector, share = vectors[:, -component], variances[-component] / len(RATIOS)
             vector = vector * np.sign(vector[np.abs(vector).argmax()])
             rows += [(component, name, loading, share) for name, loading in zip(RATIOS, vector)]
-    loadings = pd.DataFrame(rows, columns=_LOADINGS.names)
-    return listings.sparkSession.createDataFrame(loadings, _LOADINGS)
+    loadings = pa.Table.from_struct_array(pa.array(rows, _LOADING))
+    return listings.sparkSession.createDataFrame(loadings)

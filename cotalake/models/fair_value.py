@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotalake.operators.joins import salted_lookup
+from cotalake.operators.joins import lookup
 from cotalake.operators.moments import measure_moments, weighted_sum
 from cotalake.workspace import materialize
 
@@ -26,7 +26,7 @@ def fair_price_to_book(snapshots: DataFrame) -> DataFrame:
     explained = weighted_sum([F.col(name) for name in PREDICTORS], slopes)
     sectors = funds.groupBy("segmento").agg(F.avg(F.col("mean_pvp") - explained).alias("intercept"))
     fair = F.col("intercept") + explained
-    return salted_lookup(funds, sectors, ["segmento"], spread_by=["papel"]).select(
+    return lookup(funds, sectors, ["segmento"], spread_by=["papel"]).select(
         "papel",
         "segmento",
         "mean_pvp",

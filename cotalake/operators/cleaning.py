@@ -19,7 +19,7 @@ from cotalake.functions.numbers import (
     whole_number,
 )
 from cotalake.functions.text import null_if_missing
-from cotalake.operators.joins import salted_lookup
+from cotalake.operators.joins import lookup
 from cotalake.schemas import Listing
 from cotalake.workspace import materialize
 
@@ -63,13 +63,15 @@ def parse_listing(records: DataFrame, listing: Listing) -> DataFrame:
 
 def malformed_cells(parsed: DataFrame, file: str = "file_id", line: str = "line_no") -> DataFrame:
     """One row per cell that could not be read, with its place, ``column_name`` and text."""
-    return parsed.select(file, line, F.inline("malformed"), F.lit("malformed_number").alias("reason"))
+    return parsed.select(
+        file, line, F.inline("malformed"), F.lit("malformed_number").alias("reason")
+    )
 
 
 def sound_files(parsed: DataFrame, file: str = "file_id", line: str = "line_no") -> DataFrame:
     """The records of the files without a malformed cell. ``parsed`` is read more than once."""
     failed = malformed_cells(parsed, file, line).select(file, "reason").distinct()
-    marked = salted_lookup(parsed.drop("malformed"), failed, [file], spread_by=[line])
+    marked = lookup(parsed.drop("malformed"), failed, [file], spread_by=[line])
     return marked.where(F.col("reason").isNull()).drop("reason")
 
 
@@ -94,6 +96,7 @@ def _read_strictly(df: DataFrame, columns: Sequence[str], rule: NumberRule) -> D
         malformed = F.concat("malformed", malformed)
     return (
         df.withColumns({value: rule(F.col(name)) for name, value in values.items()})
-        .withColumns({name: F.col(value) for name, value in values.items()} | {"malformed": malformed})
+        .withColumn("malformed", malformed)
+        .withColumns({name: F.col(value) for name, value in values.items()})
         .drop(*values.values())
     )

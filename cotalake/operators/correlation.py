@@ -131,17 +131,18 @@ class PairSearch:
         members = materialize(sketches).select("id", "sketch", F.explode("buckets").alias("bucket"))
         return members.where(F.col("bucket") >= 0)
 
-    def _chunked(self, members: DataFrame) -> tuple[DataFrame, int]:
-        """Add each bucket's number of ``chunks`` and each member's ``chunk``; count crowded ones."""
+    def _chunked(self, members: DataFrame) -> tuple[DataFrame, bool]:
+        """Add a bucket's ``chunks`` and a member's ``chunk``, and tell if any bucket is cut."""
         sizes = members.groupBy("bucket").count().where(F.col("count") > 2 * self._bucket_size)
-        crowded = materialize(sizes.select("bucket", self._chunks(F.col("count")).alias("chunks")))
-        n_crowded = crowded.count()
+        crowded = broadcast_if_small(
+            sizes.select("bucket", self._chunks(F.col("count")).alias("chunks"))
+        )
         chunked = (
-            members.join(broadcast_if_small(crowded, n_crowded), "bucket", "left")
+            members.join(crowded, "bucket", "left")
             .fillna({"chunks": 1})
             .withColumn("chunk", _random_chunk("chunks"))
         )
-        return chunked, n_crowded
+        return chunked, not crowded.isEmpty()
 
     def _tiles_across_groups(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """Tiles that cover a bucket's pairs, except those within its largest known group."""
@@ -151,7 +152,7 @@ class PairSearch:
                 "id", "sketch", "bucket", F.coalesce("group", "id").alias("group")
             )
         )
-        buckets = materialize(
+        buckets = broadcast_if_small(
             members.groupBy("bucket", "group")
             .count()
             .groupBy("bucket")

@@ -6,7 +6,7 @@ Every pass ends in a reliable checkpoint, so plans stay short and a lost executo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotalake.operators.joins import salted_lookup
+from cotalake.operators.joins import lookup
 from cotalake.workspace import materialize
 
 
@@ -57,7 +57,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     components = steps.pop()
     for leaders in reversed(steps):
-        components = leaders.join(components.toDF("component", "later"), "component", "left").select(
+        merged_into = components.toDF("component", "later")
+        components = leaders.join(merged_into, "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
     return components
@@ -69,7 +70,7 @@ def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    linked = salted_lookup(members, groups, ["component"], spread_by=["node"])
+    linked = lookup(members, groups, ["component"], spread_by=["node"])
     return nodes.join(linked, "node", "left").select(
         "node",
         F.coalesce("smallest", "node").alias("smallest"),

@@ -6,40 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.operators.windows import series, so_far
+from cotalake.workspace import materialize
 
-# Tables whose rows have a small, fixed width are broadcast up to this many rows.
+# A table is broadcast only if it was measured to be within both limits.
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 MIN_SALTS = 64
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether a stored table is small enough to broadcast."""
+    if table.count() > MAX_BROADCAST_ROWS:
+        return False
+    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a table and mark it for broadcast if it fits. Otherwise joins will shuffle it."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """As :func:`salted_lookup`, but without shuffling ``rows`` if the table proves to be small."""
+    table = materialize(table)
+    if not fits_broadcast(table):
+        return salted_lookup(rows, table, keys, spread_by)
+    added = [name for name in table.columns if name not in keys]
+    return rows.join(F.broadcast(table), list(keys), "left").select(*rows.columns, *added)
+
+
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
     """Left-join a table with one row per key, spreading the rows of a hot key over all tasks.
 
     Spark splits skewed joins by itself only between two plain shuffles, which a table that was just
-    aggregated on the join keys is not. Here each row gets a salt, and a lookup row is copied only
+    aggregated on the join keys is not. Here each row gets a salt, and a table row is copied only
     to the salts that occur with its key, so rare keys are not multiplied.
 
     Args:
         rows: The large side. It is read twice, so should be a scan, cached or checkpointed.
-        lookup: The columns to add. It may be of any size.
+        table: The columns to add. It may be of any size.
         keys: The columns to match. A null matches nothing.
         spread_by: Columns of ``rows`` that vary within a hot key.
     """
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    added = [name for name in lookup.columns if name not in keys]
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    added = [name for name in table.columns if name not in keys]
     return salted.join(copies, [*keys, "_salt"], "left").select(*rows.columns, *added)
 
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a table of narrow rows if its counted size allows, else leave it to a shuffle."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
-
-
 def as_of_join(
     events: DataFrame, states: DataFrame, key: str, event_day: str, state_day: str
 ) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.functions.arrays import count_shorter, evaluate_once, widest
-from cotalake.functions.csv_text import ends_inside_quotes, split_records, unquote
+from cotalake.functions.csv_text import ends_inside_quotes, field_value, split_records
 from cotalake.functions.text import null_if_missing
-from cotalake.operators.joins import salted_lookup
+from cotalake.operators.joins import lookup
 from cotalake.operators.pages import OK, accepted, bind_columns
 from cotalake.schemas import LISTINGS, Listing
 from cotalake.workspace import materialize
@@ -22,7 +22,7 @@ def check_files(files: DataFrame) -> DataFrame:
     ``n_records`` and ``short_records``.
     """
     text, records = F.col("csv_text"), F.col("records")
-    header = F.transform(F.get(records, 0), lambda field: F.lower(unquote(field)))
+    header = F.transform(F.get(records, 0), F.lower)
     width = F.size(F.get(records, 0))
     status = (
         F.when(F.get(records, 0).isNull(), "empty")
@@ -48,7 +48,7 @@ def file_records(checked: DataFrame, listing: Listing, keep: Sequence[str] = ())
         "file_id",
         F.col("row_no").alias("line_no"),
         *keep,
-        *(null_if_missing(unquote(F.col(name))).alias(name) for name in listing.columns),
+        *(field_value(null_if_missing(F.col(name))).alias(name) for name in listing.columns),
     )
 
 
@@ -66,7 +66,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return salted_lookup(audits, originals, identity, spread_by=["file_id"]).select(
+    return lookup(audits, originals, identity, spread_by=["file_id"]).select(
         "file_id",
         "kind",
         "status",

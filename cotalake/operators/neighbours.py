@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotalake.operators.joins import broadcast_if_small, salted_lookup
+from cotalake.operators.joins import broadcast_if_small, lookup
 from cotalake.operators.ranking import top_rows
 from cotalake.workspace import materialize
 
@@ -54,7 +54,7 @@ def _peers_of_further_copies(points: DataFrame, searched: DataFrame, k: int) ->
         .where(F.size("twins") > k)
     )
     return (
-        salted_lookup(points, twins, ["point"], spread_by=["id"])
+        lookup(points, twins, ["point"], spread_by=["id"])
         .where(~F.array_contains("twins", F.col("id")))
         .select("id", F.posexplode(F.slice("twins", 1, k)).alias("place", "peer"))
         .withColumns({"place": F.col("place") + 1, "distance": F.lit(0.0)})
@@ -66,13 +66,12 @@ def _search(points: DataFrame, dimensions: int, k: int, cell_size: int) -> DataF
     placed = points.withColumns({"cell": F.lit(""), "radius": F.lit(float("inf"))})
     levels = []
     while True:
-        cuts = materialize(_cut_crowded_cells(placed, dimensions, cell_size))
-        n_cuts = cuts.count()
-        if not n_cuts:
+        cuts = broadcast_if_small(_cut_crowded_cells(placed, dimensions, cell_size))
+        if cuts.isEmpty():
             break
-        levels.append(broadcast_if_small(cuts, n_cuts))
+        levels.append(cuts)
         # A cell that is cut holds more than k points, so their neighbours lie within its diagonal.
-        placed = _descend(placed, levels[-1], F.lit(0.0))
+        placed = _descend(placed, cuts, F.lit(0.0))
         placed = materialize(
             placed.withColumn("radius", F.least("radius", "diagonal")).drop("diagonal")
         )

@@ -74,10 +74,14 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != OK).drop("rows").withColumnRenamed("status", "reason")
 
 
+def with_capture_day(pages: DataFrame) -> DataFrame:
+    """Add ``dt``, the UTC day on which each page was fetched, as text."""
+    return pages.withColumn("dt", utc_day(F.col("fetched_at")).cast("string"))
+
+
 def latest_captures(pages: DataFrame) -> DataFrame:
-    """The last capture of each ``url`` on each UTC day, which is added as ``dt``."""
-    dated = pages.withColumn("dt", utc_day(F.col("fetched_at")).cast("string"))
-    return greatest_row(dated, ["url", "dt"], ["fetched_at", "page_id"])
+    """The last capture of each ``url`` on each day, which is added as ``dt``."""
+    return greatest_row(with_capture_day(pages), ["url", "dt"], ["fetched_at", "page_id"])
 
 
 def bind_columns(tables: DataFrame, names: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -7,9 +7,10 @@ the rows of each slice on its own, and add the sizes of the slices before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cotalake.operators.windows import whole
 from cotalake.workspace import materialize
 
 
@@ -90,16 +91,15 @@ def _sliced(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     return materialize(ordered.withColumn("_slice", F.spark_partition_id()))
 
 
-def _in_group(keys: Sequence[str]):
+def _in_group(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice")
 
 
 def _with_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the rows of the group before each slice, and in all. A group has a slice per task."""
-    whole = _in_group(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return slices.withColumns(
         {
             "_offset": F.sum("_size").over(_in_group(keys)) - F.col("_size"),
-            "n": F.sum("_size").over(whole),
+            "n": F.sum("_size").over(whole(_in_group(keys))),
         }
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cotalake.functions.dates import parse_day, parse_utc_time, utc_day, utc_time_text
 from cotalake.operators.cleaning import clean_numbers_lenient
 from cotalake.operators.pages import bind_columns
-from cotalake.schemas import DOUBLE, FUNDS, RAW_SCHEMA, SNAPSHOT_KEY, TIMESTAMP
+from cotalake.schemas import DOUBLE, FUNDS, RAW_SCHEMA, TIMESTAMP
 
 DEFAULT_SOURCE = "listing_site"
 STAMP_COLUMNS = ("data_ingestao", "timestamp_ingestao", "fonte", "dt")
@@ -41,6 +41,8 @@ def cast_columns(df: DataFrame, schema: StructType) -> DataFrame:
 
     Columns that already have their type are not wrapped, so filters on them still reach the scan.
     """
+    if df.schema == schema:
+        return df
     declared = {column.name: column.dataType for column in schema}
 
     def cast(column) -> Column:
@@ -79,7 +81,9 @@ def typed_snapshots(raw: DataFrame) -> DataFrame:
 
 def usable_snapshots(raw: DataFrame) -> DataFrame:
     """The typed rows that have a ticker, a sector and a real day. All analysis starts here."""
-    return require_keys(typed_snapshots(raw), SNAPSHOT_KEY)
+    # Checking the day as text prunes whole folders, and leaves only a plain cast for each row.
+    dated = dated_snapshots(cast_columns(raw, RAW_SCHEMA)).withColumn("dt", F.try_to_date("dt"))
+    return require_keys(parse_dates(dated, ["data_ingestao"], ["timestamp_ingestao"]), FUNDS.labels)
 
 
 def unusable_snapshots(raw: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """All rows of a series, as a frame that shares the sort of its other frames."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def moving_average(value: str, window: WindowSpec, n: int) -> Column:
     """The mean of this row and up to ``n - 1`` before it. A null takes a place but not a share."""
     return F.avg(value).over(window.rowsBetween(1 - n, Window.currentRow))
@@ -33,8 +38,7 @@ def change_from_previous(value: str, window: WindowSpec) -> Column:
 
 def period_extremes(value: str, window: WindowSpec) -> tuple[Column, Column]:
     """The highest and lowest value of the whole series, later rows included."""
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.max(value).over(whole), F.min(value).over(whole)
+    return F.max(value).over(whole(window)), F.min(value).over(whole(window))
 
 
 def days_since_first(day: str, window: WindowSpec) -> Column:

@@ -39,7 +39,9 @@ def fund_page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_fund_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all fund tables named by position, also where the page's width is wrong."""
-    return pages.bind_columns(_checked(spark, data_dir, FUNDS), FUNDS.columns, ["page_id", "status"])
+    return pages.bind_columns(
+        _checked(spark, data_dir, FUNDS), FUNDS.columns, ["page_id", "status"]
+    )
 
 
 def fund_listing(spark: SparkSession, data_dir: str) -> DataFrame:

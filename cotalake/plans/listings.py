@@ -198,7 +198,8 @@ FROM (
 
 def _both_kinds(rows_of: Callable[[Listing], DataFrame]) -> DataFrame:
     funds, stocks = (
-        rows_of(listing).select(F.lit(listing.kind).alias("kind"), "*") for listing in (FUNDS, STOCKS)
+        rows_of(listing).select(F.lit(listing.kind).alias("kind"), "*")
+        for listing in (FUNDS, STOCKS)
     )
     return funds.unionByName(stocks, allowMissingColumns=True)
 

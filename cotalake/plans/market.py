@@ -84,7 +84,7 @@ FROM qualified WINDOW sector AS (PARTITION BY month_start, segmento) QUALIFY pla
 
 
 def sector_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price index per sector, chained from median returns so that one bad price cannot move it."""
+    """A price index per sector, chained from median returns so that no bad price moves it."""
     return market.sector_index(fund_history(spark, data_dir))
 
 

@@ -75,7 +75,8 @@ def refine_fund_tables(spark: SparkSession, data_dir: str, layout: Layout = BY_D
     workspace = Workspace(spark)
     raw = register_history(spark, store_history(spark, data_dir, workspace), workspace.database)
     output = workspace.folder("refined")
-    return control_totals(spark, run_refine(spark, raw.sql_name, workspace.database, output, layout))
+    tables = run_refine(spark, raw.sql_name, workspace.database, output, layout)
+    return control_totals(spark, tables)
 
 
 CONTROL_TOTALS_SQL = f"""

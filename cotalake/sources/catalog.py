@@ -131,8 +131,8 @@ def published_days(spark: SparkSession, table: Table) -> list[date]:
     if not spark.catalog.tableExists(table.sql_name):
         return []
     day = parse_day(F.regexp_extract("partition", r"\Adt=([^/]*)", 1)).alias("dt")
-    days = spark.sql(f"SHOW PARTITIONS {table.sql_name}").select(day).dropna().distinct()
-    return sorted(row.dt for row in days.collect())
+    days = spark.sql(f"SHOW PARTITIONS {table.sql_name}").select(day).dropna()
+    return sorted({row.dt for row in days.collect()})
 
 
 def _catalog_entry(spark: SparkSession, table: Table) -> dict | None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BYTE_ORDER_MARK = "\ufeff"
+from cotalake.functions.csv_text import BYTE_ORDER_MARK
 
 # Values may hold line breaks, so a file cannot be split among readers. This keeps every file small
 # enough for one task, and for a spreadsheet to open.
@@ -62,8 +62,9 @@ def read_spreadsheet_csv(spark: SparkSession, folder: str, schema: StructType) -
 
 def _plain_digits(number: Column) -> Column:
     """Spell market values as ``1500000000.0``. Spark would use an exponent from ten million on."""
-    digits = number.cast("decimal(26,10)").cast("string")
     size = F.abs(number)
-    return F.when(
-        (size >= 1e7) & (size < 1e16), F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")
-    ).otherwise(number.cast("string"))
+    return (
+        F.when((size < 1e7) | (size >= 1e16), number.cast("string"))
+        .when(number == F.rint(number), F.concat(number.cast("bigint").cast("string"), F.lit(".0")))
+        .otherwise(F.rtrim(number.cast("decimal(26,10)").cast("string"), F.lit("0")))
+    )

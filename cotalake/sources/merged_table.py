@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cotalake.operators.calendar import is_one_of, partition_values
+from cotalake.operators.calendar import partition_values
 from cotalake.sources.files import StoragePath
 from cotalake.sources.parquet import cluster, empty_partitions, replace_folder, replace_partitions
 from cotalake.workspace import cached
@@ -42,12 +42,15 @@ class MergedTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows of all partitions, or of some. There are none before the first batch."""
-        if not StoragePath(self._spark, self._folder).exists():
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        rows = self._spark.read.schema(self._schema).parquet(self._folder)
+        names = StoragePath(self._spark, self._folder).child_names()
+        paths = [self._folder] if names else []
         if partitions is not None:
-            rows = rows.where(is_one_of(self._partition, partitions))
-        return rows.select(self._schema.names)
+            wanted = {f"{self._partition}={value}" for value in partitions}
+            paths = [f"{self._folder}/{name}" for name in names if name in wanted]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
+        return reader.parquet(*paths).select(self._schema.names)
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
         """Replace the partitions that ``changes`` touches with ``combine(stored, changes)``."""

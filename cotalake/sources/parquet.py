@@ -4,6 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+# Folders that others write to may hold notes and logs too. Only these files are data.
+DATA_FILES = "*.parquet"
+
 
 def cluster(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring the rows of each partition together, so that it is written as few, well-sized files.

@@ -52,7 +52,9 @@ _BURSTS = schema_of(
 )
 
 
-def start_manifests(spark: SparkSession, inbox: WatchedFolder, output_folder: str) -> StreamingQuery:
+def start_manifests(
+    spark: SparkSession, inbox: WatchedFolder, output_folder: str
+) -> StreamingQuery:
     """Append the bucket and key list of each notification that should start a refine run.
 
     One exactly-once file sink, partitioned by status, takes both the manifests and the payloads

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cotalake.sources.files import StoragePath, require_apart
+from cotalake.sources.parquet import DATA_FILES
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class WatchedFolder:
 
     def read(self, spark: SparkSession, schema: StructType, **options: object) -> DataFrame:
         """The rows of new files as a stream, under a declared schema."""
-        reader = spark.readStream.schema(schema).options(pathGlobFilter="*.parquet", **options)
+        reader = spark.readStream.schema(schema).options(pathGlobFilter=DATA_FILES, **options)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default Spark skips files stamped a week before the newest, as copied ones may be.

@@ -1,16 +1,24 @@
 """Continuous ingestion, in which each newer capture of a list replaces its rows for the day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cotalake.operators.pages import accepted, check_pages, latest_captures, rejected
+from cotalake.operators.calendar import partition_values
+from cotalake.operators.pages import (
+    accepted,
+    check_pages,
+    latest_captures,
+    rejected,
+    with_capture_day,
+)
 from cotalake.operators.snapshots import DEFAULT_SOURCE, page_snapshots
 from cotalake.schemas import FUNDS, INT, LONG, PAGE_SCHEMA, RAW_SCHEMA, STRING, TIMESTAMP, schema_of
 from cotalake.sources.merged_table import MergedTable
 from cotalake.sources.reports import report_folder_of, write_report
 from cotalake.streaming.folders import WatchedFolder
-from cotalake.workspace import cached
+from cotalake.workspace import cached, materialize
 
 _CAPTURES = schema_of(url=STRING, fetched_at=TIMESTAMP, page_id=LONG, dt=STRING)
 _ROWS = StructType([*schema_of(url=STRING, row_no=INT).fields, *RAW_SCHEMA.fields])
@@ -35,14 +43,14 @@ def start_ingest(
         with cached(check_pages(pages, FUNDS)) as checked:
             report_folder = f"{report_folder_of(raw_folder)}/batch={batch}"
             write_report(rejected(checked), report_folder, "fund pages")
-            latest = latest_captures(accepted(checked))
-            captures.merge(
-                batch,
-                latest.select(_CAPTURES.names),
-                lambda old, new: latest_captures(old.unionByName(new)),
-            )
-            winners = latest.join(captures.read(), _CAPTURES.names, "left_semi")
-            snapshots.merge(batch, winners, replace_lists)
+            arrived = with_capture_day(accepted(checked))
+            known = captures.read(partition_values(arrived, "dt"))
+            # Only the pages of this batch carry rows, so those that are left have won.
+            latest = latest_captures(arrived.unionByName(known, allowMissingColumns=True))
+            winners = materialize(latest.where(F.col("rows").isNotNull()))
+        # In this order, a retry after either merge finds the same winners or has nothing to do.
+        snapshots.merge(batch, winners, replace_lists)
+        captures.merge(batch, winners.select(_CAPTURES.names), _latest_of)
 
     return inbox.merge_into(raw_folder, inbox.read(spark, PAGE_SCHEMA), merge)
 
@@ -52,5 +60,9 @@ def read_ingested(spark: SparkSession, raw_folder: str) -> DataFrame:
     return _snapshots(spark, raw_folder).read()
 
 
+def _latest_of(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    return latest_captures(stored.unionByName(winners))
+
+
 def _snapshots(spark: SparkSession, raw_folder: str) -> MergedTable:
     return MergedTable(spark, raw_folder, _ROWS, "dt")

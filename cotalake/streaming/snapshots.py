@@ -1,16 +1,24 @@
 """Streams over raw snapshot rows: the daily summary and price alerts, revised by late rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cotalake.analytics.prices import ALERT_THRESHOLD, is_alert, with_returns
+from cotalake.operators.joins import broadcast_if_small
 from cotalake.operators.refined import daily_summary, merge_summaries
 from cotalake.operators.snapshots import usable_snapshots
 from cotalake.operators.windows import series
 from cotalake.schemas import DATE, DOUBLE, LONG, RAW_SCHEMA, STRING, schema_of
 from cotalake.sources.merged_table import MergedTable
 from cotalake.streaming.folders import WatchedFolder
+from cotalake.workspace import cached
+
+# Nearly every fund has its previous price within this many days. Older days are searched only for
+# the others, so that a batch does not shuffle the whole history.
+LOOKBACK_DAYS = 7
 
 # ``batch`` is the last batch that changed a day's total, which tells whose alerts to look at again.
 _TOTALS = schema_of(papel=STRING, dt=DATE, total=DOUBLE, quotes=LONG, batch=STRING)
@@ -47,21 +55,24 @@ def start_alerts(
     """Keep a table of the days on which a fund's price moved by at least ``threshold``.
 
     Each batch adds to stored daily price totals. A changed day can raise, revise or withdraw the
-    alert of that day and of the fund's next priced day, so only those are judged again.
+    alert of that day and of the fund's next priced day, so only those are looked at again.
     """
     totals = MergedTable(spark, f"{output_folder}/_state/totals", _TOTALS, "dt")
     alerts = _alerts(spark, output_folder)
 
-    def replace_alerts(stored: DataFrame, judged: DataFrame) -> DataFrame:
-        others = stored.join(judged, ["papel", "dt"], "left_anti")
-        return others.unionByName(judged.where(is_alert(threshold)))
+    def replace_alerts(stored: DataFrame, affected: DataFrame) -> DataFrame:
+        others = stored.join(affected, ["papel", "dt"], "left_anti")
+        return others.unionByName(affected.where(is_alert(threshold)))
 
     def merge(quotes: DataFrame, batch: str) -> None:
-        added = quotes.groupBy("papel", "dt").agg(
-            F.sum("cotacao").alias("total"), F.count("*").alias("quotes")
+        sums = quotes.groupBy("papel", "dt").agg(
+            F.sum("cotacao").alias("more"), F.count("*").alias("n_more")
         )
-        totals.merge(batch, added, lambda old, new: _add_totals(old, new, batch))
-        alerts.merge(batch, _affected_returns(totals.read(), batch), replace_alerts)
+        with cached(sums) as added:
+            first_day = added.agg(F.min("dt")).first()[0]
+            totals.merge(batch, added, lambda old, new: _add_totals(old, new, batch))
+        if first_day:
+            alerts.merge(batch, _affected_returns(totals.read(), batch, first_day), replace_alerts)
 
     snapshots = usable_snapshots(inbox.read(spark, RAW_SCHEMA))
     quotes = snapshots.where(F.col("cotacao") > 0).select("papel", "dt", "cotacao")
@@ -84,7 +95,7 @@ def _alerts(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def _add_totals(stored: DataFrame, added: DataFrame, batch: str) -> DataFrame:
-    return stored.join(added.toDF("papel", "dt", "more", "n_more"), ["papel", "dt"], "full").select(
+    return stored.join(added, ["papel", "dt"], "full").select(
         "papel",
         "dt",
         (F.zeroifnull("total") + F.zeroifnull("more")).alias("total"),
@@ -93,17 +104,21 @@ def _add_totals(stored: DataFrame, added: DataFrame, batch: str) -> DataFrame:
     )
 
 
-def _affected_returns(totals: DataFrame, batch: str) -> DataFrame:
-    """The returns whose own or previous price was changed by a batch."""
+def _affected_returns(totals: DataFrame, batch: str, first_day: date) -> DataFrame:
+    """The returns whose own or previous price was changed by a batch that starts on a day."""
     prices = totals.select(
         "papel",
         "dt",
         (F.col("total") / F.col("quotes")).alias("price"),
         (F.col("batch") == batch).alias("changed"),
     )
-    tickers = prices.where("changed").select("papel").distinct()
+    is_recent = F.col("dt") >= F.date_sub(F.lit(first_day), LOOKBACK_DAYS)
+    recent = prices.where(is_recent)
+    earliest = recent.groupBy("papel").agg(F.min_by("changed", "dt").alias("changed"))
+    new_or_resumed = broadcast_if_small(earliest.where("changed").select("papel"))
+    older = prices.where(~is_recent).join(new_or_resumed, "papel", "left_semi")
     return (
-        with_returns(prices.join(tickers, "papel", "left_semi"))
+        with_returns(recent.unionByName(older))
         .withColumn("affected", F.col("changed") | F.lag("changed").over(series()))
         .where("affected")
         .withColumn("month", F.trunc("dt", "month"))

@@ -58,6 +58,10 @@ class _TreeBuilder(HTMLParser):
             SubElement(self.path[-1], "text").text = data
 
 
+def _cell(td):
+    return "".join(td.itertext()).strip(), " ".join(td.get("class", "").split())
+
+
 def table_rows(html, table_id):
     """The ``(text, classes)`` cells of each data row, or None without the table."""
     builder = _TreeBuilder()
@@ -66,11 +70,7 @@ def table_rows(html, table_id):
     for table in builder.path[0].iter("table"):
         if table.get("id") == table_id:
             rows = [list(row.iter("td")) for row in list(table.iter("tr"))[1:]]
-            return [
-                [("".join(td.itertext()).strip(), " ".join(td.get("class", "").split())) for td in row]
-                for row in rows
-                if row
-            ]
+            return [list(map(_cell, row)) for row in rows if row]
     return None
 
 
@@ -131,7 +131,7 @@ def cleaned(cells, listing):
 
 def file_audit(file):
     """The records below a file's header, and its status."""
-    text = (file["csv_text"] or "").removeprefix("﻿")
+    text = (file["csv_text"] or "").removeprefix("\ufeff")
     records = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
     listing = LISTINGS.get(file["kind"])
     if not records:

@@ -15,7 +15,9 @@ FUND_CELLS = (
     "AAAA11", "Logística", "1.234,56", "8,50%", "9,10%", "0,95", "1.500.000.000", "2.300.000", "12",
     "4.100,25", "310,40", "7,57%", "3,20%",
 )
-STOCK_CELLS = ("BBBB3", *("7,50%" if name in STOCKS.percents else "2,50" for name in STOCKS.measures))
+STOCK_CELLS = (
+    "BBBB3", *("7,50%" if name in STOCKS.percents else "2,50" for name in STOCKS.measures)
+)
 
 
 def day(number: int) -> date:
@@ -50,7 +52,9 @@ def html_table(rows, listing=FUNDS, table_id=None, headers=None) -> str:
 
 
 def page(page_id, html, url="list-a", at="2024-01-05 12:00:00", status=200) -> dict:
-    return {"page_id": page_id, "url": url, "fetched_at": utc(at), "http_status": status, "html": html}
+    return {
+        "page_id": page_id, "url": url, "fetched_at": utc(at), "http_status": status, "html": html
+    }
 
 
 def fund_page(page_id, tickers, **others) -> dict:

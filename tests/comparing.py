@@ -1,14 +1,20 @@
 """Comparing query results without regard to row order, and with a tolerance for doubles."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cotalake.jobs.refine import RefinedTables, read_refined
 from cotalake.plans.inputs import TABLE_SCHEMAS, table_path
+from cotalake.plans.refined import DAILY_SUMMARY_SQL, FUND_DETAIL_SQL, TEMPORAL_INDICATORS_SQL
+from tests.builders import write_tables
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -29,6 +35,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a folder."""
     with duckdb.connect() as database:
@@ -43,6 +56,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, rows_of(expected))
 
 
+def assert_refined_from(spark, tables: RefinedTables, raw_rows, scratch: Path) -> None:
+    """All three tables hold exactly what these raw rows refine to."""
+    data_dir = write_tables(scratch / "expected", fund_snapshots=raw_rows)
+    for table, sql in (
+        (tables.summary, DAILY_SUMMARY_SQL),
+        (tables.detail, FUND_DETAIL_SQL),
+        (tables.temporal, TEMPORAL_INDICATORS_SQL),
+    ):
+        expected = run_sql(sql, data_dir)
+        assert_same_rows(
+            read_refined(spark, table).select(expected.column_names), rows_of(expected)
+        )
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -21,14 +21,14 @@ from tests.builders import (
     utc,
 )
 
-TICKERS = ("AAAA11", "AAAA11", "AAAA11", "aaaa11", "BBBB11 *", "CC/R", "", "\U0001f3e2", "Ａ")
-SECTORS = ("Logística", "Logística", "", 'Terras, "Agro"; e\nmais')
+TICKERS = ("AAAA11", "AAAA11", "AAAA11", "aaaa11", "BBBB11 *", "CC/R", "", "\U0001f3e2", "\uff21")
+SECTORS = ("Logística", "Logi\u0301stica", "", 'Terras, "Agro"; e\nmais')
 READABLE_NUMBERS = (
-    "0", "0,00", "12", " 7,0 ", "10.5", "+3,10", "-0,75", "7,08E+02", "\xa00,5 ", ",5", "5,",
+    "0", "0,00", "12", " 7,0 ", "10.5", "+3,10", "-0,75", "7,08E+02", "\xa00,5\u2003", ",5", "5,",
     "", "NA", "N/A", None,
 )
 MALFORMED_NUMBERS = (
-    "-", "12d", "1,2,3", "n/d", "R$ 10,00", "−3,0", "8,50 %", "1.234,56%", "nan", "inf",
+    "-", "12d", "1,2,3", "n/d", "R$ 10,00", "\u22123,0", "8,50 %", "1.234,56%", "nan", "inf",
     "Infinity", "0x1p3", "1e999", "1_0", "١٢", " ", "na", "1 0",
 )
 
@@ -61,7 +61,9 @@ def _snapshots(draw):
                 price = draw.choice([None, 0.0, 1000.0, *(10 + step / 4 for step in range(25))])
                 loaded = draw.choice([*[str(day(number))] * 5, str(day(number + 9)), "31/01/2024"])
                 sector = draw.choice(SECTORS)
-                rows.append(snapshot(number, ticker, price, sector, data_ingestao=loaded, **measures))
+                rows.append(
+                    snapshot(number, ticker, price, sector, data_ingestao=loaded, **measures)
+                )
         rows.append(snapshot(number, "FLAT11", 5.0, "Parado"))
     fingerprint = {"qtd_de_imoveis": 3.0, "aluguel_m2": 44.5, "vacancia_media": 0.0}
     for ticker, number in (("OLD11", 1), ("MID11", 8), ("NEW11", 9), ("FAR11", 17)):
@@ -79,7 +81,7 @@ def _snapshots(draw):
 def _fund_pages():
     address = '<td class="texto endereco">Rua Inventada, 1</td>'
     with_address = html_row(fund_cells("ADDR11")).replace("<td>", address + "<td>", 1)
-    nested = '<tr><td class="endereco"><table><tr><td class=endereco>Vila</td></tr></table></td></tr>'
+    nested = f"<tr><td class=endereco><table><tr>{address}</tr></table></td></tr>"
     decoy = html_table([["DECOY"]])
     awkward = fund_cells(' A,"B";&#13;\nC ', segmento="Hot&eacute;is &amp; Lazer&nbsp;", pvp="NA")
     return [
@@ -96,7 +98,9 @@ def _fund_pages():
         page(11, html_table([fund_cells() + ["x"]]), url="list-c"),
         page(12, html_table([fund_cells()[:-1]]), url="list-c"),
         page(13, html_table([with_address, nested, ["Nota"], html_row("ab", "th")]), url="list-d"),
-        page(14, f"<!--{decoy}--><script>'{decoy}'</script>{html_table([awkward])}{decoy}", "list-e"),
+        page(
+            14, f"<!--{decoy}--><script>'{decoy}'</script>{html_table([awkward])}{decoy}", "list-e"
+        ),
         page(15, html_table([fund_cells("BAD11", cotacao="12d"), fund_cells()]), url="list-f"),
         page(16, html_table([fund_cells("CUT11")])[:-21], url="list-g"),
     ]
@@ -119,7 +123,9 @@ def _records(draw, listing):
         on = draw.choice([0, 3, 4, 9, 30])
         for line_no in draw.sample(range(3, 40), draw.randint(1, 7)):
             fields = {name: draw.choice(READABLE_NUMBERS) for name in listing.measures}
-            fields |= {name: draw.choice(["12", "1.000", "3,0", "2e1", ""]) for name in listing.counts}
+            fields |= {
+                name: draw.choice(["12", "1.000", "3,0", "2e1", ""]) for name in listing.counts
+            }
             fields["papel"] = draw.choice([*TICKERS, None, "NA"])
             if listing is FUNDS:
                 fields["segmento"] = draw.choice([*SECTORS, " a\r\nb\\", "\r", "#", '"', None])
@@ -136,7 +142,7 @@ def _files():
     texts = [
         f"{header}\n{line}\n{line}",
         f"{header}\n{line}\n{line}",
-        f"﻿\r\n{header.upper()}\r\n\r\n{line}\r\n",
+        f"\ufeff\r\n{header.upper()}\r\n\r\n{line}\r\n",
         f'{header}\n"A ""x"", y","two\r\n\r\nlines","NA",N/A, NA,""""\n""\n \n,,\n',
         f'"Papel"{header[5:]}\nSHORT,1.230',
         f"{header}\n{line},\n",
@@ -145,7 +151,7 @@ def _files():
         f'"{header}',
         f"{header},",
         header,
-        "﻿\n\r\n",
+        "\ufeff\n\r\n",
         "",
         "",
         None,

@@ -50,7 +50,10 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_alerts(
-    spark: SparkSession, inbox: WatchedFolder, output_folder: str, threshold: float = ALERT_THRESHOLD
+    spark: SparkSession,
+    inbox: WatchedFolder,
+    output_folder: str,
+    threshold: float = ALERT_THRESHOLD,
 ) -> StreamingQuery:
     """Keep a table of the days on which a fund's price moved by at least ``threshold``.
 

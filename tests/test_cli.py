@@ -32,9 +32,10 @@ def test_daily_run_with_the_ticker_layout(spark, database, tmp_path):
 
 def test_scrape_then_clean(spark, tmp_path, capsys):
     pages = write_file(tmp_path / "pages.parquet", "fund_pages", [fund_page(1, ["AAAA11"])])
-    main(f"scrape --listing fund --pages-path {pages} --output-folder {tmp_path}/text".split())
+    text = tmp_path / "text"
+    main(f"scrape --listing fund --pages-path {pages} --output-folder {text}".split())
     assert "1.234,56" in capsys.readouterr().out
-    main(f"clean --listing fund --input-folder {tmp_path}/text --output-folder {tmp_path}/out".split())
+    main(f"clean --listing fund --input-folder {text} --output-folder {tmp_path}/out".split())
     assert "1234.56" in capsys.readouterr().out
 
 

@@ -35,7 +35,7 @@ def test_small_ticker_counts_are_exact_in_every_scope(spark, data_dir):
         "all": rows.assign(month_start=None, segmento=None),
     }
     expected = [
-        (scope, group.segmento.iloc[0], group.month_start.iloc[0], len(group), group.papel.nunique())
+        (scope, *group[["segmento", "month_start"]].iloc[0], len(group), group.papel.nunique())
         for scope, scoped in scopes.items()
         for _, group in scoped.groupby(["segmento", "month_start"], dropna=False)
     ]

@@ -1,13 +1,15 @@
 """Chains and connected groups of any length, in a logarithmic number of passes.
 
-Every pass ends in a reliable checkpoint, so plans stay short and a lost executor costs one pass.
+Every pass ends in a stored table, so plans stay short and a lost executor costs one pass at most.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.operators.joins import lookup
-from cotalake.workspace import materialize
+from cotalake.workspace import store_pass
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -15,14 +17,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     Chains must not branch, merge or loop. Each pass doubles how far a node sees.
     """
-    reach = materialize(links.withColumns({"end": F.col("next"), "hops": F.lit(1)}))
+    reach = store_pass(links.withColumns({"end": F.col("next"), "hops": F.lit(1)}))
     span = 1
     # A node that sees less far than the span has reached its end.
     while not reach.where(F.col("hops") == span).isEmpty():
         onward = reach.select(
             F.col("node").alias("end"), F.col("end").alias("far"), F.col("hops").alias("more")
         )
-        reach = materialize(
+        reach = store_pass(
             reach.join(onward, "end", "left").select(
                 "node",
                 "next",
@@ -35,20 +37,20 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` of undirected edges ``(a, b)``, named by some member.
+    """The ``component`` of each text ``node`` of undirected edges ``(a, b)``, named by a member.
 
-    In each pass a node joins whichever of itself and its neighbours comes first in a fresh random
-    order, and the graph shrinks to the edges between these leaders. Cliques collapse at once, and
-    any graph loses a constant share of its nodes (Łącki, Mirrokni and Włodarczyk, "Connected
-    Components at Scale via Local Contractions", 2018).
+    In each pass a node joins whichever nearby node comes first in a fresh random order, and the
+    graph shrinks to the edges between these leaders. Looking at neighbours alone would remove a
+    constant share of the nodes (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via
+    Local Contractions", 2018). Following all edges of the same Arrow batch saves the long tail.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges = store_pass(edges.select("a", "b"))
     steps = []
     while not steps or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(steps)))
+        leaders = store_pass(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
         # All sides of these joins are plain shuffles, so Spark splits the partition of a hub.
-        edges = materialize(
+        edges = store_pass(
             edges.join(leaders.toDF("a", "left"), "a")
             .join(leaders.toDF("b", "right"), "b")
             .where(F.col("left") != F.col("right"))
@@ -66,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` with the ``smallest`` member and the ``size`` of its connected group."""
-    members = materialize(connected_components(edges))
+    members = store_pass(connected_components(edges))
     groups = members.groupBy("component").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
@@ -79,10 +81,30 @@ def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
+    ranked = edges.select(
+        "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")
+    )
+    proposals = ranked.mapInArrow(
+        lambda batches: map(_first_connected, batches), "node string, rank long, leader string"
+    )
+    first = F.min(F.struct("rank", "leader"))["leader"]
+    return proposals.groupBy("node").agg(first.alias("component"))
+
+
+def _first_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """For each node of a batch, the lowest-ranked node that the batch's edges connect it to."""
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), dtype=np.int64)
+    ranks[ends.indices] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+    by_rank = ranks.argsort()
+    a, b = np.split(by_rank.argsort()[ends.indices], 2)
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first")
+    first = np.arange(len(ranks))
+    while (first[a] != first[b]).any():
+        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+        while (first != first[first]).any():
+            first = first[first]
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch(
+        {"node": nodes, "rank": ranks[by_rank][first], "leader": nodes.take(first)}
     )
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))

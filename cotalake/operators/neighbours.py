@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cotalake.operators.joins import broadcast_if_small, lookup
 from cotalake.operators.ranking import top_rows
-from cotalake.workspace import materialize
+from cotalake.workspace import materialize, store_pass
 
 CELL_SIZE = 512
 MAX_PARTS = 16
@@ -72,7 +72,7 @@ def _search(points: DataFrame, dimensions: int, k: int, cell_size: int) -> DataF
         levels.append(cuts)
         # A cell that is cut holds more than k points, so their neighbours lie within its diagonal.
         placed = _descend(placed, cuts, F.lit(0.0))
-        placed = materialize(
+        placed = store_pass(
             placed.withColumn("radius", F.least("radius", "diagonal")).drop("diagonal")
         )
 

@@ -39,6 +39,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store_pass(df: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but through a Parquet table, for the result of one pass of a loop.
+
+    A checkpoint keeps its plan's size estimate, and joins multiply estimates. After a dozen passes
+    they have millions of digits and planning stalls. A table starts again from its real size.
+    """
+    folder = Workspace(df.sparkSession).folder("pass")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions of one block. Lost blocks are recomputed from its lineage."""

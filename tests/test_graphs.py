@@ -1,6 +1,7 @@
 """Chains and connected groups of any length."""
 
 import pandas as pd
+import pytest
 
 from cotalake.analytics.lifecycle import lineage
 from cotalake.operators.graphs import follow_chains, label_groups
@@ -10,7 +11,7 @@ from tests.comparing import assert_same_rows
 
 
 def test_long_chains_are_followed_to_their_end(spark):
-    lengths = {"a": 1, "b": 4, "c": 37}
+    lengths = {"a": 1, "b": 4, "c": 1000}
     links = [(f"{name}{n}", f"{name}{n + 1}") for name in lengths for n in range(lengths[name])]
     ends = [
         (f"{name}{length}", length - n) for name, length in lengths.items() for n in range(length)
@@ -19,14 +20,15 @@ def test_long_chains_are_followed_to_their_end(spark):
     assert_same_rows(chains, [link + end for link, end in zip(links, ends)])
 
 
-def test_groups_of_a_path_a_star_and_a_lone_node(spark):
-    path, star = ([f"{shape}{n:03}" for n in range(150)] for shape in ("path", "star"))
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_groups_of_a_path_a_star_and_a_lone_node(spark, settings, batch_size):
+    path, star = ([f"{shape}{n:04}" for n in range(3000)] for shape in ("path", "star"))
     edges = [*zip(path, path[1:]), *((star[-1], leaf) for leaf in star[:-1]), (path[1], path[0])]
-    groups = label_groups(
-        spark.createDataFrame(pd.DataFrame({"node": [*path, *star, "lone"]})),
-        spark.createDataFrame(pd.DataFrame(edges, columns=["a", "b"])),
-    )
-    expected = [(node, nodes[0], len(nodes)) for nodes in (path, star, ["lone"]) for node in nodes]
+    shuffled = pd.DataFrame(edges, columns=["a", "b"]).sample(frac=1, random_state=0)
+    nodes = spark.createDataFrame(pd.DataFrame({"node": [*path, *star, "lone"]}))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        groups = label_groups(nodes, spark.createDataFrame(shuffled))
+    expected = [(node, group[0], len(group)) for group in (path, star, ["lone"]) for node in group]
     assert_same_rows(groups, expected)
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.operators.calendar import with_calendar
 from cotalake.operators.graphs import follow_chains
 from cotalake.operators.joins import lookup
 from cotalake.operators.windows import number_runs, series
 from cotalake.schemas import SNAPSHOT_KEY
-from cotalake.workspace import materialize
 
 # Figures that describe a fund's properties, and so survive a change of ticker.
 FINGERPRINT = ("segmento", "qtd_de_imoveis", "aluguel_m2", "vacancia_media")

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import RATIO_DECIMALS, daily_returns, positive_price
+from cotalake.checkpoints import materialize
 from cotalake.functions.dates import month_start
 from cotalake.operators.correlation import CONSTANT_SPAN, PairSearch, collect_series
 from cotalake.operators.ranking import exact_median, top_rows
 from cotalake.operators.windows import series, so_far
 from cotalake.schemas import SNAPSHOT_KEY
-from cotalake.workspace import materialize
 
 INDEX_BASE = 100
 

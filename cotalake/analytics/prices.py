@@ -135,7 +135,8 @@ def monthly_bars(prices: DataFrame) -> DataFrame:
     follows = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     previous_close = F.when(follows, F.lag("close").over(months))
     return (
-        prices.groupBy("papel", month_start("dt"))
+        prices.repartition("papel")
+        .groupBy("papel", month_start("dt"))
         .agg(
             F.min_by("price", "dt").alias("open"),
             F.max("price").alias("high"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import RATIO_DECIMALS, daily_prices
+from cotalake.checkpoints import materialize
 from cotalake.functions.numbers import (
     grouped_percent,
     lenient_number,
@@ -16,7 +17,6 @@ from cotalake.operators.joins import lookup
 from cotalake.operators.notifications import announced_files
 from cotalake.operators.snapshots import distinct_snapshots, parse_dates, usable_snapshots
 from cotalake.schemas import FUNDS, STOCKS
-from cotalake.workspace import materialize
 
 PRICE_MATCH_TOLERANCE = 0.01
 _FRIDAY = 4

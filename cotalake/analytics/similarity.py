@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import daily_returns
+from cotalake.checkpoints import materialize
 from cotalake.operators.correlation import LinkRule, PairSearch, collect_series
 from cotalake.operators.graphs import label_groups
 from cotalake.operators.moments import standardize
 from cotalake.operators.neighbours import nearest_neighbours
-from cotalake.workspace import materialize
 
 PROFILE_MEASURES = ("dividend_yield", "pvp", "cap_rate", "vacancia_media")
 

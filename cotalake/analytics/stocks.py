@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.functions.text import MISSING_TEXTS, null_if_missing
 from cotalake.operators.calendar import with_calendar
 from cotalake.operators.cleaning import clean_numbers_lenient
@@ -13,7 +14,6 @@ from cotalake.operators.price_bars import corrected_bars
 from cotalake.operators.ranking import exact_median, greatest_row, with_rank
 from cotalake.operators.smoothing import with_macd
 from cotalake.operators.windows import series
-from cotalake.workspace import materialize
 
 FUNDAMENTALS = ("pl", "pvp", "dy", "roe")
 

@@ -7,11 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotalake.sources.catalog import Table, create_database
 from cotalake.sources.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,6 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def new_run_folder(spark: SparkSession) -> str:
+    """Make a folder inside the shared one, to be removed when the application ends."""
+    folder = StoragePath(spark, shared_folder(spark)) / f"run_{uuid.uuid4().hex}"
+    folder.create_temporary_folder()
+    return str(folder)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
@@ -45,7 +50,7 @@ def store_pass(df: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate, and joins multiply estimates. After a dozen passes
     they have millions of digits and planning stalls. A table starts again from its real size.
     """
-    folder = Workspace(df.sparkSession).folder("pass")
+    folder = f"{new_run_folder(df.sparkSession)}/pass"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -58,27 +63,3 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
-
-
-class Workspace:
-    """A new folder and database for the outputs of one run, gone when the application ends."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._name = f"run_{uuid.uuid4().hex}"
-        self._root = StoragePath(spark, shared_folder(spark)) / self._name
-        self._root.create_temporary_folder()
-
-    def folder(self, name: str) -> str:
-        """The path of a folder inside the workspace."""
-        return f"{self._root}/{name}"
-
-    @cached_property
-    def database(self) -> str:
-        """The name of the workspace's own database."""
-        create_database(self._spark, self._name, self.folder("database"))
-        return self._name
-
-    def table(self, name: str, partition_by: tuple[str, ...] = ()) -> Table:
-        """Where a catalog table of this name would be published."""
-        return Table(self.database, name, self.folder(name), partition_by)

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -93,6 +94,7 @@ OPTIONS: dict[str, dict[str, object]] = {
         "help": "folder layout of the refined tables",
         **_one_of({",".join(layout): layout for layout in (BY_DAY, BY_DAY_AND_TICKER)}),
     },
+    "loaded_since": {"help": "merge only loads from this day on", "type": date.fromisoformat},
     "fail_on_rejects": {
         "help": "stop before writing any output if some input is rejected",
         "action": "store_true",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
 from cotalake.jobs.scrape import PAGE_ORIGIN, run_scrape, with_headers
 from cotalake.operators.cleaning import malformed_cells, parse_listing, sound_files
@@ -18,7 +19,6 @@ from cotalake.sources.csv_files import (
 )
 from cotalake.sources.files import require_apart
 from cotalake.sources.reports import report_folder_of, write_report
-from cotalake.workspace import materialize
 
 FILE_ORIGIN = schema_of(file_id=LONG, line_no=INT, listed_on=DATE)
 

@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.operators.pages import accepted, check_pages, latest_captures, rejected
 from cotalake.operators.snapshots import DEFAULT_SOURCE, page_snapshots
-from cotalake.schemas import FUNDS, PAGE_SCHEMA, RAW_SCHEMA
+from cotalake.schemas import FUNDS, RAW_SCHEMA
 from cotalake.sources.files import require_apart
 from cotalake.sources.raw_history import write_snapshot
 from cotalake.sources.reports import report_folder_of, write_report
-from cotalake.workspace import materialize
+from cotalake.sources.stored_pages import read_pages
 
 logger = logging.getLogger(__name__)
 
@@ -25,11 +26,6 @@ class Ingestion:
     rejected_pages: dict[str, int]
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Stored responses of the listing site, one row per capture."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
-
-
 def ingest_funds(checked: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """The raw rows of checked fund pages: those of the last accepted capture per list and day."""
     return page_snapshots(latest_captures(accepted(checked)), source).select(RAW_SCHEMA.names)

@@ -1,12 +1,15 @@
 """Merging snapshots that were loaded after their day into the published temporal table."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.jobs.refine import RefinedTables
 from cotalake.operators.calendar import is_one_of, partition_values
+from cotalake.operators.joins import broadcast_if_small
 from cotalake.operators.refined import (
     SERIES_NAMES,
     daily_series,
@@ -17,7 +20,6 @@ from cotalake.operators.snapshots import usable_snapshots
 from cotalake.schemas import SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, evolve_table, publish_table, register_external_table
 from cotalake.sources.merged_table import MergedTable
-from cotalake.workspace import materialize
 
 
 def is_late() -> Column:
@@ -31,31 +33,22 @@ def publish_on_time(snapshots: DataFrame, table: Table) -> None:
     publish_table(indicators.withColumn("inserted", F.lit(False)), table)
 
 
-def merge_late(snapshots: DataFrame, table: Table) -> None:
+def merge_late(snapshots: DataFrame, table: Table, loaded_since: date | None = None) -> None:
     """Revise a temporal table for the late rows among ``snapshots``, the whole usable history.
 
-    A key with late rows gets its daily values recomputed from all its rows, rather than adjusted,
-    so merging again changes nothing. ``inserted`` marks the keys that have only late rows. The
-    indicators are then recomputed for the affected tickers alone, from the published daily values,
-    and only the days on which those tickers appear are rewritten.
+    Indicators are recomputed for the affected tickers alone, from their published daily values, and
+    only the days on which those tickers appear are rewritten. ``loaded_since`` leaves out the keys
+    that no load from that day on has added to, as earlier runs have merged them.
     """
     spark, key = snapshots.sparkSession, list(SNAPSHOT_KEY)
-    late = materialize(snapshots.where(is_late()).groupBy(key).agg(F.count("*").alias("n_late")))
-    late_days = snapshots.where(is_one_of("dt", partition_values(late, "dt")))
-    revised = materialize(
-        daily_summary(late_days)
-        .join(late, key)
-        .withColumn("inserted", F.col("qtd_registros") == F.col("n_late"))
-        .select(*key, *SERIES_NAMES, "inserted")
-        .withColumnsRenamed(SERIES_NAMES)
-    )
-
+    revised = materialize(_revised_series(snapshots, loaded_since))
     schema = temporal_indicators(revised).schema
     evolve_table(spark, table, schema)
     store = MergedTable(spark, table.folder, schema, "dt")
     store.recover()
+
     published = store.read().fillna({"inserted": False})
-    tickers = revised.select("papel").distinct()
+    tickers = broadcast_if_small(revised.select("papel").distinct())
     earlier = published.join(tickers, "papel", "left_semi").join(revised, key, "left_anti")
     updated = materialize(temporal_indicators(earlier.select(revised.columns).union(revised)))
 
@@ -66,8 +59,33 @@ def merge_late(snapshots: DataFrame, table: Table) -> None:
 
 
 def run_merge_late(
-    spark: SparkSession, source_table: str, database: str, output_folder: str
+    spark: SparkSession,
+    source_table: str,
+    database: str,
+    output_folder: str,
+    loaded_since: date | None = None,
 ) -> None:
     """Merge the late rows of the catalogued raw history into the published temporal table."""
     temporal = RefinedTables(database, output_folder).temporal
-    merge_late(usable_snapshots(spark.table(source_table)), temporal)
+    merge_late(usable_snapshots(spark.table(source_table)), temporal, loaded_since)
+
+
+def _revised_series(snapshots: DataFrame, loaded_since: date | None) -> DataFrame:
+    """The daily values of the keys with late rows; ``inserted`` marks those with no others.
+
+    They are recomputed from all rows of a key, not adjusted, so merging again changes nothing.
+    """
+    late = (
+        snapshots.where(is_late())
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(F.count("*").alias("n_late"), F.max("data_ingestao").alias("last_load"))
+    )
+    late = materialize(late.where(F.col("last_load") >= loaded_since) if loaded_since else late)
+    late_days = snapshots.where(is_one_of("dt", partition_values(late, "dt")))
+    return (
+        daily_summary(late_days)
+        .join(late, list(SNAPSHOT_KEY))
+        .withColumn("inserted", F.col("qtd_registros") == F.col("n_late"))
+        .select(*SNAPSHOT_KEY, *SERIES_NAMES, "inserted")
+        .withColumnsRenamed(SERIES_NAMES)
+    )

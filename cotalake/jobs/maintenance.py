@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotalake.jobs.ingest import read_pages, run_ingest
+from cotalake.checkpoints import materialize
+from cotalake.jobs.ingest import run_ingest
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.pages import with_capture_day
 from cotalake.operators.snapshots import (
@@ -17,7 +18,7 @@ from cotalake.sources.files import require_apart
 from cotalake.sources.parquet import cluster, replace_folder
 from cotalake.sources.raw_history import read_history
 from cotalake.sources.reports import write_report
-from cotalake.workspace import materialize
+from cotalake.sources.stored_pages import read_pages
 
 
 def run_quarantine(spark: SparkSession, raw_folder: str, output_folder: str) -> DataFrame:

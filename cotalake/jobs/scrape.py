@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotalake.jobs.ingest import read_pages
+from cotalake.checkpoints import materialize
 from cotalake.operators.pages import accepted, bind_columns, check_pages, rejected
 from cotalake.schemas import INT, LONG, Listing, schema_of
 from cotalake.sources.csv_files import write_csv
 from cotalake.sources.files import require_apart
 from cotalake.sources.reports import report_folder_of, write_report
-from cotalake.workspace import materialize
+from cotalake.sources.stored_pages import read_pages
 
 PAGE_ORIGIN = schema_of(page_id=LONG, row_no=INT)
 

@@ -17,10 +17,10 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.functions.numbers import signed_log
 from cotalake.operators.windows import series
 from cotalake.schemas import FUNDS
-from cotalake.workspace import materialize
 
 MEASURES = FUNDS.measures
 

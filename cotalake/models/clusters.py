@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.similarity import PROFILE_MEASURES
+from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
-from cotalake.workspace import materialize
 
 # k-means finds a local optimum, so the best of several starts is kept.
 STARTS = 3

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.operators.joins import lookup
 from cotalake.operators.moments import measure_moments, weighted_sum
-from cotalake.workspace import materialize
 
 PREDICTORS = ("dividend_yield", "ffo_yield", "vacancia_media")
 

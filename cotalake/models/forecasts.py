@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import PRICE_TOLERANCE, daily_returns
+from cotalake.checkpoints import materialize
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.moments import measure_moments, weighted_sum
 from cotalake.operators.windows import series
-from cotalake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -7,8 +7,8 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.schemas import FUNDS
-from cotalake.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

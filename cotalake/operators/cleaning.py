@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.functions.numbers import (
     NumberRule,
     grouped_percent,
@@ -21,7 +22,6 @@ from cotalake.functions.numbers import (
 from cotalake.functions.text import null_if_missing
 from cotalake.operators.joins import lookup
 from cotalake.schemas import Listing
-from cotalake.workspace import materialize
 
 
 def clean_numbers_lenient(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.operators.graphs import connected_components
 from cotalake.operators.joins import broadcast_if_small
-from cotalake.workspace import materialize
 
 # Values that span less than this count as constant, and have no correlation.
 CONSTANT_SPAN = 1e-9

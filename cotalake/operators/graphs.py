@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import store_pass
 from cotalake.operators.joins import lookup
-from cotalake.workspace import store_pass
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

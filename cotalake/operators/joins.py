@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from cotalake.checkpoints import materialize
 from cotalake.operators.windows import series, so_far
-from cotalake.workspace import materialize
 
 # A table is broadcast only if it was measured to be within both limits.
 MAX_BROADCAST_ROWS = 200_000
@@ -17,10 +18,8 @@ MIN_SALTS = 64
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a stored table is small enough to broadcast."""
-    if table.count() > MAX_BROADCAST_ROWS:
-        return False
-    n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(sum(map(_bytes_of, table.schema)))).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -85,3 +84,13 @@ def as_of_join(
         .where("_is_event")
         .select(*events.columns, "_state.*")
     )
+
+
+def _bytes_of(column: StructField) -> Column:
+    """Roughly what a value takes in a row: one slot, plus its content if that varies in length."""
+    value = F.col(column.name)
+    if isinstance(column.dataType, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    if isinstance(column.dataType, AtomicType):
+        return F.lit(8)
+    return 8 + F.zeroifnull(F.octet_length(F.to_json(value)))

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.functions.arrays import count_shorter, evaluate_once, widest
 from cotalake.functions.csv_text import ends_inside_quotes, field_value, split_records
 from cotalake.functions.text import null_if_missing
 from cotalake.operators.joins import lookup
 from cotalake.operators.pages import OK, accepted, bind_columns
 from cotalake.schemas import LISTINGS, Listing
-from cotalake.workspace import materialize
 
 
 def check_files(files: DataFrame) -> DataFrame:

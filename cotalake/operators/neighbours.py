@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize, store_pass
 from cotalake.operators.joins import broadcast_if_small, lookup
 from cotalake.operators.ranking import top_rows
-from cotalake.workspace import materialize, store_pass
 
 CELL_SIZE = 512
 MAX_PARTS = 16

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotalake.functions.arrays import count_shorter, widest
+from cotalake.functions.arrays import count_shorter, evaluate_once, widest
 from cotalake.functions.dates import utc_day
 from cotalake.functions.html_tables import data_rows
 from cotalake.functions.text import has_token
@@ -60,7 +60,7 @@ def check_pages(pages: DataFrame, listing: Listing, *, check_response: bool = Tr
     tables = extract_html_table(pages, listing.table_id).drop("html")
     if listing.hidden_class:
         tables = drop_cells_by_class(tables, listing.hidden_class)
-    texts = tables.withColumn("rows", F.transform("rows", lambda row: row["text"]))
+    texts = tables.withColumn("rows", evaluate_once(F.transform("rows", lambda row: row["text"])))
     return audit_pages(texts, len(listing.columns), check_response=check_response)
 
 

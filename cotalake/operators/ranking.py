@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
+from cotalake.operators.joins import broadcast_if_small
 from cotalake.operators.windows import whole
-from cotalake.workspace import materialize
 
 
 def top_rows(
@@ -38,68 +39,69 @@ def with_rank(
     Keys and values must not be null. ``spread_by`` varies among rows that tie, so that even one
     very common value is cut into slices. ``df`` is read twice, once to find the cuts.
     """
-    slice_key = [*keys, "_slice"]
-    in_slice = Window.partitionBy(*slice_key).orderBy("_value")
-    rows = _sliced(df.withColumn("_value", value), keys, spread_by)
-    ranked = rows.withColumn("_rank", F.rank().over(in_slice))
-
-    ends = ranked.groupBy(*slice_key).agg(
-        F.count("*").alias("_size"), F.max("_value").alias("_top"), F.max("_rank").alias("_last")
-    )
+    rows = _sorted_slices(df.withColumn("_value", value), keys, spread_by)
+    top = F.max(F.struct(F.col("_value").alias("value"), (-F.col("_id")).alias("minus_id")))
     # Ties may run on from earlier slices. They keep the rank of the slice in which they began.
-    top_rank = F.min(F.col("_offset") + F.col("_last")).over(Window.partitionBy(*keys, "_top"))
+    top_rank = F.min(F.col("_shift") - F.col("_top.minus_id")).over(
+        Window.partitionBy(*keys, "_top.value")
+    )
     slices = (
-        _with_offsets(ends, keys)
-        .withColumn("_end", F.struct(F.col("_top").alias("value"), top_rank.alias("rank")))
-        .select(*slice_key, "_offset", F.lag("_end").over(_in_group(keys)).alias("_before"))
+        _slice_table(rows, keys, top.alias("_top"))
+        .withColumn("_end", F.struct("_top.value", top_rank.alias("rank")))
+        .select(*keys, "_slice", "_shift", F.lag("_end").over(_in_group(keys)).alias("_before"))
     )
+    first_tie = F.min("_id").over(Window.partitionBy(*keys, "_slice", "_value"))
     rank = F.when(F.col("_value") == F.col("_before.value"), F.col("_before.rank")).otherwise(
-        F.col("_offset") + F.col("_rank")
+        first_tie + F.col("_shift")
     )
-    return ranked.join(slices, slice_key).select(*df.columns, rank.alias(name))
+    located = rows.join(broadcast_if_small(slices), [*keys, "_slice"])
+    return located.select(*df.columns, rank.alias(name))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, spread_by: str) -> DataFrame:
-    """The ``median`` and the number ``n`` of non-null values of each group that has any.
+    """The number ``n`` of non-null values and their ``median``, for each group that has any.
 
     Keys must not be null, and ``spread_by`` is as for :func:`with_rank`.
     """
-    slice_key = [*keys, "_slice"]
-    values = df.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).alias("_value"), spread_by
+    values = df.select(*keys, F.col(value).alias("_value"), spread_by).dropna(subset="_value")
+    rows = _sorted_slices(values, keys, spread_by)
+    middle = F.sequence(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)
+    middle_rows = (
+        _slice_table(rows, keys)
+        .withColumn("_position", F.explode(middle))
+        .withColumn("_id", F.col("_position") - F.col("_shift"))
+        .where(F.col("_id").between(F.col("_first"), F.col("_last")))
     )
-    rows = _sliced(values, keys, spread_by)
-    slices = _with_offsets(rows.groupBy(*slice_key).agg(F.count("*").alias("_size")), keys)
-
-    # The two middle positions, counted from the start of each slice. Most slices hold neither.
-    lower = F.floor((F.col("n") + 1) / 2) - F.col("_offset")
-    upper = F.floor(F.col("n") / 2) + 1 - F.col("_offset")
-    middle = slices.where((upper >= 1) & (lower <= F.col("_size")))
-    position = F.row_number().over(Window.partitionBy(*slice_key).orderBy("_value"))
     return (
-        rows.join(middle, slice_key)
-        .withColumn("_position", position)
-        .where(F.col("_position").between(lower, upper))
-        .groupBy(*keys)
-        .agg(F.max("n").alias("n"), F.avg("_value").alias("median"))
+        rows.select("_id", "_value")
+        .join(broadcast_if_small(middle_rows.select(*keys, "n", "_id")), "_id")
+        .groupBy(*keys, "n")
+        .agg(F.avg("_value").alias("median"))
     )
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    # Spark draws the cuts at random, so they are stored to be the same for every later reader.
-    ordered = rows.repartitionByRange(*keys, "_value", spread_by)
-    return materialize(ordered.withColumn("_slice", F.spark_partition_id()))
+def _sorted_slices(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Sort by group and ``_value``, adding the ``_slice`` and an ``_id`` that counts up in it."""
+    order = [*keys, "_value"]
+    ordered = rows.repartitionByRange(*order, spread_by).sortWithinPartitions(*order)
+    numbers = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    # Spark draws the cuts at random, so the result is stored to be the same for every reader.
+    return materialize(ordered.withColumns(numbers))
 
 
-def _in_group(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("_slice")
-
+def _slice_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Per group and slice: the group's size ``n``, and the ``_shift`` from ids to positions in it.
 
-def _with_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the rows of the group before each slice, and in all. A group has a slice per task."""
-    return slices.withColumns(
-        {
-            "_offset": F.sum("_size").over(_in_group(keys)) - F.col("_size"),
-            "n": F.sum("_size").over(whole(_in_group(keys))),
-        }
+    A group has at most one row per shuffle partition here, so windows over it are small.
+    """
+    size = F.col("_last") - F.col("_first") + 1
+    return (
+        rows.groupBy(*keys, "_slice")
+        .agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"), *aggregates)
+        .withColumn("_shift", F.sum(size).over(_in_group(keys)) - F.col("_last"))
+        .withColumn("n", F.sum(size).over(whole(_in_group(keys))))
     )
+
+
+def _in_group(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_slice")

@@ -6,8 +6,8 @@ from cotalake.analytics import lifecycle, prices
 from cotalake.analytics.splits import split_adjusted
 from cotalake.plans.inputs import fund_history, fund_prices
 from cotalake.plans.sql_parts import PRICES, USABLE
+from cotalake.plans.workspace import Workspace
 from cotalake.sources.catalog import publish_table, read_table
-from cotalake.workspace import Workspace
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:

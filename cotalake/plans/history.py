@@ -8,9 +8,9 @@ from cotalake.jobs.ingest import run_ingest
 from cotalake.jobs.maintenance import run_compact, run_quarantine, run_reingest
 from cotalake.plans.inputs import load, store_history, table_path
 from cotalake.plans.sql_parts import DATED, PRICES, USABLE, number, real_day
+from cotalake.plans.workspace import Workspace
 from cotalake.sources.raw_history import read_history
 from cotalake.streaming.replay import split_into_waves
-from cotalake.workspace import Workspace
 
 
 def ingest_fund_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotalake.analytics.prices import daily_prices
 from cotalake.operators.snapshots import usable_snapshots
+from cotalake.plans.workspace import Workspace
 from cotalake.schemas import (
     DATE,
     DOUBLE,
@@ -19,7 +20,6 @@ from cotalake.schemas import (
     schema_of,
 )
 from cotalake.sources.parquet import cluster, replace_folder
-from cotalake.workspace import Workspace
 
 TABLE_SCHEMAS = {
     "fund_snapshots": RAW_SCHEMA,

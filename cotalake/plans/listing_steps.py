@@ -16,9 +16,9 @@ from cotalake.operators.snapshots import DEFAULT_SOURCE, stamp_ingestion
 from cotalake.plans.inputs import pages_of, records_of
 from cotalake.plans.listings import FUND_TEXT_SQL, STOCK_TEXT_SQL
 from cotalake.plans.sql_parts import number
+from cotalake.plans.workspace import Workspace
 from cotalake.schemas import FUNDS, STOCKS, Listing
 from cotalake.sources import csv_files
-from cotalake.workspace import Workspace
 
 
 def fund_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

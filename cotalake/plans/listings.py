@@ -15,9 +15,9 @@ from cotalake.operators.page_recovery import recover_rows
 from cotalake.operators.pages import check_pages, extract_html_table, table_cells
 from cotalake.plans.inputs import load, pages_of, records_of, table_path
 from cotalake.plans.sql_parts import number, present
+from cotalake.plans.workspace import Workspace
 from cotalake.schemas import FUNDS, STOCKS, Listing
 from cotalake.sources.csv_files import write_csv
-from cotalake.workspace import Workspace
 
 # The columns that funds and stocks have in common. Stocks call the last one ``dy``.
 _SHARED = ("papel", "cotacao", "pvp", "dividend_yield")

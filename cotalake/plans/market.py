@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cotalake.analytics import market, similarity, sketches
 from cotalake.plans.inputs import fund_history, fund_prices
 from cotalake.plans.sql_parts import RETURNS, USABLE
+from cotalake.plans.workspace import Workspace
 from cotalake.sources.catalog import publish_table, read_table
-from cotalake.workspace import Workspace
 
 _SECTOR_RETURNS = f"""{RETURNS},
 sector_returns AS (

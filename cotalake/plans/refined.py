@@ -9,9 +9,9 @@ from cotalake.jobs.refined_queries import all_rows, any_rows, control_totals, ne
 from cotalake.operators.refined import daily_series, daily_summary, fund_detail, temporal_indicators
 from cotalake.plans.inputs import fund_history, store_history, table_path
 from cotalake.plans.sql_parts import USABLE
+from cotalake.plans.workspace import Workspace
 from cotalake.sources.catalog import Table, publish_table
 from cotalake.sources.raw_history import register_history
-from cotalake.workspace import Workspace
 
 Layout = tuple[str, ...]
 

@@ -12,10 +12,10 @@ from cotalake.operators.inspection import latest_rows
 from cotalake.plans.inputs import TABLE_SCHEMAS, fund_history, load, store_history, table_path
 from cotalake.plans.refined import TEMPORAL_INDICATORS_SQL
 from cotalake.plans.sql_parts import DATED, TYPED, USABLE
+from cotalake.plans.workspace import Workspace
 from cotalake.schemas import RAW_SCHEMA, SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, publish_table, read_table, register_external_table
 from cotalake.sources.raw_history import read_history, register_history, write_snapshot
-from cotalake.workspace import Workspace
 
 _PRICE = "cotacao_media_dia"
 

@@ -6,7 +6,7 @@ from cotalake.analytics import stocks
 from cotalake.jobs.price_bars import run_price_bars
 from cotalake.plans.inputs import load, table_path
 from cotalake.plans.sql_parts import last_records, number, present
-from cotalake.workspace import Workspace
+from cotalake.plans.workspace import Workspace
 
 _CORRECTED_BARS = """bars AS (
     SELECT * FROM price_bars WHERE papel IS NOT NULL AND trade_date IS NOT NULL

@@ -15,12 +15,12 @@ from cotalake.jobs.refine import RefinedTables
 from cotalake.jobs.refined_queries import all_rows
 from cotalake.plans.inputs import load
 from cotalake.plans.sql_parts import RETURNS
+from cotalake.plans.workspace import Workspace
 from cotalake.sources.raw_history import append_snapshot
 from cotalake.streaming import arrivals, pages, snapshots
 from cotalake.streaming.folders import WatchedFolder
 from cotalake.streaming.refresh import start_refresh
 from cotalake.streaming.replay import replay, split_into_waves
-from cotalake.workspace import Workspace
 
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cotalake.checkpoints import cached
 from cotalake.operators.calendar import partition_values
 from cotalake.sources.files import StoragePath
 from cotalake.sources.parquet import cluster, empty_partitions, replace_folder, replace_partitions
-from cotalake.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

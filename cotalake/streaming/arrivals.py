@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cotalake.checkpoints import cached
 from cotalake.functions.dates import utc_day
 from cotalake.functions.object_keys import key_day
 from cotalake.operators.calendar import partition_values
@@ -18,7 +19,6 @@ from cotalake.operators.windows import series, so_far
 from cotalake.schemas import DATE, INT, LONG, NOTIFICATION_SCHEMA, STRING, TIMESTAMP, schema_of
 from cotalake.sources.merged_table import MergedTable
 from cotalake.streaming.folders import WatchedFolder
-from cotalake.workspace import cached
 
 BURST_GAP_SECONDS = 300
 _GAP_MICROS = BURST_GAP_SECONDS * 1_000_000

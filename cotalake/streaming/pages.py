@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cotalake.checkpoints import cached, materialize
 from cotalake.operators.calendar import partition_values
 from cotalake.operators.pages import (
     accepted,
@@ -18,7 +19,6 @@ from cotalake.schemas import FUNDS, INT, LONG, PAGE_SCHEMA, RAW_SCHEMA, STRING,
 from cotalake.sources.merged_table import MergedTable
 from cotalake.sources.reports import report_folder_of, write_report
 from cotalake.streaming.folders import WatchedFolder
-from cotalake.workspace import cached, materialize
 
 _CAPTURES = schema_of(url=STRING, fetched_at=TIMESTAMP, page_id=LONG, dt=STRING)
 _ROWS = StructType([*schema_of(url=STRING, row_no=INT).fields, *RAW_SCHEMA.fields])

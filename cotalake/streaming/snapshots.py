@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cotalake.analytics.prices import ALERT_THRESHOLD, is_alert, with_returns
+from cotalake.checkpoints import cached
 from cotalake.operators.joins import broadcast_if_small
 from cotalake.operators.refined import daily_summary, merge_summaries
 from cotalake.operators.snapshots import usable_snapshots
@@ -14,7 +15,6 @@ from cotalake.operators.windows import series
 from cotalake.schemas import DATE, DOUBLE, LONG, RAW_SCHEMA, STRING, schema_of
 from cotalake.sources.merged_table import MergedTable
 from cotalake.streaming.folders import WatchedFolder
-from cotalake.workspace import cached
 
 # Nearly every fund has its previous price within this many days. Older days are searched only for
 # the others, so that a batch does not shuffle the whole history.

@@ -108,8 +108,11 @@ def test_late_rows_merge_into_a_refined_table_once(spark, database, tmp_path):
     )
     calm_day = file_states(f"{tables.temporal.folder}/dt=2024-01-01")
     source = catalogued(spark, late, tmp_path / "raw", database)
-    for _ in range(2):
-        run_merge_late(spark, source, database, output)
+    unmerged = file_states(tables.temporal.folder)
+    run_merge_late(spark, source, database, output, loaded_since=day(20))
+    assert file_states(tables.temporal.folder) == unmerged
+    for loaded_since in (day(19), None):
+        run_merge_late(spark, source, database, output, loaded_since)
 
     expected = write_tables(tmp_path / "expected", fund_snapshots=on_time + late)
     merged = all_rows(spark, tables.temporal).fillna({"inserted": False})

@@ -10,6 +10,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize, shared_folder
+from cotalake.plans.workspace import Workspace
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources import merged_table
 from cotalake.sources.catalog import Table, publish_days, publish_table, published_days, read_table
@@ -17,7 +19,6 @@ from cotalake.sources.drifted_history import read_drifted_history
 from cotalake.sources.files import require_apart
 from cotalake.sources.merged_table import MergedTable
 from cotalake.sources.raw_history import daily_totals, read_history, register_history
-from cotalake.workspace import Workspace, materialize, shared_folder
 from tests.builders import day, file_states
 from tests.comparing import assert_same_rows
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotalake.analytics.prices import daily_prices, with_returns
 from cotalake.checkpoints import materialize
 from cotalake.operators.calendar import with_calendar
 from cotalake.operators.graphs import follow_chains
@@ -85,6 +86,21 @@ def lineage(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stitched_prices(snapshots: DataFrame) -> DataFrame:
+    """Daily prices under each fund's current ticker, with returns that run on across its changes.
+
+    A ticker follows another only after that one's last day, so a fund has one price a day at most.
+    """
+    renamed = lineage(snapshots).where(F.col("hops") > 0).select("papel", "current_papel")
+    prices = lookup(daily_prices(snapshots), renamed, ["papel"], spread_by=["dt"]).select(
+        F.coalesce("current_papel", "papel").alias("papel"),
+        "dt",
+        F.col("papel").alias("listed_as"),
+        "price",
+    )
+    return with_returns(prices).drop("previous_dt", "previous_price")
+
+
 def _sole_match(seekers: DataFrame, others: DataFrame, direction: int) -> DataFrame:
     """The seekers with exactly one ``match`` among the others in the days after, or before.
 

@@ -1,4 +1,4 @@
-"""Checks of the raw history, on its own and against the other records of the same days."""
+"""Checks of the raw history and the other inputs, each on its own and against one another."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,13 @@ from cotalake.functions.object_keys import key_day
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.joins import lookup
 from cotalake.operators.notifications import announced_files
-from cotalake.operators.snapshots import distinct_snapshots, parse_dates, usable_snapshots
+from cotalake.operators.price_bars import BAR_KEY, PRECEDENCE, PRICES
+from cotalake.operators.snapshots import (
+    distinct_snapshots,
+    parse_dates,
+    require_keys,
+    usable_snapshots,
+)
 from cotalake.schemas import FUNDS, STOCKS
 
 PRICE_MATCH_TOLERANCE = 0.01
@@ -92,6 +98,32 @@ def listings_against_history(listings: DataFrame, raw: DataFrame) -> DataFrame:
     return matched.withColumn("status", status)
 
 
+def feed_quality(feed: DataFrame) -> DataFrame:
+    """Per trading day of a price feed: its rows, its bars, and the bars that deserve a look.
+
+    A bar counts as corrected if it came in more than one version. It is implausible if its final
+    version has a price that is not positive, or that lies outside the day's low and high.
+    """
+    version = F.struct(*PRECEDENCE)
+    bars = (
+        require_keys(feed, BAR_KEY)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("n_rows"), F.min(version).alias("first"), F.max(version).alias("bar")
+        )
+    )
+    prices = [f"bar.{price}_price" for price in PRICES]
+    lowest, highest = F.least(*prices), F.greatest(*prices)
+    outside = (lowest < F.col("bar.low_price")) | (highest > F.col("bar.high_price"))
+    return bars.groupBy("trade_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_bars"),
+        F.count_if(F.col("first") != F.col("bar")).alias("n_corrected"),
+        F.count_if(F.isnull("bar.close_price")).alias("n_without_close"),
+        F.count_if((lowest <= 0) | outside).alias("n_implausible"),
+    )
+
+
 def number_spellings(fund_listings: DataFrame, stock_listings: DataFrame) -> DataFrame:
     """Every distinct text in the measure columns, its count, and its value under each rule."""
     funds, stocks = (

@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cotalake.jobs.clean import run_clean, run_spreadsheets
 from cotalake.jobs.current_funds import run_upsert_funds
 from cotalake.jobs.daily_run import run_daily
+from cotalake.jobs.derived_tables import run_sector_history, run_ticker_sketches
 from cotalake.jobs.ingest import run_ingest
 from cotalake.jobs.late_snapshots import run_merge_late
 from cotalake.jobs.maintenance import run_compact, run_quarantine, run_reingest
 from cotalake.jobs.price_bars import run_price_bars
 from cotalake.jobs.refine import BY_DAY, BY_DAY_AND_TICKER, run_refine
+from cotalake.jobs.refined_queries import run_sql
 from cotalake.jobs.scrape import run_scrape
 from cotalake.plans.index import named_queries
 from cotalake.schemas import LISTINGS
@@ -46,6 +48,7 @@ COMMANDS: dict[str, Callable] = {
     "register-raw": register_history,
     "refine": run_refine,
     "daily-run": run_daily,
+    "sql": run_sql,
     "scrape": run_scrape,
     "clean": run_clean,
     "spreadsheets": run_spreadsheets,
@@ -55,6 +58,8 @@ COMMANDS: dict[str, Callable] = {
     "reingest": run_reingest,
     "merge-late": run_merge_late,
     "upsert-funds": run_upsert_funds,
+    "sector-history": run_sector_history,
+    "ticker-sketches": run_ticker_sketches,
     "stream-refresh": start_refresh,
     "stream-pages": pages.start_ingest,
     "stream-summary": snapshots.start_summary,
@@ -84,6 +89,7 @@ OPTIONS: dict[str, dict[str, object]] = {
     "batch_path": {"help": "Parquet files of raw snapshots"},
     "input_folder": {"help": "folder of comma-separated listing files"},
     "raw_folder": {"help": "the raw history, with one dt= folder per day"},
+    "refined_folder": {"help": "where the refined tables were published"},
     "output_folder": {"help": "where to write"},
     "report_folder": {"help": "where to list rejected input (default: beside the output)"},
     "database": {"help": "catalog database, created if it is missing"},
@@ -95,6 +101,7 @@ OPTIONS: dict[str, dict[str, object]] = {
         **_one_of({",".join(layout): layout for layout in (BY_DAY, BY_DAY_AND_TICKER)}),
     },
     "loaded_since": {"help": "merge only loads from this day on", "type": date.fromisoformat},
+    "from_day": {"help": "replace only the days from this one on", "type": date.fromisoformat},
     "fail_on_rejects": {
         "help": "stop before writing any output if some input is rejected",
         "action": "store_true",
@@ -108,9 +115,10 @@ OPTIONS: dict[str, dict[str, object]] = {
         "choices": list(named_queries()),
         "metavar": "NAME",
     },
+    "statement": {"help": "Spark SQL, such as 'SELECT * FROM market.fund_summary'"},
     "data_dir": {"help": "folder that holds the input tables"},
 }
-POSITIONAL = ("query",)
+POSITIONAL = ("query", "statement")
 
 
 def build_parser() -> argparse.ArgumentParser:

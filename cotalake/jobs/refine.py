@@ -111,6 +111,8 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
 
 def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
     """Enter the three tables in a catalog that lacks them, over whatever their folders hold."""
+    if spark.catalog.tableExists(tables.temporal.sql_name):
+        return
     no_rows = usable_snapshots(spark.createDataFrame([], RAW_SCHEMA))
     summary = daily_summary(no_rows)
     register_external_table(spark, tables.detail, fund_detail(no_rows).schema)

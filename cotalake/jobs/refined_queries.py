@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotalake.jobs.refine import RefinedTables, read_refined
+from cotalake.jobs.refine import BY_DAY, RefinedTables, read_refined, register_refined
 from cotalake.schemas import SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, published_days
 
@@ -15,6 +15,18 @@ SHOWN_ROWS = 20
 _KEY_FIRST = "{key}, * EXCEPT ({key})".format(key=", ".join(SNAPSHOT_KEY))
 
 
+def run_sql(
+    spark: SparkSession,
+    statement: str,
+    database: str,
+    refined_folder: str,
+    partition_by: tuple[str, ...] = BY_DAY,
+) -> DataFrame:
+    """Run a SQL statement over the refined tables, also where the catalog did not keep them."""
+    register_refined(spark, RefinedTables(database, refined_folder, partition_by))
+    return spark.sql(statement)
+
+
 def all_rows(spark: SparkSession, table: Table) -> DataFrame:
     """The whole summary or temporal table."""
     return spark.sql(f"SELECT {_KEY_FIRST} FROM {{rows}}", rows=read_refined(spark, table))

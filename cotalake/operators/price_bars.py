@@ -12,6 +12,9 @@ BAR_KEY = ("papel", "trade_date")
 PRICES = ("close", "high", "low", "open")
 MOVING_AVERAGE_BARS = 3
 
+# The last processed version of a bar wins. Its values only make the choice deterministic.
+PRECEDENCE = ("data_processamento", *(f"{price}_price" for price in PRICES), "volume")
+
 # The declared columns of the published price-bar table.
 PRICE_BAR_SCHEMA = schema_of(
     papel=STRING,
@@ -24,9 +27,8 @@ PRICE_BAR_SCHEMA = schema_of(
 
 
 def corrected_bars(feed: DataFrame) -> DataFrame:
-    """The last processed bar of each ticker and day, whole. Its values break ties in time."""
-    order = ["data_processamento", *(f"{price}_price" for price in PRICES), "volume"]
-    return greatest_row(require_keys(feed, BAR_KEY), BAR_KEY, order)
+    """The last processed bar of each ticker and day, taken whole."""
+    return greatest_row(require_keys(feed, BAR_KEY), BAR_KEY, PRECEDENCE)
 
 
 def price_bar_table(feed: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotalake.analytics import lifecycle, prices
 from cotalake.analytics.splits import split_adjusted
-from cotalake.plans.inputs import fund_history, fund_prices
+from cotalake.jobs.derived_tables import run_sector_history
+from cotalake.plans.inputs import fund_history, fund_prices, table_path
 from cotalake.plans.sql_parts import PRICES, USABLE
 from cotalake.plans.workspace import Workspace
-from cotalake.sources.catalog import publish_table, read_table
+from cotalake.sources.catalog import read_table
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +137,8 @@ QUALIFY direction <> lag(direction) OVER (PARTITION BY papel ORDER BY dt)
 
 def fund_sector_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each fund's sectors as periods of validity, to look up its sector on any day."""
-    table = Workspace(spark).table("fund_sector_history")
-    publish_table(lifecycle.sector_periods(fund_history(spark, data_dir)), table)
+    workspace, raw = Workspace(spark), table_path(data_dir, "fund_snapshots")
+    table = run_sector_history(spark, raw, workspace.database, workspace.folder("periods"))
     return read_table(spark, table)
 
 
@@ -199,3 +200,16 @@ SELECT papel, max(next_papel) AS next_papel, arg_max(reached, hops) AS current_p
        max(hops) AS hops
 FROM walk LEFT JOIN links USING (papel) GROUP BY papel
 """
+
+
+def stitched_fund_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's whole price history and returns under its current ticker, across renamings."""
+    return lifecycle.stitched_prices(fund_history(spark, data_dir))
+
+
+STITCHED_PRICES_SQL = f"""
+WITH {PRICES}
+SELECT current_papel AS papel, dt, prices.papel AS listed_as, price,
+       price / lag(price) OVER (PARTITION BY current_papel ORDER BY dt) - 1 AS daily_return
+FROM prices JOIN ({TICKER_LINEAGE_SQL}) USING (papel)
+"""

@@ -19,7 +19,7 @@ from cotalake.schemas import (
     Listing,
     schema_of,
 )
-from cotalake.sources.parquet import cluster, replace_folder
+from cotalake.sources.raw_history import append_snapshot
 
 TABLE_SCHEMAS = {
     "fund_snapshots": RAW_SCHEMA,
@@ -79,5 +79,5 @@ def fund_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_history(spark: SparkSession, data_dir: str, workspace: Workspace) -> str:
     """Lay the snapshot table out as a raw history, one folder per day, and return its path."""
     folder = workspace.folder("raw")
-    replace_folder(cluster(load(spark, data_dir, "fund_snapshots"), ["dt"]), folder, ["dt"])
+    append_snapshot(load(spark, data_dir, "fund_snapshots"), folder)
     return folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cotalake.analytics.quality import number_spellings
 from cotalake.jobs.clean import FILE_ORIGIN, load_files, run_clean, run_spreadsheets
 from cotalake.jobs.scrape import run_scrape, with_headers
-from cotalake.operators.cleaning import blank_missing, clean_listing
+from cotalake.operators.cleaning import blank_missing, clean_listing, malformed_cells, parse_listing
 from cotalake.operators.inspection import preview, profile_columns
 from cotalake.operators.listing_files import audit_files
 from cotalake.operators.page_recovery import recover_rows
@@ -58,20 +58,23 @@ def _text_listing_sql(listing: Listing) -> str:
     return f"SELECT file_id, line_no, listed_on, {fields} FROM {listing.kind}_listings"
 
 
+def _value_sql(listing: Listing, name: str) -> str:
+    text = f"record.{name}"
+    if name in listing.percents:
+        return f"{number(text, '.%' if listing.grouped_percents else '%')} / 100"
+    plain = number(text, ".")
+    if name in listing.counts:
+        return f"CASE WHEN {plain} % 1 = 0 THEN try_cast({plain} AS BIGINT) END"
+    return plain
+
+
+def _is_malformed_sql(listing: Listing, name: str) -> str:
+    return f"(record.{name} IS NOT NULL AND {_value_sql(listing, name)} IS NULL)"
+
+
 def _clean_listing_sql(listing: Listing) -> str:
-    def value(name: str) -> str:
-        text = f"record.{name}"
-        if name in listing.percents:
-            return f"{number(text, '.%' if listing.grouped_percents else '%')} / 100"
-        plain = number(text, ".")
-        if name in listing.counts:
-            return f"CASE WHEN {plain} % 1 = 0 THEN try_cast({plain} AS BIGINT) END"
-        return plain
-
-    values = ", ".join(f"{value(name)} AS {name}" for name in listing.measures)
-    malformed = " OR ".join(
-        f"(record.{name} IS NOT NULL AND {value(name)} IS NULL)" for name in listing.measures
-    )
+    values = ", ".join(f"{_value_sql(listing, name)} AS {name}" for name in listing.measures)
+    malformed = " OR ".join(_is_malformed_sql(listing, name) for name in listing.measures)
     return f"""
     SELECT file_id, line_no, listed_on, {", ".join(listing.labels)}, {values}
     FROM ({_text_listing_sql(listing)}) record
@@ -85,6 +88,24 @@ CLEAN_FUNDS_SQL = _clean_listing_sql(FUNDS)
 CLEAN_STOCKS_SQL = _clean_listing_sql(STOCKS)
 
 
+def malformed_listing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that keeps its file out of the clean listings, so that it can be put right."""
+
+    def faults(listing: Listing) -> DataFrame:
+        return malformed_cells(parse_listing(records_of(spark, data_dir, listing), listing))
+
+    return _both_kinds(faults).drop("reason")
+
+
+MALFORMED_CELLS_SQL = " UNION ALL ".join(
+    f"""SELECT '{listing.kind}' AS kind, file_id, line_no, '{name}' AS column_name,
+               {name} AS cell_text
+        FROM ({_text_listing_sql(listing)}) record WHERE {_is_malformed_sql(listing, name)}"""
+    for listing in (FUNDS, STOCKS)
+    for name in listing.measures
+)
+
+
 def listing_pages_to_spreadsheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take fund and stock pages through text CSV to spreadsheet CSV; return the shared columns."""
     exports = run_spreadsheets(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotalake.analytics import market, similarity, sketches
-from cotalake.plans.inputs import fund_history, fund_prices
+from cotalake.jobs.derived_tables import run_ticker_sketches
+from cotalake.plans.inputs import fund_history, fund_prices, table_path
 from cotalake.plans.sql_parts import RETURNS, USABLE
 from cotalake.plans.workspace import Workspace
-from cotalake.sources.catalog import publish_table, read_table
+from cotalake.sources.catalog import read_table
 
 _SECTOR_RETURNS = f"""{RETURNS},
 sector_returns AS (
@@ -117,8 +118,8 @@ def approx_sector_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of funds per sector and month, from stored daily sketches."""
-    table = Workspace(spark).table("ticker_sketches")
-    publish_table(sketches.daily_ticker_sketches(fund_history(spark, data_dir)), table)
+    workspace, raw = Workspace(spark), table_path(data_dir, "fund_snapshots")
+    table = run_ticker_sketches(spark, raw, workspace.database, workspace.folder("sketches"))
     return sketches.active_tickers(read_table(spark, table))
 
 

@@ -15,7 +15,7 @@ from cotalake.plans.sql_parts import DATED, TYPED, USABLE
 from cotalake.plans.workspace import Workspace
 from cotalake.schemas import RAW_SCHEMA, SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, publish_table, read_table, register_external_table
-from cotalake.sources.raw_history import read_history, register_history, write_snapshot
+from cotalake.sources.raw_history import FOLDER_NAME, read_history, register_history, write_snapshot
 
 _PRICE = "cotacao_media_dia"
 
@@ -127,7 +127,10 @@ def catalogued_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, register_history(spark, folder, workspace.database))
 
 
-CATALOGUED_SNAPSHOTS_SQL = "SELECT * REPLACE (nullif(dt, '') AS dt) FROM fund_snapshots"
+CATALOGUED_SNAPSHOTS_SQL = f"""
+SELECT * REPLACE (CASE WHEN regexp_full_match(dt, '{FOLDER_NAME}') THEN dt END AS dt)
+FROM fund_snapshots
+"""
 
 
 def catalogued_feed(spark: SparkSession, data_dir: str) -> DataFrame:

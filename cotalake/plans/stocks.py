@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotalake.analytics import stocks
+from cotalake.analytics import quality, stocks
 from cotalake.jobs.price_bars import run_price_bars
 from cotalake.plans.inputs import load, table_path
 from cotalake.plans.sql_parts import last_records, number, present
@@ -35,6 +35,27 @@ FROM bars
 """
 
 
+def price_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trading day, how many bars the feed corrected, left without a close, or got wrong."""
+    return quality.feed_quality(load(spark, data_dir, "price_bars"))
+
+
+FEED_QUALITY_SQL = f"""
+WITH {_CORRECTED_BARS},
+deliveries AS (
+    SELECT papel, trade_date, sum(copies) AS delivered, count(*) AS versions
+    FROM (SELECT *, count(*) AS copies FROM price_bars GROUP BY ALL) GROUP BY papel, trade_date)
+SELECT trade_date, sum(delivered)::BIGINT AS n_rows, count(*) AS n_bars,
+       count(*) FILTER (versions > 1) AS n_corrected,
+       count(*) FILTER (close_price IS NULL) AS n_without_close,
+       count(*) FILTER (
+           least(close_price, high_price, low_price, open_price) <= 0 OR low_price > high_price
+           OR close_price NOT BETWEEN low_price AND high_price
+           OR open_price NOT BETWEEN low_price AND high_price) AS n_implausible
+FROM bars JOIN deliveries USING (papel, trade_date) GROUP BY trade_date
+"""
+
+
 def bars_with_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily bar with the valuation ratios last listed on or before its day."""
     return stocks.bars_with_ratios(

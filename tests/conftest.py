@@ -11,6 +11,9 @@ from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Thousands of tiny queries never run long enough to repay the JVM's optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
         os.cpu_count(),
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

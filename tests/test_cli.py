@@ -20,7 +20,7 @@ def test_every_required_argument_of_a_job_has_an_option(command, capsys):
     assert command in capsys.readouterr().out
 
 
-def test_daily_run_with_the_ticker_layout(spark, database, tmp_path):
+def test_daily_run_with_the_ticker_layout_then_sql(spark, database, tmp_path, capsys):
     pages = write_file(tmp_path / "pages.parquet", "fund_pages", [fund_page(1, "AB")])
     main(
         f"daily-run --pages-path {pages} --raw-folder {tmp_path}/raw --database {database} "
@@ -29,6 +29,11 @@ def test_daily_run_with_the_ticker_layout(spark, database, tmp_path):
     assert spark.table(f"{database}.fund_temporal").count() == 2
     assert (tmp_path / "refined/fund_detail/dt=2024-01-05/papel=B").is_dir()
 
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    options = f"--database {database} --refined-folder {tmp_path}/refined --partition-by dt,papel"
+    main(["sql", f"SELECT sum(cotacao_media) FROM {database}.fund_summary", *options.split()])
+    assert "2469.12" in capsys.readouterr().out
+
 
 def test_scrape_then_clean(spark, tmp_path, capsys):
     pages = write_file(tmp_path / "pages.parquet", "fund_pages", [fund_page(1, ["AAAA11"])])

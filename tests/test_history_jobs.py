@@ -5,15 +5,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cotalake.analytics.sketches import active_tickers
 from cotalake.jobs import refine as refine_job
 from cotalake.jobs.current_funds import read_current_funds, upsert_funds
 from cotalake.jobs.daily_run import run_daily
+from cotalake.jobs.derived_tables import run_sector_history, run_ticker_sketches
 from cotalake.jobs.ingest import run_ingest
 from cotalake.jobs.late_snapshots import run_merge_late
 from cotalake.jobs.maintenance import run_compact, run_quarantine
 from cotalake.jobs.refine import BY_DAY, BY_DAY_AND_TICKER, run_refine
 from cotalake.jobs.refined_queries import all_rows
 from cotalake.plans.refined import MERGED_INDICATORS_SQL
+from cotalake.sources.catalog import read_table
 from cotalake.sources.raw_history import append_snapshot, read_history, register_history
 from cotalake.sources.reports import RejectedInputError
 from tests.builders import (
@@ -145,6 +148,28 @@ def test_compaction_leaves_one_file_a_day_and_its_input_whole(spark, tmp_path):
         run_compact(spark, raw, raw)
 
 
+def test_sector_periods_are_replaced_and_sketches_are_added_to(spark, database, tmp_path):
+    raw = str(tmp_path / "raw")
+    for number, sector, from_day in ((0, "Old", None), (3, "New", day(3))):
+        rows = [snapshot(number, ticker, segmento=sector) for ticker in ("A", sector)]
+        append_snapshot(frame(spark, "fund_snapshots", rows), raw)
+        periods = run_sector_history(spark, raw, database, str(tmp_path / "periods"))
+        sketches = run_ticker_sketches(spark, raw, database, str(tmp_path / "sketches"), from_day)
+    assert_same_rows(
+        read_table(spark, periods).where("papel = 'A'"),
+        [("A", "Old", day(0), day(3), 1), ("A", "New", day(3), None, 1)],
+    )
+    overall = active_tickers(read_table(spark, sketches)).where("scope = 'all'")
+    assert_same_rows(overall.select("n_rows", "n_tickers"), [(4, 3)])
+
+
+def test_a_day_that_cannot_name_a_folder_is_stored_as_none(spark, tmp_path):
+    rows = [snapshot(text) for text in ("x" * 300, "../amanhã", "latest")]
+    append_snapshot(frame(spark, "fund_snapshots", rows), str(tmp_path))
+    stored = read_history(spark, str(tmp_path)).select("dt")
+    assert_same_rows(stored, [(None,), (None,), ("latest",)])
+
+
 def test_quarantining_again_doubles_nothing(spark, tmp_path):
     raw = str(tmp_path / "raw")
     append_snapshot(

@@ -31,6 +31,7 @@ SQL_OF = {
     refined.latest_indicator_rows: refined.LATEST_INDICATORS_SQL,
     listings.clean_fund_listing: listings.CLEAN_FUNDS_SQL,
     listings.clean_stock_listing: listings.CLEAN_STOCKS_SQL,
+    listings.malformed_listing_cells: listings.MALFORMED_CELLS_SQL,
     listings.profile_listing_columns: listings.LISTING_PROFILES_SQL,
     listings.preview_listing_rows: listings.FIRST_RECORDS_SQL,
     listings.compare_number_rules: listings.NUMBER_SPELLINGS_SQL,
@@ -47,6 +48,7 @@ SQL_OF = {
     funds.fund_sector_history: funds.SECTOR_PERIODS_SQL,
     funds.ticker_coverage_gaps: funds.COVERAGE_GAPS_SQL,
     funds.ticker_lineage: funds.TICKER_LINEAGE_SQL,
+    funds.stitched_fund_prices: funds.STITCHED_PRICES_SQL,
     market.daily_top_movers: market.TOP_MOVERS_SQL,
     market.fund_market_beta: market.MARKET_BETA_SQL,
     market.sector_daily_rollup: market.SECTOR_ROLLUP_SQL,
@@ -55,6 +57,7 @@ SQL_OF = {
     market.sector_return_correlation: market.SECTOR_CORRELATIONS_SQL,
     stocks.publish_price_bars: stocks.PRICE_BARS_SQL,
     stocks.bars_with_fundamentals: stocks.BARS_WITH_RATIOS_SQL,
+    stocks.price_feed_quality: stocks.FEED_QUALITY_SQL,
     stocks.exponential_price_averages: stocks.TREND_AVERAGES_SQL,
     stocks.stock_listing_changes: stocks.LISTING_CHANGES_SQL,
     stocks.stock_value_ranking: stocks.VALUE_RANKING_SQL,

@@ -6,18 +6,29 @@ from pyspark.sql import functions as F
 from cotalake.functions.dates import parse_day
 
 # The leaves are variants because a string field would also accept a number or an object.
-_MESSAGES = """array<struct<Records: array<struct<
-    s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>>>>"""
+_RECORD = "struct<s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>"
+_WRAPPER = f"messages array<struct<Records: array<{_RECORD}>>>, fault string"
 
 
-def parse_messages(payload: Column) -> Column:
-    """Parse a payload as the first element of a JSON list of exactly two.
+def parse_payload(payload: Column) -> Column:
+    """Parse a payload once, for :func:`is_well_formed` and :func:`records_in` to look at.
 
-    Spark's parser stops after the first value and keeps what it read before an error. A payload is
-    whole JSON only if the parser also reaches the element that is put behind it.
+    Spark's parser ignores whatever follows the first value. So the payload is wrapped as the first
+    of two list elements, which makes such text an error.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",{}]"))
-    return F.from_json(wrapped, _MESSAGES, {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit('{"messages": ['), payload, F.lit(", {}]}"))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+    return F.from_json(wrapped, _WRAPPER, options)
+
+
+def is_well_formed(parsed: Column) -> Column:
+    """Whether a parsed payload was one JSON value, with lists and objects where they belong."""
+    return parsed["fault"].isNull() & F.array_size(parsed["messages"]).eqNullSafe(2)
+
+
+def records_in(parsed: Column) -> Column:
+    """The ``Records`` list of a parsed payload, null without one."""
+    return F.get(parsed["messages"], 0)["Records"]
 
 
 def text_value(value: Column) -> Column:

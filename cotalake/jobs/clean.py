@@ -12,6 +12,7 @@ from cotalake.operators.listing_files import check_files, file_records
 from cotalake.operators.pages import rejected
 from cotalake.schemas import DATE, FUNDS, INT, LONG, STOCKS, STRING, Listing, schema_of
 from cotalake.sources.csv_files import (
+    first_header,
     read_csv_text,
     read_spreadsheet_csv,
     read_whole_files,
@@ -45,7 +46,6 @@ def run_clean(
     listing: Listing,
     input_folder: str,
     output_folder: str,
-    origin: StructType | None = None,
     report_folder: str | None = None,
     fail_on_rejects: bool = False,
 ) -> DataFrame:
@@ -57,15 +57,16 @@ def run_clean(
     Args:
         spark: The session to run in.
         listing: The kind of listing that the files hold.
-        input_folder: Comma-separated files with a header.
+        input_folder: Comma-separated files with a header. If records start with the columns of
+            ``PAGE_ORIGIN`` or ``FILE_ORIGIN``, those tell which page or file each belongs to.
+            Otherwise each CSV file stands for itself.
         output_folder: Replaced by the semicolon-separated export.
-        origin: The columns in front of the listing's own, of which the first two name the file and
-            line that a record came from. Without them, each CSV file stands for itself.
         report_folder: Where to list what was refused.
         fail_on_rejects: Raise, and leave the last export as it is, if anything is refused.
     """
     report_folder = report_folder or report_folder_of(output_folder)
     require_apart(spark, input_folder, output_folder, report_folder)
+    origin = _origin_of(first_header(spark, input_folder))
     if origin is None:
         files = read_whole_files(spark, input_folder).withColumn("kind", F.lit(listing.kind))
         records = load_files(files, listing, f"{report_folder}/files", fail_on_rejects)
@@ -93,7 +94,7 @@ def run_pages_to_spreadsheet(
         f"{output_folder}/{listing.kind}_{stage}" for stage in ("text", "clean")
     )
     run_scrape(spark, listing, pages_path, text_folder, keep_origin=True)
-    return run_clean(spark, listing, text_folder, clean_folder, PAGE_ORIGIN)
+    return run_clean(spark, listing, text_folder, clean_folder)
 
 
 def run_spreadsheets(
@@ -109,3 +110,8 @@ def run_spreadsheets(
         lambda: run_pages_to_spreadsheet(spark, STOCKS, stock_pages_path, output_folder),
     )
     return {FUNDS.kind: funds, STOCKS.kind: stocks}
+
+
+def _origin_of(header: list[str]) -> StructType | None:
+    origins = (PAGE_ORIGIN, FILE_ORIGIN)
+    return next((origin for origin in origins if header[: len(origin)] == origin.names), None)

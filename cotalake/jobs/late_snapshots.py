@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cotalake.checkpoints import materialize
 from cotalake.jobs.refine import RefinedTables
 from cotalake.operators.calendar import is_one_of, partition_values
-from cotalake.operators.joins import broadcast_if_small
+from cotalake.operators.joins import broadcast_if_small, fits_broadcast
 from cotalake.operators.refined import (
     SERIES_NAMES,
     daily_series,
@@ -49,12 +49,13 @@ def merge_late(snapshots: DataFrame, table: Table, loaded_since: date | None = N
 
     published = store.read().fillna({"inserted": False})
     tickers = broadcast_if_small(revised.select("papel").distinct())
-    earlier = published.join(tickers, "papel", "left_semi").join(revised, key, "left_anti")
-    updated = materialize(temporal_indicators(earlier.select(revised.columns).union(revised)))
+    keys = broadcast_if_small(revised.select(key))
+    earlier = published.join(tickers, "papel", "left_semi").join(keys, key, "left_anti")
+    daily = earlier.select(revised.columns).union(revised)
 
-    days = partition_values(updated, "dt")
+    days = partition_values(daily, "dt")
     others = published.where(is_one_of("dt", days)).join(tickers, "papel", "left_anti")
-    store.replace(f"late-{uuid.uuid4().hex}", days, others.unionByName(updated))
+    store.replace(f"late-{uuid.uuid4().hex}", days, others.unionByName(temporal_indicators(daily)))
     register_external_table(spark, table, schema)
 
 
@@ -67,6 +68,7 @@ def run_merge_late(
 ) -> None:
     """Merge the late rows of the catalogued raw history into the published temporal table."""
     temporal = RefinedTables(database, output_folder).temporal
+    spark.catalog.refreshTable(source_table)
     merge_late(usable_snapshots(spark.table(source_table)), temporal, loaded_since)
 
 
@@ -82,6 +84,9 @@ def _revised_series(snapshots: DataFrame, loaded_since: date | None) -> DataFram
     )
     late = materialize(late.where(F.col("last_load") >= loaded_since) if loaded_since else late)
     late_days = snapshots.where(is_one_of("dt", partition_values(late, "dt")))
+    if fits_broadcast(late):
+        # Without a broadcast, joining raw rows would send a hot ticker's to a single task.
+        late_days = late_days.join(F.broadcast(late), list(SNAPSHOT_KEY), "left_semi")
     return (
         daily_summary(late_days)
         .join(late, list(SNAPSHOT_KEY))

@@ -76,6 +76,7 @@ def run_refine(
 ) -> RefinedTables:
     """Publish the three refined tables from the catalogued raw history."""
     tables = RefinedTables(database, output_folder, partition_by)
+    spark.catalog.refreshTable(source_table)
     refine(spark.table(source_table), tables)
     return tables
 
@@ -95,6 +96,7 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
 
     Only those days are read and rewritten in the detail and the summary. The temporal table is
     rebuilt from the summary, because one new price can move the extremes on all of a ticker's rows.
+    Old files are replaced only when a write commits, so the tables stay readable meanwhile.
     """
     spark = raw.sparkSession
     published = published_days(spark, tables.summary) if tables.partition_by == BY_DAY else []
@@ -136,7 +138,7 @@ def _publish(snapshots: DataFrame, tables: RefinedTables, write: Callable[..., N
     def summary_and_indicators() -> None:
         write(daily_summary(snapshots), tables.summary)
         daily = daily_series(read_refined(spark, tables.summary))
-        publish_table(temporal_indicators(daily), tables.temporal)
+        write(temporal_indicators(daily), tables.temporal)
 
     create_database(spark, tables.database)
     run_together(spark, detail, summary_and_indicators)

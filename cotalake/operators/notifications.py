@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.functions.arrays import evaluate_once
-from cotalake.functions.object_keys import decode_key, parse_messages, text_value
+from cotalake.functions.object_keys import (
+    decode_key,
+    is_well_formed,
+    parse_payload,
+    records_in,
+    text_value,
+)
 
 READY = "ready"
 MANIFEST_COLUMNS = ("notification_id", "source_bucket", "source_keys", "n_files")
@@ -17,20 +23,20 @@ def read_notifications(notifications: DataFrame) -> DataFrame:
         The input with a ``status``, the Parquet ``files`` as ``(bucket, object_key)`` in record
         order, and the manifest of a refine run: ``source_bucket``, that of the last record;
         ``source_keys``, joined by commas; and ``n_files``. They are to be used only if the status
-        is ``ready``. The others are ``not_json``, ``no_records``, ``bad_record`` and
+        is ``ready``. The others are ``malformed``, ``no_records``, ``bad_record`` and
         ``no_parquet``.
     """
-    messages, records, files = F.col("messages"), F.col("records"), F.col("files")
+    parsed, records, files = F.col("parsed"), F.col("records"), F.col("files")
     status = (
-        F.when(~F.array_size(messages).eqNullSafe(2), "not_json")
+        F.when(~is_well_formed(parsed), "malformed")
         .when(F.zeroifnull(F.array_size(records)) == 0, "no_records")
         .when(F.exists(records, _is_incomplete), "bad_record")
         .when(F.size(files) == 0, "no_parquet")
         .otherwise(READY)
     )
     return (
-        notifications.withColumn("messages", evaluate_once(parse_messages(F.col("payload"))))
-        .withColumn("records", evaluate_once(F.transform(F.get(messages, 0)["Records"], _file)))
+        notifications.withColumn("parsed", evaluate_once(parse_payload(F.col("payload"))))
+        .withColumn("records", evaluate_once(F.transform(records_in(parsed), _file)))
         .withColumn("files", F.filter(records, lambda f: f["object_key"].endswith(".parquet")))
         .withColumns(
             {
@@ -40,7 +46,7 @@ def read_notifications(notifications: DataFrame) -> DataFrame:
                 "n_files": F.array_size(files),
             }
         )
-        .drop("messages", "records")
+        .drop("parsed", "records")
     )
 
 

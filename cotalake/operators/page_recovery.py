@@ -27,8 +27,9 @@ def recover_rows(pages: DataFrame, listing: Listing) -> DataFrame:
 
     Returns:
         ``page_id``, ``row_no``, the reason it was ``rejected_as``, the listing's text columns, null
-        where the page lacks them, and ``aligned``. That is false where a row has more or fewer
-        cells than there are headers, so that its later values deserve a look.
+        where the page lacks them, and two signs of how far to trust the row. ``surplus_cells`` is
+        its number of cells minus that of the headers. ``plausible`` is true if percent signs fall
+        in the percentage columns and no others, which a shifted row would hardly manage.
     """
     tables = extract_html_table(pages, listing.table_id)
     if listing.hidden_class:
@@ -49,8 +50,16 @@ def recover_rows(pages: DataFrame, listing: Listing) -> DataFrame:
         (F.col("row") + 1).alias("row_no"),
         "rejected_as",
         *(_cell_under(name).alias(name) for name in listing.columns),
-        (F.size("cells") == F.size("keys")).alias("aligned"),
+        (F.size("cells") - F.size("keys")).alias("surplus_cells"),
+    ).withColumn("plausible", _percent_signs_in_place(listing))
+
+
+def _percent_signs_in_place(listing: Listing) -> Column:
+    misplaced = (
+        F.col(name).rlike(r"\d") & (F.col(name).contains("%") != (name in listing.percents))
+        for name in listing.measures
     )
+    return ~F.greatest(*misplaced, F.lit(False))
 
 
 def _key(column: str) -> str:
@@ -58,7 +67,11 @@ def _key(column: str) -> str:
 
 
 def _best_header(tables: Column, listing: Listing) -> Column:
-    """The row that names most columns: the earliest one, in the innermost table that holds it."""
+    """The row of a page that names most columns, with its place and its normalized ``keys``.
+
+    Ties go to the narrower and then the earlier row, which prefers a listing to a layout table
+    around it, and then to the longer table, which prefers it to an empty template.
+    """
     wanted = F.lit([_key(name) for name in listing.columns])
 
     def candidates(table: Column, table_no: Column) -> Column:

@@ -50,7 +50,7 @@ def _clean_through_csv(records: DataFrame, listing: Listing) -> DataFrame:
     workspace = Workspace(spark)
     text_folder = workspace.folder("text")
     write_csv(with_headers(records, listing), text_folder)
-    return run_clean(spark, listing, text_folder, workspace.folder("clean"), FILE_ORIGIN)
+    return run_clean(spark, listing, text_folder, workspace.folder("clean"))
 
 
 def _text_listing_sql(listing: Listing) -> str:

@@ -20,7 +20,10 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
-    """Replace a folder with UTF-8 CSV files that have a header. Null and empty are empty fields."""
+    """Replace a folder with UTF-8 CSV files that have a header. Null and empty are empty fields.
+
+    All other text survives, except the NUL character, which Spark's writer leaves out.
+    """
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(folder, mode="overwrite", sep=sep, emptyValue="", lineSep="\n")
 
@@ -36,6 +39,12 @@ def read_csv_text(
     return reader.csv(folder, schema=schema, sep=sep, multiLine=True, enforceSchema=False)
 
 
+def first_header(spark: SparkSession, folder: str) -> list[str]:
+    """The column names that one of a folder's comma-separated files starts with."""
+    line = spark.read.text(folder).first()
+    return line.value.split(",") if line else []
+
+
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file, with its path as ``file_id`` and its content as ``csv_text``."""
     return spark.read.text(folder, wholetext=True).select(
@@ -66,5 +75,5 @@ def _plain_digits(number: Column) -> Column:
     return (
         F.when((size < 1e7) | (size >= 1e16), number.cast("string"))
         .when(number == F.rint(number), F.concat(number.cast("bigint").cast("string"), F.lit(".0")))
-        .otherwise(F.rtrim(number.cast("decimal(26,10)").cast("string"), F.lit("0")))
+        .otherwise(F.regexp_replace(number.cast("decimal(26,10)").cast("string"), "0+$", ""))
     )

@@ -168,6 +168,7 @@ def _files():
 
 def _notifications():
     good = payload(("lake", "raw/dt%3D2024-01-02/x+y.parquet"))
+    two_files = payload(("a", "1.parquet"), ("b", "2.parquet"))
     keys = [
         "100%.parquet", "%2541%2Eparquet", "%E3o%C3%A3%ED%A0%80%+1%-2%4.parquet", "ação%C3.parquet",
         "1.PARQUET", "x.parquet\n", "dt=latest/dt=2024-01-03/x.parquet", "xdt=2024-01-03/x.parquet",
@@ -188,6 +189,7 @@ def _notifications():
         good.replace("]}", ", 5]}"),
         good.replace('"', "'"),
         good.replace("Records", "records"),
+        two_files.replace('a"', "a\\").replace(', {"s3', ', "s3'),
         good[:-1],
         good[:40],
         good + " trailing",

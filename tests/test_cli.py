@@ -6,7 +6,7 @@ import pytest
 
 from cotalake.cli import COMMANDS, OPTIONS, main
 from cotalake.streaming.folders import WatchedFolder
-from tests.builders import fund_page, snapshot, write_file
+from tests.builders import fund_cells, fund_page, html_table, page, snapshot, write_file
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -35,13 +35,16 @@ def test_daily_run_with_the_ticker_layout_then_sql(spark, database, tmp_path, ca
     assert "2469.12" in capsys.readouterr().out
 
 
-def test_scrape_then_clean(spark, tmp_path, capsys):
-    pages = write_file(tmp_path / "pages.parquet", "fund_pages", [fund_page(1, ["AAAA11"])])
+def test_scrape_then_clean_loses_only_the_faulty_page(spark, tmp_path, capsys):
+    faulty = page(2, html_table([fund_cells("TYPO11", pvp="-")]))
+    pages = write_file(tmp_path / "pages.parquet", "fund_pages", [fund_page(1, ["AAAA11"]), faulty])
     text = tmp_path / "text"
-    main(f"scrape --listing fund --pages-path {pages} --output-folder {text}".split())
+    main(f"scrape --listing fund --keep-origin --pages-path {pages} --output-folder {text}".split())
     assert "1.234,56" in capsys.readouterr().out
     main(f"clean --listing fund --input-folder {text} --output-folder {tmp_path}/out".split())
-    assert "1234.56" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "1234.56" in shown
+    assert "TYPO11" not in shown
 
 
 def test_a_stream_command_returns_once_it_has_caught_up(spark, tmp_path):

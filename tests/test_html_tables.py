@@ -75,6 +75,7 @@ def test_recovery_matches_columns_by_their_headers(spark):
     menu = "<table><tr><td>Papel</td><td>Listas</td></tr><tr><td>a</td><td>b</td></tr></table>"
     without_end_tags = re.sub("</t[dr]>", "", html_table([cells], table_id="grade"))
     address = html_row(cells).replace("<td>", '<td class="endereco">Rua Inventada</td><td>', 1)
+    shifted = [*cells[:3], "0,00", *cells[3:]]
     extras = [address, html_row(FUNDS.headers, "th"), ["Nota"]]
     pages = [
         page(1, menu + without_end_tags),
@@ -87,24 +88,26 @@ def test_recovery_matches_columns_by_their_headers(spark):
         page(8, without_end_tags, status=500),
         page(9, menu),
         page(10, None),
+        page(11, html_table([shifted])),
     ]
     narrow = dict.fromkeys(FUNDS.columns) | {"papel": "X11", "preco_m2": "9,0", "pvp": "0,9"}
     assert_same_rows(
         recover_rows(frame(spark, "fund_pages", pages), FUNDS),
         [
-            (1, 1, "no_table", *cells, True),
-            (2, 1, "bad_width", *cells, True),
-            (3, 1, "bad_width", *narrow.values(), True),
-            (4, 1, "bad_width", *cells, False),
-            (5, 1, "no_table", *cells, True),
-            (6, 1, "no_table", *cells, True),
+            (1, 1, "no_table", *cells, 0, True),
+            (2, 1, "bad_width", *cells, 0, True),
+            (3, 1, "bad_width", *narrow.values(), 0, True),
+            (4, 1, "bad_width", *cells, 1, True),
+            (11, 1, "bad_width", *shifted[:13], 1, False),
+            (5, 1, "no_table", *cells, 0, True),
+            (6, 1, "no_table", *cells, 0, True),
         ],
     )
 
 
 def test_recovery_of_stock_pages(spark):
     pages = frame(spark, "stock_pages", [page(1, html_table([STOCK_CELLS], STOCKS, "grade"))])
-    assert_same_rows(recover_rows(pages, STOCKS), [(1, 1, "no_table", *STOCK_CELLS, True)])
+    assert_same_rows(recover_rows(pages, STOCKS), [(1, 1, "no_table", *STOCK_CELLS, 0, True)])
 
 
 def test_recovery_touches_only_pages_with_a_layout_fault(spark, larger_dir):

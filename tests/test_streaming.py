@@ -106,7 +106,7 @@ def test_refresh_rewrites_only_the_changed_days_of_the_detail(spark, database, t
 def test_manifests_and_unusable_payloads_are_written_once(spark, tmp_path):
     job = Job(spark, tmp_path, arrivals.start_manifests, "arrival_notifications")
     unusable = {
-        "not_json": FILE[:20],
+        "malformed": FILE[:20],
         "no_records": '{"Event": "test"}',
         "bad_record": payload(("lake", None)),
         "no_parquet": payload(("lake", "a.csv")),

@@ -49,18 +49,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not steps or not edges.isEmpty():
         leaders = store_pass(_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        # All sides of these joins are plain shuffles, so Spark splits the partition of a hub.
-        edges = store_pass(
-            edges.join(leaders.toDF("a", "left"), "a")
-            .join(leaders.toDF("b", "right"), "b")
-            .where(F.col("left") != F.col("right"))
-            .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
-            .distinct()
-        )
+        edges = store_pass(_between_leaders(edges, leaders))
     components = steps.pop()
     for leaders in reversed(steps):
         merged_into = components.toDF("component", "later")
-        components = leaders.join(merged_into, "component", "left").select(
+        components = lookup(leaders, merged_into, ["component"], spread_by=["node"]).select(
             "node", F.coalesce("later", "component").alias("component")
         )
     return components
@@ -80,6 +73,16 @@ def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    edges = lookup(edges, leaders.toDF("a", "left"), ["a"], spread_by=["b"])
+    edges = lookup(edges, leaders.toDF("b", "right"), ["b"], spread_by=["a"])
+    return (
+        edges.where(F.col("left") != F.col("right"))
+        .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
+        .distinct()
+    )
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")

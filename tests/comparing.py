@@ -50,10 +50,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """A result has the names, types and rows that a statement gives."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, rows_of(expected))
+    assert _columns(actual) == _columns(expected)
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def assert_refined_from(spark, tables: RefinedTables, raw_rows, scratch: Path) -> None:
@@ -70,6 +72,10 @@ def assert_refined_from(spark, tables: RefinedTables, raw_rows, scratch: Path) -
         )
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(column.name, str(column.type).partition("[")[0]) for column in table.schema]
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -1,7 +1,9 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import itemgetter
 
 import pytest
 
@@ -86,3 +88,25 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each folder of tables that results are checked on."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """The Arrow result for each ``query`` and ``folder`` that a module's selected tests name.
+
+    One tiny query leaves most cores idle, so they are all started ahead, a few at a time.
+    """
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(5)
+    running = {
+        (query, folder): pool.submit(run, query, request.getfixturevalue(folder))
+        for query, folder in map(itemgetter("query", "folder"), cases)
+    }
+    yield lambda query, folder: running[query, folder].result()
+    pool.shutdown(cancel_futures=True)

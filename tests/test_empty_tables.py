@@ -8,7 +8,7 @@ from cotalake.plans.index import named_queries
 ROWS_WITHOUT_INPUT = {"profile_listing_columns": 68, "ingestion_profile": 17}
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    rows = named_queries()[name](spark, empty_dir).collect()
-    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize("query", named_queries().values())
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_query_runs_on_empty_tables(result_of, query, folder):
+    assert result_of(query, folder).num_rows == ROWS_WITHOUT_INPUT.get(query.__name__, 0)

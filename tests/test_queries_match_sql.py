@@ -93,6 +93,7 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+@pytest.mark.parametrize("query", SQL_OF)
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_query_matches_its_sql(request, result_of, query, folder):
+    assert_matches_sql(result_of(query, folder), SQL_OF[query], request.getfixturevalue(folder))

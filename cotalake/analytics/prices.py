@@ -76,10 +76,13 @@ def spikes(prices: DataFrame, factor: float = 2.0, reach: int = 3) -> DataFrame:
 
     The median covers ``reach`` prices on each side, so a lasting step is not a spike.
     """
-    around = F.sort_array(F.collect_list("price").over(series().rowsBetween(-reach, reach)))
+    around = F.array(*(F.lead("price", step).over(series()) for step in range(-reach, reach + 1)))
     ratio = F.round("ratio", RATIO_DECIMALS)
     return (
         prices.withColumn("around", around)
+        # Most days lie among prices too close together to hold a spike, and need no median.
+        .where(F.array_min("around") / F.array_max("around") <= 1 / factor + PRICE_TOLERANCE)
+        .withColumn("around", F.sort_array(F.array_compact("around")))
         .where(F.size("around") >= 3)
         .withColumn("local_median", sorted_median(F.col("around")))
         .withColumn("ratio", F.col("price") / F.col("local_median"))

@@ -22,7 +22,7 @@ from cotalake.operators.windows import (
     whole,
 )
 
-# The smallest split is three for two. Larger ones are taken to be whole or half numbers.
+# The smallest split is three for two. Ratios are taken in halves up to three, then whole.
 SMALLEST_RATIO = 1.5
 
 # How far ordinary trading may move a price around a split, as a difference of logarithms.

@@ -19,6 +19,7 @@ from cotalake.operators.refined import (
 from cotalake.operators.snapshots import usable_snapshots
 from cotalake.schemas import SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, evolve_table, publish_table, register_external_table
+from cotalake.sources.files import StoragePath
 from cotalake.sources.merged_table import MergedTable
 
 
@@ -41,6 +42,8 @@ def merge_late(snapshots: DataFrame, table: Table, loaded_since: date | None = N
     that no load from that day on has added to, as earlier runs have merged them.
     """
     spark, key = snapshots.sparkSession, list(SNAPSHOT_KEY)
+    if not StoragePath(spark, table.folder).exists():
+        raise ValueError(f"{table.sql_name} must be published before late rows are merged into it")
     revised = materialize(_revised_series(snapshots, loaded_since))
     schema = temporal_indicators(revised).schema
     evolve_table(spark, table, schema)

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cotalake.concurrency import run_together
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.refined import daily_series, daily_summary, fund_detail, temporal_indicators
-from cotalake.operators.snapshots import parse_dates, usable_snapshots
+from cotalake.operators.snapshots import usable_snapshots
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources.catalog import (
     Table,
     create_database,
     publish_days,
     publish_table,
-    published_days,
     read_table,
     register_external_table,
 )
@@ -98,16 +97,12 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
     rebuilt from the summary, because one new price can move the extremes on all of a ticker's rows.
     Old files are replaced only when a write commits, so the tables stay readable meanwhile.
     """
-    spark = raw.sparkSession
-    published = published_days(spark, tables.summary) if tables.partition_by == BY_DAY else []
-    if not published:
+    if tables.partition_by != BY_DAY:
+        # Replacing a day's ticker folders would leave those of the tickers that it has lost.
         refine(raw, tables)
         return
-    vanished = set(published) - set(stored_days(raw))
-    if not changed and not vanished:
-        return
     snapshots = usable_snapshots(raw.where(is_one_of("dt", changed)))
-    emptied = vanished | (set(changed) - set(partition_values(snapshots, "dt")))
+    emptied = set(changed) - set(partition_values(snapshots, "dt"))
     _publish(snapshots, tables, partial(publish_days, emptied=emptied))
 
 
@@ -123,11 +118,6 @@ def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
     register_external_table(spark, tables.temporal, indicators.schema)
 
 
-def stored_days(raw: DataFrame) -> list[date]:
-    """The real days on which raw snapshots have rows."""
-    return partition_values(parse_dates(raw.select("dt").distinct(), ["dt"]), "dt")
-
-
 def _publish(snapshots: DataFrame, tables: RefinedTables, write: Callable[..., None]) -> None:
     """Write the snapshots' detail and summary, and rebuild the temporal table from the latter."""
     spark = snapshots.sparkSession

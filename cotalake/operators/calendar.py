@@ -16,8 +16,8 @@ def partition_values(df: DataFrame, column: str) -> list:
 
 
 def is_one_of(column: str, values: Iterable[object]) -> Column:
-    """A filter that prunes a scan to some partitions, given as dates, numbers or their text."""
-    return F.col(column).cast("string").isin(list(map(str, values)))
+    """A filter that prunes a scan to some days, whether the column holds dates or their text."""
+    return F.col(column).isin(list(map(str, values)))
 
 
 def observed_days(df: DataFrame, day: str) -> DataFrame:

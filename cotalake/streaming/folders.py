@@ -28,9 +28,9 @@ class WatchedFolder:
     interval: str | None = None
     max_files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, schema: StructType, **options: object) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of new files as a stream, under a declared schema."""
-        reader = spark.readStream.schema(schema).options(pathGlobFilter=DATA_FILES, **options)
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", DATA_FILES)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default Spark skips files stamped a week before the newest, as copied ones may be.

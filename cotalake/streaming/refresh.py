@@ -1,12 +1,20 @@
-"""Refreshing the refined tables whenever Parquet files land in the raw history."""
+"""Refreshing the refined tables whenever Parquet files land in the raw history.
+
+The stream says when to refresh. What changed is found by comparing the folder's files with the list
+that the tables were last built from, because Spark's file source reports only new names and would
+miss a file that was removed or rewritten.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotalake.jobs.refine import BY_DAY, RefinedTables, refine_days, register_refined, stored_days
+from cotalake.checkpoints import materialize
+from cotalake.jobs.refine import BY_DAY, RefinedTables, refine, refine_days, register_refined
+from cotalake.operators.calendar import partition_values
 from cotalake.schemas import RAW_SCHEMA
-from cotalake.sources.files import require_apart
-from cotalake.sources.raw_history import read_history
+from cotalake.sources.files import StoragePath, require_apart
+from cotalake.sources.parquet import replace_folder
+from cotalake.sources.raw_history import DAY_FILE_SCHEMA, list_day_files, read_history
 from cotalake.streaming.folders import WatchedFolder
 
 
@@ -17,18 +25,48 @@ def start_refresh(
     output_folder: str,
     partition_by: tuple[str, ...] = BY_DAY,
 ) -> StreamingQuery:
-    """Refresh the summary, detail and temporal tables after each arrival, and only then.
+    """Refresh the summary, detail and temporal tables after each arrival in the raw history.
 
-    The stream only tells which days changed. Their rows are read from the folder as it is now, so
-    replaced files no longer count and a batch that is retried changes nothing.
+    Changed days are read from the folder as it is now, so replaced files no longer count and a
+    retried batch changes nothing. A file that is rewritten under its old name is picked up with the
+    next arrival or restart.
     """
     require_apart(spark, raw.folder, raw.state_folder, output_folder)
     tables = RefinedTables(database, output_folder, partition_by)
     register_refined(spark, tables)
+    if _has_lost_sources(spark, raw.folder, tables):
+        refresh(spark, raw.folder, tables)
+    arrivals = raw.writer(raw.read(spark, RAW_SCHEMA))
+    return arrivals.foreachBatch(lambda *_: refresh(spark, raw.folder, tables)).start()
+
+
+def refresh(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> None:
+    """Refine the days whose files were added, rewritten or removed since the last refresh."""
+    files, sources = materialize(list_day_files(spark, raw_folder)), _sources(spark, tables)
+    if sources is None:
+        refine(read_history(spark, raw_folder), tables)
+    else:
+        on_one_side = files.union(sources).groupBy(files.columns).count().where("count = 1")
+        changed = partition_values(on_one_side, "dt")
+        if not changed:
+            return
+        refine_days(read_history(spark, raw_folder), tables, changed)
+    # Recorded last, so that a refresh which stops earlier is repeated.
+    replace_folder(files, _sources_folder(tables))
+
+
+def _has_lost_sources(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> bool:
+    sources = _sources(spark, tables)
+    return sources is not None and not sources.subtract(list_day_files(spark, raw_folder)).isEmpty()
+
+
+def _sources(spark: SparkSession, tables: RefinedTables) -> DataFrame | None:
+    """The raw files that the tables were last built from, if a complete list was recorded."""
+    folder = _sources_folder(tables)
+    if not StoragePath(spark, f"{folder}/_SUCCESS").exists():
+        return None
+    return spark.read.schema(DAY_FILE_SCHEMA).parquet(folder)
 
-    def refresh(arrived: DataFrame, _: int) -> None:
-        refine_days(read_history(spark, raw.folder), tables, stored_days(arrived))
 
-    # A file may be replaced between being listed and being read; its successor follows.
-    arrivals = raw.read(spark, RAW_SCHEMA, ignoreMissingFiles=True).select("dt")
-    return raw.writer(arrivals).foreachBatch(refresh).start()
+def _sources_folder(tables: RefinedTables) -> str:
+    return f"{tables.folder}/_state/sources"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cotalake.analytics.prices import ALERT_THRESHOLD, is_alert, with_returns
-from cotalake.checkpoints import cached
 from cotalake.operators.joins import broadcast_if_small
 from cotalake.operators.refined import daily_summary, merge_summaries
 from cotalake.operators.snapshots import usable_snapshots
@@ -68,14 +67,14 @@ def start_alerts(
         return others.unionByName(affected.where(is_alert(threshold)))
 
     def merge(quotes: DataFrame, batch: str) -> None:
-        sums = quotes.groupBy("papel", "dt").agg(
+        first_day = quotes.agg(F.min("dt")).first()[0]
+        if first_day is None:
+            return
+        added = quotes.groupBy("papel", "dt").agg(
             F.sum("cotacao").alias("more"), F.count("*").alias("n_more")
         )
-        with cached(sums) as added:
-            first_day = added.agg(F.min("dt")).first()[0]
-            totals.merge(batch, added, lambda old, new: _add_totals(old, new, batch))
-        if first_day:
-            alerts.merge(batch, _affected_returns(totals.read(), batch, first_day), replace_alerts)
+        totals.merge(batch, added, lambda old, new: _add_totals(old, new, batch))
+        alerts.merge(batch, _affected_returns(totals.read(), batch, first_day), replace_alerts)
 
     snapshots = usable_snapshots(inbox.read(spark, RAW_SCHEMA))
     quotes = snapshots.where(F.col("cotacao") > 0).select("papel", "dt", "cotacao")

@@ -123,6 +123,14 @@ def test_late_rows_merge_into_a_refined_table_once(spark, database, tmp_path):
     assert file_states(f"{tables.temporal.folder}/dt=2024-01-01") == calm_day
 
 
+def test_late_rows_alone_do_not_make_a_temporal_table(spark, database, tmp_path):
+    source = catalogued(
+        spark, [snapshot(0, data_ingestao="2024-01-20")], tmp_path / "raw", database
+    )
+    with pytest.raises(ValueError, match="must be published"):
+        run_merge_late(spark, source, database, str(tmp_path / "refined"))
+
+
 def test_a_late_or_repeated_batch_never_replaces_a_newer_row(spark, tmp_path):
     newer, older = [snapshot(5, "A", None)], [snapshot(1, "A", 9.0), snapshot(1, "B", 7.0)]
     for batch in (newer, older, older):

@@ -103,6 +103,31 @@ def test_refresh_rewrites_only_the_changed_days_of_the_detail(spark, database, t
     assert states[0].items() < states[1].items()
 
 
+def test_refresh_notices_files_rewritten_in_place_or_removed(
+    spark, database, tmp_path, monkeypatch
+):
+    raw = WatchedFolder(str(tmp_path / "raw"), str(tmp_path / "state"))
+    tables = RefinedTables(database, str(tmp_path / "refined"))
+
+    def land(row):
+        path = tmp_path / "raw" / f"dt={row['dt']}" / "funds.parquet"
+        return write_file(path, "fund_snapshots", [row], without=["dt"])
+
+    def stop(*_):
+        raise InterruptedError
+
+    land(snapshot(0, "FIRST"))
+    withdrawn = land(snapshot(1, "WITHDRAWN"))
+    start_refresh(spark, raw, database, tables.folder).awaitTermination()
+    land(snapshot(0, "REWRITTEN"))
+    os.remove(withdrawn)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr("cotalake.jobs.refine.temporal_indicators", stop)
+        start_refresh(spark, raw, database, tables.folder)
+    start_refresh(spark, raw, database, tables.folder).awaitTermination()
+    assert_refined_from(spark, tables, [snapshot(0, "REWRITTEN")], tmp_path)
+
+
 def test_manifests_and_unusable_payloads_are_written_once(spark, tmp_path):
     job = Job(spark, tmp_path, arrivals.start_manifests, "arrival_notifications")
     unusable = {
@@ -170,6 +195,18 @@ def test_late_rows_withdraw_revise_and_raise_alerts(spark, tmp_path, monkeypatch
     assert_same_rows(alerts, [("KEPT", -0.05), ("REVISED", 0.2), ("RAISED", 1.0)])
 
 
+def test_an_alert_finds_a_previous_price_of_any_age(spark, tmp_path):
+    job = Job(spark, tmp_path, snapshots.start_alerts, "fund_snapshots")
+    job.catch_up(snapshot(0, "PAUSED", 50.0), snapshot(1, "PAUSED", 100.0))
+    job.land(snapshot(2, "PAUSED", 0.0))
+    job.catch_up(snapshot(400, "PAUSED", 120.0))
+    expected = [
+        ("PAUSED", day(1), day(0), 100.0, 50.0, 1.0),
+        ("PAUSED", day(400), day(1), 120.0, 100.0, 0.2),
+    ]
+    assert_same_rows(snapshots.read_alerts(spark, job.output), expected)
+
+
 @pytest.mark.parametrize("n_merges", [1, 2])
 def test_a_newer_empty_page_clears_its_list_for_good(spark, tmp_path, monkeypatch, n_merges):
     job = Job(spark, tmp_path, pages.start_ingest, "fund_pages")

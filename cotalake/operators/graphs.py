@@ -37,7 +37,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each text ``node`` of undirected edges ``(a, b)``, named by a member.
+    """The ``component`` of each ``node`` of undirected edges ``(a, b)``, named by a member.
 
     In each pass a node joins whichever nearby node comes first in a fresh random order, and the
     graph shrinks to the edges between these leaders. Looking at neighbours alone would remove a
@@ -73,6 +73,16 @@ def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for nodes numbered from 0, the lowest that edges ``(a, b)`` lead to."""
+    first = np.arange(n_nodes)
+    while (first[a] != first[b]).any():
+        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+        while (first != first[first]).any():
+            first = first[first]
+    return first
+
+
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     edges = lookup(edges, leaders.toDF("a", "left"), ["a"], spread_by=["b"])
     edges = lookup(edges, leaders.toDF("b", "right"), ["b"], spread_by=["a"])
@@ -87,8 +97,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked = edges.select(
         "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab")
     )
+    kind = edges.schema["a"].dataType.simpleString()
     proposals = ranked.mapInArrow(
-        lambda batches: map(_first_connected, batches), "node string, rank long, leader string"
+        lambda batches: map(_first_connected, batches), f"node {kind}, rank long, leader {kind}"
     )
     first = F.min(F.struct("rank", "leader"))["leader"]
     return proposals.groupBy("node").agg(first.alias("component"))
@@ -100,13 +111,7 @@ def _first_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), dtype=np.int64)
     ranks[ends.indices] = np.concatenate([edges["a_rank"], edges["b_rank"]])
     by_rank = ranks.argsort()
-    a, b = np.split(by_rank.argsort()[ends.indices], 2)
-
-    first = np.arange(len(ranks))
-    while (first[a] != first[b]).any():
-        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
-        while (first != first[first]).any():
-            first = first[first]
+    first = lowest_connected(len(ranks), *np.split(by_rank.argsort()[ends.indices], 2))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch(
         {"node": nodes, "rank": ranks[by_rank][first], "leader": nodes.take(first)}

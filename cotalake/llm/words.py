@@ -1,7 +1,5 @@
 """The words of many texts at once, found and hashed by array operations on their UTF-8 bytes."""
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 import numpy as np
@@ -30,21 +28,6 @@ class Words(NamedTuple):
         """The number of words of each text."""
         return np.diff(self.bounds)
 
-    def with_end_marks(self) -> Words:
-        """The same words with an empty one after each text."""
-        ends = self.bounds[1:]
-        starts, lengths = np.insert(self.starts, ends, 0), np.insert(self.lengths, ends, 0)
-        return Words(self.data, starts, lengths, bounds_of(self.counts + 1))
-
-    def strings(self) -> pa.Array:
-        """The words as Arrow strings."""
-        filled = self.lengths > 0
-        edges = np.zeros(len(self.data), dtype=bool)
-        edges[self.starts[filled]] = edges[(self.starts + self.lengths)[filled]] = True
-        letters = np.compress(np.logical_xor.accumulate(edges), self.data)
-        buffers = pa.py_buffer(bounds_of(self.lengths)), pa.py_buffer(letters)
-        return pa.LargeStringArray.from_buffers(len(self.starts), *buffers)
-
     def heads(self, n_bytes: int) -> np.ndarray:
         """The first bytes of each word, eight at most, as one number."""
         return self._read(self.starts, np.minimum(self.lengths, n_bytes))
@@ -102,6 +85,13 @@ def bare_words(texts: pa.Array) -> Words:
     return _runs(data, text_starts, inside)
 
 
+def words_and_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of :func:`spaced_words` as strings, an empty one after each text, and the bounds."""
+    padded = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    words = pc.ascii_split_whitespace(padded)
+    return words.values, words.offsets.to_numpy().astype(np.int64)
+
+
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each after a space and with eight spaces at the end."""
     spaced = pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " ")

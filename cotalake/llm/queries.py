@@ -1,12 +1,31 @@
 """Named queries: each operator with its production settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotalake.checkpoints import new_run_folder
-from cotalake.llm import licenses, mixing, neighbours, warc
+from cotalake.llm import (
+    decontamination,
+    jaccard,
+    language_model,
+    licenses,
+    mixing,
+    neighbours,
+    quality,
+    token_shards,
+    toxicity,
+    warc,
+)
+from cotalake.llm.inputs import one_row_per_id
+from cotalake.operators.joins import broadcast_if_small
 
 SOURCE_WEIGHTS = (1, 2, 3)
+TOKENIZER_NAME = "word_bpe_49k.json"
+END_ID = 1
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +38,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that each document contains, word for word or paraphrased."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(documents, benchmark)
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it reads back from web archives in which repeated payloads are revisits."""
     archives = warc.write_archives(read_table(spark, data_dir, "pages"), new_run_folder(spark))
@@ -32,14 +57,88 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like prose, as learned from rules of thumb without labels."""
+    documents = read_table(spark, data_dir, "documents")
+    return quality.score_quality(documents, quality.train_quality_model(documents))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that learned from six in seven of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7)
+    model = language_model.train_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours by cosine of every fiftieth embedding, among all the others."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
 
 
+def token_shard_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the token shards, and a checksum of its ids as they read back."""
+    return write_and_digest_tokens(read_table(spark, data_dir, "documents"), new_run_folder(spark))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
-    sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
+    return mixed_words(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 85% of their four-word shingles, directly or in chains."""
+    return jaccard.similar_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, as learned from the confirmed cases among three in four of them."""
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out(folds=4).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Train outside the held-out fold. Labels of 0 serve only to estimate the class prior."""
+    training = ~_held_out(folds=4)
+    documents = read_table(spark, data_dir, "documents").where(training)
+    labels = one_row_per_id(read_table(spark, data_dir, "labels").where(training), "doc_id", "toxic")
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    confirmed = broadcast_if_small(labels.where(F.col("toxic") == 1).select("doc_id"))
+    return toxicity.train_toxicity_model(documents.join(confirmed, "doc_id", "semi"), documents, prior)
+
+
+def mixed_words(documents: DataFrame) -> DataFrame:
+    """The words taken from each document when the sources weigh ``SOURCE_WEIGHTS`` in turn."""
+    sizes = mixing.document_sizes(documents)
     mix = mixing.mix_sources(sizes, mixing.cycled_weights(sizes, SOURCE_WEIGHTS))
     return mixing.words_taken(sizes, mix)
+
+
+def write_and_digest_tokens(
+    documents: DataFrame, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token shards and read them back. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME).absolute()
+    manifest = token_shards.write_token_shards(documents, folder, f"file:{tokenizer}", END_ID)
+    return token_shards.read_documents(manifest).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def _held_out(folds: int) -> Column:
+    """One fold of the documents, which any tool can find again from the ids alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2

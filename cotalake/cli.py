@@ -102,9 +102,10 @@ OPTIONS: dict[str, dict[str, object]] = {
     },
     "loaded_since": {"help": "merge only loads from this day on", "type": date.fromisoformat},
     "from_day": {"help": "replace only the days from this one on", "type": date.fromisoformat},
+    "to_day": {"help": "replace only the days up to this one", "type": date.fromisoformat},
     "keep_origin": {
         "help": "start each record with its page and row, so that cleaning can refuse single pages",
-        "action": "store_true",
+        "action": argparse.BooleanOptionalAction,
     },
     "fail_on_rejects": {
         "help": "stop before writing any output if some input is rejected",

@@ -2,26 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
-from cotalake.jobs.scrape import PAGE_ORIGIN, run_scrape, with_headers
-from cotalake.operators.cleaning import malformed_cells, parse_listing, sound_files
-from cotalake.operators.listing_files import check_files, file_records
+from cotalake.jobs.scrape import run_scrape, with_headers
+from cotalake.operators.calendar import partition_values
+from cotalake.operators.cleaning import malformed_cells, parse_listing, without_faulty
+from cotalake.operators.listing_files import check_files, file_records, unbundled_records
 from cotalake.operators.pages import rejected
-from cotalake.schemas import DATE, FUNDS, INT, LONG, STOCKS, STRING, Listing, schema_of
-from cotalake.sources.csv_files import (
-    first_header,
-    read_csv_text,
-    read_spreadsheet_csv,
-    read_whole_files,
-    write_spreadsheet_csv,
-)
+from cotalake.schemas import FILE_ORIGIN, FUNDS, PAGE_ORIGIN, STOCKS, Listing
+from cotalake.sources.csv_files import read_spreadsheet_csv, read_whole_files, write_spreadsheet_csv
 from cotalake.sources.files import require_apart
 from cotalake.sources.reports import report_folder_of, write_report
 
-FILE_ORIGIN = schema_of(file_id=LONG, line_no=INT, listed_on=DATE)
+ORIGINS = (PAGE_ORIGIN, FILE_ORIGIN)
 
 
 def load_files(
@@ -51,36 +45,39 @@ def run_clean(
 ) -> DataFrame:
     """Export text CSV listings as numbers for spreadsheets, and return the export.
 
-    Percentages become fractions, unlike in the raw history. A file with a malformed cell gives no
-    rows at all, and each such cell is reported with its file, line and column.
+    Percentages become fractions, unlike in the raw history. A page or file with a malformed cell
+    or a record that is too wide gives no rows at all. Each fault is reported with that ``unit``,
+    its ``line`` and its column.
 
     Args:
         spark: The session to run in.
         listing: The kind of listing that the files hold.
-        input_folder: Comma-separated files with a header. If records start with the columns of
-            ``PAGE_ORIGIN`` or ``FILE_ORIGIN``, those tell which page or file each belongs to.
-            Otherwise each CSV file stands for itself.
+        input_folder: Comma-separated files, each judged by its own header. If that starts with the
+            columns of one of ``ORIGINS``, they tell which page or file a record belongs to, and
+            are exported too. Otherwise the CSV file stands for itself.
         output_folder: Replaced by the semicolon-separated export.
         report_folder: Where to list what was refused.
         fail_on_rejects: Raise, and leave the last export as it is, if anything is refused.
     """
     report_folder = report_folder or report_folder_of(output_folder)
     require_apart(spark, input_folder, output_folder, report_folder)
-    origin = _origin_of(first_header(spark, input_folder))
-    if origin is None:
-        files = read_whole_files(spark, input_folder).withColumn("kind", F.lit(listing.kind))
-        records = load_files(files, listing, f"{report_folder}/files", fail_on_rejects)
-    else:
-        fields = schema_of(**dict.fromkeys(listing.headers, STRING)).fields
-        records = read_csv_text(spark, input_folder, StructType([*origin.fields, *fields]))
-        records = records.toDF(*origin.names, *listing.columns)
-
-    file, line = records.columns[:2]
-    parsed = materialize(parse_listing(records, listing))
-    faults = malformed_cells(parsed, file, line)
+    files = read_whole_files(spark, input_folder).withColumn("kind", F.lit(listing.kind))
+    checked = materialize(check_files(files, ORIGINS))
+    parsed, in_use, _ = run_together(
+        spark,
+        lambda: materialize(parse_listing(unbundled_records(checked, listing, ORIGINS), listing)),
+        lambda: partition_values(checked, "origin"),
+        lambda: write_report(
+            rejected(checked), f"{report_folder}/files", f"{listing.kind} files", fail_on_rejects
+        ),
+    )
+    too_wide = parsed.where("too_wide").select("unit", "line", F.lit("too_wide").alias("reason"))
+    faults = malformed_cells(parsed.where("NOT too_wide"), "unit", "line")
+    faults = faults.unionByName(too_wide, allowMissingColumns=True)
     write_report(faults, f"{report_folder}/cells", f"{listing.kind} cells", fail_on_rejects)
-    clean = sound_files(parsed, file, line)
-    clean = clean.drop(file, line) if origin is None else clean
+
+    origin_columns = [name for number in in_use for name in ORIGINS[number].names]
+    clean = without_faulty(parsed, faults, "unit", "line").select(*origin_columns, *listing.columns)
     export = with_headers(clean, listing)
     write_spreadsheet_csv(export, output_folder)
     return read_spreadsheet_csv(spark, output_folder, export.schema).toDF(*clean.columns)
@@ -110,8 +107,3 @@ def run_spreadsheets(
         lambda: run_pages_to_spreadsheet(spark, STOCKS, stock_pages_path, output_folder),
     )
     return {FUNDS.kind: funds, STOCKS.kind: stocks}
-
-
-def _origin_of(header: list[str]) -> StructType | None:
-    origins = (PAGE_ORIGIN, FILE_ORIGIN)
-    return next((origin for origin in origins if header[: len(origin)] == origin.names), None)

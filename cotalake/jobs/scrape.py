@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotalake.checkpoints import materialize
 from cotalake.operators.pages import accepted, bind_columns, check_pages, rejected
-from cotalake.schemas import INT, LONG, Listing, schema_of
+from cotalake.schemas import PAGE_ORIGIN, Listing
 from cotalake.sources.csv_files import write_csv
 from cotalake.sources.files import require_apart
 from cotalake.sources.reports import report_folder_of, write_report
 from cotalake.sources.stored_pages import read_pages
 
-PAGE_ORIGIN = schema_of(page_id=LONG, row_no=INT)
-
 
 def listing_rows(checked: DataFrame, listing: Listing) -> DataFrame:
     """``page_id``, ``row_no`` and the text columns of every row of the accepted pages."""
@@ -28,16 +26,16 @@ def run_scrape(
     listing: Listing,
     pages_path: str,
     output_folder: str,
-    keep_origin: bool = False,
+    keep_origin: bool = True,
     report_folder: str | None = None,
     fail_on_rejects: bool = False,
 ) -> DataFrame:
     """Write the listing rows of stored pages as comma-separated text, and return them.
 
     Cells stay text, and a page is read whatever its HTTP status. Pages without the table or with
-    the wrong width are reported, and stop the run only with ``fail_on_rejects``. With
-    ``keep_origin`` each record starts with its page and row number, so that cleaning can treat each
-    page as a file of its own.
+    the wrong width are reported, and stop the run only with ``fail_on_rejects``. Each record
+    starts with its page and row number, so that cleaning can refuse a single page however the
+    records fall into files. Without ``keep_origin`` the files have the listing's columns alone.
     """
     report_folder = report_folder or report_folder_of(output_folder)
     require_apart(spark, pages_path, output_folder, report_folder)

@@ -70,9 +70,14 @@ def malformed_cells(parsed: DataFrame, file: str = "file_id", line: str = "line_
 
 def sound_files(parsed: DataFrame, file: str = "file_id", line: str = "line_no") -> DataFrame:
     """The records of the files without a malformed cell. ``parsed`` is read more than once."""
-    failed = malformed_cells(parsed, file, line).select(file, "reason").distinct()
-    marked = lookup(parsed.drop("malformed"), failed, [file], spread_by=[line])
-    return marked.where(F.col("reason").isNull()).drop("reason")
+    return without_faulty(parsed.drop("malformed"), malformed_cells(parsed, file, line), file, line)
+
+
+def without_faulty(records: DataFrame, faults: DataFrame, file: str, line: str) -> DataFrame:
+    """The records of the files that ``faults`` does not name."""
+    failed = faults.select(file, F.lit(True).alias("failed")).distinct()
+    marked = lookup(records, failed, [file], spread_by=[line])
+    return marked.where(F.isnull("failed")).drop("failed")
 
 
 def clean_listing(records: DataFrame, listing: Listing) -> DataFrame:

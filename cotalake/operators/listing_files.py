@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cotalake.checkpoints import materialize
 from cotalake.functions.arrays import count_shorter, evaluate_once, widest
@@ -14,25 +15,34 @@ from cotalake.operators.pages import OK, accepted, bind_columns
 from cotalake.schemas import LISTINGS, Listing
 
 
-def check_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, origins: Sequence[StructType] = ()) -> DataFrame:
     """Replace each file's ``csv_text`` by its audit and the ``rows`` below its header.
 
     ``kind`` tells which header to expect. The ``status`` is the first that applies of ``empty``,
     ``bad_header``, ``open_quote``, ``too_wide`` and ``ok``. Only sound files get the counts
     ``n_records`` and ``short_records``.
+
+    A header may start with the columns of one of ``origins``, whose number is then the file's
+    ``origin``. Such a file bundles the records of many, so one that is too wide does not refuse it.
     """
     text, records = F.col("csv_text"), F.col("records")
     header = F.transform(F.get(records, 0), F.lower)
-    width = F.size(F.get(records, 0))
+    width, expected = F.size(F.get(records, 0)), _expected_header(F.col("kind"))
+    bundles = (header == F.concat(F.lit(origin.names), expected) for origin in origins)
+    origin = F.coalesce(
+        *(F.when(fits, n) for n, fits in enumerate(bundles)), F.lit(None).cast("int")
+    )
+    plain = F.isnull("origin")
     status = (
         F.when(F.get(records, 0).isNull(), "empty")
-        .when(~header.eqNullSafe(_expected_header(F.col("kind"))), "bad_header")
+        .when(plain & ~header.eqNullSafe(expected), "bad_header")
         .when(ends_inside_quotes(text), "open_quote")
-        .when(widest(records) > width, "too_wide")
+        .when(plain & (widest(records) > width), "too_wide")
         .otherwise(OK)
     )
     return (
         files.withColumn("records", evaluate_once(split_records(text)))
+        .withColumn("origin", origin)
         .withColumn("status", evaluate_once(status))
         .withColumn("rows", F.when(F.col("status") == OK, F.slice(records, 2, F.size(records))))
         .withColumn("n_records", F.array_size("rows").cast("bigint"))
@@ -52,6 +62,44 @@ def file_records(checked: DataFrame, listing: Listing, keep: Sequence[str] = ())
     )
 
 
+def unbundled_records(
+    checked: DataFrame, listing: Listing, origins: Sequence[StructType]
+) -> DataFrame:
+    """The text records of sound files, each of which may have any of ``origins`` or none.
+
+    ``unit`` names what a record stands or falls with, and ``line`` its place there: the first two
+    origin columns, or else its file and record number. ``too_wide`` marks surplus fields. The
+    columns of all origins follow, null where a file lacks them, and then the listing's.
+    """
+    cells = F.col("cells")
+
+    def by_origin(values: Sequence[Column], otherwise: Column) -> Column:
+        return F.coalesce(F.get(F.array(*values), "origin"), otherwise)
+
+    units = [F.concat(F.lit(f"{origin.names[0]}="), F.get(cells, 0)) for origin in origins]
+    line = by_origin([F.get(cells, 1).try_cast("int")] * len(origins), F.col("position") + 1)
+    skipped = by_origin([F.lit(len(origin)) for origin in origins], F.lit(0))
+    records = (
+        accepted(checked)
+        .withColumn("skipped", skipped)
+        .select("file_id", "origin", "skipped", F.posexplode("rows").alias("position", "cells"))
+    )
+    return records.select(
+        by_origin(units, F.col("file_id")).alias("unit"),
+        line.alias("line"),
+        (F.size(cells) > F.col("skipped") + len(listing.columns)).alias("too_wide"),
+        *(
+            F.when(F.col("origin") == number, F.get(cells, at).try_cast(f.dataType)).alias(f.name)
+            for number, origin in enumerate(origins)
+            for at, f in enumerate(origin)
+        ),
+        *(
+            field_value(null_if_missing(F.get(cells, F.col("skipped") + at))).alias(name)
+            for at, name in enumerate(listing.columns)
+        ),
+    )
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """The audit of every file, with ``copy_of``: the first file of its kind and day with its text.
 

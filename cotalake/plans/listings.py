@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotalake.analytics.quality import number_spellings
-from cotalake.jobs.clean import FILE_ORIGIN, load_files, run_clean, run_spreadsheets
+from cotalake.jobs.clean import load_files, run_clean, run_spreadsheets
 from cotalake.jobs.scrape import run_scrape, with_headers
 from cotalake.operators.cleaning import blank_missing, clean_listing, malformed_cells, parse_listing
 from cotalake.operators.inspection import preview, profile_columns
@@ -16,7 +16,7 @@ from cotalake.operators.pages import check_pages, extract_html_table, table_cell
 from cotalake.plans.inputs import load, pages_of, records_of, table_path
 from cotalake.plans.sql_parts import number, present
 from cotalake.plans.workspace import Workspace
-from cotalake.schemas import FUNDS, STOCKS, Listing
+from cotalake.schemas import FILE_ORIGIN, FUNDS, STOCKS, Listing
 from cotalake.sources.csv_files import write_csv
 
 # The columns that funds and stocks have in common. Stocks call the last one ``dy``.
@@ -26,13 +26,13 @@ _SHARED = ("papel", "cotacao", "pvp", "dividend_yield")
 def scrape_fund_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the fund table of every stored page, without addresses, into a text CSV."""
     output = Workspace(spark).folder("text")
-    return run_scrape(spark, FUNDS, table_path(data_dir, "fund_pages"), output)
+    return run_scrape(spark, FUNDS, table_path(data_dir, "fund_pages"), output, keep_origin=False)
 
 
 def scrape_stock_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the stock table of every stored page into a text CSV."""
     output = Workspace(spark).folder("text")
-    return run_scrape(spark, STOCKS, table_path(data_dir, "stock_pages"), output)
+    return run_scrape(spark, STOCKS, table_path(data_dir, "stock_pages"), output, keep_origin=False)
 
 
 def clean_fund_listing(spark: SparkSession, data_dir: str) -> DataFrame:

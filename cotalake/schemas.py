@@ -115,3 +115,7 @@ PAGE_SCHEMA = schema_of(
     page_id=LONG, url=STRING, fetched_at=TIMESTAMP, http_status=INT, html=STRING
 )
 NOTIFICATION_SCHEMA = schema_of(notification_id=LONG, received_at=TIMESTAMP, payload=STRING)
+
+# The columns that may lead a CSV record, to tell which page or handed-over file it came from.
+PAGE_ORIGIN = schema_of(page_id=LONG, row_no=INT)
+FILE_ORIGIN = schema_of(file_id=LONG, line_no=INT, listed_on=DATE)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cotalake.functions.csv_text import BYTE_ORDER_MARK
 
 # Values may hold line breaks, so a file cannot be split among readers. This keeps every file small
 # enough for one task, and for a spreadsheet to open.
-RECORDS_PER_FILE = 250_000
+RECORDS_PER_FILE = 50_000
 
 _DIALECT = {
     "header": True,
@@ -33,16 +33,16 @@ def read_csv_text(
 ) -> DataFrame:
     """Read CSV files under a declared schema. Nothing is inferred and empty fields are null.
 
-    A file whose header does not name the schema's columns fails the read.
+    Short records end in nulls. A file whose header does not name the schema's columns fails the
+    read, and so does a record with surplus fields, whose values may have shifted.
     """
-    reader = spark.read.options(**_DIALECT)
-    return reader.csv(folder, schema=schema, sep=sep, multiLine=True, enforceSchema=False)
-
-
-def first_header(spark: SparkSession, folder: str) -> list[str]:
-    """The column names that one of a folder's comma-separated files starts with."""
-    line = spark.read.text(folder).first()
-    return line.value.split(",") if line else []
+    reader = spark.read.options(**_DIALECT, columnNameOfCorruptRecord="_misfit")
+    with_misfit = StructType([*schema.fields, StructField("_misfit", StringType())])
+    records = reader.csv(folder, schema=with_misfit, sep=sep, multiLine=True, enforceSchema=False)
+    separators = F.regexp_replace("_misfit", f'"[^"]*+"|[^"{sep}]++', "")
+    fault = F.raise_error(F.concat(F.lit("too_wide: "), "_misfit"))
+    fits = F.when(F.length(separators) >= len(schema), fault).otherwise(True)
+    return records.where(fits).drop("_misfit")
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,8 @@ from py4j.protocol import Py4JJavaError
 from cotalake.jobs.clean import run_clean
 from cotalake.jobs.scrape import run_scrape
 from cotalake.operators.listing_files import check_files
-from cotalake.schemas import DOUBLE, FUNDS, STRING, schema_of
+from cotalake.plans.inputs import table_path
+from cotalake.schemas import DOUBLE, FUNDS, PAGE_ORIGIN, STRING, schema_of
 from cotalake.sources.csv_files import (
     read_csv_text,
     read_spreadsheet_csv,
@@ -20,7 +21,10 @@ from cotalake.sources.reports import RejectedInputError
 from tests.builders import fund_cells, html_table, page, write_file
 from tests.comparing import assert_same_rows
 
-AWKWARD_TEXTS = ("a,b", "a;b", 'say "x"', '"', "a\nb", "a\r\nb", "a\rb", " a ", "\\", "#a", "ação")
+AWKWARD_TEXTS = (
+    "a,b", "a;b", 'say "x"', '"', "a\nb", "a\r\nb", "a\rb", " a ", "\\", "#a", "ação",
+    "\0a", "a\0b", "a\0",
+)
 
 
 def csv_files(folder, **dialect) -> list[list[list[str]]]:
@@ -65,6 +69,15 @@ def test_a_file_with_other_columns_fails_a_declared_read(spark, tmp_path):
         read_csv_text(spark, str(tmp_path), schema_of(a=STRING, b=STRING)).collect()
 
 
+def test_a_declared_read_pads_short_records_and_refuses_wide_ones(spark, tmp_path):
+    schema = schema_of(a=STRING, b=STRING)
+    hand_over(tmp_path, "a.csv", [["1,2,3"], ["4", "5"]], header=schema.names)
+    assert_same_rows(read_csv_text(spark, str(tmp_path), schema), [("1,2,3", None), ("4", "5")])
+    hand_over(tmp_path, "b.csv", [["10", "50", ""]], header=schema.names)
+    with pytest.raises(Exception, match="too_wide"):
+        read_csv_text(spark, str(tmp_path), schema).select("a").collect()
+
+
 def test_a_large_file_with_long_fields_is_split_whole(spark):
     text = ",".join(FUNDS.headers) + '\n"' + 'a""\n' * 100_000 + '"\n' + "A,B\n" * 50_000
     files = spark.createDataFrame([("fund", text)], "kind string, csv_text string")
@@ -76,7 +89,7 @@ def test_scraped_csv_has_the_listing_columns_and_can_be_cleaned(spark, tmp_path)
     pages = [page(1, html_table([cells, ["Nota"]]), status=500), page(2, "<p></p>")]
     pages_path = write_file(tmp_path / "pages.parquet", "fund_pages", pages)
     for _ in range(2):
-        run_scrape(spark, FUNDS, pages_path, str(tmp_path / "text"))
+        run_scrape(spark, FUNDS, pages_path, str(tmp_path / "text"), keep_origin=False)
     assert csv_files(tmp_path / "text") == [[list(FUNDS.headers), cells, ["Nota", *[""] * 12]]]
     report = spark.read.parquet(str(tmp_path / "text_rejected"))
     assert_same_rows(report.select("page_id", "reason"), [(2, "no_table")])
@@ -101,9 +114,37 @@ def test_cleaning_drops_and_reports_bad_files_or_stops(spark, tmp_path):
     assert_same_rows(clean.select("papel", "pvp"), [("GOOD11", None)])
     cells, files = (spark.read.parquet(f"{output}_rejected/{part}") for part in ("cells", "files"))
     assert_same_rows(
-        [(Path(row.file_id).name, *row[1:4]) for row in cells.collect()],
+        [(Path(row.unit).name, *row[1:4]) for row in cells.collect()],
         [("typo.csv", 2, "cotacao", "12d"), ("typo.csv", 2, "cap_rate", "1.234,5%")],
     )
     assert [
         (Path(r.file_id).name, r.reason) for r in files.collect()
     ] == [("other.csv", "bad_header")]
+
+
+def test_what_cleaning_keeps_does_not_depend_on_how_records_fall_into_files(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    exports, text = [], str(tmp_path / "text")
+    for records_per_file in (10**6, 7):
+        monkeypatch.setattr("cotalake.sources.csv_files.RECORDS_PER_FILE", records_per_file)
+        scraped = run_scrape(spark, FUNDS, table_path(sample_dir, "fund_pages"), text)
+        exports.append(run_clean(spark, FUNDS, text, str(tmp_path / "clean")).collect())
+    assert len(csv_files(text)) > 20
+    assert 0.5 * scraped.count() < len(exports[0]) < scraped.count()
+    assert_same_rows(*exports)
+
+
+def test_each_file_is_read_by_its_own_header_and_wide_records_are_refused(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "clean")
+    shifted = ["WIDE11", "S", "10", "50", *["1"] * 10]
+    pages = [[1, 1, *fund_cells("A")], [2, 1, *fund_cells("LOST")], [2, 2, *shifted], [3, 1, "B"]]
+    hand_over(inbox, "pages.csv", pages, header=[*PAGE_ORIGIN.names, *FUNDS.headers])
+    hand_over(inbox, "plain.csv", [fund_cells("C"), fund_cells("D")])
+    hand_over(inbox, "wide.csv", [fund_cells("LOST"), shifted])
+
+    clean = run_clean(spark, FUNDS, str(inbox), output).select("page_id", "papel", "pvp")
+    assert_same_rows(clean, [(1, "A", 0.95), (3, "B", None), (None, "C", 0.95), (None, "D", 0.95)])
+    cells, files = (spark.read.parquet(f"{output}_rejected/{part}") for part in ("cells", "files"))
+    assert_same_rows(cells.select("unit", "line", "reason"), [("page_id=2", 2, "too_wide")])
+    assert [(Path(r.file_id).name, r.reason) for r in files.collect()] == [("wide.csv", "too_wide")]

@@ -1,11 +1,10 @@
 """Finding series that move together, without comparing all pairs.
 
 1. Each series is hashed by random hyperplanes (Charikar, "Similarity Estimation Techniques from
-   Rounding Algorithms", 2002), separately for each period of about thirty days. A pair that is
-   correlated overall is at least as correlated in one period, so it is found even if the two
-   series only partly overlap.
-2. The members of a bucket are screened with a few matrix products on half-precision copies. A
-   crowded bucket is cut into tiles of bounded size, and all of them are searched.
+   Rounding Algorithms", 2002), separately for each period of about sixty days. Gaps blur a hash, so
+   there are as many tables as the thinnest overlap needs that the series' gaps make possible.
+2. A bucket gets its members' values of that period alone, in half precision, and screens them with
+   a few matrix products. A crowded bucket is cut into tiles of bounded size, and all are searched.
 3. Spark computes the exact correlation of the few pairs that pass.
 
 So no reported pair is wrong, and a pair is missed only if it never shares a bucket.
@@ -28,13 +27,16 @@ from cotalake.operators.joins import broadcast_if_small
 CONSTANT_SPAN = 1e-9
 
 BUCKET_SIZE = 384
-PERIOD_DAYS = 30
+PERIOD_DAYS = 60
 
-# The chance that a pair at the threshold shares a bucket, in each period that both cover.
-PERIOD_RECALL = 0.9
+# The chance that a pair at the threshold shares a bucket, however thinly it overlaps.
+RECALL = 0.99
 
-# More than half precision can shift a correlation by.
-_SCREEN_MARGIN = 0.01
+# A period says nothing about a pair that shares fewer of its days.
+MIN_PERIOD_OVERLAP = 8
+
+# How many standard errors a linked pair's correlation may fall short by within one period.
+SCREEN_ERRORS = 2.0
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,39 @@ class LinkRule:
     threshold: float
 
 
+@dataclass(frozen=True)
+class Hashing:
+    """The calendar is cut into ``periods``, each with ``tables`` of ``2 ** bits`` buckets."""
+
+    periods: int = 1
+    tables: int = 1
+    bits: int = 0
+
+
+def plan_hashing(
+    rule: LinkRule, n_series: int, n_days: int, most_gaps: int, bucket_size: int = BUCKET_SIZE
+) -> Hashing:
+    """The hashing that finds a linked pair with chance ``RECALL``.
+
+    The worst pair shares just ``rule.min_days``, spread over as many periods as two series with
+    ``most_gaps`` missing days allow, and only one of the two has each other day of those periods.
+    """
+    bits = max(0, math.ceil(math.log2(n_series / bucket_size)))
+    if not bits:
+        return Hashing()
+    periods = max(1, n_days // PERIOD_DAYS)
+    length = n_days / periods
+    touched = math.ceil((rule.min_days + 2 * most_gaps) / length) + 1
+    widest = max(1, min(periods, touched, rule.min_days // MIN_PERIOD_OVERLAP))
+
+    def tables(spread: int) -> float:
+        shared = min(rule.min_days / spread, length)
+        cosine = rule.threshold * 2 * shared / (length + shared)
+        return math.log(1 - RECALL, 1 - (1 - math.acos(cosine) / math.pi) ** bits) / spread
+
+    return Hashing(periods, math.ceil(max(map(tables, range(1, widest + 1)))), bits)
+
+
 def collect_series(values: DataFrame, key: str, value: str, min_days: int) -> DataFrame:
     """One row per ``id`` with enough days: its ``points``, a map from day number to value.
 
@@ -71,6 +106,37 @@ def correlate(pairs: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def sketch_periods(
+    series: pa.RecordBatch, days: np.ndarray, hashing: Hashing
+) -> Iterator[pa.RecordBatch]:
+    """For each period in which a series varies: its standardized ``sketch`` and its ``buckets``."""
+    points = series["points"].cast(pa.list_(pa.struct([("key", "int32"), ("value", "double")])))
+    day, value = (part.to_numpy() for part in points.flatten().flatten())
+    values = np.full((len(series), len(days)), np.nan)
+    values[points.value_parent_indices().to_numpy(), np.searchsorted(days, day)] = value
+
+    for number, period in enumerate(np.array_split(values, hashing.periods, axis=1)):
+        masked = np.ma.masked_invalid(period)
+        masked = masked - masked.mean(axis=1, keepdims=True)
+        masked /= np.maximum(masked.std(axis=1, keepdims=True), CONSTANT_SPAN)
+        centred = masked.filled(0)
+        kept = np.flatnonzero(centred.any(axis=1) | (hashing.bits == 0))
+        shape = hashing.tables, period.shape[1], hashing.bits
+        codes = [
+            ((number * hashing.tables + table) << hashing.bits)
+            + (centred @ planes > 0) @ (1 << np.arange(hashing.bits))
+            for table, planes in enumerate(np.random.default_rng(number).standard_normal(shape))
+        ]
+        sketches = masked.filled(np.nan)[kept].astype(np.float16)
+        yield pa.record_batch(
+            {
+                "id": series["id"].take(kept),
+                "sketch": pa.array([row.tobytes() for row in sketches], pa.binary()),
+                "buckets": pa.array(list(np.transpose(codes)[kept]), pa.list_(pa.int64())),
+            }
+        )
+
+
 class PairSearch:
     """A search among the rows of :func:`collect_series`. Pairs ``(a, b)`` come with ``a < b``."""
 
@@ -87,70 +153,69 @@ class PairSearch:
 
         The result is quadratic by nature. It is computed in tiles, each pair exactly once.
         """
-        members = self._members(bits=0, tables=1)
-        pairs = _screen(_all_tiles(self._chunked(members)[0]), LinkRule(min_days, -math.inf))
-        return correlate(pairs, self._series)
+        tiles = _all_tiles(self._chunked(self._members(Hashing())))
+        return correlate(_screen(tiles, min_days, threshold=None), self._series)
 
     def linked_pairs(self, rule: LinkRule) -> DataFrame:
         """The linked pairs, with their ``n_days`` and exact ``correlation``."""
-        members, _ = self._chunked(self._hashed(rule))
-        return self._verified(_screen(_all_tiles(members), rule), rule)
+        return self._verified(_all_tiles(self._chunked(self._hashed(rule))), rule)
 
     def connecting_links(self, rule: LinkRule) -> DataFrame:
         """Enough links to connect the same groups as :meth:`linked_pairs` does.
 
         A large group of near copies has quadratically many links but needs few. Each chunk of a
-        bucket first gives a spanning forest. That usually joins most of a crowded bucket into one
-        group, whose members then only have to be compared with the rest.
+        bucket first gives a spanning forest of its likely pairs. That usually joins most of a crowd
+        into one group, and then only members of different groups have to be compared.
         """
-        members, crowded = self._chunked(self._hashed(rule))
+        members = self._chunked(self._hashed(rule))
         alone = _tiles(members, F.col("chunk"), F.col("chunk"))
-        links = self._verified(_screen(alone, rule, forest=True), rule).select("a", "b")
-        if not crowded:
-            return links
-        links = materialize(links)
-        rest = self._tiles_across_groups(members.where(F.col("chunks") > 1), links)
-        more = self._verified(_screen(rest, rule, forest=True), rule).select("a", "b")
-        return links.union(more)
+        links = materialize(self._verified(alone, rule, forest=True).select("a", "b"))
+        more = self._verified(self._tiles_across_groups(members, links), rule)
+        return links.union(more.select("a", "b"))
 
     def _hashed(self, rule: LinkRule) -> DataFrame:
-        bits = max(0, math.ceil(math.log2(self._most_series / self._bucket_size)))
-        collision = (1 - math.acos(rule.threshold) / math.pi) ** bits
-        tables = 1 if collision == 1 else math.ceil(math.log(1 - PERIOD_RECALL, 1 - collision))
-        return self._members(bits, tables)
+        calendar, own_days = F.lit(self._days), F.map_keys("points")
+        first, last = (
+            F.array_position(calendar, end(own_days)) for end in (F.array_min, F.array_max)
+        )
+        most_gaps = self._series.agg(F.max(last - first + 1 - F.size("points"))).first()[0] or 0
+        return self._members(
+            plan_hashing(rule, self._most_series, len(self._days), most_gaps, self._bucket_size)
+        )
 
-    def _members(self, bits: int, tables: int) -> DataFrame:
-        """One row per series and ``bucket``, with the series' half-precision ``sketch``."""
+    def _members(self, hashing: Hashing) -> DataFrame:
+        """One row per series and ``bucket``, with the ``sketch`` of the bucket's period.
+
+        At first every series is a ``group`` of its own.
+        """
         days = self._days
 
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _sketch(batch, days, bits, tables)
+                yield from sketch_periods(batch, days, hashing)
 
         sketches = self._series.mapInArrow(sketch, "id string, sketch binary, buckets array<long>")
-        members = materialize(sketches).select("id", "sketch", F.explode("buckets").alias("bucket"))
-        return members.where(F.col("bucket") >= 0)
+        return materialize(sketches).select(
+            "id", F.col("id").alias("group"), "sketch", F.explode("buckets").alias("bucket")
+        )
 
-    def _chunked(self, members: DataFrame) -> tuple[DataFrame, bool]:
-        """Add a bucket's ``chunks`` and a member's ``chunk``, and tell if any bucket is cut."""
+    def _chunked(self, members: DataFrame) -> DataFrame:
+        """Add a bucket's ``chunks`` and a member's ``chunk``."""
         sizes = members.groupBy("bucket").count().where(F.col("count") > 2 * self._bucket_size)
         crowded = broadcast_if_small(
             sizes.select("bucket", self._chunks(F.col("count")).alias("chunks"))
         )
-        chunked = (
+        return (
             members.join(crowded, "bucket", "left")
             .fillna({"chunks": 1})
             .withColumn("chunk", _random_chunk("chunks"))
         )
-        return chunked, not crowded.isEmpty()
 
     def _tiles_across_groups(self, members: DataFrame, links: DataFrame) -> DataFrame:
         """Tiles that cover a bucket's pairs, except those within its largest known group."""
-        groups = connected_components(links).toDF("id", "group")
-        members = materialize(
-            members.join(groups, "id", "left").select(
-                "id", "sketch", "bucket", F.coalesce("group", "id").alias("group")
-            )
+        groups = broadcast_if_small(connected_components(links).toDF("id", "component"))
+        members = members.join(groups, "id", "left").select(
+            "id", "sketch", "bucket", F.coalesce("component", "id").alias("group")
         )
         buckets = broadcast_if_small(
             members.groupBy("bucket", "group")
@@ -175,9 +240,11 @@ class PairSearch:
     def _chunks(self, size: Column) -> Column:
         return F.ceil(size / self._bucket_size)
 
-    def _verified(self, pairs: DataFrame, rule: LinkRule) -> DataFrame:
-        measured = correlate(pairs.distinct(), self._series)
-        return measured.where(F.col("correlation") >= rule.threshold)
+    def _verified(self, tiles: DataFrame, rule: LinkRule, forest: bool = False) -> DataFrame:
+        """Screen tiles, and join the whole series once to each distinct pair that passes."""
+        pairs = _screen(tiles, min(rule.min_days, MIN_PERIOD_OVERLAP), rule.threshold, forest)
+        linked = (F.col("n_days") >= rule.min_days) & (F.col("correlation") >= rule.threshold)
+        return correlate(pairs.distinct(), self._series).where(linked)
 
 
 def _random_chunk(chunks: str) -> Column:
@@ -198,59 +265,40 @@ def _tiles(members: DataFrame, first_partner: Column, last_partner: Column) -> D
         (F.col("chunk") <= F.col("partner")).alias("is_left"),
         (F.col("chunk") >= F.col("partner")).alias("is_right"),
         "id",
+        "group",
         "sketch",
     )
 
 
-def _screen(tiles: DataFrame, rule: LinkRule, forest: bool = False) -> DataFrame:
-    """The pairs of each tile that share enough days and may reach the threshold."""
+def _screen(
+    tiles: DataFrame, min_days: int, threshold: float | None, forest: bool = False
+) -> DataFrame:
+    """The pairs between a tile's groups that share enough days and may reach the threshold."""
     pairs = tiles.groupBy("bucket", "low", "high").applyInArrow(
-        lambda tile: _screen_tile(tile, rule, forest), "x string, y string"
+        lambda tile: _screen_tile(tile, min_days, threshold, forest), "x string, y string"
     )
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
-def _sketch(batch: pa.RecordBatch, days: np.ndarray, bits: int, tables: int) -> pa.RecordBatch:
-    """Standardize series onto the common calendar and hash them. Bucket -1 stands for none."""
-    points = batch["points"].cast(pa.list_(pa.struct([("key", "int32"), ("value", "double")])))
-    day, value = (part.to_numpy() for part in points.flatten().flatten())
-    values = np.full((len(batch), len(days)), np.nan)
-    values[points.value_parent_indices().to_numpy(), np.searchsorted(days, day)] = value
-    values -= np.nanmean(values, axis=1, keepdims=True)
-    values /= np.maximum(np.nanstd(values, axis=1, keepdims=True), CONSTANT_SPAN)
-
-    n_periods = max(1, len(days) // PERIOD_DAYS) if bits else 1
-    buckets = []
-    for number, period in enumerate(np.array_split(values, n_periods, axis=1)):
-        planes = np.random.default_rng(number).standard_normal((period.shape[1], tables * bits))
-        masked = np.ma.masked_invalid(period)
-        centred = (masked - masked.mean(axis=1, keepdims=True)).filled(0)
-        sides = (centred @ planes > 0).reshape(len(batch), tables, bits)
-        table_no = number * tables + np.arange(tables)
-        codes = (table_no << bits) + sides @ (1 << np.arange(bits))
-        buckets.append(np.where(centred.any(axis=1, keepdims=True) | (bits == 0), codes, -1))
-    return pa.record_batch(
-        {
-            "id": batch["id"],
-            "sketch": pa.array([row.tobytes() for row in values.astype(np.float16)], pa.binary()),
-            "buckets": pa.array(list(np.hstack(buckets)), pa.list_(pa.int64())),
-        }
-    )
-
-
-def _screen_tile(tile: pa.Table, rule: LinkRule, forest: bool) -> pa.Table:
+def _screen_tile(tile: pa.Table, min_days: int, threshold: float | None, forest: bool) -> pa.Table:
     sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.float16)
     values = sketches.reshape(len(tile), -1).astype(np.float32)
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     n_days, estimate = _masked_correlation(values[left], values[right])
-    rows, columns = np.nonzero(
-        (n_days >= rule.min_days) & (estimate >= rule.threshold - _SCREEN_MARGIN)
-    )
-    x, y, estimate = left[rows], right[columns], estimate[rows, columns]
-    # A chunk that is paired with itself shows each pair twice.
-    keep = x < y if len(left) == len(right) == len(tile) else np.ones(len(x), dtype=bool)
+    passes = n_days >= min_days
+    if threshold is not None:
+        # Fisher's transformation gives a correlation the standard error 1 / sqrt(n - 3).
+        shortfall = 0 if forest else SCREEN_ERRORS / np.sqrt(np.maximum(n_days - 3, 1))
+        passes &= estimate >= np.tanh(math.atanh(threshold) - shortfall)
+    rows, columns = np.nonzero(passes)
+    x, y = left[rows], right[columns]
+    groups = tile["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+    keep = groups[x] != groups[y]
+    if len(left) == len(right) == len(tile):
+        # A chunk that is paired with itself shows each pair twice.
+        keep &= x < y
     if forest:
-        keep &= _needed_to_connect(len(tile), x, y, estimate >= rule.threshold + _SCREEN_MARGIN)
+        keep &= _spanning_forest(len(tile), x, y)
     return pa.table({"x": tile["id"].take(x[keep]), "y": tile["id"].take(y[keep])})
 
 
@@ -263,18 +311,17 @@ def _masked_correlation(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray
     return n, (n * (x @ y) - sum_x * sum_y) / np.sqrt(np.maximum(spread, 1e-12))
 
 
-def _needed_to_connect(size: int, x: np.ndarray, y: np.ndarray, sure: np.ndarray) -> np.ndarray:
-    """Mark a spanning forest of the sure pairs, and the doubtful pairs between its trees."""
+def _spanning_forest(size: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Mark as few of the pairs as connect the same members."""
     linked = np.zeros((size, size), dtype=bool)
-    linked[x[sure], y[sure]] = linked[y[sure], x[sure]] = True
+    linked[x, y] = linked[y, x] = True
     np.fill_diagonal(linked, False)
-    tree, parent = np.arange(size), np.full(size, -1)
-    unseen = linked.any(axis=1)
+    parent, unseen = np.full(size, -1), linked.any(axis=1)
     for root in np.flatnonzero(unseen):
         queue = [root] if unseen[root] else []
         unseen[root] = False
         for node in queue:
             children = np.flatnonzero(linked[node] & unseen)
-            unseen[children], tree[children], parent[children] = False, root, node
+            unseen[children], parent[children] = False, node
             queue.extend(children)
-    return (parent[x] == y) | (parent[y] == x) | (tree[x] != tree[y])
+    return (parent[x] == y) | (parent[y] == x)

@@ -2,9 +2,16 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from cotalake.operators.correlation import LinkRule, PairSearch, collect_series
+from cotalake.operators.correlation import (
+    LinkRule,
+    PairSearch,
+    collect_series,
+    plan_hashing,
+    sketch_periods,
+)
 from cotalake.operators.neighbours import nearest_neighbours
 from cotalake.plans.market import comoving_fund_groups, correlated_fund_pairs, nearest_fund_peers
 from tests import frames
@@ -93,6 +100,29 @@ def test_pairs_near_the_threshold_are_found_despite_gaps_and_partial_overlap(spa
     assert_only_true_pairs_and_nearly_all(search(spark, returns, 16).linked_pairs(RULE), links)
 
 
+@pytest.mark.parametrize("n_funds", [2_000, 200_000, 20_000_000])
+@pytest.mark.parametrize("gaps", ["blocks on one side", "scattered on both"])
+def test_pairs_with_gaps_meet_in_a_bucket_among_any_number_of_funds(n_funds, gaps):
+    draw, days = np.random.default_rng(5), np.arange(140, dtype=np.int32)
+    first = draw.normal(size=(200, 140))
+    second = 0.9 * first + np.sqrt(1 - 0.9**2) * draw.normal(size=first.shape)
+    blocks, scattered = (days >= 0, days // 10 % 2 == 0), (days % 7 < 5, days % 7 >= 2)
+    present = blocks if gaps.startswith("blocks") else scattered
+    hashing = plan_hashing(RULE, n_funds, len(days), most_gaps=(~present[1]).sum())
+
+    def buckets(values, has):
+        points = [list(zip(days[has], row[has])) for row in values]
+        series = {"id": range(200), "points": pa.array(points, pa.map_(pa.int32(), pa.float64()))}
+        periods = list(sketch_periods(pa.record_batch(series), days, hashing))
+        assert {len(period["sketch"][0].as_py()) for period in periods} == {2 * 70}
+        return np.hstack(
+            [period["buckets"].values.to_numpy().reshape(200, -1) for period in periods]
+        )
+
+    met = (buckets(first, present[0]) == buckets(second, present[1])).any(axis=1)
+    assert met.mean() >= 0.92
+
+
 def test_a_crowd_of_near_copies_is_searched_whole_but_connected_by_few_links(spark):
     draw = np.random.default_rng(3)
     values = draw.normal(size=(70, 600))

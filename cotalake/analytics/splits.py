@@ -2,12 +2,12 @@
 
 A split divides the price by a simple ratio from one day on and leaves the fund's market value
 alone. That tells it from a spike, which does not last, and from a crash, which takes the market
-value with it.
+value with it. Spikes are set aside first, so that they neither pass for splits nor hide one.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cotalake.analytics.prices import positive_price
@@ -28,17 +28,23 @@ SMALLEST_RATIO = 1.5
 # How far ordinary trading may move a price around a split, as a difference of logarithms.
 TOLERANCE = math.log(1.15)
 
-# The level on each side of a step is the median of this many prices, and needs at least two.
-LEVEL_DAYS = 3
+# A price is steady if it is near the median of this many before it, or of as many after it.
+SPIKE_WINDOW = 7
+
+# The level on each side of a step is the median of this many steady prices, and needs most of them.
+LEVEL_DAYS = 5
+
+_SMALLEST_STEP = math.log(SMALLEST_RATIO) - TOLERANCE
 
 
 def split_adjusted(snapshots: DataFrame) -> DataFrame:
     """Each fund's daily prices restated in today's shares, with the indicators that splits distort.
 
     Returns:
-        Per ``papel`` and priced ``dt``: the ``price``; ``split_ratio``, the new shares per old one
-        on the first day after a split, and null otherwise; ``adjustment``, the factor for all later
-        splits; the ``adjusted_price``, and its moving average, change, high and low.
+        Per ``papel`` and priced ``dt``: the ``price``; whether it is ``steady`` rather than part of
+        a spike of up to four days; ``split_ratio``, the new shares per old one on the first steady
+        day after a split, and null otherwise; ``adjustment``, the factor for all later splits; the
+        ``adjusted_price``, and its moving average, change, high and low.
     """
     daily = (
         snapshots.groupBy("papel", "dt")
@@ -52,7 +58,7 @@ def split_adjusted(snapshots: DataFrame) -> DataFrame:
     adjustment = F.product(ratio).over(so_far(series())) / F.product(ratio).over(whole(series()))
     highest, lowest = period_extremes("adjusted_price", series())
     return (
-        _with_split_ratio(daily)
+        _with_split_ratio(_with_steady(daily))
         .withColumn("adjustment", adjustment)
         .withColumn("adjusted_price", F.col("price") * F.col("adjustment"))
         .withColumns(
@@ -66,27 +72,40 @@ def split_adjusted(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _level(name: str, window: WindowSpec, first: int, last: int, least: int = 1) -> Column:
+    """The median logarithm of a column over some rows around this one, if there are enough."""
+    values = F.sort_array(F.collect_list(F.log(name)).over(window.rowsBetween(first, last)))
+    return F.when(F.size(values) >= least, sorted_median(values))
+
+
+def _with_steady(daily: DataFrame) -> DataFrame:
+    sides = (_level("price", series(), *rows) for rows in ((-SPIKE_WINDOW, -1), (1, SPIKE_WINDOW)))
+    nearest = F.least(*(F.abs(F.log("price") - level) for level in sides))
+    return daily.withColumn("steady", F.zeroifnull(nearest) < _SMALLEST_STEP)
+
+
 def _with_split_ratio(daily: DataFrame) -> DataFrame:
-    def days(offsets: range) -> Column:
-        return F.array(*(F.lead("logs", offset).over(series()) for offset in offsets))
+    alike = Window.partitionBy("papel", "steady").orderBy("dt")
 
-    def level(values: str) -> Column:
-        present = F.sort_array(F.array_compact(values))
-        return F.when(F.size(present) >= 2, sorted_median(present))
+    def fall(name: str) -> Column:
+        least = LEVEL_DAYS // 2 + 1
+        before = _level(name, alike, -LEVEL_DAYS, -1, least)
+        return before - _level(name, alike, 0, LEVEL_DAYS - 1, least)
 
-    logs = F.struct(F.log("price").alias("price"), F.log("worth").alias("worth"))
-    framed = daily.withColumn("logs", logs).withColumns(
-        {"before": days(range(-1, -LEVEL_DAYS - 1, -1)), "after": days(range(LEVEL_DAYS))}
+    framed = daily.withColumns(
+        {
+            "step": F.when(F.col("steady"), F.log(F.lag("price").over(alike) / F.col("price"))),
+            "price_fall": fall("price"),
+            "worth_fall": F.zeroifnull(fall("worth")),
+        }
     )
-    step = F.col("before")[0]["price"] - F.col("logs.price")
-    price_fall = level("before.price") - level("after.price")
-    worth_fall = F.zeroifnull(level("before.worth") - level("after.worth"))
+    step, price_fall, worth_fall = map(F.col, ("step", "price_fall", "worth_fall"))
     lasting = (F.abs(price_fall - step) <= TOLERANCE) & (F.abs(worth_fall) <= TOLERANCE)
 
     # Net of the market's own move, the fall in price is the growth in the number of shares.
     size = F.exp(F.abs(price_fall - worth_fall))
     simple = F.when(size < 3, F.round(size * 2) / 2).otherwise(F.round(size))
     ratio = F.when(step > 0, simple).otherwise(1 / simple)
-    is_step = F.abs(step) >= math.log(SMALLEST_RATIO) - TOLERANCE
+    is_step = F.abs(step) >= _SMALLEST_STEP
     split_ratio = F.when(is_step, F.when(lasting & (simple >= SMALLEST_RATIO), ratio))
-    return framed.select("papel", "dt", "price", split_ratio.alias("split_ratio"))
+    return framed.select("papel", "dt", "price", "steady", split_ratio.alias("split_ratio"))

@@ -6,8 +6,9 @@ normally lifts market value and lowers the yields. The Mahalanobis distance unde
 for a wild value, and also for a modest one that the other measures do not follow, which no rule on
 a single column would catch.
 
-A day's score is its distance from the nearer of its two neighbours. So a fault stands out, whereas
-the days beside it and a lasting change, such as a split, do not.
+A day's score is its distance from the nearer of two medians, of the days before and of those after.
+So a fault of up to four days stands out, whereas the days beside it and a lasting change, such as a
+split, do not.
 """
 
 import numpy as np
@@ -36,6 +37,10 @@ RIDGE = 0.05
 
 ALERT_SCORE = 25.0
 
+# The days on each side. Near the ends of a series, a side with too few gives way to a longer one.
+SIDE_DAYS = 7
+MIN_SIDE_DAYS = 4
+
 _VERDICT = "score double, worst_measure string, observed double, expected double"
 
 
@@ -43,22 +48,22 @@ def anomaly_scores(snapshots: DataFrame) -> DataFrame:
     """Per ``papel`` and ``dt``: the ``score``, the likely culprit and whether it ``is_anomaly``.
 
     ``worst_measure`` changed most for what is usual for it. ``observed`` is its value, and
-    ``expected`` that of the nearer neighbour. A missing measure counts as unchanged.
+    ``expected`` the median of the nearer side. A missing measure counts as unchanged.
     """
     levels = F.array(*(signed_log(F.avg(name)) for name in MEASURES))
-    away = {offset: F.lead("levels", offset).over(series()) for offset in (-2, -1, 1, 2)}
-    # A first or last day takes both its neighbours from the side that it has.
-    neighbours = {"before": F.coalesce(away[-1], away[2]), "after": F.coalesce(away[1], away[-2])}
-    daily = snapshots.groupBy("papel", "dt").agg(levels.alias("levels"))
-    days = materialize(daily.withColumns(neighbours))
-    usual, precision = _learn_changes(days)
+    days = materialize(snapshots.groupBy("papel", "dt").agg(levels.alias("levels")))
+    usual, precision = _learn_changes(days.withColumn("before", F.lag("levels").over(series())))
+    sides = (
+        F.collect_list("levels").over(series().rowsBetween(*rows))
+        for rows in ((-SIDE_DAYS, -1), (1, SIDE_DAYS))
+    )
 
     @F.arrow_udf(_VERDICT)
     def score_days(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
-        return _score(_matrix(own), np.stack([_matrix(before), _matrix(after)]), usual, precision)
+        return _score(_matrix(own), _side_medians(before, after), usual, precision)
 
     return (
-        days.select("papel", "dt", score_days("levels", "before", "after").alias("verdict"))
+        days.select("papel", "dt", score_days("levels", *sides).alias("verdict"))
         .select("papel", "dt", "verdict.*")
         .withColumn("is_anomaly", F.col("score") >= ALERT_SCORE)
     )
@@ -86,16 +91,25 @@ def _learn_changes(days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _matrix(levels: pa.Array) -> np.ndarray:
-    values = np.full((len(levels), len(MEASURES)), np.nan)
-    present = levels.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
-    values[levels.is_valid().to_numpy(zero_copy_only=False)] = present
-    return values
+    return levels.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MEASURES))
+
+
+def _side_medians(*sides: pa.Array) -> np.ndarray:
+    """By side, row and measure: the lower median of the values that the side's days have."""
+    n_days = np.array([side.value_lengths() for side in sides])
+    values = np.full((*n_days.shape, SIDE_DAYS, len(MEASURES)), np.nan)
+    filled = np.arange(SIDE_DAYS) < n_days[:, :, None]
+    values[filled] = np.concatenate([_matrix(side.flatten()) for side in sides])
+    values[(n_days < MIN_SIDE_DAYS) & (n_days < n_days[::-1])] = np.nan
+    values.sort(axis=2)
+    middle = (np.count_nonzero(~np.isnan(values), axis=2, keepdims=True) - 1) // 2
+    return np.take_along_axis(values, middle, axis=2)[:, :, 0]
 
 
 def _score(
     own: np.ndarray, neighbours: np.ndarray, usual: np.ndarray, precision: np.ndarray
 ) -> pa.Array:
-    # Where one neighbour lacks a measure the other stands in, or the gap would hide a fault.
+    # Where one side lacks a measure the other stands in, or the gap would hide a fault.
     neighbours = np.where(np.isnan(neighbours), neighbours[::-1], neighbours)
     changes = np.nan_to_num((own - neighbours) / usual)
     squares = ((changes @ precision) * changes).sum(axis=2)

@@ -2,22 +2,28 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.analytics.similarity import PROFILE_MEASURES
 from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
 
-# k-means finds a local optimum, so the best of several starts is kept.
+# k-means finds a local optimum, so several starts get a trial run, and the best one goes on.
 STARTS = 3
-MAX_ITERATIONS = 50
+TRIAL_PASSES = 50
 
-# A run ends when no centre moves further than this, in standard deviations.
+# A trial ends early when no centre moves further than this, in standard deviations.
 TOLERANCE = 0.01
 
+# The clusters have settled when this share of the funds is nearest to its own cluster's mean.
+SETTLED_SHARE = 0.98
+
+_AXES = range(len(PROFILE_MEASURES))
+
 
 def cluster_funds(profiles: DataFrame, k: int = 8) -> DataFrame:
     """Each fund's ``cluster_id`` and its ``distance`` from the mean of that cluster's members."""
@@ -25,19 +31,30 @@ def cluster_funds(profiles: DataFrame, k: int = 8) -> DataFrame:
     # Profiles that are all the same were standardized to zero, and k-means cannot start on them.
     if points.where(F.exists("profile", lambda value: value != 0)).isEmpty():
         return points.select("papel", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    learners = (
-        KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
-        for seed in range(STARTS)
-    )
+    learners = (KMeans(k=k, seed=n, maxIter=TRIAL_PASSES, tol=TOLERANCE) for n in range(STARTS))
     models = run_together(points.sparkSession, *(partial(each.fit, points) for each in learners))
-    members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    means = dict(enumerate(min(models, key=lambda m: m.summary.trainingCost).clusterCenters()))
 
-    axes = range(len(PROFILE_MEASURES))
-    centres = members.groupBy("cluster_id").agg(
-        F.array(*(F.avg(F.col("profile")[axis]) for axis in axes)).alias("centre")
-    )
-    distance = F.sqrt(sum((F.col("profile")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
-    # There are at most k centres.
-    return members.join(F.broadcast(centres), "cluster_id").select(
-        "papel", "cluster_id", distance.alias("distance")
+    # Every pass lowers the sum of squared distances, so the loop ends.
+    settled = 0.0
+    while settled < SETTLED_SHARE:
+        members = points.withColumn("cluster_id", _nearest(means)["cluster_id"])
+        averages = members.groupBy("cluster_id").agg(*(F.avg(F.get("profile", n)) for n in _AXES))
+        means = {cluster_id: np.array(mean) for cluster_id, *mean in averages.collect()}
+        own = (F.when(F.col("cluster_id") == n, _distance(mean)) for n, mean in means.items())
+        members = members.withColumn("distance", F.coalesce(*own))
+        stays = F.col("distance") <= _nearest(means)["distance"]
+        settled = members.agg(F.avg(stays.cast("int"))).first()[0]
+    return members.select("papel", "cluster_id", "distance")
+
+
+def _distance(centre: np.ndarray) -> Column:
+    return F.sqrt(sum((F.get("profile", axis) - float(centre[axis])) ** 2 for axis in _AXES))
+
+
+def _nearest(centres: dict[int, np.ndarray]) -> Column:
+    options = (
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("cluster_id"))
+        for number, centre in centres.items()
     )
+    return F.array_min(F.array(*options))

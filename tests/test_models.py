@@ -16,9 +16,10 @@ from cotalake.models.forecasts import backtest_liquidity
 from cotalake.models.sector_classifier import predict_sectors
 from cotalake.operators.snapshots import usable_snapshots
 from cotalake.plans import models
+from cotalake.plans.funds import split_adjusted_prices
 from cotalake.schemas import STOCKS
 from tests import brute_force, frames
-from tests.builders import day, frame, read_rows, record, snapshot
+from tests.builders import day, frame, read_rows, record, snapshot, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -37,7 +38,9 @@ def best_k_means_cost(points: np.ndarray, runs: int = 10) -> float:
     return min(costs)
 
 
-def test_clusters_are_tight_and_settled(spark, larger_dir):
+@pytest.mark.parametrize("trial_passes", [1, 50])
+def test_clusters_are_tight_and_settled(spark, larger_dir, monkeypatch, trial_passes):
+    monkeypatch.setattr("cotalake.models.clusters.TRIAL_PASSES", trial_passes)
     points = frames.profiles(larger_dir)
     funds = models.fund_clusters(spark, larger_dir).toPandas().set_index("papel").loc[points.index]
     centres = points.groupby(funds.cluster_id).mean()
@@ -206,3 +209,53 @@ def test_splits_are_told_from_spikes_and_crashes(spark):
     twice = adjusted[adjusted.papel == "TWICE"]
     np.testing.assert_allclose(twice.adjusted_price, worth / 2e7)
     np.testing.assert_allclose(twice.adjusted_high, worth.max() / 2e7)
+
+
+def test_spikes_neither_pass_for_splits_nor_hide_one(spark):
+    calm = [10.0] * 10
+    series = {
+        "ZIGZAG": [10.0, 1000.0, 10.0, 1000.0, 10.0],
+        "ZIGZAG_INSIDE": [*calm, 1000.0, 10.0, 1000.0, *calm],
+        "TWO_DAYS": [*calm, 1000.0, 1000.0, *calm],
+        "FOUR_DAYS": [*calm, *[1000.0] * 4, *calm],
+        "AT_THE_END": [*calm, 1000.0, 1000.0],
+        "BEFORE_SPLIT": [*[100.0] * 5, 10_000.0, *[10.0] * 5],
+    }
+    rows = [snapshot(n, name, price) for name in series for n, price in enumerate(series[name])]
+    adjusted = split_adjusted(history(spark, rows)).cache()
+    splits = adjusted.select("papel", "dt", "split_ratio").dropna()
+    assert_same_rows(splits, [("BEFORE_SPLIT", day(6), 10.0)])
+    assert adjusted.where("price < 1000 and abs(adjusted_price - 10) > 1e-9").isEmpty()
+    assert adjusted.where(
+        "steady = (price >= 1000) and papel not in ('ZIGZAG', 'AT_THE_END')"
+    ).isEmpty()
+
+
+def test_the_queries_find_what_is_planted_in_a_copy_of_the_history(spark, larger_dir, tmp_path):
+    prices = frames.usable_rows(larger_dir).groupby("papel").cotacao.agg(["count", "min", "max"])
+    calm = prices.query("count > 100 and max < 1.4 * min").index
+    rows = read_rows(larger_dir, "fund_snapshots")
+    faulty = set()
+    # Made up for the test: a split of four for one, and prices 100 times too high for some days.
+    for length, ticker in enumerate(calm[:5]):
+        own = [
+            r for r in rows if r["papel"] == ticker and r["cotacao"] and r["segmento"] is not None
+        ]
+        days = sorted({r["dt"] for r in own if (r["dt"] or "").startswith("2024-01-")})
+        for row in own:
+            if length == 0 and (row["dt"] or "") >= days[0]:
+                row["cotacao"] /= 4
+            elif row["dt"] in days[:length]:
+                row["cotacao"] *= 100
+                faulty.add((ticker, row["dt"]))
+    planted = write_tables(tmp_path, fund_snapshots=rows)
+
+    splits = split_adjusted_prices(spark, planted).toPandas().dropna(subset="split_ratio")
+    found = splits[splits.papel.isin(calm)]
+    assert list(zip(found.papel, found.split_ratio)) == [(calm[0], 4.0)]
+    scores = models.snapshot_anomaly_scores(spark, planted).toPandas()
+    alerts = scores[
+        scores.is_anomaly & (scores.worst_measure == "cotacao") & scores.papel.isin(calm)
+    ]
+    assert len(faulty) == 10 and set(zip(alerts.papel, alerts.dt.astype(str))) == faulty
+    assert scores.is_anomaly.mean() < 0.01

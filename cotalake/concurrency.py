@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+MAX_THREADS = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run actions at once, so that executors have work while one of them plans or commits.
@@ -16,6 +18,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     They keep the caller's job group and tags. If one fails, its error is raised after all others
     have ended, so a retry never overlaps a write that is still running.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

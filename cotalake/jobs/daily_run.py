@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from cotalake.jobs.ingest import run_ingest
-from cotalake.jobs.refine import BY_DAY, RefinedTables, run_refine
+from cotalake.jobs.refine import BY_DAY, RefinedTables, update_refined
 from cotalake.operators.snapshots import DEFAULT_SOURCE
 from cotalake.sources.files import require_apart
 from cotalake.sources.raw_history import register_history
@@ -18,11 +18,14 @@ def run_daily(
     source: str = DEFAULT_SOURCE,
     partition_by: tuple[str, ...] = BY_DAY,
 ) -> RefinedTables:
-    """Ingest fund pages, make the new days visible in the catalog and refine the history.
+    """Ingest fund pages, make the new days visible in the catalog and refine those days.
 
-    Each stage replaces what it writes, so after a stop at any point the run is simply repeated.
+    The whole history is refined only the first time. Each stage replaces what it writes, and days
+    count as refined only at the very end, so after a stop at any point the run is simply repeated.
     """
     require_apart(spark, raw_folder, output_folder)
     run_ingest(spark, pages_path, raw_folder, source)
-    raw = register_history(spark, raw_folder, database)
-    return run_refine(spark, raw.sql_name, database, output_folder, partition_by)
+    register_history(spark, raw_folder, database)
+    tables = RefinedTables(database, output_folder, partition_by)
+    update_refined(spark, raw_folder, tables)
+    return tables

@@ -49,9 +49,10 @@ def run_ingest(
     require_apart(spark, pages_path, raw_folder, report_folder)
     checked = materialize(check_pages(read_pages(spark, pages_path), FUNDS))
     rejected_pages = write_report(rejected(checked), report_folder, "fund pages", fail_on_rejects)
-    write_snapshot(ingest_funds(checked, source), raw_folder)
+    captures = materialize(latest_captures(accepted(checked)))
+    write_snapshot(page_snapshots(captures, source), raw_folder)
 
-    sizes = latest_captures(accepted(checked)).groupBy("dt").agg(F.sum("n_rows"))
+    sizes = captures.groupBy("dt").agg(F.sum("n_rows"))
     rows_per_day = {day: n_rows for day, n_rows in sorted(sizes.collect()) if n_rows}
     logger.info(
         "extracted %d rows for %d days into %s",

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotalake.checkpoints import materialize
-from cotalake.jobs.refine import RefinedTables
+from cotalake.jobs.refine import BY_DAY, RefinedTables
 from cotalake.operators.calendar import is_one_of, partition_values
 from cotalake.operators.joins import broadcast_if_small, fits_broadcast
 from cotalake.operators.refined import (
     SERIES_NAMES,
+    changed_rows,
     daily_series,
     daily_summary,
     temporal_indicators,
@@ -21,6 +22,7 @@ from cotalake.schemas import SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, evolve_table, publish_table, register_external_table
 from cotalake.sources.files import StoragePath
 from cotalake.sources.merged_table import MergedTable
+from cotalake.sources.raw_history import read_catalogued_history
 
 
 def is_late() -> Column:
@@ -38,7 +40,7 @@ def merge_late(snapshots: DataFrame, table: Table, loaded_since: date | None = N
     """Revise a temporal table for the late rows among ``snapshots``, the whole usable history.
 
     Indicators are recomputed for the affected tickers alone, from their published daily values, and
-    only the days on which those tickers appear are rewritten. ``loaded_since`` leaves out the keys
+    only the days on which a value changes are rewritten. ``loaded_since`` leaves out the keys
     that no load from that day on has added to, as earlier runs have merged them.
     """
     spark, key = snapshots.sparkSession, list(SNAPSHOT_KEY)
@@ -47,18 +49,19 @@ def merge_late(snapshots: DataFrame, table: Table, loaded_since: date | None = N
     revised = materialize(_revised_series(snapshots, loaded_since))
     schema = temporal_indicators(revised).schema
     evolve_table(spark, table, schema)
-    store = MergedTable(spark, table.folder, schema, "dt")
+    store = MergedTable(spark, table.folder, schema, *table.partition_by)
     store.recover()
 
-    published = store.read().fillna({"inserted": False})
+    published = store.read().fillna({"inserted": False, "papel": ""})
     tickers = broadcast_if_small(revised.select("papel").distinct())
     keys = broadcast_if_small(revised.select(key))
-    earlier = published.join(tickers, "papel", "left_semi").join(keys, key, "left_anti")
-    daily = earlier.select(revised.columns).union(revised)
+    affected = published.join(tickers, "papel", "left_semi")
+    daily = affected.join(keys, key, "left_anti").select(revised.columns).union(revised)
+    indicators = materialize(temporal_indicators(daily))
 
-    days = partition_values(daily, "dt")
-    others = published.where(is_one_of("dt", days)).join(tickers, "papel", "left_anti")
-    store.replace(f"late-{uuid.uuid4().hex}", days, others.unionByName(temporal_indicators(daily)))
+    days = partition_values(changed_rows(affected, indicators), "dt")
+    merged = published.join(tickers, "papel", "left_anti").unionByName(indicators)
+    store.replace(f"late-{uuid.uuid4().hex}", days, merged.where(is_one_of("dt", days)))
     register_external_table(spark, table, schema)
 
 
@@ -68,11 +71,12 @@ def run_merge_late(
     database: str,
     output_folder: str,
     loaded_since: date | None = None,
+    partition_by: tuple[str, ...] = BY_DAY,
 ) -> None:
     """Merge the late rows of the catalogued raw history into the published temporal table."""
-    temporal = RefinedTables(database, output_folder).temporal
-    spark.catalog.refreshTable(source_table)
-    merge_late(usable_snapshots(spark.table(source_table)), temporal, loaded_since)
+    temporal = RefinedTables(database, output_folder, partition_by).temporal
+    history = read_catalogued_history(spark, source_table)
+    merge_late(usable_snapshots(history), temporal, loaded_since)
 
 
 def _revised_series(snapshots: DataFrame, loaded_since: date | None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Upkeep of the raw history: quarantine, re-ingestion and compaction."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from cotalake.operators.snapshots import (
 )
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources.files import require_apart
-from cotalake.sources.parquet import cluster, replace_folder
-from cotalake.sources.raw_history import read_history
+from cotalake.sources.parquet import cluster, replace_folder, replace_partitions
+from cotalake.sources.raw_history import list_day_files, read_history, read_unfiled
 from cotalake.sources.reports import write_report
 from cotalake.sources.stored_pages import read_pages
 
@@ -24,21 +26,36 @@ from cotalake.sources.stored_pages import read_pages
 def run_quarantine(spark: SparkSession, raw_folder: str, output_folder: str) -> DataFrame:
     """Set aside the raw rows that refining drops, each with its reason, and return them."""
     require_apart(spark, raw_folder, output_folder)
-    rows = unusable_snapshots(read_history(spark, raw_folder))
+    rows = unusable_snapshots(
+        read_history(spark, raw_folder).union(read_unfiled(spark, raw_folder))
+    )
     write_report(rows, output_folder, "raw rows")
     return spark.read.schema(rows.schema).parquet(output_folder)
 
 
-def run_compact(spark: SparkSession, raw_folder: str, output_folder: str) -> DataFrame:
+def run_compact(
+    spark: SparkSession,
+    raw_folder: str,
+    output_folder: str,
+    from_day: date | None = None,
+    to_day: date | None = None,
+) -> None:
     """Rewrite the real days of the raw history without exact copies, in few files per day.
 
     The result goes to a folder of its own and the input is only read, so a stop midway loses
-    nothing. Returns the written rows with the ``n_copies`` that each stands for.
+    nothing. Given a first or last day, only that range is read and replaced in the output.
     """
     require_apart(spark, raw_folder, output_folder)
-    rows = materialize(distinct_snapshots(dated_snapshots(read_history(spark, raw_folder))))
-    replace_folder(cluster(rows.select(RAW_SCHEMA.names), ["dt"]), output_folder, ["dt"])
-    return rows
+    days = None
+    if from_day or to_day:
+        stored = partition_values(list_day_files(spark, raw_folder), "dt")
+        days = [day for day in stored if (from_day or day) <= day <= (to_day or day)]
+    distinct = distinct_snapshots(dated_snapshots(read_history(spark, raw_folder, days)))
+    rows = cluster(distinct.select(RAW_SCHEMA.names), ["dt"])
+    if days is None:
+        replace_folder(rows, output_folder, ["dt"])
+    else:
+        replace_partitions(rows, output_folder, "dt")
 
 
 def run_reingest(

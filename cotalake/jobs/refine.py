@@ -6,10 +6,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
 from cotalake.operators.calendar import is_one_of, partition_values
-from cotalake.operators.refined import daily_series, daily_summary, fund_detail, temporal_indicators
+from cotalake.operators.refined import (
+    changed_rows,
+    daily_series,
+    daily_summary,
+    fund_detail,
+    temporal_indicators,
+)
 from cotalake.operators.snapshots import usable_snapshots
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources.catalog import (
@@ -20,6 +28,14 @@ from cotalake.sources.catalog import (
     read_table,
     register_external_table,
 )
+from cotalake.sources.files import StoragePath
+from cotalake.sources.parquet import replace_partitions
+from cotalake.sources.raw_history import (
+    DAY_FILE_SCHEMA,
+    list_day_files,
+    read_catalogued_history,
+    read_history,
+)
 
 BY_DAY = ("dt",)
 BY_DAY_AND_TICKER = ("dt", "papel")
@@ -75,8 +91,7 @@ def run_refine(
 ) -> RefinedTables:
     """Publish the three refined tables from the catalogued raw history."""
     tables = RefinedTables(database, output_folder, partition_by)
-    spark.catalog.refreshTable(source_table)
-    refine(spark.table(source_table), tables)
+    refine(read_catalogued_history(spark, source_table), tables)
     return tables
 
 
@@ -87,23 +102,48 @@ def refine(raw: DataFrame, tables: RefinedTables) -> None:
     same tables. The detail needs no shuffle, and the indicators start from the published summary,
     so the history is neither cached nor aggregated twice.
     """
-    _publish(usable_snapshots(raw), tables, publish_table)
+    _layout_note(raw.sparkSession, tables).write_text()
+    _publish(usable_snapshots(raw), tables, publish_table, publish_table)
 
 
 def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]) -> None:
-    """Bring the tables up to date after some days of the raw history changed.
+    """Bring the published tables up to date after some days of the raw history changed.
 
-    Only those days are read and rewritten in the detail and the summary. The temporal table is
-    rebuilt from the summary, because one new price can move the extremes on all of a ticker's rows.
-    Old files are replaced only when a write commits, so the tables stay readable meanwhile.
+    Only those days are read and rewritten in the detail and the summary. One new price can move the
+    extremes on all of a ticker's rows, so the indicators are recomputed from the summary, and the
+    days on which any of them differs are rewritten.
     """
-    if tables.partition_by != BY_DAY:
-        # Replacing a day's ticker folders would leave those of the tickers that it has lost.
-        refine(raw, tables)
-        return
     snapshots = usable_snapshots(raw.where(is_one_of("dt", changed)))
-    emptied = set(changed) - set(partition_values(snapshots, "dt"))
-    _publish(snapshots, tables, partial(publish_days, emptied=emptied))
+    _publish(snapshots, tables, partial(publish_days, days=changed), _publish_changed_days)
+
+
+def update_refined(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> None:
+    """Refine the days whose raw files were added, rewritten or removed since the last update.
+
+    The first update refines everything, and one that finds no change writes nothing to the tables.
+    """
+    files, sources = materialize(list_day_files(spark, raw_folder)), refined_sources(spark, tables)
+    if sources is None:
+        refine(read_history(spark, raw_folder), tables)
+    else:
+        register_refined(spark, tables)
+        on_one_side = files.union(sources).groupBy(files.columns).count().where("count = 1")
+        changed = partition_values(on_one_side, "dt")
+        if not changed:
+            return
+        refine_days(read_history(spark, raw_folder, changed), tables, changed)
+    # Recorded last, so that an update which stops earlier is repeated.
+    replace_partitions(files.withColumn("list", F.lit("sources")), _state_folder(tables), "list")
+    _layout_note(spark, tables).write_text(",".join(tables.partition_by))
+
+
+def refined_sources(spark: SparkSession, tables: RefinedTables) -> DataFrame | None:
+    """The raw files that :func:`update_refined` last built the tables from, in this layout."""
+    note, sources = _layout_note(spark, tables), f"{_state_folder(tables)}/list=sources"
+    recorded = note.exists() and StoragePath(spark, sources).exists()
+    if not recorded or note.read_text() != ",".join(tables.partition_by):
+        return None
+    return spark.read.schema(DAY_FILE_SCHEMA).parquet(sources)
 
 
 def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
@@ -118,8 +158,22 @@ def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
     register_external_table(spark, tables.temporal, indicators.schema)
 
 
-def _publish(snapshots: DataFrame, tables: RefinedTables, write: Callable[..., None]) -> None:
-    """Write the snapshots' detail and summary, and rebuild the temporal table from the latter."""
+def _state_folder(tables: RefinedTables) -> str:
+    return f"{tables.folder}/_state"
+
+
+def _layout_note(spark: SparkSession, tables: RefinedTables) -> StoragePath:
+    """Names the layout while the recorded list of sources is valid, and is empty otherwise."""
+    return StoragePath(spark, f"{_state_folder(tables)}/layout")
+
+
+def _publish(
+    snapshots: DataFrame,
+    tables: RefinedTables,
+    write: Callable[..., None],
+    write_indicators: Callable[[DataFrame, Table], None],
+) -> None:
+    """Write the snapshots' detail and summary, and then the indicators of the whole summary."""
     spark = snapshots.sparkSession
 
     def detail() -> None:
@@ -128,7 +182,13 @@ def _publish(snapshots: DataFrame, tables: RefinedTables, write: Callable[..., N
     def summary_and_indicators() -> None:
         write(daily_summary(snapshots), tables.summary)
         daily = daily_series(read_refined(spark, tables.summary))
-        write(temporal_indicators(daily), tables.temporal)
+        write_indicators(temporal_indicators(daily), tables.temporal)
 
     create_database(spark, tables.database)
     run_together(spark, detail, summary_and_indicators)
+
+
+def _publish_changed_days(indicators: DataFrame, table: Table) -> None:
+    changes = changed_rows(read_refined(indicators.sparkSession, table), indicators)
+    if days := partition_values(changes, "dt"):
+        publish_days(indicators.where(is_one_of("dt", days)), table, days)

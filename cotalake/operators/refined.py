@@ -1,8 +1,10 @@
 """The three refined tables, as functions of the usable snapshots."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from cotalake.operators.windows import (
@@ -16,6 +18,9 @@ from cotalake.schemas import SNAPSHOT_KEY
 
 MOVING_AVERAGE_ROWS = 7
 
+# Sums depend on the order of their terms, so recomputed values count as equal within this much.
+ABSOLUTE_NOISE, RELATIVE_NOISE = 1e-6, 1e-9
+
 # The measures of the summary table, in order: column, aggregate and the raw measure it covers.
 SUMMARY_MEASURES = (
     ("cotacao_media", "avg", "cotacao"),
@@ -116,3 +121,32 @@ def temporal_indicators(daily: DataFrame) -> DataFrame:
             "dias_desde_primeiro_registro": days_since_first("dt", window),
         }
     )
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys whose rows differ, with their ``change``: ``insert``, ``update`` or ``delete``.
+
+    The columns of ``after`` are compared. They follow with their new values, or the last ones.
+    """
+    values = [name for name in after.columns if name not in SNAPSHOT_KEY]
+
+    def differs(name: str) -> Column:
+        old, new = (F.col(f"{side}.{name}").cast("double") for side in ("old", "new"))
+        noise = ABSOLUTE_NOISE + RELATIVE_NOISE * F.greatest(F.abs(old), F.abs(new))
+        return ~old.eqNullSafe(new) & ~(F.abs(old - new) < noise).eqNullSafe(True)
+
+    old, new = (
+        rows.select(*SNAPSHOT_KEY, F.struct(*values).alias(side))
+        for side, rows in (("old", before), ("new", after))
+    )
+    change = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(reduce(operator.or_, map(differs, values)), "update")
+    )
+    return (
+        old.join(new, list(SNAPSHOT_KEY), "full")
+        .withColumns({"change": change, "last": F.coalesce("new", "old")})
+        .where(F.col("change").isNotNull())
+        .select(*SNAPSHOT_KEY, "change", "last.*")
+    )

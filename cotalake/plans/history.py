@@ -6,6 +6,7 @@ from cotalake.analytics import quality
 from cotalake.jobs.current_funds import read_current_funds, upsert_funds
 from cotalake.jobs.ingest import run_ingest
 from cotalake.jobs.maintenance import run_compact, run_quarantine, run_reingest
+from cotalake.operators.snapshots import dated_snapshots, distinct_snapshots
 from cotalake.plans.inputs import load, store_history, table_path
 from cotalake.plans.sql_parts import DATED, PRICES, USABLE, number, real_day
 from cotalake.plans.workspace import Workspace
@@ -43,7 +44,8 @@ FROM fund_snapshots WHERE reason IS NOT NULL
 def compact_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history without exact copies, and count the copies of each row."""
     output = Workspace(spark).folder("compacted")
-    return run_compact(spark, table_path(data_dir, "fund_snapshots"), output)
+    run_compact(spark, table_path(data_dir, "fund_snapshots"), output)
+    return distinct_snapshots(dated_snapshots(load(spark, data_dir, "fund_snapshots")))
 
 
 DISTINCT_SNAPSHOTS_SQL = f"WITH {DATED} SELECT *, count(*) AS n_copies FROM dated GROUP BY ALL"

@@ -11,24 +11,20 @@ from cotalake.operators import refined, snapshots, windows
 from cotalake.operators.inspection import latest_rows
 from cotalake.plans.inputs import TABLE_SCHEMAS, fund_history, load, store_history, table_path
 from cotalake.plans.refined import TEMPORAL_INDICATORS_SQL
-from cotalake.plans.sql_parts import DATED, TYPED, USABLE
+from cotalake.plans.sql_parts import TYPED, USABLE
 from cotalake.plans.workspace import Workspace
-from cotalake.schemas import RAW_SCHEMA, SNAPSHOT_KEY
+from cotalake.schemas import SNAPSHOT_KEY
 from cotalake.sources.catalog import Table, publish_table, read_table, register_external_table
-from cotalake.sources.raw_history import FOLDER_NAME, read_history, register_history, write_snapshot
+from cotalake.sources.raw_history import (
+    read_history,
+    read_unfiled,
+    register_history,
+    write_snapshot,
+)
 
 _PRICE = "cotacao_media_dia"
 
 
-def declared_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots forced to the raw schema, from whatever types their files have."""
-    as_stored = spark.read.parquet(table_path(data_dir, "fund_snapshots"))
-    return snapshots.cast_columns(as_stored, RAW_SCHEMA)
-
-
-DECLARED_SNAPSHOTS_SQL = "SELECT * FROM fund_snapshots"
-
-
 def snapshots_with_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots with their days and load times parsed, null where unreadable."""
     return snapshots.typed_snapshots(load(spark, data_dir, "fund_snapshots"))
@@ -111,26 +107,21 @@ TICKER_AGES_SQL = _indicator_sql("dias_desde_primeiro_registro")
 
 
 def stored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots of real days, written into day folders and read back by path."""
+    """All snapshots, written into day folders and read back by path."""
     folder = Workspace(spark).folder("raw")
-    write_snapshot(snapshots.dated_snapshots(load(spark, data_dir, "fund_snapshots")), folder)
-    return read_history(spark, folder)
+    write_snapshot(load(spark, data_dir, "fund_snapshots"), folder)
+    return read_history(spark, folder).union(read_unfiled(spark, folder))
 
 
-STORED_SNAPSHOTS_SQL = f"WITH {DATED} SELECT * FROM dated"
+STORED_SNAPSHOTS_SQL = "SELECT * FROM fund_snapshots"
 
 
 def catalogued_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole raw history as the refine job sees it: through the catalog, ``dt`` from folders."""
+    """The whole raw history through the catalog, ``dt`` from folders, with any unfiled rows."""
     workspace = Workspace(spark)
     folder = store_history(spark, data_dir, workspace)
-    return read_table(spark, register_history(spark, folder, workspace.database))
-
-
-CATALOGUED_SNAPSHOTS_SQL = f"""
-SELECT * REPLACE (CASE WHEN regexp_full_match(dt, '{FOLDER_NAME}') THEN dt END AS dt)
-FROM fund_snapshots
-"""
+    filed = read_table(spark, register_history(spark, folder, workspace.database))
+    return filed.union(read_unfiled(spark, folder))
 
 
 def catalogued_feed(spark: SparkSession, data_dir: str) -> DataFrame:

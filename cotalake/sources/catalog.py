@@ -5,17 +5,27 @@ Files are written by path and the catalog entry is brought up to date afterwards
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cotalake.checkpoints import materialize
 from cotalake.functions.dates import parse_day
+from cotalake.operators.calendar import partition_values
 from cotalake.sources.files import StoragePath
-from cotalake.sources.parquet import cluster, empty_partitions, replace_folder, replace_partitions
+from cotalake.sources.parquet import (
+    cluster,
+    folder_of,
+    list_data_files,
+    partition_folders,
+    replace_folder,
+    replace_partitions,
+)
 
 
 @dataclass(frozen=True)
@@ -63,9 +73,21 @@ def read_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.table(table.sql_name)
 
 
+def find_table(spark: SparkSession, name: str) -> Table | None:
+    """Where the Parquet table of a SQL name is kept, or None if the name is of something else."""
+    entry = _describe(spark, name)
+    if entry.get("provider", "").lower() != "parquet":
+        return None
+    partition_by = tuple(entry.get("partition_columns", ()))
+    return Table(entry["schema_name"], entry["table_name"], entry["location"], partition_by)
+
+
 def publish_table(rows: DataFrame, table: Table, *, clustered: bool = False) -> None:
     """Replace a table's whole content and create or update its catalog entry.
 
+    The old rows stay readable until all new ones are written, and so after a failure. Without
+    partitions, or when they change, that holds until all new rows are computed and being copied.
+
     Args:
         rows: The new content.
         table: Where to publish it.
@@ -74,33 +96,50 @@ def publish_table(rows: DataFrame, table: Table, *, clustered: bool = False) ->
     spark = rows.sparkSession
     entry = _catalog_entry(spark, table)
     rows = rows if clustered else cluster(rows, table.partition_by)
-    replace_folder(rows, table.folder, table.partition_by)
+    folders = [table.folder] if StoragePath(spark, table.folder).child_names() else []
+    earlier = _stored_files(spark, folders)
+    if earlier is not None and not _fit_partitions(earlier, table):
+        rows, earlier = materialize(rows), None
+    if earlier is None:
+        replace_folder(rows, table.folder, table.partition_by)
+    else:
+        replace_partitions(rows, table.folder, *table.partition_by)
     if entry and not (
         _has_layout(spark, entry, table)
         and dict(spark.table(table.sql_name).dtypes) == dict(rows.dtypes)
     ):
         spark.sql(f"DROP TABLE {table.sql_name}")
     register_external_table(spark, table, rows.schema)
+    _drop_unwritten_partitions(table, folders, earlier)
 
 
 def publish_days(
-    rows: DataFrame, table: Table, emptied: Collection[date] = (), *, clustered: bool = False
+    rows: DataFrame, table: Table, days: Collection[date] | None = None, *, clustered: bool = False
 ) -> None:
-    """Replace the days that ``rows`` holds in a table partitioned by ``dt``, and keep the others.
+    """Replace some days of a table whose first partition column is ``dt``, and keep the others.
 
-    Columns that the table lacks are added to it and read as null on older days.
+    Columns that the table lacks are added to it and read as null on older days. The old rows stay
+    readable until all new ones are written.
 
     Args:
         rows: All rows of the days to replace.
         table: Where to publish them.
-        emptied: Days that no longer have any row.
+        days: The days to replace, if they are known. Those without a row are left with none.
         clustered: As for :func:`publish_table`.
     """
     spark = rows.sparkSession
     evolve_table(spark, table, rows.schema)
-    replace_partitions(rows if clustered else cluster(rows, ["dt"]), table.folder, "dt")
-    empty_partitions(rows, table.folder, "dt", emptied)
-    register_external_table(spark, table, rows.schema)
+    days = partition_values(rows, "dt") if days is None else days
+    folders = partition_folders(spark, table.folder, "dt", days)
+    earlier = _stored_files(spark, folders)
+    rows = rows if clustered else cluster(rows, table.partition_by)
+    replace_partitions(rows, table.folder, *table.partition_by)
+    if table.partition_by != ("dt",) or not spark.catalog.tableExists(table.sql_name):
+        register_external_table(spark, table, rows.schema)
+    elif written := partition_folders(spark, table.folder, "dt", days):
+        partitions = " ".join(_partition_clause(table, folder) for folder in written)
+        spark.sql(f"ALTER TABLE {table.sql_name} ADD IF NOT EXISTS {partitions}")
+    _drop_unwritten_partitions(table, folders, earlier)
 
 
 def evolve_table(spark: SparkSession, table: Table, schema: StructType) -> None:
@@ -110,8 +149,8 @@ def evolve_table(spark: SparkSession, table: Table, schema: StructType) -> None:
         ValueError: If the layout or a column's type differs, which would strand the older days.
     """
     entry = _catalog_entry(spark, table)
-    if table.partition_by != ("dt",) or (entry and not _has_layout(spark, entry, table)):
-        raise ValueError(f"{table.sql_name} is not partitioned by dt alone in {table.folder}")
+    if table.partition_by[:1] != ("dt",) or (entry and not _has_layout(spark, entry, table)):
+        raise ValueError(f"{table.sql_name} is not partitioned by day like this in {table.folder}")
     if not entry:
         return
     stored = {name.lower(): dtype for name, dtype in spark.table(table.sql_name).dtypes}
@@ -135,10 +174,48 @@ def published_days(spark: SparkSession, table: Table) -> list[date]:
     return sorted({row.dt for row in days.collect()})
 
 
+def _stored_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame | None:
+    return materialize(list_data_files(spark, folders).select("path")) if folders else None
+
+
+def _fit_partitions(files: DataFrame, table: Table) -> bool:
+    """Whether the table has partitions, and all these files lie in partitions of that kind."""
+    root = f"{StoragePath(files.sparkSession, table.folder)}/"
+    levels = "".join(f"{name}=[^/]*/" for name in table.partition_by)
+    fits = F.substr("path", F.lit(len(root) + 1)).rlike(rf"\A{levels}[^/]*\z")
+    return bool(levels) and files.where(~fits).isEmpty()
+
+
+def _drop_unwritten_partitions(
+    table: Table, folders: Sequence[str], earlier: DataFrame | None
+) -> None:
+    """Overwrite with nothing the partitions that still hold a file from before the write."""
+    if earlier is None:
+        return
+    spark = earlier.sparkSession
+    left = list_data_files(spark, folders).select("path").join(earlier, "path", "semi")
+    schema = spark.table(table.sql_name).drop(*table.partition_by).schema
+    nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()})" for column in schema)
+    for (folder,) in materialize(left.select(folder_of("path")).distinct()).toLocalIterator():
+        partition = _partition_clause(table, folder)
+        spark.sql(f"INSERT OVERWRITE {table.sql_name} {partition} SELECT {nulls} WHERE false")
+        spark.sql(f"ALTER TABLE {table.sql_name} DROP IF EXISTS {partition}")
+
+
+def _partition_clause(table: Table, folder: str) -> str:
+    levels = (name.partition("=") for name in folder.split("/")[-len(table.partition_by) :])
+    values = (f"{_identifier(column)} = {_literal(unquote(text))}" for column, _, text in levels)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+
+
 def _catalog_entry(spark: SparkSession, table: Table) -> dict | None:
     if not spark.catalog.tableExists(table.sql_name):
         return None
-    entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {table.sql_name} AS JSON").first()[0])
+    entry = _describe(spark, table.sql_name)
     if entry["type"] != "EXTERNAL":
         raise ValueError(f"{table.sql_name} exists and is not an external table")
     return entry
@@ -154,5 +231,8 @@ def _identifier(name: str) -> str:
 
 
 def _location(spark: SparkSession, folder: str) -> str:
-    absolute = str(StoragePath(spark, folder))
-    return "'" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return _literal(str(StoragePath(spark, folder)))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -54,7 +54,7 @@ class StoragePath:
             stream.close()
 
     def move_to(self, target: StoragePath) -> None:
-        """Rename a file, creating the folders above its new name."""
+        """Rename a file or folder, creating the folders above its new name."""
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

@@ -1,20 +1,22 @@
 """Exactly-once merges into a partitioned Parquet folder, which has no MERGE statement of its own.
 
 A merge reads the partitions that it replaces, so it must not write over them directly. It first
-stages their new content and then copies that into place. Two markers make this safe to repeat: a
-batch that stopped while copying is finished from the staged rows, and a finished one is skipped.
+stages their new content and then moves those files into place, so each row is written once. Markers
+make this safe to repeat: a batch that stopped while moving is finished, and a finished one skipped.
 """
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cotalake.checkpoints import cached
+from cotalake.concurrency import run_together
 from cotalake.operators.calendar import partition_values
 from cotalake.sources.files import StoragePath
-from cotalake.sources.parquet import cluster, empty_partitions, replace_folder, replace_partitions
+from cotalake.sources.parquet import cluster, empty_partition, partition_folders, replace_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -30,23 +32,26 @@ class MergedTable:
         folder: The table's folder.
         schema: Its columns, the partition column included.
         partition: A never-null date or number column with few values, such as a day.
+        subfolders: Further columns that each partition is divided by.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, partition: str, *subfolders: str
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._partition = partition
+        self._layout = (partition, *subfolders)
         self._journal = StoragePath(spark, f"{folder}/_merge")
         self._staged = f"{self._journal}/staged"
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows of all partitions, or of some. There are none before the first batch."""
-        names = StoragePath(self._spark, self._folder).child_names()
-        paths = [self._folder] if names else []
-        if partitions is not None:
-            wanted = {f"{self._partition}={value}" for value in partitions}
-            paths = [f"{self._folder}/{name}" for name in names if name in wanted]
+        if partitions is None:
+            paths = [self._folder] if StoragePath(self._spark, self._folder).exists() else []
+        else:
+            paths = partition_folders(self._spark, self._folder, self._partition, partitions)
         if not paths:
             return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
@@ -66,7 +71,7 @@ class MergedTable:
         return (self._journal / f"applied/{batch}").exists()
 
     def recover(self) -> None:
-        """Finish the batch that was staged but not completely copied, if there is one."""
+        """Finish the batch that was staged but not completely moved, if there is one."""
         for batch in (self._journal / "pending").child_names():
             self._apply_staged(batch)
 
@@ -77,18 +82,27 @@ class MergedTable:
         """
         if not partitions:
             return
-        replace_folder(cluster(rows.select(self._schema.names), [self._partition]), self._staged)
-        emptied = set(partitions) - set(partition_values(self._read_staged(), self._partition))
-        (self._journal / "emptied.json").write_text(json.dumps(sorted(map(str, emptied))))
+        rows = cluster(rows.select(self._schema.names), self._layout)
+        replace_folder(rows, self._staged, self._layout)
+        names = [f"{self._partition}={value}" for value in partitions]
+        (self._journal / "partitions.json").write_text(json.dumps(names))
         (self._journal / f"pending/{batch}").write_text()
         self._apply_staged(batch)
 
-    def _read_staged(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._staged)
-
     def _apply_staged(self, batch: str) -> None:
-        rows = self._read_staged()
-        emptied = json.loads((self._journal / "emptied.json").read_text())
-        replace_partitions(rows, self._folder, self._partition)
-        empty_partitions(rows, self._folder, self._partition, emptied)
+        names = json.loads((self._journal / "partitions.json").read_text())
+        run_together(self._spark, *(partial(self._move_in, name) for name in names))
         (self._journal / f"pending/{batch}").move_to(self._journal / f"applied/{batch}")
+
+    def _move_in(self, name: str) -> None:
+        """Swap one partition's files. The marker keeps a second try from emptying it again."""
+        staged, target = (
+            StoragePath(self._spark, f"{root}/{name}") for root in (self._staged, self._folder)
+        )
+        if not (staged / "_emptied").exists():
+            if target.exists():
+                empty_partition(self._spark, str(target))
+            (staged / "_emptied").write_text()
+        for child in staged.child_names():
+            if child != "_emptied":
+                (staged / child).move_to(target / child)

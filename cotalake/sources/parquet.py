@@ -1,8 +1,12 @@
-"""Writers of Snappy Parquet folders. Each states its overwrite mode instead of inheriting one."""
+"""Snappy Parquet folders. Each writer states its overwrite mode instead of inheriting one."""
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from cotalake.sources.files import StoragePath
 
 # Folders that others write to may hold notes and logs too. Only these files are data.
 DATA_FILES = "*.parquet"
@@ -17,22 +21,46 @@ def cluster(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def replace_folder(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Make ``rows`` the whole content of a folder."""
+    """Make ``rows`` the whole content of a folder. The old content goes first."""
     _overwrite(rows, "static").partitionBy(list(partition_by)).parquet(folder)
 
 
-def replace_partitions(rows: DataFrame, folder: str, column: str) -> None:
-    """Replace the partitions for which there are rows. Files of the others stay untouched."""
-    _overwrite(rows, "dynamic").partitionBy(column).parquet(folder)
+def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
+    """Replace the partitions for which there are rows, once all are written. Others stay as is."""
+    _overwrite(rows, "dynamic").partitionBy(*columns).parquet(folder)
 
 
-def empty_partitions(like: DataFrame, folder: str, column: str, values: Iterable[object]) -> None:
-    """Replace partitions with no rows, which :func:`replace_partitions` has no way to express.
+def empty_partition(spark: SparkSession, folder: str) -> None:
+    """Replace a partition with no rows, which :func:`replace_partitions` has no way to express."""
+    # A partitioned write leaves no data file when it has no rows.
+    replace_folder(spark.sql("SELECT 0 AS value, 0 AS part WHERE false"), folder, ["part"])
 
-    ``values`` are dates or numbers, whose text is the folder name; ``like`` gives the columns.
-    """
-    for value in values:
-        replace_folder(like.drop(column).limit(0), f"{folder}/{column}={value}")
+
+def partition_folders(
+    spark: SparkSession, folder: str, column: str, values: Iterable[object]
+) -> list[str]:
+    """The folders that exist for some dates or numbers, whose text is the folder name."""
+    wanted = {f"{column}={value}" for value in values}
+    return [
+        f"{folder}/{name}" for name in StoragePath(spark, folder).child_names() if name in wanted
+    ]
+
+
+def list_data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all data files below some folders."""
+    # The binary source opens no file as long as its content column is not selected.
+    paths = list(map(literal_path, folders))
+    return spark.read.load(paths, "binaryFile", pathGlobFilter=DATA_FILES, recursiveFileLookup=True)
+
+
+def folder_of(path: str) -> Column:
+    """The folder that the file named in a column lies in."""
+    return F.regexp_replace(path, r"/[^/]*\z", "").alias("folder")
+
+
+def literal_path(path: str) -> str:
+    """Escape what Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def _overwrite(rows: DataFrame, mode: str) -> DataFrameWriter:

@@ -5,16 +5,21 @@ that the tables were last built from, because Spark's file source reports only n
 miss a file that was removed or rewritten.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cotalake.checkpoints import materialize
-from cotalake.jobs.refine import BY_DAY, RefinedTables, refine, refine_days, register_refined
-from cotalake.operators.calendar import partition_values
+from cotalake.jobs.refine import (
+    BY_DAY,
+    RefinedTables,
+    refined_sources,
+    register_refined,
+    update_refined,
+)
 from cotalake.schemas import RAW_SCHEMA
-from cotalake.sources.files import StoragePath, require_apart
-from cotalake.sources.parquet import replace_folder
-from cotalake.sources.raw_history import DAY_FILE_SCHEMA, list_day_files, read_history
+from cotalake.sources.files import require_apart
+from cotalake.sources.raw_history import list_day_files
 from cotalake.streaming.folders import WatchedFolder
 
 
@@ -28,45 +33,23 @@ def start_refresh(
     """Refresh the summary, detail and temporal tables after each arrival in the raw history.
 
     Changed days are read from the folder as it is now, so replaced files no longer count and a
-    retried batch changes nothing. A file that is rewritten under its old name is picked up with the
-    next arrival or restart.
+    retried batch changes nothing. A running stream compares the files on every trigger, so it also
+    notices one that was removed or rewritten under its old name.
     """
     require_apart(spark, raw.folder, raw.state_folder, output_folder)
     tables = RefinedTables(database, output_folder, partition_by)
     register_refined(spark, tables)
-    if _has_lost_sources(spark, raw.folder, tables):
-        refresh(spark, raw.folder, tables)
-    arrivals = raw.writer(raw.read(spark, RAW_SCHEMA))
-    return arrivals.foreachBatch(lambda *_: refresh(spark, raw.folder, tables)).start()
-
-
-def refresh(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> None:
-    """Refine the days whose files were added, rewritten or removed since the last refresh."""
-    files, sources = materialize(list_day_files(spark, raw_folder)), _sources(spark, tables)
-    if sources is None:
-        refine(read_history(spark, raw_folder), tables)
+    if raw.interval:
+        # A file source starts no batch without a new name, so a clock paces the comparisons.
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        triggers = replace(raw, state_folder=f"{raw.state_folder}/ticks").writer(ticks)
     else:
-        on_one_side = files.union(sources).groupBy(files.columns).count().where("count = 1")
-        changed = partition_values(on_one_side, "dt")
-        if not changed:
-            return
-        refine_days(read_history(spark, raw_folder), tables, changed)
-    # Recorded last, so that a refresh which stops earlier is repeated.
-    replace_folder(files, _sources_folder(tables))
+        if _has_lost_sources(spark, raw.folder, tables):
+            update_refined(spark, raw.folder, tables)
+        triggers = raw.writer(raw.read(spark, RAW_SCHEMA))
+    return triggers.foreachBatch(lambda *_: update_refined(spark, raw.folder, tables)).start()
 
 
 def _has_lost_sources(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> bool:
-    sources = _sources(spark, tables)
+    sources = refined_sources(spark, tables)
     return sources is not None and not sources.subtract(list_day_files(spark, raw_folder)).isEmpty()
-
-
-def _sources(spark: SparkSession, tables: RefinedTables) -> DataFrame | None:
-    """The raw files that the tables were last built from, if a complete list was recorded."""
-    folder = _sources_folder(tables)
-    if not StoragePath(spark, f"{folder}/_SUCCESS").exists():
-        return None
-    return spark.read.schema(DAY_FILE_SCHEMA).parquet(folder)
-
-
-def _sources_folder(tables: RefinedTables) -> str:
-    return f"{tables.folder}/_state/sources"

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,8 +18,16 @@ from cotalake.jobs.refine import BY_DAY, BY_DAY_AND_TICKER, run_refine
 from cotalake.jobs.refined_queries import all_rows
 from cotalake.plans.refined import MERGED_INDICATORS_SQL
 from cotalake.sources.catalog import read_table
-from cotalake.sources.raw_history import append_snapshot, read_history, register_history
+from cotalake.sources.raw_history import (
+    append_snapshot,
+    read_history,
+    read_unfiled,
+    register_history,
+    write_snapshot,
+)
 from cotalake.sources.reports import RejectedInputError
+from cotalake.streaming.folders import WatchedFolder
+from cotalake.streaming.refresh import start_refresh
 from tests.builders import (
     day,
     file_states,
@@ -29,7 +38,7 @@ from tests.builders import (
     write_file,
     write_tables,
 )
-from tests.comparing import assert_matches_sql, assert_refined_from, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_refined_from, assert_same_rows
 
 
 def catalogued(spark, rows, folder, database, name="raw") -> str:
@@ -102,6 +111,77 @@ def test_the_daily_run_completes_after_a_stop_between_writes(
     assert_refined_from(spark, tables, stored, tmp_path)
 
 
+@pytest.mark.parametrize("layout", [BY_DAY, BY_DAY_AND_TICKER])
+def test_a_later_daily_run_rewrites_only_what_changed_and_survives_stops(
+    spark, database, tmp_path, monkeypatch, layout
+):
+    raw, output = str(tmp_path / "raw"), str(tmp_path / "refined")
+
+    def run(tickers_by_day):
+        pages = [fund_page(n, t, at=f"{day(n)} 12:00:00") for n, t in tickers_by_day.items()]
+        path = write_file(tmp_path / "pages.parquet", "fund_pages", pages)
+        return run_daily(spark, path, raw, database, output, partition_by=layout)
+
+    def stop(*_):
+        raise InterruptedError
+
+    run({0: "AB", 1: "ABC"})
+    oldest = {path: at for path, at in file_states(output).items() if f"dt={day(0)}" in path}
+    for stage in ("fund_detail", "temporal_indicators", "replace_partitions"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(refine_job, stage, stop)
+            run({1: "AB", 2: "AD"})
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    tables = run({1: "AB", 2: "AD"})
+
+    assert len(oldest) >= 3 and oldest.items() < file_states(output).items()
+    stored = [row.asDict() for row in read_history(spark, raw).collect()]
+    assert len(stored) == 6
+    assert_refined_from(spark, tables, stored, tmp_path)
+
+
+def test_every_job_reads_a_history_with_drifted_and_stray_files(spark, database, tmp_path):
+    raw, rows = tmp_path / "raw", []
+    for number, count in ((0, 12), (1, 3.0), (2, 7), (2, 7.5)):
+        rows.append(row := snapshot(number, qtd_de_imoveis=count))
+        folder = raw / f"dt={row['dt']}"
+        folder.mkdir(parents=True, exist_ok=True)
+        columns = {name.title(): [value] for name, value in row.items() if name != "dt"}
+        pq.write_table(pa.table(columns), folder / f"{count}.parquet")
+        (folder / "notes.txt").write_text("not Parquet")
+
+    source = register_history(spark, str(raw), database).sql_name
+    tables = run_refine(spark, source, database, str(tmp_path / "refined"))
+    assert_refined_from(spark, tables, rows, tmp_path)
+    watched = WatchedFolder(str(raw), str(tmp_path / "state"))
+    start_refresh(spark, watched, database, tables.folder).awaitTermination()
+    assert_refined_from(spark, tables, rows, tmp_path)
+    no_pages = write_file(tmp_path / "pages.parquet", "fund_pages", [])
+    tables = run_daily(spark, no_pages, str(raw), database, str(tmp_path / "daily"))
+    assert_refined_from(spark, tables, rows, tmp_path)
+    run_compact(spark, str(raw), str(tmp_path / "compacted"))
+    counts = spark.read.parquet(str(tmp_path / "compacted")).select("qtd_de_imoveis")
+    assert_same_rows(counts, [(12.0,), (3.0,), (7.0,), (7.5,)])
+    assert run_quarantine(spark, str(raw), str(tmp_path / "quarantine")).isEmpty()
+
+
+@pytest.mark.parametrize("layout", [BY_DAY, BY_DAY_AND_TICKER])
+def test_a_late_row_rewrites_only_the_days_that_it_changes(spark, database, tmp_path, layout):
+    on_time = [snapshot(n, ticker, 10.0 + n) for n in range(12) for ticker in ("A", "")]
+    late = [snapshot(2, "A", 14.0, data_ingestao="2024-01-20")]
+    source, output = catalogued(spark, on_time, tmp_path / "raw", database), str(tmp_path / "out")
+    table = run_refine(spark, source, database, output, layout).temporal
+    before = file_states(table.folder)
+    catalogued(spark, late, tmp_path / "raw", database)
+    run_merge_late(spark, source, database, output, partition_by=layout)
+
+    written = {path.partition("dt=")[2][:10] for path in file_states(table.folder).keys() - before}
+    assert written == {str(day(n)) for n in range(2, 9)}
+    expected = write_tables(tmp_path / "expected", fund_snapshots=on_time + late)
+    merged = all_rows(spark, table).fillna({"inserted": False})
+    assert_matches_sql(merged, MERGED_INDICATORS_SQL, expected)
+
+
 def test_late_rows_merge_into_a_refined_table_once(spark, database, tmp_path):
     on_time = [snapshot(0, "CALM"), snapshot(2, "A", 10.0), snapshot(3, "A"), snapshot(3, "CALM")]
     late = [snapshot(n, "A", 30.0, data_ingestao="2024-01-20") for n in (1, 2)]
@@ -145,13 +225,18 @@ def test_compaction_leaves_one_file_a_day_and_its_input_whole(spark, tmp_path):
     for price in (10.0, 10.0, 11.0):
         append_snapshot(frame(spark, "fund_snapshots", [snapshot(0, "A", price), snapshot(1)]), raw)
     files = file_states(raw)
-    copies = run_compact(spark, raw, compacted)
-    assert sorted(row.n_copies for row in copies.collect()) == [1, 2, 3]
-    assert_same_rows(read_history(spark, compacted), rows_of(copies.drop("n_copies")))
-    assert len(file_states(compacted)) == 2
+    run_compact(spark, raw, compacted)
+    distinct = read_history(spark, raw).distinct().collect()
+    assert len(distinct) == 3 and len(file_states(compacted)) == 2
+    assert_same_rows(read_history(spark, compacted), distinct)
     assert file_states(raw) == files
-    again = run_compact(spark, compacted, str(tmp_path / "again"))
-    assert [row.n_copies for row in again.collect()] == [1, 1, 1]
+    run_compact(spark, compacted, str(tmp_path / "again"))
+    assert_same_rows(read_history(spark, str(tmp_path / "again")), distinct)
+
+    earlier = file_states(compacted)
+    run_compact(spark, raw, compacted, from_day=day(1))
+    assert [f"dt={day(0)}" in path for path in earlier.keys() & file_states(compacted)] == [True]
+    assert_same_rows(read_history(spark, compacted), distinct)
     with pytest.raises(ValueError, match="separate folders"):
         run_compact(spark, raw, raw)
 
@@ -171,11 +256,17 @@ def test_sector_periods_are_replaced_and_sketches_are_added_to(spark, database,
     assert_same_rows(overall.select("n_rows", "n_tickers"), [(4, 3)])
 
 
-def test_a_day_that_cannot_name_a_folder_is_stored_as_none(spark, tmp_path):
-    rows = [snapshot(text) for text in ("x" * 300, "../amanhã", "latest")]
-    append_snapshot(frame(spark, "fund_snapshots", rows), str(tmp_path))
-    stored = read_history(spark, str(tmp_path)).select("dt")
-    assert_same_rows(stored, [(None,), (None,), ("latest",)])
+def test_odd_day_text_is_stored_or_reported_unchanged(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    filed = ["31/01/2024", "01/02/2024", "../up", "5% *", " ", None]
+    unfiled = ["", "x" * 300, "amanhã", "__HIVE_DEFAULT_PARTITION__"]
+    for texts in (filed[:1] + unfiled[:2], filed[1:] + unfiled[1:]):
+        write_snapshot(frame(spark, "fund_snapshots", map(snapshot, texts)), raw)
+    assert_same_rows(read_history(spark, raw).select("dt"), zip(filed))
+    assert_same_rows(read_unfiled(spark, raw).select("dt"), zip(unfiled))
+    reasons = run_quarantine(spark, raw, str(tmp_path / "quarantine")).select("dt", "reason")
+    expected = [(text, "null_dt" if text is None else "bad_dt") for text in filed + unfiled]
+    assert_same_rows(reasons, expected)
 
 
 def test_quarantining_again_doubles_nothing(spark, tmp_path):

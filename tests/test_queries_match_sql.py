@@ -64,14 +64,13 @@ SQL_OF = {
     stocks.fund_stock_yield_comparison: stocks.YIELD_COMPARISON_SQL,
     models.fund_price_forecast: models.PRICE_FORECAST_SQL,
     listing_steps.fund_records_from_csv: listings.FUND_TEXT_SQL,
-    snapshot_steps.catalogued_snapshots: snapshot_steps.CATALOGUED_SNAPSHOTS_SQL,
+    snapshot_steps.catalogued_snapshots: snapshot_steps.STORED_SNAPSHOTS_SQL,
     snapshot_steps.catalogued_feed: snapshot_steps.CATALOGUED_FEED_SQL,
     snapshot_steps.stored_snapshots: snapshot_steps.STORED_SNAPSHOTS_SQL,
     listing_steps.stock_records_through_csv: listing_steps.STOCK_RECORDS_THROUGH_CSV_SQL,
     listing_steps.fund_spreadsheet: listing_steps.FUND_SPREADSHEET_SQL,
     snapshot_steps.published_series: refined.DAILY_SERIES_SQL,
     listing_steps.capture_stamps: listing_steps.CAPTURE_STAMPS_SQL,
-    snapshot_steps.declared_snapshots: snapshot_steps.DECLARED_SNAPSHOTS_SQL,
     snapshot_steps.snapshots_with_dates: snapshot_steps.SNAPSHOTS_WITH_DATES_SQL,
     snapshot_steps.keyed_snapshots: snapshot_steps.KEYED_SNAPSHOTS_SQL,
     snapshot_steps.detail_rows: refined.FUND_DETAIL_SQL,

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from cotalake.checkpoints import materialize, shared_folder
 from cotalake.plans.workspace import Workspace
 from cotalake.schemas import RAW_SCHEMA
-from cotalake.sources import merged_table
 from cotalake.sources.catalog import Table, publish_days, publish_table, published_days, read_table
-from cotalake.sources.drifted_history import read_drifted_history
-from cotalake.sources.files import require_apart
+from cotalake.sources.files import StoragePath, require_apart
 from cotalake.sources.merged_table import MergedTable
 from cotalake.sources.raw_history import daily_totals, read_history, register_history
 from tests.builders import day, file_states
@@ -52,6 +50,24 @@ def test_publishing_replaces_all_days_or_some_in_any_overwrite_mode(spark, setti
     assert_same_rows(spark.sql("SELECT * FROM market.prices"), expected)
 
 
+@pytest.mark.parametrize("layout", [(), ("dt",), ("dt", "papel")])
+def test_a_failed_publish_keeps_the_old_rows_and_a_rerun_leaves_none(spark, table, layout):
+    table, columns = replace(table, partition_by=layout), ["dt", "papel", "price"]
+    old = prices(spark, (0, "A", 1.0), (1, "it's 9% */R", 2.0), (1, None, 2.0), (1, "B", 3.0))
+    new = prices(spark, (1, "B", 4.0), (2, "B", 5.0))
+    publish_table(old, table)
+    failing = new.repartition(2).where(F.assert_true(F.col("price") + F.rand(0) < 5).isNull())
+    with pytest.raises(Exception, match="is not true"):
+        publish_table(failing, table, clustered=True)
+    assert_same_rows(read_table(spark, table).select(columns), old.collect())
+
+    for _ in range(2):
+        publish_table(new, table)
+    assert_same_rows(read_table(spark, table).select(columns), new.collect())
+    assert spark.read.parquet(table.folder).count() == 2
+    assert not layout or spark.sql(f"SHOW PARTITIONS {table.sql_name}").count() == 2
+
+
 def test_publishing_whole_may_change_columns_and_layout(spark, table):
     publish_table(prices(spark, (0, "A", 1.0)), table)
     flat = Table(table.database, table.name, table.folder)
@@ -73,7 +89,7 @@ def test_new_days_may_not_change_a_type_or_the_folder(spark, table):
     publish_days(prices(spark, (0, "A", 1.0)), table)
     with pytest.raises(ValueError, match="must stay double"):
         publish_days(prices(spark, (1, "A", "text")), table)
-    with pytest.raises(ValueError, match="not partitioned by dt alone in"):
+    with pytest.raises(ValueError, match="not partitioned by day like this"):
         publish_days(prices(spark, (1, "A", 2.0)), replace(table, folder=table.folder + "2"))
     assert read_table(spark, table).count() == 1
 
@@ -108,14 +124,16 @@ def test_other_files_are_ignored_by_path_and_fail_loudly_through_the_catalog(
         read_table(spark, register_history(spark, str(tmp_path), database)).count()
 
 
-def test_drifted_files_are_read_under_one_schema(spark, tmp_path):
+def test_drifted_files_are_read_under_one_schema(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cotalake.sources.drifted_history.FILES_AT_ONCE", 1)
     folder = tmp_path / "raw history"
     write_day(folder, "dt=2024-01-01/a.parquet", Papel=["A"], Liquidez=[2**40], Cotacao=[1.5])
     write_day(folder, "dt=2024-01-02/a.parquet", papel=["B"], liquidez=[0.5], cotacao=[2])
     write_day(folder, "dt=2024-01-02/b [1].parquet", papel=["C"], liquidez=[None], cotacao=["2.5"])
+    write_day(folder, "dt=2024-01-02/c.parquet", papel=["E"], cotacao=[4])
     write_day(folder, "dt=007/a.parquet", Papel=["D"], Liquidez=[7], Cotacao=[3.5])
     (folder / "dt=007" / "notes.txt").write_text("not Parquet")
-    rows = read_drifted_history(spark, str(folder))
+    rows = read_history(spark, str(folder))
     assert rows.dtypes == [(column.name, column.dataType.simpleString()) for column in RAW_SCHEMA]
     assert_same_rows(
         rows.select("papel", "liquidez", "cotacao", "pvp", "dt"),
@@ -123,6 +141,7 @@ def test_drifted_files_are_read_under_one_schema(spark, tmp_path):
             ("A", 2.0**40, 1.5, None, "2024-01-01"),
             ("B", 0.5, 2.0, None, "2024-01-02"),
             ("C", None, 2.5, None, "2024-01-02"),
+            ("E", None, 4.0, None, "2024-01-02"),
             ("D", 7.0, 3.5, None, "007"),
         ],
     )
@@ -144,23 +163,26 @@ def test_a_merge_counts_once_and_touches_only_its_partitions(spark, tmp_path):
     assert file_states(tmp_path / "totals" / "dt=2024-01-01") == untouched
 
 
-@pytest.mark.parametrize("step", ["partition_values", "replace_partitions", "empty_partitions"])
-def test_a_merge_that_stops_at_any_step_is_finished_once(spark, tmp_path, monkeypatch, step):
+@pytest.mark.parametrize(
+    ("step", "calls"), [
+        ("write_text", 0), ("write_text", 2), ("move_to", 0), ("move_to", 1), ("move_to", 2)
+    ]
+)
+def test_a_merge_that_stops_at_any_step_is_finished_once(spark, tmp_path, monkeypatch, step, calls):
     first, second = prices(spark, (0, "A", 1.0), (0, "B", 4.0)), prices(spark, (0, "A", 2.0))
-    totals = MergedTable(spark, str(tmp_path / "totals"), first.schema, "dt")
+    totals = MergedTable(spark, str(tmp_path / "totals"), first.schema, "dt", "papel")
     totals.merge("first", first, add_prices)
+    allowed = iter([getattr(StoragePath, step)] * calls)
 
     def stop(*_):
-        if step == "replace_partitions":
-            # As if the old files were already gone and the new ones not yet in place.
-            merged_table.empty_partitions(first, str(tmp_path / "totals"), "dt", [day(0)])
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(merged_table, step, stop)
+        patched.setattr(StoragePath, step, lambda *arguments: next(allowed, stop)(*arguments))
         totals.merge("second", second, add_prices)
     totals.merge("second", second, add_prices)
     assert_same_rows(totals.read(), [(day(0), "A", 3.0), (day(0), "B", 4.0)])
+    assert len(file_states(tmp_path)) == 2, "each row is written once"
 
 
 def test_nested_folders_are_refused(spark):

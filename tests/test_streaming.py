@@ -1,13 +1,14 @@
 """What the streaming jobs do with late, replaced and repeated input, and after a failure."""
 
 import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cotalake.jobs.refine import BY_DAY, BY_DAY_AND_TICKER, RefinedTables
 from cotalake.sources.merged_table import MergedTable
-from cotalake.sources.parquet import empty_partitions
+from cotalake.sources.parquet import empty_partition
 from cotalake.sources.raw_history import append_snapshot, read_history, write_snapshot
 from cotalake.streaming import arrivals, pages, snapshots
 from cotalake.streaming.folders import WatchedFolder
@@ -84,7 +85,7 @@ def test_refresh_follows_added_and_replaced_files(spark, database, tmp_path, lay
     write_snapshot(
         frame(spark, "fund_snapshots", [snapshot(3, "A"), snapshot(4, None)]), raw.folder
     )
-    empty_partitions(first, raw.folder, "dt", [day(5)])
+    empty_partition(spark, f"{raw.folder}/dt={day(5)}")
     # As in a new application, whose catalog has not heard of the tables.
     spark.sql(f"DROP DATABASE {database} CASCADE")
     refresh()
@@ -128,6 +129,33 @@ def test_refresh_notices_files_rewritten_in_place_or_removed(
     assert_refined_from(spark, tables, [snapshot(0, "REWRITTEN")], tmp_path)
 
 
+def test_a_running_refresh_notices_a_file_rewritten_under_its_name(spark, database, tmp_path):
+    raw = WatchedFolder(str(tmp_path / "raw"), str(tmp_path / "state"), interval="1 second")
+    tables = RefinedTables(database, str(tmp_path / "refined"))
+
+    def land(rows):
+        draft = write_file(tmp_path / "draft.parquet", "fund_snapshots", rows, without=["dt"])
+        os.renames(draft, tmp_path / "raw" / f"dt={day(0)}" / "funds.parquet")
+
+    def await_a_whole_trigger():
+        seen, deadline = len(stream.recentProgress), time.monotonic() + 120
+        while len(stream.recentProgress) < seen + 2:
+            assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
+
+    land([snapshot(0, ticker) for ticker in "ABC"])
+    stream = start_refresh(spark, raw, database, tables.folder)
+    try:
+        await_a_whole_trigger()
+        land(rewritten := [snapshot(0, ticker) for ticker in "CDEFGHI"])
+        await_a_whole_trigger()
+        published = file_states(tables.folder)
+        await_a_whole_trigger()
+    finally:
+        stream.stop()
+    assert file_states(tables.folder) == published
+    assert_refined_from(spark, tables, rewritten, tmp_path)
+
+
 def test_manifests_and_unusable_payloads_are_written_once(spark, tmp_path):
     job = Job(spark, tmp_path, arrivals.start_manifests, "arrival_notifications")
     unusable = {

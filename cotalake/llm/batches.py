@@ -1,12 +1,13 @@
 """Working through a task's Arrow batches in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cotalake.llm.arrays import pieces
 
@@ -16,16 +17,31 @@ SLICE_BYTES = 2**20
 # What a row counts for besides its text, so that a slice of tiny texts has few rows too.
 ROW_BYTES = 256
 
+SMALL_BATCH_BYTES = 4 * 2**20
+
 SUM_PART_VALUES = 2048
 SUM_FAN_IN = 1024
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark send small batches during the actions of a block, to leave the tasks more memory."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``max_bytes`` of ``text``. A longer text stays whole."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for rows in pieces(sizes + ROW_BYTES, max_bytes):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

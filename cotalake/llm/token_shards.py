@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cotalake.checkpoints import materialize
 from cotalake.llm.arrays import bounds_of, pieces
-from cotalake.llm.batches import ROW_BYTES, Batches, text_slices
+from cotalake.llm.batches import ROW_BYTES, Batches, small_batches, text_slices
 from cotalake.llm.inputs import text_or_empty
 from cotalake.llm.task_files import (
     commit_manifest,
@@ -32,9 +32,9 @@ from cotalake.sources.files import StoragePath
 
 SUFFIX = ".tokens"
 
-# Tasks and slices are large because an encoder gets faster with every word that it has seen.
-TASK_BYTES = 192 * 2**20
-SLICE_BYTES = 4 * 2**20
+# Tasks are large because an encoder gets faster with every word that it has seen.
+TASK_BYTES = 80 * 2**20
+SLICE_BYTES = 2 * 2**20
 BATCH_TOKENS = 2**19
 
 
@@ -51,7 +51,7 @@ class Shard(NamedTuple):
 
 
 def write_token_shards(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 2**22
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_tokens: int = 2**21
 ) -> DataFrame:
     """Encode all texts into shards, in ascending ``doc_id`` order, and return the manifest.
 
@@ -79,7 +79,8 @@ def write_token_shards(
     )
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty()).dropna(subset="doc_id")
     shards = _in_order(texts).mapInArrow(write, "path string, n_documents long, n_tokens long")
-    shards = materialize(shards.withColumn("task", F.spark_partition_id()))
+    with small_batches(spark):
+        shards = materialize(shards.withColumn("task", F.spark_partition_id()))
     return commit_manifest(_with_starts(shards), folder)
 
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from cotalake.llm.arrays import bounds_of, pieces
 from cotalake.llm.words import words_and_ends
 
-MAX_MEMO_BYTES = 96 * 2**20
+MAX_MEMO_BYTES = 40 * 2**20
 CALL_BYTES = 2**16
 LINE_CHARACTERS = 1024
 
@@ -45,7 +45,7 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self._tokenizer = tokenizer
         self._words = pa.array([""])
-        self._ids = pa.array([[end_id]], pa.list_(pa.uint32()))
+        self._ids = pa.array([[end_id]], pa.list_(_id_type(tokenizer, end_id)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -78,7 +78,7 @@ class WordEncoder:
         line = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
         starts = np.fromiter(chain.from_iterable(line.offsets), np.int64, 2 * len(line))[::2]
         offsets = np.searchsorted(starts, bounds_of(widths)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(line.ids, pa.uint32()))
+        return pa.ListArray.from_arrays(offsets, pa.array(line.ids, self._ids.type.value_type))
 
 
 def encoder_for(definition: str, end_id: int) -> TextEncoder | WordEncoder:
@@ -89,6 +89,10 @@ def encoder_for(definition: str, end_id: int) -> TextEncoder | WordEncoder:
     return (WordEncoder if _ignores_white_space(tokenizer) else TextEncoder)(tokenizer, end_id)
 
 
+def _id_type(tokenizer: Tokenizer, end_id: int) -> pa.DataType:
+    return pa.uint16() if max(tokenizer.get_vocab_size(), end_id) < 2**16 else pa.uint32()
+
+
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probe = pa.array([_PROBE, *added])

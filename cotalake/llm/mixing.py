@@ -157,7 +157,9 @@ def select_blocks(
     )
     first = F.greatest("start", F.col("block") * block_words)
     last = F.least("end", (F.col("block") + 1) * block_words)
-    return _join_by_source(copies.withColumn("block", F.explode(touched)), blocks, "block").select(
+    # Spark would size the blocks by the few quotas that they come from, and broadcast them all.
+    spans = copies.withColumn("block", F.explode(touched))
+    return _join_by_source(spans, blocks.hint("merge"), "block").select(
         "shard",
         "source",
         "block",

@@ -1,9 +1,10 @@
 """Binary files that tasks write and read themselves, on local disk, HDFS or an object store.
 
-A file gets its name only once it is complete, and a retried task writes the same names again. The
-manifest is committed by Spark, so it lists the files of exactly one attempt of each task.
+A file gets its name only once it is complete, and a retried task writes the same files again. The
+manifest is committed by Spark after all tasks, so a folder that has one is whole.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -69,4 +70,7 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    if path.startswith("/"):
+        return fs.LocalFileSystem(), path
+    # Arrow knows Hadoop's s3a and s3n file systems as s3.
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(path, safe=":/@")))

@@ -62,8 +62,11 @@ def write_archives(
     payload = text_or_empty("html").cast("binary").alias("payload")
     pages = one_row_per_id(pages, "page_id", payload, F.col("url").cast("string"))
     revisits = _later_copies(pages.where(F.length("payload") >= min_revisit_bytes))
-    records = pages.join(broadcast_if_small(revisits), "page_id", "left").select(
-        _record_id("page_id"), "url", "payload", _record_id("original")
+    # In a fixed order, every attempt of a task writes the same records to the same files.
+    records = (
+        pages.join(broadcast_if_small(revisits), "page_id", "left")
+        .sortWithinPartitions("page_id")
+        .select(_record_id("page_id"), "url", "payload", _record_id("original"))
     )
     write = partial(_write_task_archives, folder=folder, date=date, archive_bytes=archive_bytes)
     files = records.mapInArrow(write, "path string, n_records long, n_bytes long")

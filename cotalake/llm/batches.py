@@ -25,7 +25,7 @@ SUM_FAN_IN = 1024
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have Spark send small batches during the actions of a block, to leave the tasks more memory."""
+    """Have Spark send small batches during the actions of a block, to spare the tasks memory."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     earlier = spark.conf.get(setting)
     spark.conf.set(setting, SMALL_BATCH_BYTES)
@@ -50,7 +50,7 @@ def map_texts(
     schema: str,
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Apply a function that turns a slice of rows with a ``text`` into the columns of ``schema``."""
+    """Apply a function from a slice of rows with a ``text`` to the columns of ``schema``."""
 
     def run(batches: Batches) -> Batches:
         for batch in text_slices(batches, max_bytes):

@@ -97,7 +97,7 @@ def find_leaks(
 
 
 def common_subsequence(first: Sequence, second: Sequence) -> int:
-    """The length of the longest common subsequence, with a whole row of the table in one integer."""
+    """The length of the longest common subsequence, with each row of its table in one integer."""
     places = {}
     for position, value in enumerate(first):
         places[value] = places.get(value, 0) | 1 << position
@@ -108,7 +108,9 @@ def common_subsequence(first: Sequence, second: Sequence) -> int:
     return len(first) - row.bit_count()
 
 
-def _search(texts: DataFrame, items: DataFrame, rules: LeakRules, rank: int, seed: int) -> DataFrame:
+def _search(
+    texts: DataFrame, items: DataFrame, rules: LeakRules, rank: int, seed: int
+) -> DataFrame:
     schema = from_arrow_schema(LEAK_SCHEMA)
     block = items.toArrow()
     vocabulary = np.unique(bare_words(block["text"].combine_chunks()).hashes())
@@ -142,7 +144,9 @@ class _ItemIndex:
         """The best place of each item in each document."""
         for batch in text_slices(batches):
             best = {}
-            for text, item, *evidence in sorted(self._verified(bare_words(batch["text"])), key=_merit):
+            for text, item, *evidence in sorted(
+                self._verified(bare_words(batch["text"])), key=_merit
+            ):
                 best.setdefault((batch["doc_id"][text].as_py(), self._ids[item]), evidence)
             if best:
                 columns = zip(*((*pair, *evidence) for pair, evidence in best.items()))
@@ -154,11 +158,15 @@ class _ItemIndex:
         for passages in passages_of(terms, words.bounds, len(self._space.vocabulary)):
             for texts, items, firsts, ends in self._candidates(passages, words.counts):
                 at = words.bounds[texts]
-                weighty = self._weights(terms, items, at + firsts, ends - firsts) >= rules.min_weight
+                weighty = self._weights(
+                    terms, items, at + firsts, ends - firsts
+                ) >= rules.min_weight
                 places = np.column_stack([texts, items, firsts, ends])[weighty]
                 for text, item, first, end in set(map(tuple, places.tolist())):
                     overlap, answered = self._compare(item, hashes[words.bounds[text] :][first:end])
-                    if overlap >= (rules.min_overlap_with_answer if answered else rules.min_overlap):
+                    if overlap >= (
+                        rules.min_overlap_with_answer if answered else rules.min_overlap
+                    ):
                         yield text, item, overlap, answered, first, end
 
     def _candidates(self, passages: Passages, n_words: np.ndarray) -> Iterator[tuple]:
@@ -174,8 +182,12 @@ class _ItemIndex:
             lengths = self._lengths[items]
             margin = STRIDE + lengths // 2
             firsts = np.maximum(expected - margin, 0)
-            ends = np.minimum(expected + lengths + self._answer_lengths[items] + margin, n_words[texts])
-            stretches = np.array([texts, items, firsts, ends])[:, lengths >= self._rules.min_item_words]
+            ends = np.minimum(
+                expected + lengths + self._answer_lengths[items] + margin, n_words[texts]
+            )
+            stretches = np.array([texts, items, firsts, ends])[
+                :, lengths >= self._rules.min_item_words
+            ]
             for part in pieces(stretches[3] - stretches[2], WINDOW_WORDS_AT_ONCE):
                 yield stretches[:, part]
 
@@ -187,7 +199,9 @@ class _ItemIndex:
         keys = np.repeat(items * len(self._space.idf), lengths) + terms[ranges(starts, lengths)]
         entries = positions_in(keys, self._item_terms)
         held = np.flatnonzero(entries < n_entries)
-        stretches, entries = np.divmod(np.unique(stretches[held] * n_entries + entries[held]), n_entries)
+        stretches, entries = np.divmod(
+            np.unique(stretches[held] * n_entries + entries[held]), n_entries
+        )
         return np.bincount(stretches, self._term_shares[entries], len(items))
 
     def _compare(self, item: int, stretch: np.ndarray) -> tuple[float, bool]:

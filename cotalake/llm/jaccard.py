@@ -43,7 +43,7 @@ _TILE = ("region", "left", "right")
 
 
 class SimilarPairs(NamedTuple):
-    """``pairs`` of representatives, and the ``members`` that tell each document's representative."""
+    """``pairs`` of representatives, and ``members`` with each document's representative."""
 
     pairs: DataFrame
     members: DataFrame
@@ -112,16 +112,15 @@ def _members_and_tiles(
 
 def _least_overlap(ratio: Fraction) -> Column:
     """The shingles that a document must have in common with any partner."""
-    return F.expr(f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
+    return F.expr(
+        f"(n_shingles * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}"
+    )
 
 
 def _classes(texts: DataFrame, width: int) -> DataFrame:
-    """Each document with its ``n_shingles``, its ``representative`` and the ``copies`` of its set."""
-    profiles = store_pass(
-        map_texts(
-            texts, partial(_profiles, width=width), "doc_id long, n_shingles long, high long, low long"
-        )
-    )
+    """Each document with ``n_shingles``, its ``representative`` and the ``copies`` of its set."""
+    schema = "doc_id long, n_shingles long, high long, low long"
+    profiles = store_pass(map_texts(texts, partial(_profiles, width=width), schema))
     repeated = (
         profiles.where(F.col("n_shingles") > 0)
         .groupBy("high", "low")
@@ -273,7 +272,7 @@ def _occurs_once(values: np.ndarray) -> np.ndarray:
 
 
 def _forest(tile: Tile) -> pa.Table:
-    """One row per linked document ``a``: a document ``b`` of its group, and its links in the tile."""
+    """Each linked document ``a``, with a document ``b`` of its group and its links in the tile."""
     a, b, _ = tile.links()
     n_links = np.zeros(len(tile.doc_ids), dtype=np.int64)
     np.add.at(n_links, np.append(a, b), tile.copies[np.append(b, a)])

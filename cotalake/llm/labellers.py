@@ -34,7 +34,7 @@ LABELLERS = (
     Labeller("very_long_words", bad=(0.3, 1), min_words=1),
 )
 
-# Each byte's kind: "A" for a capital, "9" for a digit, "a" for any other letter, or the mark itself.
+# A byte's kind: "A" for a capital, "9" for a digit, "a" for any other letter, or the mark itself.
 _KINDS = np.arange(256, dtype=np.uint8)
 _KINDS[ord("A") : ord("Z") + 1], _KINDS[ord("0") : ord("9") + 1] = ord("A"), ord("9")
 _KINDS[ord("a") : ord("z") + 1] = _KINDS[0x80:] = ord("a")
@@ -47,7 +47,9 @@ class WordShapes:
         words = spaced_words(texts)
         ends, inward = words.starts + words.lengths - 1, words.lengths > 1
         outer = (words.starts, words.starts + inward, ends - inward, ends)
-        self.first, self.second, self.before_last, self.last = (_KINDS[words.data[at]] for at in outer)
+        self.first, self.second, self.before_last, self.last = (
+            _KINDS[words.data[at]] for at in outer
+        )
         self.lengths, self.bounds, self.hashes = words.lengths, words.bounds, words.hashes()
         self.texts = owners_of(words.bounds)
 

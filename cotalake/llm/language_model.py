@@ -106,10 +106,14 @@ def train_language_model(documents: DataFrame, shape: ModelShape = ModelShape())
     )
     classes = counts.groupBy("spelling").agg(F.sum("count"), F.count("*")).collect()
     lexicon = _lexicon(counts, {spelling: n + distinct for spelling, n, distinct in classes}, shape)
-    network = LogBilinear.untrained(lexicon.masses / lexicon.masses.sum(), shape.dimensions, shape.seed)
+    network = LogBilinear.untrained(
+        lexicon.masses / lexicon.masses.sum(), shape.dimensions, shape.seed
+    )
     for number in range(shape.rounds):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(shape.rounds)) == number)
-        network = _train_round(share, network, lexicon, shape.rate / (1 + number), [shape.seed, number])
+        network = _train_round(
+            share, network, lexicon, shape.rate / (1 + number), [shape.seed, number]
+        )
     n_tokens, n_distinct = (sum(row[column] for row in classes) for column in (1, 2))
     return LanguageModel(network, lexicon, counts, n_tokens, n_distinct)
 
@@ -120,12 +124,14 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, however long, and ``base_score``
     that of add-one unigram counts. ``n_known`` counts the tokens that training saw.
 
-    A null or blank text is the end token alone. Rows without an id are left out, rows that share one
-    count once, equal texts score alike, and an empty table gives no rows. Columns other than
+    A null or blank text is the end token alone. Rows without an id are left out, rows that share
+    one count once, equal texts score alike, and an empty table gives no rows. Columns other than
     ``doc_id`` and ``text`` are ignored.
     """
     texts, lexicon, network = document_texts(documents), model.lexicon, model.network
-    score = partial(_scores, lexicon=lexicon, network=network, normalisers=network.log_normalisers())
+    score = partial(
+        _scores, lexicon=lexicon, network=network, normalisers=network.log_normalisers()
+    )
     listed = map_texts(
         texts,
         score,
@@ -167,7 +173,9 @@ def _spelling_classes(tokens: pa.Array, n_classes: int) -> np.ndarray:
     _, offsets, content = padded.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(tokens) + 1)
     data = np.frombuffer(content, np.uint8, offsets[-1])
-    first, second, last = data[offsets[:-1]], data[offsets[:-1] + 1], data.take(offsets[1:] - 3, mode="clip")
+    first, second, last = data[offsets[:-1]], data[offsets[:-1] + 1], data.take(
+        offsets[1:] - 3, mode="clip"
+    )
     mark = np.where((np.diff(offsets) > 2) & (last < ord("A")), last, 0)
     keys = first.astype(np.uint64) << 16 | second.astype(np.uint64) << 8 | mark
     return (scramble(keys) % n_classes).astype(np.int64)

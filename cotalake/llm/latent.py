@@ -38,7 +38,9 @@ class Passages(NamedTuple):
             sums += per_term.take(terms, axis=0)
         return sums[self.firsts] + sums[self.firsts + 1]
 
-    def transposed_times(self, per_passage: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    def transposed_times(
+        self, per_passage: np.ndarray, n_terms: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The terms that occur, and their rows of the transposed counts times ``per_passage``."""
         per_stride = np.zeros((len(self.strides), per_passage.shape[1]), dtype=per_passage.dtype)
         per_stride[self.firsts] = per_passage
@@ -111,7 +113,9 @@ def fit_latent_space(
 def _task_passages(batches: Batches, vocabulary: np.ndarray) -> Iterator[Passages]:
     for batch in text_slices(batches):
         words = bare_words(batch["text"])
-        yield from passages_of(positions_in(words.hashes(), vocabulary), words.bounds, len(vocabulary))
+        yield from passages_of(
+            positions_in(words.hashes(), vocabulary), words.bounds, len(vocabulary)
+        )
 
 
 def _term_counts(table: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

@@ -113,7 +113,9 @@ def _words(text: str) -> Column:
 def _shingles(words: Column, width: int) -> Column:
     """The distinct shingles of an array of words, as text."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice(words, at, width), " ")))
+    return F.array_distinct(
+        F.transform(starts, lambda at: F.array_join(F.slice(words, at, width), " "))
+    )
 
 
 def _shingle_hash(start: Column, width: int) -> Column:
@@ -181,8 +183,10 @@ def _piece_keys(templates: DataFrame, banding: Banding, n_bands: int) -> DataFra
     return keys.select("key", "template", "offset", F.size("words").alias("length"))
 
 
-def _verified(windows: DataFrame, templates: DataFrame, banding: Banding, n_bands: int) -> DataFrame:
-    """Each stretch of a document that a band proposes, with the template's shingles ``found`` in it."""
+def _verified(
+    windows: DataFrame, templates: DataFrame, banding: Banding, n_bands: int
+) -> DataFrame:
+    """Each stretch that a band proposes, with the template's shingles ``found`` in it."""
     margin = banding.window + (F.col("length") / 4).cast("int")
     first = F.greatest(F.col("start") - F.col("offset") - margin, F.lit(0))
     excerpt = F.array_join(F.slice("words", first + 1, F.col("length") + 2 * margin), " ")

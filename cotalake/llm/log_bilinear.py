@@ -24,13 +24,17 @@ NORMALISER_ROWS = 512
 class LogBilinear:
     """The weights, as views into one flat array so that models can be added and averaged."""
 
-    def __init__(self, noise: np.ndarray, dimensions: int, weights: np.ndarray | None = None) -> None:
+    def __init__(
+        self, noise: np.ndarray, dimensions: int, weights: np.ndarray | None = None
+    ) -> None:
         table, square = len(noise) * dimensions, dimensions * dimensions
         if weights is None:
             weights = np.zeros(2 * table + 2 * square + len(noise))
         self.noise, self.dimensions, self.weights = noise, dimensions, weights.astype(np.float32)
         parts = np.split(self.weights, np.cumsum([table, table, square, square]))
-        self.inputs, self.outputs, self.near, self.far = (p.reshape(-1, dimensions) for p in parts[:4])
+        self.inputs, self.outputs, self.near, self.far = (
+            p.reshape(-1, dimensions) for p in parts[:4]
+        )
         self.biases = parts[4]
 
     def __reduce__(self) -> tuple:

@@ -82,9 +82,9 @@ def source_targets(
 ) -> DataFrame:
     """The ``source_size`` and ``target`` in words of each ``source``.
 
-    The budget is shared by weight. A target stops at ``max_epochs`` times its source, and the excess
-    is shared again until none is above. A missing, null or negative weight is 0, and of several
-    weights for one source the greatest counts.
+    The budget is shared by weight. A target stops at ``max_epochs`` times its source, and the
+    excess is shared again until none is above. A missing, null or negative weight is 0, and of
+    several weights for one source the greatest counts.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.max("weight").alias("weight"))
@@ -171,7 +171,7 @@ def select_blocks(
 
 
 def words_taken(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Every document with its source's size and target, and the words ``taken``, repeats counted."""
+    """Every document with its source's size and target, and the words ``taken`` in all epochs."""
     taken = mix.spans.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
     targets = mix.targets.select(_source_key(), "source_size", "target")
     described = lookup(sizes.select("*", _source_key()), targets, ["source_key"], ["doc_id"])
@@ -191,7 +191,9 @@ def _source_key() -> Column:
 
 def _join_by_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     right = right.select("*", _source_key()).drop("source")
-    return left.select("*", _source_key()).join(right, ["source_key", *keys], how).drop("source_key")
+    return left.select("*", _source_key()).join(
+        right, ["source_key", *keys], how
+    ).drop("source_key")
 
 
 def _highest_quotients(standings: DataFrame, share: Column, n_sources: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, through query-aware collision counting.
 
 The method is that of Huang, Feng, Zhang, Fang and Ng, "Query-Aware Locality-Sensitive Hashing for
-Approximate Nearest Neighbor Search", 2015. Vectors are dealt into shards of bounded size and queries
-into blocks. A task indexes one shard and answers one block, and the best answers are merged.
+Approximate Nearest Neighbor Search", 2015. Vectors are dealt into shards of bounded size and
+queries into blocks. A task indexes one shard and answers one block, and the best answers are
+merged.
 """
 
 import math
@@ -78,7 +79,7 @@ class CollisionIndex:
         ids, scores, radius = self._ids[:0], np.empty(0), FIRST_RADIUS
         while unverified.any():
             reach = min(self._half_width * radius, self._reach)
-            wider = self._axis.searchsorted(centres - reach), self._axis.searchsorted(centres + reach)
+            wider = self._axis.searchsorted([centres - reach, centres + reach])
             collisions += self._count(np.append(wider[0], high), np.append(low, wider[1]))
             low, high = wider
 
@@ -147,7 +148,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _n_groups(vectors: DataFrame, values_per_task: int) -> int:
-    """A short vector counts as 64 numbers, since the index holds as much for it as for a long one."""
+    """A short vector counts as 64 numbers, since its place in the index is no smaller."""
     n_values = vectors.agg(F.sum(F.greatest("dimensions", F.lit(64)))).first()[0]
     return math.ceil((n_values or 1) / values_per_task)
 

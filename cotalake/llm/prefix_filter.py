@@ -75,7 +75,7 @@ class Tile:
         return tuple(map(np.concatenate, zip(*links)))
 
     def _prefix_matches(self, probe: int) -> Candidates:
-        """Join on prefix shingles. A pair counts only in the region of its rarest common shingle."""
+        """Join on prefix shingles. A pair counts only in the region of its rarest common one."""
         prefix = np.arange(self._bounds[probe], self._prefix_ends[probe])
         starts = self._posting_bounds[self._ranks[prefix]]
         n_hits = self._posting_bounds[self._ranks[prefix] + 1] - starts
@@ -89,11 +89,15 @@ class Tile:
         np.maximum.at(my_last, hit, mine)
         np.maximum.at(their_last, hit, theirs)
         others = np.flatnonzero(overlap)
-        others = others[self._is_local[first[others]] & ((self._left < self._right) | (others > probe))]
+        others = others[
+            self._is_local[first[others]] & ((self._left < self._right) | (others > probe))
+        ]
 
         both = self.sizes[probe] + self.sizes[others]
         needed = -(-self._numerator * both // (self._numerator + self._denominator))
-        return Candidates(others, overlap[others], needed, my_last[others] + 1, their_last[others] + 1)
+        return Candidates(
+            others, overlap[others], needed, my_last[others] + 1, their_last[others] + 1
+        )
 
     def _length_filter(self, probe: int, found: Candidates) -> np.ndarray:
         sizes = self.sizes[probe], self.sizes[found.others]
@@ -108,7 +112,9 @@ class Tile:
         """Cut both remainders at the same shingles, and bound each part by its shorter side."""
         start, end = self._prefix_ends[probe], self._bounds[probe + 1]
         pivots = np.arange(start, end, (end - start) // SUFFIX_PARTS + 1)
-        located = self._keys.searchsorted(found.others[:, None] * len(self._keys) + self._ranks[pivots])
+        located = self._keys.searchsorted(
+            found.others[:, None] * len(self._keys) + self._ranks[pivots]
+        )
         my_cuts = np.column_stack([found.mine, np.tile(np.append(pivots, end), (len(located), 1))])
         their_cuts = np.column_stack([found.theirs, located, self._bounds[found.others + 1]])
         most = np.minimum(np.diff(my_cuts), np.diff(their_cuts)).sum(axis=1)

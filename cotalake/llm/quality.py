@@ -55,7 +55,9 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
 
 
-def train_quality_model(documents: DataFrame, sample_size: int = 10_000, seed: int = 0) -> QualityModel:
+def train_quality_model(
+    documents: DataFrame, sample_size: int = 10_000, seed: int = 0
+) -> QualityModel:
     """Learn to tell prose from junk, from ``doc_id`` and ``text`` alone.
 
     The labellers are assessed on the votes of all documents. The scorer is then fitted to at most
@@ -73,19 +75,25 @@ def train_quality_model(documents: DataFrame, sample_size: int = 10_000, seed: i
     examples = map_texts(sample, partial(_examples, labels=labels), schema, SLICE_BYTES).toArrow()
     examples = examples.sort_by("doc_id")
     features = unpack(examples["features"], np.float16).reshape(-1, N_FEATURES + 1)
-    return QualityModel(labels, _fit_scorer(features.astype(np.float32), examples["label"].to_numpy()))
+    return QualityModel(
+        labels, _fit_scorer(features.astype(np.float32), examples["label"].to_numpy())
+    )
 
 
 def score_quality(documents: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """Per ``doc_id``: the scorer's ``score`` from 0 to 1, ``keep``, and the votes' ``weak_label``.
 
-    Whole texts are scored, and a score equal to ``min_score`` is kept. A null or blank text scores 0.
-    Rows without an id are left out, rows that share one count once, and an empty table gives no
+    Whole texts are scored, and a score equal to ``min_score`` is kept. A null or blank text scores
+    0. Rows without an id are left out, rows that share one count once, and an empty table gives no
     rows. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     schema = "doc_id long, score double, weak_label double"
-    scores = map_texts(document_texts(documents), partial(_scores, model=model), schema, SLICE_BYTES)
-    return scores.select("doc_id", "score", (F.col("score") >= min_score).alias("keep"), "weak_label")
+    scores = map_texts(
+        document_texts(documents), partial(_scores, model=model), schema, SLICE_BYTES
+    )
+    return scores.select(
+        "doc_id", "score", (F.col("score") >= min_score).alias("keep"), "weak_label"
+    )
 
 
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
@@ -116,7 +124,9 @@ def _hashed_features(shapes: WordShapes) -> np.ndarray:
     keys = (shapes.hashes, shape, scramble(shapes.previous(shape) + 1) + shape)
     cells = [shapes.texts * width + (scramble(key) % N_FEATURES).view(np.int64) for key in keys]
     counts = np.bincount(np.concatenate(cells), minlength=len(n_words) * width).reshape(-1, width)
-    features = np.sqrt(np.divide(counts, np.maximum(len(keys) * n_words, 1)[:, None], dtype=np.float32))
+    features = np.sqrt(
+        np.divide(counts, np.maximum(len(keys) * n_words, 1)[:, None], dtype=np.float32)
+    )
     features[:, -1] = 1
     return features
 

@@ -40,7 +40,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that each document contains, word for word or paraphrased."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return decontamination.find_leaks(documents, benchmark)
 
 
@@ -115,10 +117,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     """Train outside the held-out fold. Labels of 0 serve only to estimate the class prior."""
     training = ~_held_out(folds=4)
     documents = read_table(spark, data_dir, "documents").where(training)
-    labels = one_row_per_id(read_table(spark, data_dir, "labels").where(training), "doc_id", "toxic")
+    labels = one_row_per_id(
+        read_table(spark, data_dir, "labels").where(training), "doc_id", "toxic"
+    )
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     confirmed = broadcast_if_small(labels.where(F.col("toxic") == 1).select("doc_id"))
-    return toxicity.train_toxicity_model(documents.join(confirmed, "doc_id", "semi"), documents, prior)
+    return toxicity.train_toxicity_model(
+        documents.join(confirmed, "doc_id", "semi"), documents, prior
+    )
 
 
 def mixed_words(documents: DataFrame) -> DataFrame:

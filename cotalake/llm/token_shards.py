@@ -55,10 +55,10 @@ def write_token_shards(
 ) -> DataFrame:
     """Encode all texts into shards, in ascending ``doc_id`` order, and return the manifest.
 
-    It has each shard's ``path``, ``n_documents``, ``n_tokens`` and the ``start`` of its tokens among
-    all. A null or empty text is the end id alone. A document is never cut, so a very long one has a
-    larger shard to itself. Rows without an id are left out. Rows that share an id are all written,
-    side by side, since a mix repeats documents on purpose. An empty table gives no shard.
+    It has each shard's ``path``, ``n_documents``, ``n_tokens`` and the ``start`` of its tokens
+    among all. A null or empty text is the end id alone. A document is never cut, so a very long one
+    has a larger shard to itself. Rows without an id are left out. Rows that share an id are all
+    written, side by side, since a mix repeats documents on purpose. An empty table gives no shard.
 
     Args:
         documents: ``doc_id`` and ``text``. Other columns are ignored.
@@ -90,12 +90,14 @@ def open_shard(path: str) -> Shard:
         row = pa.ipc.open_file(file).get_batch(0)
     doc_ids, lengths, alphabet, planes = (column[0].values for column in row.columns)
     bounds = bounds_of(lengths.to_numpy())
-    planes = [BitPlane(np.frombuffer(bits.as_buffer(), np.uint8), int(bounds[-1])) for bits in planes]
+    planes = [
+        BitPlane(np.frombuffer(bits.as_buffer(), np.uint8), int(bounds[-1])) for bits in planes
+    ]
     return Shard(doc_ids.to_numpy(), bounds, WaveletMatrix(alphabet.to_numpy(), planes))
 
 
 def read_documents(manifest: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers."""
+    """``doc_id``, ``start``, ``n_tokens``, and the ``ids`` as little-endian 32-bit integers."""
 
     def documents(shard: Shard, start: int) -> Iterator[dict]:
         ids, lengths = shard.tokens.decode().astype("<u4", copy=False), np.diff(shard.bounds)
@@ -186,7 +188,9 @@ def _write_task_shards(
     for number, (doc_ids, ids, lengths) in enumerate(_fill_shards(encoded, shard_tokens)):
         path = task_file_name(folder, number, SUFFIX)
         _write_shard(path, doc_ids, lengths, WaveletMatrix.of(ids))
-        yield pa.record_batch({"path": [path], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]})
+        yield pa.record_batch(
+            {"path": [path], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]}
+        )
 
 
 def _fill_shards(encoded: Iterable[tuple], shard_tokens: int) -> Iterator[tuple]:
@@ -204,7 +208,9 @@ def _fill_shards(encoded: Iterable[tuple], shard_tokens: int) -> Iterator[tuple]
         yield held
 
 
-def _write_shard(path: str, doc_ids: np.ndarray, lengths: np.ndarray, tokens: WaveletMatrix) -> None:
+def _write_shard(
+    path: str, doc_ids: np.ndarray, lengths: np.ndarray, tokens: WaveletMatrix
+) -> None:
     row = pa.record_batch(
         {
             "doc_ids": [doc_ids],
@@ -224,6 +230,8 @@ def _map_shards(
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from map(pa.record_batch, columns_of(open_shard(entry["path"]), entry["start"]))
+                yield from map(
+                    pa.record_batch, columns_of(open_shard(entry["path"]), entry["start"])
+                )
 
     return spread_files(manifest.select("path", "start")).mapInArrow(run, schema)

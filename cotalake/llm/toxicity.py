@@ -1,7 +1,7 @@
 """A toxicity classifier that learns from confirmed toxic texts and unlabelled ones alone.
 
-Moderation confirms some toxic texts and says nothing about the rest, so the rest cannot be taken for
-clean. The classifier minimises the non-negative, class-prior-corrected risk of Kiryo, Niu, du
+Moderation confirms some toxic texts and says nothing about the rest, so the rest cannot be taken
+for clean. The classifier minimises the non-negative, class-prior-corrected risk of Kiryo, Niu, du
 Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017.
 
 It is linear in cues: words and word stems that are far commoner in the confirmed texts. Cues can
@@ -86,9 +86,9 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per ``doc_id``, a ``score`` from 0 to 1 that depends on the whole ``text`` and nothing else.
 
-    A null or empty text scores like any other without a cue, and equal texts tie. Rows without an id
-    are left out, rows that share one count once, and an empty table gives no rows. Other columns are
-    ignored.
+    A null or empty text scores like any other without a cue, and equal texts tie. Rows without an
+    id are left out, rows that share one count once, and an empty table gives no rows. Other columns
+    are ignored.
     """
     score = partial(_scores, model=model)
     return map_texts(document_texts(documents), score, "doc_id long, score double")
@@ -155,7 +155,7 @@ def _tally(batch: pa.RecordBatch) -> dict:
 
 
 def _select_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
-    """The cues whose excess in confirmed texts is least likely chance, by a likelihood-ratio test."""
+    """The cues whose excess in confirmed texts is least likely chance, by likelihood ratio."""
     toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
 
     def surprise(observed: Column, n_texts: int) -> Column:

@@ -16,7 +16,9 @@ CHUNK_BYTES = 2**13
 MAX_LINE_BYTES = 2**20
 
 RECORD_END = b"\r\n\r\n"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")

@@ -86,8 +86,10 @@ def bare_words(texts: pa.Array) -> Words:
 
 
 def words_and_ends(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of :func:`spaced_words` as strings, an empty one after each text, and the bounds."""
-    padded = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    """The words of :func:`spaced_words` as strings, an empty one after each text, and bounds."""
+    padded = pc.ascii_ltrim_whitespace(
+        pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+    )
     words = pc.ascii_split_whitespace(padded)
     return words.values, words.offsets.to_numpy().astype(np.int64)
 

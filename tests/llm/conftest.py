@@ -25,10 +25,13 @@ def odd_texts():
 @pytest.fixture(scope="session")
 def odd_documents(spark, odd_texts, tmp_path_factory):
     """Null, blank, tied and very long texts, repeated rows, a null id and clashing columns."""
-    rows = [(doc_id, text, None, [None, "a"][doc_id % 2], None) for doc_id, text in odd_texts.items()]
+    rows = [
+        (doc_id, text, None, [None, "a"][doc_id % 2], None) for doc_id, text in odd_texts.items()
+    ]
     rows += [rows[1], rows[-1], (None, prose(30, seed=4), "en", "a", 1)]
     folder = str(tmp_path_factory.mktemp("corpus") / "odd")
-    with_clashing_columns(spark.createDataFrame(rows, DOCUMENT_SCHEMA)).coalesce(3).write.parquet(folder)
+    table = with_clashing_columns(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
+    table.coalesce(3).write.parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -36,14 +36,16 @@ def documents(spark, texts, partitions=3):
     """A table from a mapping of ids to texts, or from rows that start with an id and a text."""
     rows = texts.items() if isinstance(texts, dict) else texts
     full = [
-        (doc_id, text, "en", *(source or ["web"]), len(text or "")) for doc_id, text, *source in rows
+        (doc_id, text, "en", *(source or ["web"]), len(text or ""))
+        for doc_id, text, *source in rows
     ]
     return spark.createDataFrame(full, DOCUMENT_SCHEMA).repartition(partitions).cache()
 
 
 def with_clashing_columns(table):
     """The table with extra columns that are named like the operators' own."""
-    return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
+    extra = [name for name in CLASHING_NAMES if name not in table.columns]
+    return table.withColumns(dict.fromkeys(extra, F.lit("extra")))
 
 
 def by_id(result, key="doc_id"):

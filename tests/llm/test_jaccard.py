@@ -13,7 +13,9 @@ from tests.llm.corpus import by_id, documents, invented_words, words_of
 
 def shingle_sets(texts, width):
     return {
-        doc_id: {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        doc_id: {
+            tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))
+        } - {()}
         for doc_id, words in zip(texts, map(words_of, texts.values()))
     }
 
@@ -40,7 +42,9 @@ def tangle():
 
     def edit(words):
         at = draw.randrange(len(words))
-        return [*words[:at], *draw.choices("xyz", k=draw.randrange(3)), *words[at + draw.randrange(3) :]]
+        return [
+            *words[:at], *draw.choices("xyz", k=draw.randrange(3)), *words[at + draw.randrange(3) :]
+        ]
 
     texts = [edit(edit(base)) for _ in range(120)] + [edit(base) for _ in range(40)] + [base] * 20
     texts += [drifting := edit(drifting) for _ in range(60)]

@@ -44,7 +44,9 @@ def test_the_gradient_is_that_of_the_contrastive_loss():
         total = 0
         for number, (far, near, symbol) in enumerate(trigrams.T):
             odds = logits(network.with_weights(weights), far, near) - math.log(5)
-            total += np.logaddexp(0, -odds[symbol]) + np.logaddexp(0, odds[samples[number // 2]]).sum()
+            total += np.logaddexp(0, -odds[symbol]) + np.logaddexp(
+                0, odds[samples[number // 2]]
+            ).sum()
         return total
 
     nudges = 0.01 * np.eye(len(network.weights))
@@ -76,7 +78,9 @@ def test_scores_match_a_token_by_token_computation(spark):
         tokens, expected = [*words_of(texts[doc_id]), ""], 0
         for token, (far, near, symbol) in zip(tokens, trigrams(tokens).T):
             weights = network.noise * np.exp(logits(network, far, near))
-            expected += math.log10(weights[symbol] / weights.sum() * (counts[token] + 1) / masses[symbol])
+            expected += math.log10(
+                weights[symbol] / weights.sum() * (counts[token] + 1) / masses[symbol]
+            )
         assert row.score == pytest.approx(expected, rel=1e-5)
 
 
@@ -92,7 +96,9 @@ def test_odd_rows(odd_documents, odd_texts):
     counts = Counter(token for text in tokens.values() for token in text)
     assert scores.keys() == tokens.keys()
     for doc_id, row in scores.items():
-        base = sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens[doc_id])
+        base = sum(
+            math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens[doc_id]
+        )
         assert row.n_tokens == row.n_known == len(tokens[doc_id])
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
     assert scores[-5].score == pytest.approx(scores[6].score)

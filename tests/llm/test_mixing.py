@@ -14,17 +14,24 @@ WEIGHT_SCHEMA = "source string, weight double"
 @pytest.fixture(scope="module")
 def sizes(spark):
     sources = ["hot"] * 6 + ["b", "b", None, "tiny"]
-    rows = [(n, "w " * (2 if sources[n % 10] == "tiny" else n % 47), sources[n % 10]) for n in range(400)]
+    rows = [
+        (n, "w " * (2 if sources[n % 10] == "tiny" else n % 47), sources[n % 10])
+        for n in range(400)
+    ]
     return mixing.document_sizes(documents(spark, rows))
 
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return spark.createDataFrame([("hot", 1.0), ("b", 2.0), (None, 1.0), ("tiny", 1.0)], WEIGHT_SCHEMA)
+    return spark.createDataFrame(
+        [("hot", 1.0), ("b", 2.0), (None, 1.0), ("tiny", 1.0)], WEIGHT_SCHEMA
+    )
 
 
 def test_excess_is_shared_again_until_no_target_is_above_its_cap(spark):
-    totals = [(1, 10, "a"), (2, 100, "b"), (3, 800, "c"), (4, 40, "unweighted"), (5, 50, "negative")]
+    totals = [
+        (1, 10, "a"), (2, 100, "b"), (3, 800, "c"), (4, 40, "unweighted"), (5, 50, "negative")
+    ]
     sizes = spark.createDataFrame(totals, "doc_id long, size long, source string")
     rows = [("a", 2.0), ("b", 1.0), ("b", 1.0), ("c", 1.0), ("negative", -1.0), ("absent", 9.0)]
     targets = mixing.source_targets(sizes, spark.createDataFrame(rows, WEIGHT_SCHEMA), 1.0, 3)
@@ -56,7 +63,9 @@ def test_blocks_are_equal_and_fill_the_quotas(sizes, weights):
     quotas = {(row.shard, row.source): row.quota for row in mix.quotas.collect()}
     assert Counter(key[:2] for key in blocks) == quotas
     for row in mix.targets.collect():
-        assert abs(sum(span.n_words for span in spans if span.source == row.source) - row.target) <= 16
+        assert abs(
+            sum(span.n_words for span in spans if span.source == row.source) - row.target
+        ) <= 16
 
 
 def test_the_seed_alone_decides_the_selection(sizes, weights, monkeypatch):
@@ -73,7 +82,9 @@ def test_the_query_comes_near_every_target_without_python(spark, larger_dir):
     rows, taken = result.collect(), Counter()
     for row in rows:
         taken[row.source] += row.taken
-    assert all(abs(taken[row.source] - row.target) <= 128 and row.taken <= 3 * row.size for row in rows)
+    assert all(
+        abs(taken[row.source] - row.target) <= 128 and row.taken <= 3 * row.size for row in rows
+    )
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
 
@@ -82,7 +93,10 @@ def test_odd_rows(odd_documents, odd_texts):
     expected = {n: len(re.findall(mixing.WORD, text or "")) for n, text in odd_texts.items()}
     assert {doc_id: row.size for doc_id, row in rows.items()} == expected
     assert [rows[n].taken for n in (1, 2, 3, 4, 6)] == [0, 0, 0, 3, 120]
-    assert rows[7].source is None and rows[7].taken == pytest.approx(rows[7].target, abs=200)
+    assert (rows[4].source, rows[4].source_size, rows[4].target) == (None, 102, 306)
+    for row in (rows[4], rows[7]):
+        taken = sum(other.taken for other in rows.values() if other.source == row.source)
+        assert taken == pytest.approx(row.target, abs=128)
 
 
 def test_tables_without_words(spark, no_documents):

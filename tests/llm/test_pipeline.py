@@ -20,7 +20,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, larger_dir, tmp_path):
     corpus, labels, benchmark = (
         queries.read_table(spark, larger_dir, name) for name in ("documents", "labels", "benchmark")
     )
-    toxic = corpus.join(labels, "doc_id").where("toxic = 1 and lang = 'en'").orderBy("doc_id").first()
+    toxic = corpus.join(labels, "doc_id").where(
+        "toxic = 1 and lang = 'en'"
+    ).orderBy("doc_id").first()
     planted = {
         5000: prose(200, seed=0),
         5001: f"{prose(300, seed=1)} {toxic.text}",
@@ -47,7 +49,9 @@ def test_planted_cases_go_and_clean_documents_stay(spark, larger_dir, tmp_path):
     assert mixed.subtract(filtered[2]).isEmpty()
     written = sorted(tokens.collect(), key=lambda row: row.start)
     assert [row.doc_id for row in written] == ids(mixed)
-    assert [row.start for row in written] == [0] + [row.start + row.n_tokens for row in written[:-1]]
+    assert [row.start for row in written] == [0] + [
+        row.start + row.n_tokens for row in written[:-1]
+    ]
     assert list((tmp_path / "out/shards").glob("*.tokens"))
 
 
@@ -68,7 +72,8 @@ def test_odd_rows_are_mixed(spark, larger_dir, odd_documents):
     mixed = corpus_pipeline.mix_to_weights(spark, odd_documents, larger_dir)
     copies = Counter(ids(mixed))
     assert mixed.columns == COLUMNS
-    assert [copies[n] for n in (1, 2, 3, 4, 6, 7, 2**40)] == [0, 0, 0, 3, 3, 1, 3]
+    # The null source has 102 words and gets two blocks of 128, so its third epoch is cut short.
+    assert [copies[n] for n in (1, 2, 3, 4, 6, 7, 2**40)] == [0, 0, 0, 3, 3, 1, 2]
 
 
 @pytest.mark.parametrize("stage", STAGES)

@@ -53,7 +53,9 @@ def test_a_wavelet_matrix_answers_like_the_plain_sequence(length, n_ids):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=4))
 def test_encoding_by_words_equals_encoding_whole_texts(tokenizer, texts):
-    by_word, by_text = (kind(tokenizer, 1).encode(pa.array(texts)) for kind in (WordEncoder, TextEncoder))
+    by_word, by_text = (
+        kind(tokenizer, 1).encode(pa.array(texts)) for kind in (WordEncoder, TextEncoder)
+    )
     assert all(map(np.array_equal, by_word, by_text))
 
 
@@ -80,7 +82,9 @@ def test_the_query_makes_the_round_trip(spark, larger_dir, tokenizer):
 def test_many_shards_are_read_counted_and_searched(spark, tmp_path, tokenizer, monkeypatch):
     monkeypatch.setattr(token_shards, "SLICE_BYTES", 3000)
     texts = {7 * number % 60: prose(10 * number, number) for number in range(60)}
-    token_shards.write_token_shards(documents(spark, texts), str(tmp_path), tokenizer_file(), 1, 1000)
+    token_shards.write_token_shards(
+        documents(spark, texts), str(tmp_path), tokenizer_file(), 1, 1000
+    )
     manifest = read_manifest(spark, str(tmp_path))
     stream = [
         (doc_id, offset, token)
@@ -89,12 +93,16 @@ def test_many_shards_are_read_counted_and_searched(spark, tmp_path, tokenizer, m
     ]
     assert manifest.count() > 20 and manifest.where("n_tokens > 1000 and n_documents > 1").isEmpty()
 
-    stored = b"".join(row.ids for row in token_shards.read_documents(manifest).orderBy("start").collect())
+    stored = b"".join(
+        row.ids for row in token_shards.read_documents(manifest).orderBy("start").collect()
+    )
     assert np.frombuffer(stored, "<u4").tolist() == [token for _, _, token in stream]
     span = [(at, doc_id, token) for at, (doc_id, _, token) in enumerate(stream)][900:3100]
     assert sorted(token_shards.read_span(manifest, 900, 3100).collect()) == span
     wanted = stream[500][2]
-    places = [(at, doc_id, offset) for at, (doc_id, offset, token) in enumerate(stream) if token == wanted]
+    places = [
+        (at, doc_id, offset) for at, (doc_id, offset, token) in enumerate(stream) if token == wanted
+    ]
     assert sorted(token_shards.find_token(manifest, wanted).collect()) == places
     counts = dict(token_shards.count_tokens(manifest, [1, wanted, 49_000]).collect())
     assert counts == {1: 60, wanted: len(places), 49_000: 0}

@@ -29,7 +29,9 @@ def statuses(data):
 
 
 def test_payloads_that_look_like_records_do_not_break_the_framing():
-    payloads = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", member(b"inner"), random.Random(0).randbytes(10**6)]
+    payloads = [
+        b"", b"\r\n\r\nWARC/1.1\r\n\r\n", member(b"inner"), random.Random(0).randbytes(10**6)
+    ]
     members = list(map(member, payloads))
     records = list(read_records(io.BytesIO(b"".join(members))))
     assert [(record.status, record.payload) for record in records] == [("ok", p) for p in payloads]
@@ -39,7 +41,9 @@ def test_payloads_that_look_like_records_do_not_break_the_framing():
 # Each of these is made up for the test.
 DAMAGE = {
     "bad_block_digest": (edited(b"middle", b"muddle"), b"muddle"),
-    "bad_payload_digest": (edited(b"Payload-Digest: sha256:", b"Payload-Digest: sha256:0"), b"middle"),
+    "bad_payload_digest": (
+        edited(b"Payload-Digest: sha256:", b"Payload-Digest: sha256:0"), b"middle"
+    ),
     "unknown_digest": (edited(b"sha256", b"other"), b"middle"),
     "bad_length": (edited(b"Content-Length: ", b"Content-Length: 9999999999"), None),
     "bad_header": (edited(b"WARC/1.1", b"HTML"), None),
@@ -55,7 +59,8 @@ def test_reading_goes_on_after_damage(status):
 
 
 def test_a_cut_file_keeps_its_earlier_records():
-    assert statuses(member(b"first") + member(b"last")[:-20]) == [("ok", b"first"), ("truncated", None)]
+    cut = member(b"first") + member(b"last")[:-20]
+    assert statuses(cut) == [("ok", b"first"), ("truncated", None)]
     assert statuses(b"") == []
 
 
@@ -70,12 +75,15 @@ def test_foreign_archives_are_listed_and_read(spark, tmp_path):
     (folder / "whole.warc.gz").write_bytes(gzip.compress(2 * record))
     (folder / "notes.txt").write_text("no archive")
     found = warc.read_archives(warc.list_archives(spark, str(tmp_path))).collect()
-    assert [(r.status, r.url, r.payload) for r in found] == 2 * [("ok", "http://example.org/a", b"body")]
+    expected = 2 * [("ok", "http://example.org/a", b"body")]
+    assert [(row.status, row.url, row.payload) for row in found] == expected
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
     limit, long = "é" * 50, prose(400_000, seed=0)
-    pages = {9: limit, -3: limit, 4: limit, 5: "x" * 99, 6: "x" * 99, 7: None, 8: "", 1: long, 2: long}
+    pages = {
+        9: limit, -3: limit, 4: limit, 5: "x" * 99, 6: "x" * 99, 7: None, 8: "", 1: long, 2: long
+    }
     rows = [(n, [None, "http://a/\r\nWARC-Type: é"][n % 2], html) for n, html in pages.items()]
     table = spark.createDataFrame([*rows, rows[1], (None, None, limit)], PAGE_SCHEMA)
     with_clashing_columns(table).write.parquet(str(tmp_path / "pages.parquet"))
@@ -84,7 +92,9 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     for page_id, html in pages.items():
         payload, original = (html or "").encode(), {9: -3, 4: -3, 2: 1}.get(page_id)
         kind = "revisit" if original else "response"
-        assert found[page_id][1:] == (len(payload), hashlib.sha256(payload).hexdigest(), kind, original, "ok")
+        assert found[page_id][1:] == (
+            len(payload), hashlib.sha256(payload).hexdigest(), kind, original, "ok"
+        )
 
 
 def test_archives_are_plain_gzip_files_of_bounded_size(spark, tmp_path):

@@ -1,12 +1,13 @@
 """From a raw corpus to token shards: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the documents that the one before kept. ``sf_dir`` is the folder with the Parquet
-tables ``documents``, ``labels`` and ``benchmark``. In every stage, rows without a ``doc_id`` are left
-out, nulls in other columns pass through, texts of any length stay whole, columns beyond those of
-``documents`` are dropped, and an empty table gives an empty one. Of rows that share an id, all
+tables ``documents``, ``labels`` and ``benchmark``. In every stage, rows without a ``doc_id`` are
+left out, nulls in other columns pass through, texts of any length stay whole, columns beyond those
+of ``documents`` are dropped, and an empty table gives an empty one. Of rows that share an id, all
 stages but the last keep one.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from cotalake.checkpoints import new_run_folder
 from cotalake.llm import decontamination, jaccard, queries, toxicity
 from cotalake.llm.inputs import one_row_per_id
 from cotalake.operators.joins import broadcast_if_small
+from cotalake.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows, from none to three, as the mix takes it.
 
-    The one document per source that a quota ends in is rounded to whole copies. A text without words
-    is never taken, and a null source is a source of its own.
+    The one document per source that a quota ends in is rounded to whole copies. A text without
+    words is never taken, and a null source is a source of its own.
     """
     docs = _documents(docs)
     copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
@@ -93,9 +95,23 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds the input tables")
+    parser.add_argument("output_folder", help="new folder for the stages' results and the shards")
+    parser.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    options = parser.parse_args()
+    run(build_session(options.local_cores), options.data_dir, options.output_folder)
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs, "doc_id", "text", "lang", "source", "n_chars")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(rejected.select("doc_id")), "doc_id", "anti")
+
+
+if __name__ == "__main__":
+    main()

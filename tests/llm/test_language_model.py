@@ -94,11 +94,10 @@ def test_odd_rows(odd_documents, odd_texts):
     scores = by_id(score_documents(odd_documents, train_language_model(odd_documents, TINY)))
     tokens = {doc_id: [*words_of(text), ""] for doc_id, text in odd_texts.items()}
     counts = Counter(token for text in tokens.values() for token in text)
+    total = counts.total() + len(counts) + 1
     assert scores.keys() == tokens.keys()
     for doc_id, row in scores.items():
-        base = sum(
-            math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens[doc_id]
-        )
+        base = sum(math.log10((counts[token] + 1) / total) for token in tokens[doc_id])
         assert row.n_tokens == row.n_known == len(tokens[doc_id])
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
     assert scores[-5].score == pytest.approx(scores[6].score)

@@ -2,7 +2,7 @@
 
 Space is cut at quantiles, level by level, until no cell holds more than a fixed number of points.
 A point first searches its own cell, which tells how far its neighbours can be at most, and then
-every cell within that distance. The cuts are DataFrames, so no step needs all points in one place.
+the others within that distance. The cuts are DataFrames, so no step needs all points in one place.
 """
 
 import numpy as np
@@ -76,15 +76,14 @@ def _search(points: DataFrame, dimensions: int, k: int, cell_size: int) -> DataF
             placed.withColumn("radius", F.least("radius", "diagonal")).drop("diagonal")
         )
 
-    probes = _nearest_in_cells(placed, placed, k).select(
-        "id",
-        "point",
-        F.lit("").alias("cell"),
-        (F.coalesce(F.get("distance", k - 1), "radius") * (1 + 1e-9)).alias("radius"),
+    reach = F.coalesce(F.get("distance", k - 1), "radius") * (1 + 1e-9)
+    at_home = materialize(_nearest_in_cells(placed, placed, k).withColumn("radius", reach))
+    probes = at_home.select(
+        "id", "point", "radius", F.col("cell").alias("searched"), F.lit("").alias("cell")
     )
     for cuts in levels:
         probes = _descend(probes, cuts, F.col("radius")).drop("diagonal")
-    found = _nearest_in_cells(probes, placed, k)
+    found = at_home.union(_nearest_in_cells(probes.where("cell != searched"), placed, k))
     return (
         found.select("id", "radius", F.inline(F.arrays_zip("peer", "distance")))
         .where(F.col("distance") <= F.col("radius"))
@@ -150,7 +149,7 @@ def _nearest_in_cells(probes: DataFrame, placed: DataFrame, k: int) -> DataFrame
         .cogroup(targets.groupBy("home"))
         .applyInArrow(
             lambda left, right: _nearest_in_cell(left, right, k),
-            "id string, point array<double>, radius double, "
+            "id string, point array<double>, radius double, cell string, "
             "peer array<string>, distance array<double>",
         )
     )
@@ -176,7 +175,7 @@ def _nearest_in_cell(probes: pa.Table, targets: pa.Table, k: int) -> pa.Table:
     offsets = pa.array(np.concatenate([[0], counts.cumsum()]), pa.int32())
     peer_lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(peers), pa.string()))
     return (
-        probes.select(["id", "point", "radius"])
+        probes.select(["id", "point", "radius", "cell"])
         .append_column("peer", peer_lists)
         .append_column("distance", pa.ListArray.from_arrays(offsets, np.concatenate(distances)))
     )

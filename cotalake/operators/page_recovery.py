@@ -23,7 +23,7 @@ MIN_KNOWN_HEADERS = 3
 def recover_rows(pages: DataFrame, listing: Listing) -> DataFrame:
     """The listing rows of the pages that were rejected for their layout.
 
-    Error responses are left alone, and so are pages without a recognizable header row.
+    Error responses are left alone, and so are the pages of :func:`unrecoverable_pages`.
 
     Returns:
         ``page_id``, ``row_no``, the reason it was ``rejected_as``, the listing's text columns, null
@@ -31,17 +31,9 @@ def recover_rows(pages: DataFrame, listing: Listing) -> DataFrame:
         its number of cells minus that of the headers. ``plausible`` is true if percent signs fall
         in the percentage columns and no others, which a shifted row would hardly manage.
     """
-    tables = extract_html_table(pages, listing.table_id)
-    if listing.hidden_class:
-        tables = drop_cells_by_class(tables, listing.hidden_class)
-    faulty = audit_pages(tables, len(listing.columns)).where(F.col("status").isin(*LAYOUT_FAULTS))
-    page = ["page_id", "rejected_as"]
-    scanned = faulty.select(
-        "page_id", F.col("status").alias("rejected_as"), all_tables(F.col("html")).alias("tables")
-    )
-    located = scanned.withColumn("header", evaluate_once(_best_header(F.col("tables"), listing)))
-    rows = located.where(F.col("header.known") >= MIN_KNOWN_HEADERS).select(
-        *page,
+    rows = _with_best_header(pages, listing).where("recognized").select(
+        "page_id",
+        "rejected_as",
         F.col("header.keys").alias("keys"),
         F.posexplode(_rows_below(F.col("tables"), F.col("header"), listing)).alias("row", "cells"),
     )
@@ -54,6 +46,24 @@ def recover_rows(pages: DataFrame, listing: Listing) -> DataFrame:
     ).withColumn("plausible", _percent_signs_in_place(listing))
 
 
+def unrecoverable_pages(pages: DataFrame, listing: Listing) -> DataFrame:
+    """``page_id`` and ``rejected_as`` of the faulty pages that have no recognizable header row."""
+    located = _with_best_header(pages, listing)
+    return located.where("NOT recognized").select("page_id", "rejected_as")
+
+
+def _with_best_header(pages: DataFrame, listing: Listing) -> DataFrame:
+    tables = extract_html_table(pages, listing.table_id)
+    if listing.hidden_class:
+        tables = drop_cells_by_class(tables, listing.hidden_class)
+    faulty = audit_pages(tables, len(listing.columns)).where(F.col("status").isin(*LAYOUT_FAULTS))
+    scanned = faulty.select(
+        "page_id", F.col("status").alias("rejected_as"), all_tables(F.col("html")).alias("tables")
+    )
+    located = scanned.withColumn("header", evaluate_once(_best_header(F.col("tables"), listing)))
+    return located.withColumn("recognized", F.zeroifnull("header.known") >= MIN_KNOWN_HEADERS)
+
+
 def _percent_signs_in_place(listing: Listing) -> Column:
     misplaced = (
         F.col(name).rlike(r"\d") & (F.col(name).contains("%") != (name in listing.percents))

@@ -11,13 +11,14 @@ from cotalake.jobs.scrape import run_scrape, with_headers
 from cotalake.operators.cleaning import blank_missing, clean_listing, malformed_cells, parse_listing
 from cotalake.operators.inspection import preview, profile_columns
 from cotalake.operators.listing_files import audit_files
-from cotalake.operators.page_recovery import recover_rows
+from cotalake.operators.page_recovery import recover_rows, unrecoverable_pages
 from cotalake.operators.pages import check_pages, extract_html_table, table_cells
 from cotalake.plans.inputs import load, pages_of, records_of, table_path
 from cotalake.plans.sql_parts import number, present
 from cotalake.plans.workspace import Workspace
 from cotalake.schemas import FILE_ORIGIN, FUNDS, STOCKS, Listing
 from cotalake.sources.csv_files import write_csv
+from cotalake.sources.reports import write_report
 
 # The columns that funds and stocks have in common. Stocks call the last one ``dy``.
 _SHARED = ("papel", "cotacao", "pvp", "dividend_yield")
@@ -135,8 +136,11 @@ def audit_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_changed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rows of redesigned, widened or narrowed pages by their column headers.
 
-    Columns that only the other kind of listing has are null.
+    Columns that only the other kind of listing has are null. Pages beyond recovery are reported.
     """
+    lost = _both_kinds(lambda kind: unrecoverable_pages(pages_of(spark, data_dir, kind), kind))
+    report_folder = Workspace(spark).folder("unrecoverable")
+    write_report(lost.withColumn("reason", F.lit("no_known_header")), report_folder, "pages")
     return _both_kinds(lambda listing: recover_rows(pages_of(spark, data_dir, listing), listing))
 
 

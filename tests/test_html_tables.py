@@ -3,7 +3,7 @@
 import random
 import re
 
-from cotalake.operators.page_recovery import recover_rows
+from cotalake.operators.page_recovery import recover_rows, unrecoverable_pages
 from cotalake.operators.pages import extract_html_table
 from cotalake.plans.listings import audit_listing_pages, recover_changed_pages
 from cotalake.schemas import FUNDS, STOCKS
@@ -103,6 +103,8 @@ def test_recovery_matches_columns_by_their_headers(spark):
             (6, 1, "no_table", *cells, 0, True),
         ],
     )
+    lost = unrecoverable_pages(frame(spark, "fund_pages", pages), FUNDS)
+    assert_same_rows(lost, [(9, "no_table"), (10, "no_table")])
 
 
 def test_recovery_of_stock_pages(spark):

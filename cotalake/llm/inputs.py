@@ -7,8 +7,8 @@ from cotalake.operators.ranking import greatest_row
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A text column in which null reads as empty, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str, *columns: Column | str) -> DataFrame:

@@ -61,6 +61,12 @@ def test_an_id_names_one_document(spark):
     assert sorted(map(tuple, document_texts(table).collect())) == [(1, "b"), (2, "")]
 
 
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # Deliberately corrupted text, made up for the test.
+    table = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert document_texts(table).toArrow()["text"].to_pylist() == ["a\ufffdb"]
+
+
 def test_arrays_are_summed_over_groups_of_tasks(spark, monkeypatch):
     monkeypatch.setattr(batches, "SUM_FAN_IN", 2)
     grid = np.arange(5000.0).reshape(50, 100)

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from cotalake.llm import queries, query_sql
+from tests.comparing import assert_same_rows
 
 CASES = [
     (queries.warc_round_trip, query_sql.ARCHIVED_PAGES_SQL),
@@ -18,6 +19,5 @@ def test_a_query_matches_its_sql(spark, sample_dir, query, sql):
         for name in ("documents", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
         stated = connection.sql(sql)
-        columns, expected = stated.columns, sorted(stated.fetchall())
-    found = sorted(query(spark, sample_dir).select(columns).collect())
-    assert list(map(tuple, found)) == [pytest.approx(row, rel=1e-12) for row in expected]
+        columns, expected = stated.columns, stated.fetchall()
+    assert_same_rows(query(spark, sample_dir).select(columns), expected)

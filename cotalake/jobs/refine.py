@@ -120,17 +120,19 @@ def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]
 def update_refined(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> None:
     """Refine the days whose raw files were added, rewritten or removed since the last update.
 
-    The first update refines everything, and one that finds no change writes nothing to the tables.
+    The first update refines everything, and one that finds no change writes nothing.
     """
-    files, sources = materialize(list_day_files(spark, raw_folder)), refined_sources(spark, tables)
+    files, sources = list_day_files(spark, raw_folder), refined_sources(spark, tables)
+    if sources is not None:
+        register_refined(spark, tables)
+        if not _changed_days(files, sources):
+            return
+    # Stored before any day is read, so that a file which changes meanwhile counts as new next time.
+    files = materialize(files)
     if sources is None:
         refine(read_history(spark, raw_folder), tables)
     else:
-        register_refined(spark, tables)
-        on_one_side = files.union(sources).groupBy(files.columns).count().where("count = 1")
-        changed = partition_values(on_one_side, "dt")
-        if not changed:
-            return
+        changed = _changed_days(files, sources)
         refine_days(read_history(spark, raw_folder, changed), tables, changed)
     # Recorded last, so that an update which stops earlier is repeated.
     replace_partitions(files.withColumn("list", F.lit("sources")), _state_folder(tables), "list")
@@ -158,6 +160,11 @@ def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
     register_external_table(spark, tables.temporal, indicators.schema)
 
 
+def _changed_days(files: DataFrame, sources: DataFrame) -> list[date]:
+    on_one_side = files.union(sources).groupBy(files.columns).count().where("count = 1")
+    return partition_values(on_one_side, "dt")
+
+
 def _state_folder(tables: RefinedTables) -> str:
     return f"{tables.folder}/_state"
 

@@ -22,7 +22,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str, sep: str = ",") -> None:
     """Replace a folder with UTF-8 CSV files that have a header. Null and empty are empty fields.
 
-    All other text survives, except the NUL character, which Spark's writer leaves out.
+    All other text survives, line breaks and the NUL character included.
     """
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.csv(folder, mode="overwrite", sep=sep, emptyValue="", lineSep="\n")

@@ -49,8 +49,8 @@ def partition_folders(
 def list_data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of all data files below some folders."""
     # The binary source opens no file as long as its content column is not selected.
-    paths = list(map(literal_path, folders))
-    return spark.read.load(paths, "binaryFile", pathGlobFilter=DATA_FILES, recursiveFileLookup=True)
+    reader = spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.load(list(map(literal_path, folders)), "binaryFile", pathGlobFilter=DATA_FILES)
 
 
 def folder_of(path: str) -> Column:

@@ -17,7 +17,11 @@ SLICE_BYTES = 2**20
 # What a row counts for besides its text, so that a slice of tiny texts has few rows too.
 ROW_BYTES = 256
 
-SMALL_BATCH_BYTES = 4 * 2**20
+# Spark's defaults suit short rows. With whole documents they make batches of tens of megabytes.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 * 2**20,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
 
 SUM_PART_VALUES = 2048
 SUM_FAN_IN = 1024
@@ -26,13 +30,20 @@ SUM_FAN_IN = 1024
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Have Spark send small batches during the actions of a block, to spare the tasks memory."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, SMALL_BATCH_BYTES)
+    earlier = {setting: spark.conf.get(setting) for setting in SMALL_BATCHES}
     try:
+        for setting, value in SMALL_BATCHES.items():
+            spark.conf.set(setting, value)
         yield
     finally:
-        spark.conf.set(setting, earlier)
+        for setting, value in earlier.items():
+            spark.conf.set(setting, value)
+
+
+def release_memory() -> None:
+    """Give freed memory back. Spark keeps idle workers, which would hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -41,7 +52,7 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.R
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for rows in pieces(sizes + ROW_BYTES, max_bytes):
             yield batch[rows]
-        pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def map_texts(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cotalake.checkpoints import store_pass
 from cotalake.llm.arrays import bounds_of, run_sets, run_sums, scramble
-from cotalake.llm.batches import map_texts, unpack
+from cotalake.llm.batches import map_texts, release_memory, unpack
 from cotalake.llm.inputs import document_texts
 from cotalake.llm.prefix_filter import Tile
 from cotalake.llm.words import lowered_words
@@ -257,6 +257,7 @@ def _bucket_of(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
 
 
 def _upheld_claims(bucket: pa.Table) -> pa.Table:
+    release_memory()
     claimed, shared = unpack(bucket["claimed"], np.uint32), unpack(bucket["shared"], np.uint32)
     upheld = _occurs_once(np.concatenate([claimed, shared]))[: len(claimed)]
     doc_ids, n_unique = np.unique(unpack(bucket["claimants"], np.int64)[upheld], return_counts=True)

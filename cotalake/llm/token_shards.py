@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cotalake.checkpoints import materialize
 from cotalake.llm.arrays import bounds_of, pieces
-from cotalake.llm.batches import ROW_BYTES, Batches, small_batches, text_slices
+from cotalake.llm.batches import ROW_BYTES, Batches, release_memory, small_batches, text_slices
 from cotalake.llm.inputs import text_or_empty
 from cotalake.llm.task_files import (
     commit_manifest,
@@ -188,6 +188,7 @@ def _write_task_shards(
     for number, (doc_ids, ids, lengths) in enumerate(_fill_shards(encoded, shard_tokens)):
         path = task_file_name(folder, number, SUFFIX)
         _write_shard(path, doc_ids, lengths, WaveletMatrix.of(ids))
+        release_memory()
         yield pa.record_batch(
             {"path": [path], "n_documents": [len(doc_ids)], "n_tokens": [len(ids)]}
         )

@@ -2,18 +2,25 @@
 
 from pyspark.sql import SparkSession
 
+from cotalake.checkpoints import materialize
 from cotalake.operators.price_bars import PRICE_BAR_SCHEMA, price_bar_table
 from cotalake.sources.catalog import Table, register_external_table
-from cotalake.sources.files import require_apart
+from cotalake.sources.files import StoragePath, require_apart
 from cotalake.sources.parquet import replace_folder
 
 TABLE_NAME = "price_bars"
 
 
 def run_price_bars(spark: SparkSession, feed_path: str, database: str, output_folder: str) -> Table:
-    """Write the corrected bars of a feed as plain Parquet and register the folder as a table."""
+    """Write the corrected bars of a feed as plain Parquet and register the folder as a table.
+
+    An earlier table is replaced only once all new bars are computed, so it outlasts a damaged feed.
+    """
     require_apart(spark, feed_path, output_folder)
     table = Table(database, TABLE_NAME, output_folder)
-    replace_folder(price_bar_table(spark.read.parquet(feed_path)), output_folder)
+    bars = price_bar_table(spark.read.parquet(feed_path))
+    if StoragePath(spark, output_folder).child_names():
+        bars = materialize(bars)
+    replace_folder(bars, output_folder)
     register_external_table(spark, table, PRICE_BAR_SCHEMA)
     return table

@@ -11,13 +11,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cotalake.checkpoints import materialize, shared_folder
+from cotalake.jobs.price_bars import run_price_bars
 from cotalake.plans.workspace import Workspace
 from cotalake.schemas import RAW_SCHEMA
 from cotalake.sources.catalog import Table, publish_days, publish_table, published_days, read_table
 from cotalake.sources.files import StoragePath, require_apart
 from cotalake.sources.merged_table import MergedTable
 from cotalake.sources.raw_history import daily_totals, read_history, register_history
-from tests.builders import day, file_states
+from tests.builders import day, file_states, read_rows, write_file
 from tests.comparing import assert_same_rows
 
 
@@ -205,3 +206,16 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_damaged_feed_leaves_the_last_price_bars_readable(spark, database, sample_dir, tmp_path):
+    feed, output = tmp_path / "feed", str(tmp_path / "bars")
+    write_file(feed / "a.parquet", "price_bars", read_rows(sample_dir, "price_bars"))
+    bars = run_price_bars(spark, str(feed), database, output)
+    files, n_rows = file_states(output), read_table(spark, bars).count()
+    # A file that is damaged on purpose for the test.
+    (feed / "b.parquet").write_text("not Parquet at all")
+    with pytest.raises(Py4JJavaError):
+        run_price_bars(spark, str(feed), database, output)
+    assert file_states(output) == files
+    assert read_table(spark, bars).count() == n_rows > 0

@@ -23,8 +23,10 @@ from cotalake.streaming.folders import WatchedFolder
 BURST_GAP_SECONDS = 300
 _GAP_MICROS = BURST_GAP_SECONDS * 1_000_000
 
-# The register is partitioned by the day in a file's key. Keys that name none are filed under this.
-_UNDATED = "1970-01-01"
+# The register is partitioned by the day in a file's key. Keys that name none are hashed over so
+# many days from this one on, or a single such key would have all the others rewritten.
+_UNDATED_DAYS = 64
+_FIRST_UNDATED_DAY = "1970-01-01"
 
 _MANIFESTS = schema_of(
     notification_id=LONG,
@@ -88,7 +90,8 @@ def start_register(spark: SparkSession, inbox: WatchedFolder, output_folder: str
     A file's partition follows from its key, so a batch rewrites only the days that it names.
     """
     register = _register(spark, output_folder)
-    day = F.coalesce(key_day(F.col("object_key")), F.lit(_UNDATED).cast("date"))
+    slot = F.pmod(F.xxhash64("object_key"), F.lit(_UNDATED_DAYS)).cast("int")
+    day = F.coalesce(key_day(F.col("object_key")), F.date_add(F.lit(_FIRST_UNDATED_DAY), slot))
     mentions = announced_files(inbox.read(spark, NOTIFICATION_SCHEMA)).select(
         "bucket",
         "object_key",

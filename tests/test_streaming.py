@@ -184,6 +184,17 @@ def test_the_register_counts_a_retried_batch_once(spark, tmp_path, monkeypatch):
     assert_same_rows(arrivals.read_register(spark, job.output), brute_force.register(messages))
 
 
+def test_an_undated_key_rewrites_only_its_own_share_of_the_register(spark, tmp_path):
+    job = Job(spark, tmp_path, arrivals.start_register, "arrival_notifications")
+    files = [("lake", f"loose/{number}.parquet") for number in range(20)]
+    messages = [notification(1, payload(*files)), notification(2, payload(files[0]), 60)]
+    job.catch_up(messages[0])
+    before = file_states(job.output)
+    job.catch_up(messages[1])
+    assert len(before) > 10 and len(before.items() - file_states(job.output).items()) == 1
+    assert_same_rows(arrivals.read_register(spark, job.output), brute_force.register(messages))
+
+
 def test_a_late_notification_joins_bursts_across_the_end_of_a_month(spark, tmp_path, monkeypatch):
     job = Job(spark, tmp_path, arrivals.start_bursts, "arrival_notifications")
     messages = [notification(n, FILE, seconds) for n, seconds in enumerate([450, 1050, 750])]

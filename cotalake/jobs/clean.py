@@ -61,23 +61,29 @@ def run_clean(
     """
     report_folder = report_folder or report_folder_of(output_folder)
     require_apart(spark, input_folder, output_folder, report_folder)
+
+    def report(refused: DataFrame, name: str) -> None:
+        write_report(refused, f"{report_folder}/{name}", f"{listing.kind} {name}", fail_on_rejects)
+
     files = read_whole_files(spark, input_folder).withColumn("kind", F.lit(listing.kind))
     checked = materialize(check_files(files, ORIGINS))
     parsed, in_use, _ = run_together(
         spark,
         lambda: materialize(parse_listing(unbundled_records(checked, listing, ORIGINS), listing)),
         lambda: partition_values(checked, "origin"),
-        lambda: write_report(
-            rejected(checked), f"{report_folder}/files", f"{listing.kind} files", fail_on_rejects
-        ),
+        lambda: report(rejected(checked), "files"),
     )
     too_wide = parsed.where("too_wide").select("unit", "line", F.lit("too_wide").alias("reason"))
     faults = malformed_cells(parsed.where("NOT too_wide"), "unit", "line")
     faults = faults.unionByName(too_wide, allowMissingColumns=True)
-    write_report(faults, f"{report_folder}/cells", f"{listing.kind} cells", fail_on_rejects)
+    sound, _ = run_together(
+        spark,
+        lambda: without_faulty(parsed, faults, "unit", "line"),
+        lambda: report(faults, "cells"),
+    )
 
     origin_columns = [name for number in in_use for name in ORIGINS[number].names]
-    clean = without_faulty(parsed, faults, "unit", "line").select(*origin_columns, *listing.columns)
+    clean = sound.select(*origin_columns, *listing.columns)
     export = with_headers(clean, listing)
     write_spreadsheet_csv(export, output_folder)
     return read_spreadsheet_csv(spark, output_folder, export.schema).toDF(*clean.columns)

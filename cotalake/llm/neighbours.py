@@ -2,8 +2,9 @@
 
 The method is that of Huang, Feng, Zhang, Fang and Ng, "Query-Aware Locality-Sensitive Hashing for
 Approximate Nearest Neighbor Search", 2015. Vectors are dealt into shards of bounded size and
-queries into blocks. A task indexes one shard and answers one block, and the best answers are
-merged.
+queries into blocks. A task answers one block from one shard, which it indexes part by part, and the
+best answers are merged. Shards and blocks are large, since each is copied once for every one of the
+other kind. Parts are small, so that their sorted arrays stay in the processor's cache.
 """
 
 import math
@@ -20,6 +21,15 @@ from cotalake.operators.ranking import top_rows
 FIRST_RADIUS = 1 / 8
 RADIUS_GROWTH = 2
 
+# A shorter vector counts as this many numbers, since its place in an index is no smaller.
+LEAST_VALUES = 64
+# Until there are this many shards, each holds about one part, so that small tables are spread too.
+FEW_SHARDS = 32
+# Beyond this, a task works through several pairs of a shard and a block, one after the other.
+MAX_TASKS = 100_000
+
+Neighbours = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -29,12 +39,14 @@ class Hashing:
         projections: The random lines, each with its own sorted array.
         half_width: How far a window reaches to each side of the query, per unit of search radius.
         recall: The least chance that a true neighbour is verified.
+        part_vectors: The most vectors that share one set of sorted arrays.
         seed: Fixes the lines.
     """
 
     projections: int = 96
     half_width: float = 1.2
     recall: float = 0.97
+    part_vectors: int = 2**13
     seed: int = 0
 
     @property
@@ -65,18 +77,19 @@ class CollisionIndex:
         self._axis = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
         self._members = order.ravel().astype(np.min_scalar_type(len(ids)))
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query_id: int, query: np.ndarray, k: int, known: Neighbours) -> Neighbours:
         """The ids and cosines of the ``k`` nearest vectors found, without that of the query's id.
 
         Windows around the query's projections widen with the radius, which stands in for hashing
         anew with wider buckets. The search ends when ``k`` verified vectors lie within the radius.
+        Those ``known`` from other indexes count too, so the nearer they are, the sooner it ends.
         """
         norm = np.linalg.norm(query)
         centres = self._lines @ (query / norm) + self._shifts
         low = high = self._axis.searchsorted(centres)
         collisions = np.zeros(len(self._ids), dtype=np.int64)
         unverified = self._ids != query_id
-        ids, scores, radius = self._ids[:0], np.empty(0), FIRST_RADIUS
+        (ids, scores), radius = known, FIRST_RADIUS
         while unverified.any():
             reach = min(self._half_width * radius, self._reach)
             wider = self._axis.searchsorted([centres - reach, centres + reach])
@@ -104,7 +117,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     hashing: Hashing = Hashing(),
-    values_per_task: int = 2**19,
+    values_per_task: int = 2**22,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -119,16 +132,14 @@ def nearest_neighbours(
         queries: The same columns.
         k: The neighbours per query.
         hashing: The settings of the index.
-        values_per_task: About how many numbers one shard, or one block of queries, holds.
+        values_per_task: About the most numbers that one shard, or one block of queries, holds.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    n_shards, n_blocks = (_n_groups(side, values_per_task) for side in (vectors, queries))
+    n_shards, n_blocks = tiling(_n_values(vectors), _n_values(queries), values_per_task, hashing)
     shards = vectors.select("*", _own(n_shards).alias("shard"), _every(n_blocks).alias("block"))
     blocks = queries.select("*", _every(n_shards).alias("shard"), _own(n_blocks).alias("block"))
-    keys = ("shard", "block", "dimensions")
-    shards, blocks = (
-        side.repartition(2 * n_shards * n_blocks, *keys).groupBy(*keys) for side in (shards, blocks)
-    )
+    keys, n_tasks = ("shard", "block", "dimensions"), min(2 * n_shards * n_blocks, MAX_TASKS)
+    shards, blocks = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (shards, blocks))
     found = shards.cogroup(blocks).applyInArrow(
         lambda shard, block: _search_shard(shard, block, k, hashing),
         "query_id long, vec_id long, score double",
@@ -137,6 +148,15 @@ def nearest_neighbours(
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+def tiling(
+    vector_values: int, query_values: int, values_per_task: int, hashing: Hashing
+) -> tuple[int, int]:
+    """The numbers of shards and of blocks for tables that hold so many numbers."""
+    n_parts = math.ceil(vector_values / (LEAST_VALUES * hashing.part_vectors))
+    n_shards = max(math.ceil(vector_values / values_per_task), min(n_parts, FEW_SHARDS))
+    return n_shards, math.ceil(query_values / values_per_task)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<double>").alias("embedding")
     return (
@@ -147,10 +167,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _n_groups(vectors: DataFrame, values_per_task: int) -> int:
-    """A short vector counts as 64 numbers, since its place in the index is no smaller."""
-    n_values = vectors.agg(F.sum(F.greatest("dimensions", F.lit(64)))).first()[0]
-    return math.ceil((n_values or 1) / values_per_task)
+def _n_values(vectors: DataFrame) -> int:
+    return vectors.agg(F.sum(F.greatest("dimensions", F.lit(LEAST_VALUES)))).first()[0] or 1
 
 
 def _own(n_groups: int) -> Column:
@@ -162,13 +180,21 @@ def _every(n_groups: int) -> Column:
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, hashing: Hashing) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        index = CollisionIndex(shard["vec_id"].to_numpy(), _matrix(shard), hashing)
-        for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block)):
-            ids, scores = index.search(query_id, query, k)
-            found.append((np.full(len(ids), query_id), ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    """Carry each query's best through the parts, in the order of ids so that a retry agrees."""
+    nothing = np.empty(0, np.int64), np.empty(0)
+    query_ids, found = block["vec_id"].to_numpy(), [nothing] * len(block)
+    if len(block):
+        queries, order = _matrix(block), shard["vec_id"].to_numpy().argsort()
+        for start in range(0, len(shard), hashing.part_vectors):
+            part = shard.take(order[start : start + hashing.part_vectors])
+            index = CollisionIndex(part["vec_id"].to_numpy(), _matrix(part), hashing)
+            found = [
+                index.search(query_id, query, k, known)
+                for query_id, query, known in zip(query_ids, queries, found)
+            ]
+    ids, scores = map(np.concatenate, zip(nothing, *found))
+    askers = query_ids.repeat([len(neighbours) for neighbours, _ in found])
+    return pa.table({"query_id": askers, "vec_id": ids, "score": scores})
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

@@ -5,8 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from cotalake.llm import queries
-from cotalake.llm.neighbours import nearest_neighbours
+from cotalake.llm import neighbours, queries
+from cotalake.llm.neighbours import Hashing, nearest_neighbours, tiling
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -48,6 +48,27 @@ def test_shards_and_blocks_cover_clusters_and_a_crowd_of_copies(spark):
     assert recall(found, vectors, range(0, 1200, 4)) >= 0.97
 
 
+def test_neighbours_are_carried_through_parts_and_tasks_take_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FEW_SHARDS", 3)
+    monkeypatch.setattr(neighbours, "MAX_TASKS", 2)
+    matrix = np.random.default_rng(1).normal(size=(1500, 32))
+    matrix[::3] = matrix[0]
+    vectors = dict(enumerate(matrix.tolist()))
+    table = spark.createDataFrame(vectors.items(), SCHEMA).cache()
+    found, again = (
+        nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), hashing=Hashing(part_vectors=64))
+        for rows in (table, table.orderBy("embedding").repartition(5))
+    )
+    assert recall(found, vectors, range(0, 1500, 10)) >= 0.97
+    assert sorted(found.collect()) == sorted(again.collect())
+
+
+def test_shards_grow_to_their_limit_before_they_multiply():
+    sizes = [1, 2**21, 2**25, 2**32]
+    tilings = [tiling(n_values, n_values // 64 or 1, 2**22, Hashing()) for n_values in sizes]
+    assert tilings == [(1, 1), (4, 1), (32, 1), (1024, 16)]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (3, [1e300, 1e300]), (2, [1e300, 1e300]), (4, [-1e-300, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]

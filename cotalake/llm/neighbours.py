@@ -20,6 +20,8 @@ from cotalake.operators.ranking import top_rows
 
 FIRST_RADIUS = 1 / 8
 RADIUS_GROWTH = 2
+# Windows that cover less than this share of the sorted arrays are walked entry by entry.
+NARROW_SHARE = 1 / 32
 
 # A shorter vector counts as this many numbers, since its place in an index is no smaller.
 LEAST_VALUES = 64
@@ -75,41 +77,50 @@ class CollisionIndex:
         self._reach = 2 * np.linalg.norm(self._lines, axis=1).max() + 1
         self._shifts = 4 * self._reach * np.arange(hashing.projections)
         self._axis = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
-        self._members = order.ravel().astype(np.min_scalar_type(len(ids)))
+        self._members = order.astype(np.min_scalar_type(len(ids)))
+        self._places = np.empty_like(self._members)
+        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
+        self._starts = len(ids) * np.arange(hashing.projections)
 
     def search(self, query_id: int, query: np.ndarray, k: int, known: Neighbours) -> Neighbours:
         """The ids and cosines of the ``k`` nearest vectors found, without that of the query's id.
 
         Windows around the query's projections widen with the radius, which stands in for hashing
         anew with wider buckets. The search ends when ``k`` verified vectors lie within the radius.
-        Those ``known`` from other indexes count too, so the nearer they are, the sooner it ends.
+        Those ``known`` from other indexes count too, and ``k`` of them give the radius at once.
         """
         norm = np.linalg.norm(query)
         centres = self._lines @ (query / norm) + self._shifts
-        low = high = self._axis.searchsorted(centres)
-        collisions = np.zeros(len(self._ids), dtype=np.int64)
         unverified = self._ids != query_id
-        (ids, scores), radius = known, FIRST_RADIUS
+        ids, scores = known
+        radius = max(FIRST_RADIUS, _distance(scores[-1]) if len(ids) == k else 0)
         while unverified.any():
             reach = min(self._half_width * radius, self._reach)
-            wider = self._axis.searchsorted([centres - reach, centres + reach])
-            collisions += self._count(np.append(wider[0], high), np.append(low, wider[1]))
-            low, high = wider
-
-            fresh = np.flatnonzero(unverified & (collisions >= self._threshold))
+            lows, highs = self._axis.searchsorted([centres - reach, centres + reach]) - self._starts
+            fresh = np.flatnonzero(unverified & (self.collisions(lows, highs) >= self._threshold))
             unverified[fresh] = False
-            cosines = (self._vectors[fresh] * query).sum(axis=1) / (self._norms[fresh] * norm)
+            products = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), query)
+            cosines = products / (self._norms[fresh] * norm)
             ids, scores = _best(np.append(ids, self._ids[fresh]), np.append(scores, cosines), k)
-            farthest = math.sqrt(max(0, 2 - 2 * scores[-1])) if len(ids) == k else math.inf
+            farthest = _distance(scores[-1]) if len(ids) == k else math.inf
             if farthest <= radius:
                 break
             radius = min(radius * RADIUS_GROWTH, farthest)
         return ids, scores
 
-    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How many of these stretches of the sorted arrays hold each vector."""
-        stretches = [self._members[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(stretches), minlength=len(self._ids))
+    def collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """How many windows hold each vector, given where they begin and end in the sorted arrays.
+
+        With wide windows it is faster to ask of each vector whether its places lie within them.
+        """
+        widths = highs - lows
+        if widths.sum() < NARROW_SHARE * self._members.size:
+            windows = [line[low:high] for line, low, high in zip(self._members, lows, highs)]
+            return np.bincount(np.concatenate(windows), minlength=len(self._ids))
+        lows, widths = np.array([lows, widths], dtype=self._places.dtype)[:, :, None]
+        # Places are unsigned, so one before its window wraps around to beyond the window's width.
+        inside = (self._places - lows < widths).view(np.uint8)
+        return inside.sum(axis=0, dtype=np.min_scalar_type(len(inside)))
 
 
 def nearest_neighbours(
@@ -204,7 +215,12 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _distance(cosine: float) -> float:
+    """How far apart two unit vectors with this cosine are."""
+    return math.sqrt(max(0, 2 - 2 * cosine))
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> Neighbours:
     if len(ids) > k:
         leading = scores >= np.partition(scores, -k)[-k]
         ids, scores = ids[leading], scores[leading]

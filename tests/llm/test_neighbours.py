@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cotalake.llm import neighbours, queries
-from cotalake.llm.neighbours import Hashing, nearest_neighbours, tiling
+from cotalake.llm.neighbours import CollisionIndex, Hashing, nearest_neighbours, tiling
 from tests.llm.corpus import with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -63,6 +63,19 @@ def test_neighbours_are_carried_through_parts_and_tasks_take_several_shards(spar
     assert sorted(found.collect()) == sorted(again.collect())
 
 
+@pytest.mark.parametrize("n_vectors", [1, 255, 256, 3000])
+def test_wide_windows_count_the_same_collisions_as_a_walk(monkeypatch, n_vectors):
+    random, hashing = np.random.default_rng(2), Hashing(projections=300)
+    index = CollisionIndex(np.arange(n_vectors), random.normal(size=(n_vectors, 8)), hashing)
+    drawn = np.sort(random.integers(0, n_vectors + 1, (2, 300)), axis=0)
+    for lows, highs in (drawn, np.repeat([[0], [n_vectors]], 300, axis=1)):
+        counts = []
+        for share in (0, 2):
+            monkeypatch.setattr(neighbours, "NARROW_SHARE", share)
+            counts.append(index.collisions(lows, highs).tolist())
+        assert counts[0] == counts[1] and sum(counts[0]) == (highs - lows).sum()
+
+
 def test_shards_grow_to_their_limit_before_they_multiply():
     sizes = [1, 2**21, 2**25, 2**32]
     tilings = [tiling(n_values, n_values // 64 or 1, 2**22, Hashing()) for n_values in sizes]

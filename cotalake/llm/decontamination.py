@@ -143,10 +143,8 @@ class _ItemIndex:
     def leaks(self, batches: Batches) -> Batches:
         """The best place of each item in each document."""
         for batch in text_slices(batches):
-            best = {}
-            for text, item, *evidence in sorted(
-                self._verified(bare_words(batch["text"])), key=_merit
-            ):
+            best, verified = {}, self._verified(bare_words(batch["text"]))
+            for text, item, *evidence in sorted(verified, key=_merit):
                 best.setdefault((batch["doc_id"][text].as_py(), self._ids[item]), evidence)
             if best:
                 columns = zip(*((*pair, *evidence) for pair, evidence in best.items()))
@@ -157,16 +155,12 @@ class _ItemIndex:
         terms = positions_in(hashes, self._space.vocabulary)
         for passages in passages_of(terms, words.bounds, len(self._space.vocabulary)):
             for texts, items, firsts, ends in self._candidates(passages, words.counts):
-                at = words.bounds[texts]
-                weighty = self._weights(
-                    terms, items, at + firsts, ends - firsts
-                ) >= rules.min_weight
-                places = np.column_stack([texts, items, firsts, ends])[weighty]
+                weights = self._weights(terms, items, words.bounds[texts] + firsts, ends - firsts)
+                places = np.column_stack([texts, items, firsts, ends])[weights >= rules.min_weight]
                 for text, item, first, end in set(map(tuple, places.tolist())):
                     overlap, answered = self._compare(item, hashes[words.bounds[text] :][first:end])
-                    if overlap >= (
-                        rules.min_overlap_with_answer if answered else rules.min_overlap
-                    ):
+                    needed = rules.min_overlap_with_answer if answered else rules.min_overlap
+                    if overlap >= needed:
                         yield text, item, overlap, answered, first, end
 
     def _candidates(self, passages: Passages, n_words: np.ndarray) -> Iterator[tuple]:
@@ -182,12 +176,10 @@ class _ItemIndex:
             lengths = self._lengths[items]
             margin = STRIDE + lengths // 2
             firsts = np.maximum(expected - margin, 0)
-            ends = np.minimum(
-                expected + lengths + self._answer_lengths[items] + margin, n_words[texts]
-            )
-            stretches = np.array([texts, items, firsts, ends])[
-                :, lengths >= self._rules.min_item_words
-            ]
+            answer_ends = expected + lengths + self._answer_lengths[items]
+            ends = np.minimum(answer_ends + margin, n_words[texts])
+            long_enough = lengths >= self._rules.min_item_words
+            stretches = np.array([texts, items, firsts, ends])[:, long_enough]
             for part in pieces(stretches[3] - stretches[2], WINDOW_WORDS_AT_ONCE):
                 yield stretches[:, part]
 

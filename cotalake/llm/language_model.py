@@ -173,9 +173,8 @@ def _spelling_classes(tokens: pa.Array, n_classes: int) -> np.ndarray:
     _, offsets, content = padded.buffers()
     offsets = np.frombuffer(offsets, np.int32, len(tokens) + 1)
     data = np.frombuffer(content, np.uint8, offsets[-1])
-    first, second, last = data[offsets[:-1]], data[offsets[:-1] + 1], data.take(
-        offsets[1:] - 3, mode="clip"
-    )
+    first, second = data[offsets[:-1]], data[offsets[:-1] + 1]
+    last = data.take(offsets[1:] - 3, mode="clip")
     mark = np.where((np.diff(offsets) > 2) & (last < ord("A")), last, 0)
     keys = first.astype(np.uint64) << 16 | second.astype(np.uint64) << 8 | mark
     return (scramble(keys) % n_classes).astype(np.int64)

@@ -190,10 +190,8 @@ def _source_key() -> Column:
 
 
 def _join_by_source(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    right = right.select("*", _source_key()).drop("source")
-    return left.select("*", _source_key()).join(
-        right, ["source_key", *keys], how
-    ).drop("source_key")
+    left, right = (side.select("*", _source_key()) for side in (left, right))
+    return left.join(right.drop("source"), ["source_key", *keys], how).drop("source_key")
 
 
 def _highest_quotients(standings: DataFrame, share: Column, n_sources: int) -> DataFrame:

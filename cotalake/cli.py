@@ -115,6 +115,7 @@ OPTIONS: dict[str, dict[str, object]] = {
     "state_folder": {"help": "where the stream records its progress for restarts"},
     "interval": {"help": "keep running and look this often, such as '5 minutes'"},
     "max_files_per_batch": {"help": "divide a backlog into batches", "type": int},
+    "max_file_age": {"help": "forget and skip files this much older than the newest, such as 30d"},
     "query": {
         "help": "see the command 'queries'",
         "choices": list(named_queries()),

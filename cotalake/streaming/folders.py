@@ -21,20 +21,23 @@ class WatchedFolder:
         interval: How often to look, such as ``"5 minutes"``. Without one, the job handles what is
             there and stops.
         max_files_per_batch: Divides a backlog into several batches.
+        max_file_age: Spark keeps the names of files in memory until they are this much older than
+            the newest, and skips older ones. Copied files may bear old stamps, so by default none
+            is forgotten. A span such as ``"30d"`` bounds the memory.
     """
 
     folder: str
     state_folder: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    max_file_age: str = "36500d"
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of new files as a stream, under a declared schema."""
         reader = spark.readStream.schema(schema).option("pathGlobFilter", DATA_FILES)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # By default Spark skips files stamped a week before the newest, as copied ones may be.
-        return reader.option("maxFileAge", "36500d").parquet(self.folder)
+        return reader.option("maxFileAge", self.max_file_age).parquet(self.folder)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer with this folder's restart state and pace."""

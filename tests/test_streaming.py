@@ -175,6 +175,18 @@ def test_manifests_and_unusable_payloads_are_written_once(spark, tmp_path):
     assert_same_rows(reported.select("reason", "payload"), unusable.items())
 
 
+def test_a_bounded_file_age_skips_only_files_older_than_that(spark, tmp_path):
+    job = Job(spark, tmp_path, arrivals.start_manifests, "arrival_notifications")
+    job.watched = WatchedFolder(str(job.inbox), str(tmp_path / "state"), max_file_age="30d")
+    job.catch_up(notification(0, FILE))
+    for age_days in (29, 31):
+        stamp = time.time() - age_days * 86_400
+        os.utime(job.land(notification(age_days, FILE)), (stamp, stamp))
+    job.catch_up()
+    manifests = arrivals.read_manifests(spark, job.output)
+    assert_same_rows(manifests.select("notification_id"), [(0,), (29,)])
+
+
 def test_the_register_counts_a_retried_batch_once(spark, tmp_path, monkeypatch):
     job = Job(spark, tmp_path, arrivals.start_register, "arrival_notifications")
     messages = [notification(1, FILE, 60), notification(2, FILE, 0)]

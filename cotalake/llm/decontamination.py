@@ -1,12 +1,14 @@
 """Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
 Every passage of the corpus is compared with those of the benchmark by cosine in a latent space.
-Around each close pair, the longest common subsequence of words and the item's answer decide.
+The words around a short item can outweigh it there, so shared runs of words are looked up exactly
+too. Around each match, the longest common subsequence of words and the item's answer decide.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import reduce
 
 import numpy as np
@@ -19,12 +21,18 @@ from cotalake.llm.arrays import bounds_of, owners_of, pieces, positions_in, rang
 from cotalake.llm.batches import Batches, text_slices
 from cotalake.llm.inputs import document_texts, text_or_empty
 from cotalake.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space, passages_of
+from cotalake.llm.word_runs import RunIndex
 from cotalake.llm.words import Words, bare_words
 
 BLOCK_BYTES = 2**20
 COSINES_AT_ONCE = 2**21
 WINDOW_WORDS_AT_ONCE = 2**20
 
+# So many words in a row make a candidate, for items shorter than a passage and for the others. An
+# item of six words or more keeps such a run even if a fifth of its words are changed.
+SHORT_SEED_WORDS = 3
+SEED_WORDS = 4
+
 LEAK_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -120,8 +128,15 @@ def _search(
     return texts.mapInArrow(index.leaks, schema)
 
 
+class _Clue(Enum):
+    """What made a stretch of text a candidate."""
+
+    CLOSE_PASSAGE = auto()
+    SEED = auto()
+
+
 class _ItemIndex:
-    """One block of the benchmark, with its passages placed in the latent space."""
+    """One block of the benchmark: its passages in the latent space, and its runs of words."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules) -> None:
         self._space, self._rules, self._ids = space, rules, items["item_id"].to_numpy()
@@ -140,6 +155,11 @@ class _ItemIndex:
         holders, held = np.divmod(self._item_terms, len(space.idf))
         self._term_shares = space.idf[held] / np.bincount(holders, space.idf[held])[holders]
 
+        self._long_enough = self._lengths >= rules.min_item_words
+        seeds = np.where(self._lengths < 2 * STRIDE, SHORT_SEED_WORDS, SEED_WORDS)
+        seeds = np.minimum(seeds, self._lengths) * self._long_enough
+        self._runs = {_Clue.SEED: RunIndex(words, seeds)}
+
     def leaks(self, batches: Batches) -> Batches:
         """The best place of each item in each document."""
         for batch in text_slices(batches):
@@ -151,37 +171,62 @@ class _ItemIndex:
                 yield pa.record_batch(list(columns), schema=LEAK_SCHEMA)
 
     def _verified(self, words: Words) -> Iterator[tuple]:
-        hashes, rules = words.hashes(), self._rules
+        hashes = words.hashes()
         terms = positions_in(hashes, self._space.vocabulary)
-        for passages in passages_of(terms, words.bounds, len(self._space.vocabulary)):
-            for texts, items, firsts, ends in self._candidates(passages, words.counts):
-                weights = self._weights(terms, items, words.bounds[texts] + firsts, ends - firsts)
-                places = np.column_stack([texts, items, firsts, ends])[weights >= rules.min_weight]
+        for clue, stretches in self._candidates(words, hashes, terms):
+            for part in pieces(stretches[:, 3] - stretches[:, 2], WINDOW_WORDS_AT_ONCE):
+                places = self._weighty(stretches[part], terms, words.bounds)
                 for text, item, first, end in set(map(tuple, places.tolist())):
                     overlap, answered = self._compare(item, hashes[words.bounds[text] :][first:end])
-                    needed = rules.min_overlap_with_answer if answered else rules.min_overlap
-                    if overlap >= needed:
+                    if self._is_leak(item, clue, overlap, answered):
                         yield text, item, overlap, answered, first, end
 
-    def _candidates(self, passages: Passages, n_words: np.ndarray) -> Iterator[tuple]:
-        """For close passages: the text, the item, and the stretch in which the item would lie."""
+    def _candidates(self, words: Words, hashes: np.ndarray, terms: np.ndarray) -> Iterator[tuple]:
+        """Chunks of stretches, each with the kind of clue that led to them."""
+        for passages in passages_of(terms, words.bounds, len(self._space.vocabulary)):
+            for texts, items, expected in self._close_passages(passages):
+                stretches = self._stretches(words, texts, items, expected, STRIDE)
+                yield _Clue.CLOSE_PASSAGE, stretches[self._long_enough[items]]
+        for clue, runs in self._runs.items():
+            for texts, items, expected in runs.matches(hashes, words.bounds):
+                # Places are rounded down, so that the many runs of one copy give few stretches.
+                step = 1 + self._lengths[items] // 8
+                slack = step + STRIDE * (self._answer_lengths[items] > 0)
+                stretches = self._stretches(words, texts, items, expected - expected % step, slack)
+                yield clue, np.unique(stretches, axis=0)
+
+    def _close_passages(self, passages: Passages) -> Iterator[tuple]:
+        """For close passages: the text, the item, and the word at which the item would begin."""
         directions = self._space.directions(passages)
         step = max(1, COSINES_AT_ONCE // len(self._directions))
         for start in range(0, len(directions), step):
             cosines = directions[start : start + step] @ self._directions.T
             close = np.flatnonzero(cosines >= self._rules.min_cosine)
             found, known = np.divmod(close, len(self._directions))
-            texts, items = passages.texts[start + found], self._items[known]
             expected = passages.offsets[start + found] - self._offsets[known]
-            lengths = self._lengths[items]
-            margin = STRIDE + lengths // 2
-            firsts = np.maximum(expected - margin, 0)
-            answer_ends = expected + lengths + self._answer_lengths[items]
-            ends = np.minimum(answer_ends + margin, n_words[texts])
-            long_enough = lengths >= self._rules.min_item_words
-            stretches = np.array([texts, items, firsts, ends])[:, long_enough]
-            for part in pieces(stretches[3] - stretches[2], WINDOW_WORDS_AT_ONCE):
-                yield stretches[:, part]
+            yield passages.texts[start + found], self._items[known], expected
+
+    def _stretches(
+        self,
+        words: Words,
+        texts: np.ndarray,
+        items: np.ndarray,
+        expected: np.ndarray,
+        slack: np.ndarray | int,
+    ) -> np.ndarray:
+        """Rows of a text, an item, and the first and end word between which the item would lie."""
+        lengths = self._lengths[items]
+        margin = slack + lengths // 2
+        firsts = np.maximum(expected - margin, 0)
+        answer_ends = expected + lengths + self._answer_lengths[items]
+        ends = np.minimum(answer_ends + margin, words.counts[texts])
+        return np.column_stack([texts, items, firsts, ends])
+
+    def _weighty(self, stretches: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The stretches that hold enough of their item's IDF weight."""
+        texts, items, firsts, ends = stretches.T
+        weights = self._weights(terms, items, bounds[texts] + firsts, ends - firsts)
+        return stretches[weights >= self._rules.min_weight]
 
     def _weights(
         self, terms: np.ndarray, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray
@@ -203,6 +248,13 @@ class _ItemIndex:
         overlap = common_subsequence(words.tolist(), stretch.tolist()) / len(words)
         return overlap, answer.tobytes() in stretch.tobytes()
 
+    def _is_leak(self, item: int, clue: _Clue, overlap: float, answered: bool) -> bool:
+        answer_words = self._answer_lengths[item] if answered else 0
+        # Closing words are a seed themselves, so they count as an answer only in a close passage.
+        if answer_words or (answered and clue is _Clue.CLOSE_PASSAGE):
+            return overlap >= self._rules.min_overlap_with_answer
+        return overlap >= self._rules.min_overlap
+
 
 def _merit(leak: tuple) -> tuple:
     _, _, overlap, answered, first, end = leak

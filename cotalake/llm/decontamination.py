@@ -52,11 +52,12 @@ class LeakRules:
     Attributes:
         min_cosine: The latent similarity from which two passages are a candidate.
         min_weight: The share of an item's IDF weight that the stretch must hold, so that common
-            words alone never make a leak.
+            words alone never make a leak. An unbroken quote needs none.
         min_overlap: The share of an item's words, in order, that makes a leak by itself.
         min_overlap_with_answer: The share that suffices if the answer stands there too.
         closing_words: How many of its last words serve as the answer of an item without one.
         min_item_words: Shorter items turn up by chance, and are not reported.
+        quote_words: So many of an item's words in a row make a leak, whatever their share of it.
     """
 
     min_cosine: float = 0.45
@@ -65,6 +66,7 @@ class LeakRules:
     min_overlap_with_answer: float = 0.4
     closing_words: int = 4
     min_item_words: int = 8
+    quote_words: int = 13
 
 
 def find_leaks(
@@ -75,7 +77,7 @@ def find_leaks(
     rank: int = 128,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` that it contains, anywhere in its text.
+    """One row per ``doc_id`` and ``item_id`` that it contains or quotes, anywhere in its text.
 
     ``overlap`` is the longest common subsequence as a share of the item's words, ``answer_found``
     tells whether the answer is there, and the leak lies within the words from ``first_word`` up to
@@ -133,6 +135,7 @@ class _Clue(Enum):
 
     CLOSE_PASSAGE = auto()
     SEED = auto()
+    QUOTE = auto()
 
 
 class _ItemIndex:
@@ -158,7 +161,8 @@ class _ItemIndex:
         self._long_enough = self._lengths >= rules.min_item_words
         seeds = np.where(self._lengths < 2 * STRIDE, SHORT_SEED_WORDS, SEED_WORDS)
         seeds = np.minimum(seeds, self._lengths) * self._long_enough
-        self._runs = {_Clue.SEED: RunIndex(words, seeds)}
+        quotes = np.where(self._lengths >= rules.quote_words, rules.quote_words, 0)
+        self._runs = {_Clue.SEED: RunIndex(words, seeds), _Clue.QUOTE: RunIndex(words, quotes)}
 
     def leaks(self, batches: Batches) -> Batches:
         """The best place of each item in each document."""
@@ -175,7 +179,9 @@ class _ItemIndex:
         terms = positions_in(hashes, self._space.vocabulary)
         for clue, stretches in self._candidates(words, hashes, terms):
             for part in pieces(stretches[:, 3] - stretches[:, 2], WINDOW_WORDS_AT_ONCE):
-                places = self._weighty(stretches[part], terms, words.bounds)
+                places = stretches[part]
+                if clue is not _Clue.QUOTE:
+                    places = self._weighty(places, terms, words.bounds)
                 for text, item, first, end in set(map(tuple, places.tolist())):
                     overlap, answered = self._compare(item, hashes[words.bounds[text] :][first:end])
                     if self._is_leak(item, clue, overlap, answered):
@@ -249,6 +255,8 @@ class _ItemIndex:
         return overlap, answer.tobytes() in stretch.tobytes()
 
     def _is_leak(self, item: int, clue: _Clue, overlap: float, answered: bool) -> bool:
+        if clue is _Clue.QUOTE:
+            return True
         answer_words = self._answer_lengths[item] if answered else 0
         # Closing words are a seed themselves, so they count as an answer only in a close passage.
         if answer_words or (answered and clue is _Clue.CLOSE_PASSAGE):

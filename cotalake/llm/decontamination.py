@@ -56,8 +56,11 @@ class LeakRules:
         min_overlap: The share of an item's words, in order, that makes a leak by itself.
         min_overlap_with_answer: The share that suffices if the answer stands there too.
         closing_words: How many of its last words serve as the answer of an item without one.
-        min_item_words: Shorter items turn up by chance, and are not reported.
+        min_item_words: Shorter items turn up by chance, so they leak only as a whole, rare phrase.
+            The words of an answer that stands there too count towards the length.
         quote_words: So many of an item's words in a row make a leak, whatever their share of it.
+        max_chance_passages: A phrase is rare if, by their IDF weight, its words would meet by
+            chance in at most so many passages of the whole corpus.
     """
 
     min_cosine: float = 0.45
@@ -67,6 +70,7 @@ class LeakRules:
     closing_words: int = 4
     min_item_words: int = 8
     quote_words: int = 13
+    max_chance_passages: float = 0.01
 
 
 def find_leaks(
@@ -156,12 +160,15 @@ class _ItemIndex:
 
         self._item_terms = np.unique(owners_of(words.bounds) * len(space.idf) + terms)
         holders, held = np.divmod(self._item_terms, len(space.idf))
-        self._term_shares = space.idf[held] / np.bincount(holders, space.idf[held])[holders]
+        item_weights = np.bincount(holders, space.idf[held], len(items))
+        self._term_shares = space.idf[held] / item_weights[holders]
 
-        self._long_enough = self._lengths >= rules.min_item_words
+        self._long_enough = self._lengths + self._answer_lengths >= rules.min_item_words
         seeds = np.where(self._lengths < 2 * STRIDE, SHORT_SEED_WORDS, SEED_WORDS)
         seeds = np.minimum(seeds, self._lengths) * self._long_enough
-        quotes = np.where(self._lengths >= rules.quote_words, rules.quote_words, 0)
+        rare = space.n_passages * np.exp(-item_weights) <= rules.max_chance_passages
+        phrases = self._lengths * (rare & (self._lengths < rules.min_item_words))
+        quotes = np.where(self._lengths >= rules.quote_words, rules.quote_words, phrases)
         self._runs = {_Clue.SEED: RunIndex(words, seeds), _Clue.QUOTE: RunIndex(words, quotes)}
 
     def leaks(self, batches: Batches) -> Batches:
@@ -183,8 +190,9 @@ class _ItemIndex:
                 if clue is not _Clue.QUOTE:
                     places = self._weighty(places, terms, words.bounds)
                 for text, item, first, end in set(map(tuple, places.tolist())):
-                    overlap, answered = self._compare(item, hashes[words.bounds[text] :][first:end])
-                    if self._is_leak(item, clue, overlap, answered):
+                    stretch = hashes[words.bounds[text] :][first:end]
+                    overlap, answered = self._compare(item, stretch)
+                    if self._is_leak(item, stretch, clue, overlap, answered):
                         yield text, item, overlap, answered, first, end
 
     def _candidates(self, words: Words, hashes: np.ndarray, terms: np.ndarray) -> Iterator[tuple]:
@@ -254,10 +262,19 @@ class _ItemIndex:
         overlap = common_subsequence(words.tolist(), stretch.tolist()) / len(words)
         return overlap, answer.tobytes() in stretch.tobytes()
 
-    def _is_leak(self, item: int, clue: _Clue, overlap: float, answered: bool) -> bool:
+    def _is_leak(
+        self, item: int, stretch: np.ndarray, clue: _Clue, overlap: float, answered: bool
+    ) -> bool:
         if clue is _Clue.QUOTE:
             return True
         answer_words = self._answer_lengths[item] if answered else 0
+        if self._lengths[item] < self._rules.min_item_words:
+            if not answer_words:
+                return False
+            # A short question must stand before its answer, whose own words could pass for it.
+            both = np.append(self._words[item], self._answers[item])
+            matched = common_subsequence(both.tolist(), stretch.tolist())
+            overlap = (matched - answer_words) / self._lengths[item]
         # Closing words are a seed themselves, so they count as an answer only in a close passage.
         if answer_words or (answered and clue is _Clue.CLOSE_PASSAGE):
             return overlap >= self._rules.min_overlap_with_answer

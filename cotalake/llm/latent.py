@@ -54,11 +54,15 @@ class Passages(NamedTuple):
 
 
 class LatentSpace(NamedTuple):
-    """The word hashes that are its terms, their ``idf``, and each term's weighted coordinates."""
+    """The word hashes that are its terms, their ``idf``, and each term's weighted coordinates.
+
+    ``n_passages`` is the number of passages that it was fitted to.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
     coordinates: np.ndarray
+    n_passages: int
 
     def directions(self, passages: Passages) -> np.ndarray:
         """The passages as unit vectors, or zero if they hold no term."""
@@ -107,7 +111,8 @@ def fit_latent_space(
     )
     vectors = _nystrom_vectors(basis, product)[:, :rank]
     coordinates = idf[:, None] * np.pad(vectors, ((0, 1), (0, 0)))
-    return LatentSpace(vocabulary, idf, np.ascontiguousarray(coordinates, dtype=np.float32))
+    coordinates = np.ascontiguousarray(coordinates, dtype=np.float32)
+    return LatentSpace(vocabulary, idf, coordinates, int(counts[-1]))
 
 
 def _task_passages(batches: Batches, vocabulary: np.ndarray) -> Iterator[Passages]:

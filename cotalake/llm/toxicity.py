@@ -14,14 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotalake.checkpoints import store_pass
-from cotalake.llm.arrays import owners_of, positions_in, sigmoid
-from cotalake.llm.batches import map_texts, unpack
+from cotalake.llm.arrays import bounds_of, owners_of, positions_in, sigmoid
+from cotalake.llm.batches import map_texts
 from cotalake.llm.descent import descend
 from cotalake.llm.inputs import document_texts, sample_ids
+from cotalake.llm.sparse import SparseMatrix
 from cotalake.llm.words import bare_words
 
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -29,7 +31,6 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # A cue must mark toxic texts at least this often, with at least this log-likelihood ratio.
 MIN_CUE_PRECISION = 0.5
 MIN_CUE_EVIDENCE = 6.0
-MAX_CUES = 512
 
 # What a missed toxic text costs, in false alarms.
 MISS_COST = 2.5
@@ -60,7 +61,7 @@ def train_toxicity_model(
         unlabelled: The corpus at large, toxic texts included.
         prior: The share of toxic texts in it.
         max_toxic: The most confirmed texts that are drawn for training.
-        max_unlabelled: The most unlabelled ones. Each drawn text takes ``MAX_CUES`` bytes.
+        max_unlabelled: The most unlabelled ones. A drawn text takes memory only for the cues in it.
         seed: Fixes the draw.
     """
     if not 0 <= prior <= 1:
@@ -75,11 +76,11 @@ def train_toxicity_model(
         return ToxicityModel(np.empty(0, dtype=np.uint64), np.empty(0), -math.inf)
 
     cues = _select_cues(sample, n_toxic, n_texts - n_toxic, prior)
-    schema = "confirmed boolean, doc_id long, counts binary"
+    schema = "confirmed boolean, doc_id long, cues array<int>, strengths array<float>"
     examples = map_texts(sample, partial(_examples, cues=cues), schema).toArrow()
     examples = examples.sort_by([("confirmed", "descending"), ("doc_id", "ascending")])
-    counts = unpack(examples["counts"], np.uint8).reshape(n_texts, len(cues))
-    weights = fit_positive_unlabelled(*np.split(_strengths(counts), [n_toxic]), prior)
+    features = (_stacked(part, len(cues)) for part in (examples[:n_toxic], examples[n_toxic:]))
+    weights = fit_positive_unlabelled(*features, prior)
     return ToxicityModel(cues, weights[:-1], float(weights[-1]))
 
 
@@ -95,7 +96,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float
+    positive: np.ndarray | SparseMatrix, unlabelled: np.ndarray | SparseMatrix, prior: float
 ) -> np.ndarray:
     """Non-negative weights for rows of features, then an intercept, under the sigmoid loss.
 
@@ -103,7 +104,9 @@ def fit_positive_unlabelled(
     positive ones. It can only fall below zero by overfitting, so then a step is taken to raise it.
     """
 
-    def mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    def mean_score(
+        rows: np.ndarray | SparseMatrix, weights: np.ndarray
+    ) -> tuple[float, np.ndarray]:
         weights = weights.astype(rows.dtype)
         scores = sigmoid(rows @ weights[:-1] + weights[-1])
         slopes = scores * (1 - scores) / len(rows)
@@ -155,7 +158,7 @@ def _tally(batch: pa.RecordBatch) -> dict:
 
 
 def _select_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float) -> np.ndarray:
-    """The cues whose excess in confirmed texts is least likely chance, by likelihood ratio."""
+    """All cues whose excess in confirmed texts is unlikely to be chance, by likelihood ratio."""
     toxic, unlabelled = F.col("toxic"), F.col("unlabelled")
 
     def surprise(observed: Column, n_texts: int) -> Column:
@@ -170,19 +173,17 @@ def _select_cues(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: floa
         .where(prior * toxic / n_toxic >= MIN_CUE_PRECISION * unlabelled / n_unlabelled)
         .withColumn("evidence", F.round(evidence, 6))
         .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
-        .orderBy(F.desc("evidence"), "cue")
-        .limit(MAX_CUES)
+        .select("cue")
     )
-    return cues.toArrow()["cue"].to_numpy().view(np.uint64)
+    return np.sort(cues.toArrow()["cue"].to_numpy().view(np.uint64))
 
 
-def _cue_counts(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
-    """How often each text has each cue, as far as a byte can tell."""
+def _features(texts: pa.Array, cues: np.ndarray) -> SparseMatrix:
+    """How strongly each text has each cue."""
     found, owners = _possible_cues(texts)
     places = positions_in(found, cues)
-    cells = (owners * len(cues) + places)[places < len(cues)]
-    counts = np.bincount(cells, minlength=len(texts) * len(cues)).reshape(len(texts), len(cues))
-    return np.minimum(counts, 255).astype(np.uint8)
+    cells, counts = np.unique((owners * len(cues) + places)[places < len(cues)], return_counts=True)
+    return SparseMatrix(*np.divmod(cells, len(cues)), _strengths(counts), (len(texts), len(cues)))
 
 
 def _strengths(counts: np.ndarray) -> np.ndarray:
@@ -192,10 +193,23 @@ def _strengths(counts: np.ndarray) -> np.ndarray:
 
 
 def _examples(batch: pa.RecordBatch, cues: np.ndarray) -> dict:
-    counts = [row.tobytes() for row in _cue_counts(batch["text"], cues)]
-    return {"confirmed": batch["confirmed"], "doc_id": batch["doc_id"], "counts": counts}
+    features = _features(batch["text"], cues)
+    bounds = np.searchsorted(features.rows, np.arange(len(batch) + 1)).astype(np.int32)
+    return {
+        "confirmed": batch["confirmed"],
+        "doc_id": batch["doc_id"],
+        "cues": pa.ListArray.from_arrays(bounds, features.columns.astype(np.int32)),
+        "strengths": pa.ListArray.from_arrays(bounds, features.values),
+    }
+
+
+def _stacked(examples: pa.Table, n_cues: int) -> SparseMatrix:
+    """The examples as one matrix, with a row for each."""
+    rows = owners_of(bounds_of(pc.list_value_length(examples["cues"]).to_numpy()))
+    columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("cues", "strengths"))
+    return SparseMatrix(rows, columns, values, (len(examples), n_cues))
 
 
 def _scores(batch: pa.RecordBatch, model: ToxicityModel) -> dict:
-    evidence = (_strengths(_cue_counts(batch["text"], model.cues)) * model.weights).sum(axis=1)
+    evidence = _features(batch["text"], model.cues) @ model.weights
     return {"doc_id": batch["doc_id"], "score": sigmoid(model.intercept + evidence)}

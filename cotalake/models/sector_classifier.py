@@ -15,9 +15,6 @@ logger = logging.getLogger(__name__)
 # One labelled fund in this many is held out, chosen by a hash of its ticker alone.
 HOLDOUT_ONE_IN = 5
 
-# The model chooses among this many of the commonest sectors. Misspelt ones have no bound.
-MAX_SECTORS = 100
-
 # A measure that a fund never shows sorts below every real value, so trees can split on its absence.
 _ABSENT = -1e300
 
@@ -33,9 +30,6 @@ def predict_sectors(snapshots: DataFrame) -> DataFrame:
     if training.isEmpty():
         predicted = funds.withColumn("predicted_sector", F.lit(None).cast("string"))
     else:
-        sizes = training.groupBy("known_sector").count()
-        commonest = sizes.orderBy(F.desc("count"), "known_sector").limit(MAX_SECTORS)
-        training = materialize(training.join(F.broadcast(commonest), "known_sector", "semi"))
         sectors = StringIndexer(inputCol="known_sector", outputCol="label").fit(training)
         features = VectorAssembler(inputCols=list(FUNDS.measures), outputCol="features")
         forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=0).fit(

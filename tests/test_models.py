@@ -17,7 +17,7 @@ from cotalake.models.sector_classifier import predict_sectors
 from cotalake.operators.snapshots import usable_snapshots
 from cotalake.plans import models
 from cotalake.plans.funds import split_adjusted_prices
-from cotalake.schemas import STOCKS
+from cotalake.schemas import FUNDS, STOCKS
 from tests import brute_force, frames
 from tests.builders import day, frame, read_rows, record, snapshot, write_tables
 from tests.comparing import assert_same_rows
@@ -82,6 +82,19 @@ def test_sector_prediction_with_one_label_or_none(spark, sector, predicted):
     assert [row.predicted_sector for row in funds.collect()] == [predicted] * 5
 
 
+def test_every_one_of_many_sectors_can_be_predicted(spark):
+    sectors = [f"S{n}" for n in range(121)]
+    rows = [
+        snapshot(0, f"F{n}-{fund}", segmento=sector)
+        | {name: float(divmod(n, 11)[at % 2]) for at, name in enumerate(FUNDS.measures)}
+        for n, sector in enumerate(sectors)
+        for fund in range(12)
+    ]
+    funds = predict_sectors(history(spark, rows)).collect()
+    assert len({row.predicted_sector for row in funds}) == len(sectors)
+    assert np.mean([row.predicted_sector == row.known_sector for row in funds]) > 0.95
+
+
 def assert_least_squares_fit(fitted, rows: pd.DataFrame) -> None:
     means = rows.groupby(["papel", "segmento"])[["pvp", *PREDICTORS]].mean().dropna().reset_index()
     predictors = means[list(PREDICTORS)]

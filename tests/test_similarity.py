@@ -17,6 +17,7 @@ from cotalake.plans.market import comoving_fund_groups, correlated_fund_pairs, n
 from tests import frames
 from tests.builders import day
 from tests.comparing import assert_same_rows
+from tests.metrics import shuffled_bytes
 
 RULE = LinkRule(min_days=60, threshold=0.9)
 
@@ -165,3 +166,32 @@ def test_correlated_funds_and_their_groups(spark, largest_dir):
     assert (members.transform("min") == funds.group_id).all()
     assert (members.transform("size") == funds.group_size).all()
     assert {frozenset(group) for _, group in members if len(group) > 1} == groups_of(links)
+
+
+def twins(n_series: int) -> pd.DataFrame:
+    values = np.random.default_rng(6).normal(size=(125, n_series))
+    values[:, :20] = values[:, 20:40] + 0.1 * values[:, :20]
+    return as_returns(values / 100)
+
+
+def shuffled_by(spark, find, bucket_size: int) -> int:
+    pairs = search(spark, twins(400), bucket_size)
+    before = shuffled_bytes(spark)
+    assert len(find(pairs, RULE).collect()) == 20
+    return shuffled_bytes(spark) - before
+
+
+def test_pairs_are_found_within_and_across_blocks(spark):
+    returns = twins(60)
+    rows = returns.rename_axis(index="dt", columns="name").stack().rename("value").reset_index()
+    series = collect_series(spark.createDataFrame(rows), "name", "value", RULE.min_days)
+    pairs, links = PairSearch(series, 8, block_values=20 * 125), true_links(returns)
+    assert_same_rows(pairs.linked_pairs(RULE), [(*pair, *link) for pair, link in links.items()])
+    assert_same_rows(pairs.connecting_links(RULE), list(links))
+    matrix = [row[:2] for row in pairs.overlapping_pairs(RULE.min_days).collect()]
+    assert sorted(matrix) == [(a, b) for a in returns for b in returns if a < b]
+
+
+def test_more_hash_tables_shuffle_no_more_for_groups(spark):
+    few, many = (shuffled_by(spark, PairSearch.connecting_links, size) for size in (200, 4))
+    assert 0 < many < 1.2 * few

@@ -181,6 +181,11 @@ def shuffled_by(spark, find, bucket_size: int) -> int:
     return shuffled_bytes(spark) - before
 
 
+def test_more_hash_tables_shuffle_no_more_for_pairs(spark):
+    few, many = (shuffled_by(spark, PairSearch.linked_pairs, size) for size in (200, 4))
+    assert 0 < many < 1.2 * few
+
+
 def test_pairs_are_found_within_and_across_blocks(spark):
     returns = twins(60)
     rows = returns.rename_axis(index="dt", columns="name").stack().rename("value").reset_index()

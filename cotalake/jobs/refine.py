@@ -1,16 +1,19 @@
 """The refine job: the raw history becomes the summary, detail and temporal tables."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
 from cotalake.operators.calendar import is_one_of, partition_values
+from cotalake.operators.joins import broadcast_if_small
+from cotalake.operators.partitioning import tasks_for
 from cotalake.operators.refined import (
     changed_rows,
     daily_series,
@@ -19,12 +22,14 @@ from cotalake.operators.refined import (
     temporal_indicators,
 )
 from cotalake.operators.snapshots import usable_snapshots
-from cotalake.schemas import RAW_SCHEMA
+from cotalake.schemas import RAW_SCHEMA, SNAPSHOT_KEY
 from cotalake.sources.catalog import (
     Table,
     create_database,
+    extend_days,
     publish_days,
     publish_table,
+    published_days,
     read_table,
     register_external_table,
 )
@@ -40,6 +45,14 @@ from cotalake.sources.raw_history import (
 BY_DAY = ("dt",)
 BY_DAY_AND_TICKER = ("dt", "papel")
 
+# If more of the days changed, comparing the others' indicators costs more than writing them again.
+MAX_CHANGED_SHARE = 0.75
+
+# A task that follows tickers through so many rows can write them itself, as one file per day. With
+# a longer calendar its files would be too small, and the rows are gathered by day first.
+SERIES_TASK_ROWS = 2_000_000
+MAX_FILES_PER_TASK = 256
+
 
 @dataclass(frozen=True)
 class RefinedTables:
@@ -103,18 +116,27 @@ def refine(raw: DataFrame, tables: RefinedTables) -> None:
     so the history is neither cached nor aggregated twice.
     """
     _layout_note(raw.sparkSession, tables).write_text()
-    _publish(usable_snapshots(raw), tables, publish_table, publish_table)
+    _publish(usable_snapshots(raw), tables, publish_table, publish_table, _publish_indicators)
 
 
-def refine_days(raw: DataFrame, tables: RefinedTables, changed: Collection[date]) -> None:
+def refine_days(
+    raw: DataFrame,
+    tables: RefinedTables,
+    changed: Collection[date],
+    added: DataFrame | None = None,
+) -> None:
     """Bring the published tables up to date after some days of the raw history changed.
 
     Only those days are read and rewritten in the detail and the summary. One new price can move the
     extremes on all of a ticker's rows, so the indicators are recomputed from the summary, and the
-    days on which any of them differs are rewritten.
+    days on which any of them differs are rewritten. If most days changed, all are.
+
+    ``added`` may give the new raw rows of days that lost none. The detail then only gains these.
     """
     snapshots = usable_snapshots(raw.where(is_one_of("dt", changed)))
-    _publish(snapshots, tables, partial(publish_days, days=changed), _publish_changed_days)
+    replace = partial(publish_days, days=changed)
+    write_detail = replace if added is None else partial(_extend_detail, days=changed, added=added)
+    _publish(snapshots, tables, write_detail, replace, partial(_update_indicators, changed=changed))
 
 
 def update_refined(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> None:
@@ -133,7 +155,8 @@ def update_refined(spark: SparkSession, raw_folder: str, tables: RefinedTables)
         refine(read_history(spark, raw_folder), tables)
     else:
         changed = _changed_days(files, sources)
-        refine_days(read_history(spark, raw_folder, changed), tables, changed)
+        raw = read_history(spark, raw_folder, changed)
+        refine_days(raw, tables, changed, _added_rows(raw, files, sources))
     # Recorded last, so that an update which stops earlier is repeated.
     replace_partitions(files.withColumn("list", F.lit("sources")), _state_folder(tables), "list")
     _layout_note(spark, tables).write_text(",".join(tables.partition_by))
@@ -165,6 +188,18 @@ def _changed_days(files: DataFrame, sources: DataFrame) -> list[date]:
     return partition_values(on_one_side, "dt")
 
 
+def _added_rows(raw: DataFrame, files: DataFrame, sources: DataFrame) -> DataFrame:
+    """The rows of new files, on the days whose earlier files are all unchanged."""
+
+    def day_and_name(path: Column) -> Column:
+        return F.substring_index(path, "/", -2).alias("file")
+
+    new = files.subtract(sources).join(sources.subtract(files), "dt", "anti")
+    names = broadcast_if_small(new.select(day_and_name(F.col("path"))))
+    rows = raw.select("*", day_and_name(F.input_file_name()))
+    return rows.join(names, "file", "semi").drop("file")
+
+
 def _state_folder(tables: RefinedTables) -> str:
     return f"{tables.folder}/_state"
 
@@ -177,24 +212,61 @@ def _layout_note(spark: SparkSession, tables: RefinedTables) -> StoragePath:
 def _publish(
     snapshots: DataFrame,
     tables: RefinedTables,
-    write: Callable[..., None],
-    write_indicators: Callable[[DataFrame, Table], None],
+    write_detail: Callable[..., None],
+    write_summary: Callable[..., None],
+    write_indicators: Callable[[DataFrame, RefinedTables], None],
 ) -> None:
     """Write the snapshots' detail and summary, and then the indicators of the whole summary."""
     spark = snapshots.sparkSession
 
     def detail() -> None:
-        write(fund_detail(snapshots), tables.detail, clustered=tables.partition_by == BY_DAY)
+        write_detail(fund_detail(snapshots), tables.detail, clustered=tables.partition_by == BY_DAY)
 
     def summary_and_indicators() -> None:
-        write(daily_summary(snapshots), tables.summary)
-        daily = daily_series(read_refined(spark, tables.summary))
-        write_indicators(temporal_indicators(daily), tables.temporal)
+        # Ranges keep both a group and a folder's rows together, so one shuffle serves both.
+        ranges = snapshots.repartitionByRange(tasks_for(snapshots), *BY_DAY_AND_TICKER)
+        summary = daily_summary(ranges).sortWithinPartitions(*SNAPSHOT_KEY)
+        write_summary(summary, tables.summary, clustered=True)
+        write_indicators(daily_series(read_refined(spark, tables.summary)), tables)
 
     create_database(spark, tables.database)
     run_together(spark, detail, summary_and_indicators)
 
 
+def _extend_detail(
+    detail: DataFrame, table: Table, days: Collection[date], added: DataFrame, clustered: bool
+) -> None:
+    """Append the added rows to the days that lack just these, and replace the other days.
+
+    A day that already holds some of them, as after an update that stopped, has too many rows.
+    """
+    new, stored = fund_detail(usable_snapshots(added)), read_refined(detail.sparkSession, table)
+    wanted, gained, held = (
+        Counter(dict(rows.where(is_one_of("dt", days)).groupBy("dt").count().collect()))
+        for rows in (detail, new, stored)
+    )
+    if grown := {day for day in gained if held[day] + gained[day] == wanted[day]}:
+        extend_days(new.where(is_one_of("dt", grown)), table, grown, clustered=clustered)
+    if others := set(days) - grown:
+        publish_days(detail.where(is_one_of("dt", others)), table, others, clustered=clustered)
+
+
+def _publish_indicators(daily: DataFrame, tables: RefinedTables) -> None:
+    publish_table(temporal_indicators(daily), tables.temporal)
+
+
+def _update_indicators(daily: DataFrame, tables: RefinedTables, changed: Collection[date]) -> None:
+    spark, table = daily.sparkSession, tables.temporal
+    n_days = len(published_days(spark, tables.summary))
+    if len(changed) <= MAX_CHANGED_SHARE * n_days:
+        _publish_changed_days(temporal_indicators(daily), table)
+    elif table.partition_by == BY_DAY and n_days <= MAX_FILES_PER_TASK:
+        by_ticker = daily.repartition(tasks_for(daily, SERIES_TASK_ROWS), "papel")
+        publish_table(temporal_indicators(by_ticker), table, clustered=True)
+    else:
+        _publish_indicators(daily, tables)
+
+
 def _publish_changed_days(indicators: DataFrame, table: Table) -> None:
     changes = changed_rows(read_refined(indicators.sparkSession, table), indicators)
     if days := partition_values(changes, "dt"):

@@ -5,6 +5,7 @@ them. Each query returns its job's output after the last wave.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         _snapshot_waves(spark, data_dir),
         raw,
         lambda: start_refresh(spark, raw, tables.database, tables.folder),
-        land=append_snapshot,
+        land=partial(append_snapshot, shuffle=False),
     )
     return all_rows(spark, tables.temporal)
 

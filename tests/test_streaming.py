@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cotalake.jobs.refine import BY_DAY, BY_DAY_AND_TICKER, RefinedTables
+from cotalake.jobs.refine import BY_DAY, BY_DAY_AND_TICKER, RefinedTables, update_refined
 from cotalake.sources.merged_table import MergedTable
 from cotalake.sources.parquet import empty_partition
 from cotalake.sources.raw_history import append_snapshot, read_history, write_snapshot
@@ -292,3 +292,26 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     finally:
         query.stop()
     assert arrivals.read_manifests(spark, job.output).count() == 1
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_late_file_is_added_to_the_detail_once(spark, database, tmp_path, monkeypatch, stopped):
+    raw, tables = str(tmp_path / "raw"), RefinedTables(database, str(tmp_path / "refined"))
+    first, late = [snapshot(0, "A"), snapshot(1, "A")], [snapshot(0, "A"), snapshot(1, "B")]
+
+    def stop(*_):
+        raise InterruptedError
+
+    append_snapshot(frame(spark, "fund_snapshots", first), raw)
+    update_refined(spark, raw, tables)
+    detail = file_states(tables.detail.folder)
+    append_snapshot(frame(spark, "fund_snapshots", late), raw)
+    # Every day has changed, which leaves no indicators worth comparing.
+    monkeypatch.setattr("cotalake.jobs.refine.changed_rows", stop)
+    if stopped:
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr("cotalake.jobs.refine.replace_partitions", stop)
+            update_refined(spark, raw, tables)
+    update_refined(spark, raw, tables)
+    assert stopped or detail.items() < file_states(tables.detail.folder).items()
+    assert_refined_from(spark, tables, first + late, tmp_path)

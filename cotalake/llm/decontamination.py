@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cotalake.llm.arrays import bounds_of, owners_of, pieces, positions_in, ranges
 from cotalake.llm.batches import Batches, text_slices
 from cotalake.llm.inputs import document_texts, text_or_empty
+from cotalake.llm.key_table import KeyTable
 from cotalake.llm.latent import STRIDE, LatentSpace, Passages, fit_latent_space, passages_of
 from cotalake.llm.word_runs import RunIndex
 from cotalake.llm.words import Words, bare_words
@@ -158,8 +159,9 @@ class _ItemIndex:
         self._items = np.concatenate([chunk.texts for chunk in chunks])
         self._offsets = np.concatenate([chunk.offsets for chunk in chunks])
 
-        self._item_terms = np.unique(owners_of(words.bounds) * len(space.idf) + terms)
-        holders, held = np.divmod(self._item_terms, len(space.idf))
+        item_terms = np.unique(owners_of(words.bounds) * len(space.idf) + terms)
+        self._item_terms = KeyTable(item_terms)
+        holders, held = np.divmod(item_terms, len(space.idf))
         item_weights = np.bincount(holders, space.idf[held], len(items))
         self._term_shares = space.idf[held] / item_weights[holders]
 
@@ -246,14 +248,16 @@ class _ItemIndex:
         self, terms: np.ndarray, items: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """The share of its item's IDF weight that each stretch of ``terms`` holds."""
-        stretches, n_entries = owners_of(bounds_of(lengths)), len(self._item_terms)
-        keys = np.repeat(items * len(self._space.idf), lengths) + terms[ranges(starts, lengths)]
-        entries = positions_in(keys, self._item_terms)
-        held = np.flatnonzero(entries < n_entries)
-        stretches, entries = np.divmod(
-            np.unique(stretches[held] * n_entries + entries[held]), n_entries
-        )
-        return np.bincount(stretches, self._term_shares[entries], len(items))
+        keys = np.repeat(items * len(self._space.idf), lengths)
+        keys += terms.take(ranges(starts, lengths))
+        held, entries = self._item_terms.find(keys)
+        stretches = owners_of(np.searchsorted(held, bounds_of(lengths)))
+        # Sorting within each stretch brings the repeats of a term together, which count once.
+        bases, n_pairs = stretches * len(self._item_terms), len(items) * len(self._item_terms)
+        pairs = np.sort((bases + entries).astype(np.int32 if n_pairs < 2**31 else np.int64))
+        shares = self._term_shares.take(pairs - bases)
+        shares[1:] *= pairs[1:] != pairs[:-1]
+        return np.bincount(stretches, shares, len(items))
 
     def _compare(self, item: int, stretch: np.ndarray) -> tuple[float, bool]:
         words, answer = self._words[item], self._answers[item]

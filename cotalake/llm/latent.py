@@ -18,6 +18,9 @@ STRIDE = 16
 OVERSAMPLING = 8
 CHUNK_PASSAGES = 4096
 
+# So many sums of rows stay in the processor's cache while they are added up.
+SUMS_AT_ONCE = 256
+
 
 class Passages(NamedTuple):
     """Consecutive passages: rows of the sparse TF-IDF matrix, in which a term counts once a stride.
@@ -33,10 +36,8 @@ class Passages(NamedTuple):
 
     def times(self, per_term: np.ndarray) -> np.ndarray:
         """The product of the term counts with a table that has a row per term, the last zero."""
-        sums = per_term.take(self.strides[:, 0], axis=0)
-        for terms in self.strides.T[1:]:
-            sums += per_term.take(terms, axis=0)
-        return sums[self.firsts] + sums[self.firsts + 1]
+        sums = _row_sums(per_term, self.strides)
+        return (sums[:-1] + sums[1:]).take(self.firsts, axis=0)
 
     def transposed_times(
         self, per_passage: np.ndarray, n_terms: int
@@ -115,6 +116,16 @@ def fit_latent_space(
     return LatentSpace(vocabulary, idf, coordinates, int(counts[-1]))
 
 
+def _row_sums(table: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """For each row of ``choices``, the sum of the rows of ``table`` that it names."""
+    sums = np.zeros((len(choices), table.shape[1]), dtype=table.dtype)
+    for start in range(0, len(choices), SUMS_AT_ONCE):
+        part = sums[start : start + SUMS_AT_ONCE]
+        for rows in choices[start : start + SUMS_AT_ONCE].T.astype(np.intp, order="C"):
+            part += table.take(rows, axis=0)
+    return sums
+
+
 def _task_passages(batches: Batches, vocabulary: np.ndarray) -> Iterator[Passages]:
     for batch in text_slices(batches):
         words = bare_words(batch["text"])

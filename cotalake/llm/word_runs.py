@@ -4,7 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from cotalake.llm.arrays import bounds_of, owners_of, pieces, positions_in, ranges
+from cotalake.llm.arrays import bounds_of, owners_of, pieces, ranges
+from cotalake.llm.key_table import KeyTable
 from cotalake.llm.words import Words
 
 MATCHES_AT_ONCE = 2**18
@@ -25,7 +26,7 @@ class RunIndex:
             runs = _run_hashes(hashes, width)[starts]
             starts = starts[runs.argsort()]
             keys, counts = np.unique(runs, return_counts=True)
-            self._tables[width] = keys, bounds_of(counts), owners[starts], offsets[starts]
+            self._tables[width] = KeyTable(keys), bounds_of(counts), owners[starts], offsets[starts]
 
     def matches(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For all shared runs: the text, the source, and the word at which the source would begin.
@@ -33,13 +34,12 @@ class RunIndex:
         The texts are given as the ``hashes`` of their words. Matches come in bounded chunks.
         """
         for width, (keys, key_bounds, sources, offsets) in self._tables.items():
-            found = positions_in(_run_hashes(hashes, width), keys)
-            starts = np.flatnonzero(found < len(keys))
+            starts, found = keys.find(_run_hashes(hashes, width))
             texts = np.searchsorted(bounds, starts, "right") - 1
             inside = starts + width <= bounds[texts + 1]
-            starts, texts = starts[inside], texts[inside]
-            places, firsts = starts - bounds[texts], key_bounds[found[starts]]
-            counts = key_bounds[found[starts] + 1] - firsts
+            starts, texts, found = starts[inside], texts[inside], found[inside]
+            places, firsts = starts - bounds[texts], key_bounds[found]
+            counts = key_bounds[found + 1] - firsts
             for part in pieces(counts, MATCHES_AT_ONCE):
                 entries = ranges(firsts[part], counts[part])
                 beginnings = np.repeat(places[part], counts[part]) - offsets[entries]

@@ -15,12 +15,21 @@ from cotalake.functions.html_tables import data_rows
 from cotalake.functions.text import has_token
 from cotalake.operators.ranking import greatest_row
 from cotalake.schemas import Listing
+from cotalake.session import limit_arrow_batches
 
 OK = "ok"
 
+# A worker holds several times its batch, and Spark's defaults let that reach 10,000 pages or 64 MB.
+PAGE_BATCH_BYTES = 4 * 2**20
+
 
 def extract_html_table(pages: DataFrame, table_id: str) -> DataFrame:
-    """Add ``rows``: the data rows of the first table with this id, null without such a table."""
+    """Add ``rows``: the data rows of the first table with this id, null without such a table.
+
+    This lowers the session's limit on Arrow batches to ``PAGE_BATCH_BYTES``. A longer page is still
+    read whole.
+    """
+    limit_arrow_batches(pages.sparkSession, PAGE_BATCH_BYTES)
     return pages.withColumn("rows", data_rows(F.col("html"), table_id))
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from cotalake.functions import html_tables
 from cotalake.operators.pages import extract_html_table
+from cotalake.plans.listing_steps import fund_page_layouts
 from cotalake.plans.refined import daily_run_pages_to_indicators
 from cotalake.schemas import FUNDS
 from tests.builders import frame, fund_cells, html_table, page, snapshot, write_tables
@@ -58,3 +59,9 @@ def test_the_limit_is_only_lowered_and_longer_pages_stay_whole(spark, settings,
         (row,) = extract_html_table(pages, FUNDS.table_id).first().rows
         assert [cell.text for cell in row] == [text, "end"]
         assert spark.conf.get(BATCH_BYTES) == kept
+
+
+def test_the_audit_parses_small_batches(spark, tmp_path, batch_sizes):
+    audit = fund_page_layouts(spark, write_tables(tmp_path, fund_pages=long_pages(fund_cells())))
+    assert sorted(audit.collect()) == [(n, 1, 13, "ok") for n in range(N_PAGES)]
+    assert_parsed_once_in_small_batches(batch_sizes())

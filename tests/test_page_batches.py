@@ -5,9 +5,10 @@ import pytest
 from cotalake.functions import html_tables
 from cotalake.operators.pages import extract_html_table
 from cotalake.plans.listing_steps import fund_page_layouts
+from cotalake.plans.listings import listing_pages_to_spreadsheets
 from cotalake.plans.refined import daily_run_pages_to_indicators
-from cotalake.schemas import FUNDS
-from tests.builders import frame, fund_cells, html_table, page, snapshot, write_tables
+from cotalake.schemas import FUNDS, STOCKS
+from tests.builders import STOCK_CELLS, frame, fund_cells, html_table, page, snapshot, write_tables
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -65,3 +66,11 @@ def test_the_audit_parses_small_batches(spark, tmp_path, batch_sizes):
     audit = fund_page_layouts(spark, write_tables(tmp_path, fund_pages=long_pages(fund_cells())))
     assert sorted(audit.collect()) == [(n, 1, 13, "ok") for n in range(N_PAGES)]
     assert_parsed_once_in_small_batches(batch_sizes())
+
+
+def test_both_scrapers_parse_small_batches(spark, tmp_path, batch_sizes):
+    funds, stocks = long_pages(fund_cells()), long_pages(STOCK_CELLS, STOCKS)
+    data_dir = write_tables(tmp_path, fund_pages=funds, stock_pages=stocks)
+    rows = listing_pages_to_spreadsheets(spark, data_dir).select("kind", "page_id").collect()
+    assert sorted(rows) == [(kind, n) for kind in ("fund", "stock") for n in range(N_PAGES)]
+    assert_parsed_once_in_small_batches(batch_sizes(), 2 * N_PAGES)

@@ -4,7 +4,7 @@ import pytest
 
 from cotalake.functions import html_tables
 from cotalake.operators.pages import extract_html_table
-from cotalake.plans.listing_steps import fund_page_layouts
+from cotalake.plans.listing_steps import fund_page_layouts, named_fund_rows
 from cotalake.plans.listings import listing_pages_to_spreadsheets
 from cotalake.plans.refined import daily_run_pages_to_indicators
 from cotalake.schemas import FUNDS, STOCKS
@@ -74,3 +74,9 @@ def test_both_scrapers_parse_small_batches(spark, tmp_path, batch_sizes):
     rows = listing_pages_to_spreadsheets(spark, data_dir).select("kind", "page_id").collect()
     assert sorted(rows) == [(kind, n) for kind in ("fund", "stock") for n in range(N_PAGES)]
     assert_parsed_once_in_small_batches(batch_sizes(), 2 * N_PAGES)
+
+
+def test_naming_columns_parses_small_batches(spark, tmp_path, batch_sizes):
+    rows = named_fund_rows(spark, write_tables(tmp_path, fund_pages=long_pages(fund_cells())))
+    assert sorted(rows.collect()) == [(n, "ok", 1, *fund_cells()) for n in range(N_PAGES)]
+    assert_parsed_once_in_small_batches(batch_sizes())

@@ -4,6 +4,7 @@ import pytest
 
 from cotalake.functions import html_tables
 from cotalake.operators.pages import extract_html_table
+from cotalake.plans.history import ingest_fund_snapshots
 from cotalake.plans.listing_steps import fund_page_layouts, named_fund_rows
 from cotalake.plans.listings import listing_pages_to_spreadsheets
 from cotalake.plans.refined import daily_run_pages_to_indicators
@@ -80,3 +81,9 @@ def test_naming_columns_parses_small_batches(spark, tmp_path, batch_sizes):
     rows = named_fund_rows(spark, write_tables(tmp_path, fund_pages=long_pages(fund_cells())))
     assert sorted(rows.collect()) == [(n, "ok", 1, *fund_cells()) for n in range(N_PAGES)]
     assert_parsed_once_in_small_batches(batch_sizes())
+
+
+def test_ingestion_parses_small_batches(spark, tmp_path, batch_sizes):
+    rows = ingest_fund_snapshots(spark, write_tables(tmp_path, fund_pages=long_pages(fund_cells())))
+    assert rows.select("papel", "cotacao").collect() == [("AAAA11", 1234.56)] * N_PAGES
+    assert_parsed_once_in_small_batches(batch_sizes())

@@ -5,9 +5,9 @@ import tracemalloc
 import pytest
 
 from cotalake.functions import html_tables
-from cotalake.plans import listing_steps
-from cotalake.schemas import FUNDS
-from tests.builders import FUND_CELLS, html_table, page, write_tables
+from cotalake.plans import listing_steps, listings
+from cotalake.schemas import FUNDS, STOCKS
+from tests.builders import FUND_CELLS, STOCK_CELLS, html_table, page, write_tables
 
 TICKERS = [f"T{n:04}" for n in range(4_000)]
 
@@ -47,3 +47,13 @@ def test_the_audit_counts_a_long_list_in_little_memory(spark, tmp_path, bytes_pe
     audit = listing_steps.fund_page_layouts(spark, data_dir)
     assert audit.collect() == [(1, len(TICKERS), 13, "ok")]
     assert bytes_per_byte() < MAX_BYTES_PER_BYTE
+
+
+def test_long_lists_reach_the_spreadsheets_in_little_memory(spark, tmp_path, bytes_per_byte):
+    funds, stocks = [page(1, long_list())], [page(1, long_list(STOCK_CELLS, STOCKS))]
+    data_dir = write_tables(tmp_path, fund_pages=funds, stock_pages=stocks)
+    rows = listings.listing_pages_to_spreadsheets(spark, data_dir).select("kind", "row_no", "papel")
+    assert sorted(rows.collect()) == [
+        (kind, n, ticker) for kind in ("fund", "stock") for n, ticker in enumerate(TICKERS, 1)
+    ]
+    assert bytes_per_byte() < MAX_BYTES_PER_BYTE

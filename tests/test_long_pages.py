@@ -57,3 +57,15 @@ def test_long_lists_reach_the_spreadsheets_in_little_memory(spark, tmp_path, byt
         (kind, n, ticker) for kind in ("fund", "stock") for n, ticker in enumerate(TICKERS, 1)
     ]
     assert bytes_per_byte() < MAX_BYTES_PER_BYTE
+
+
+def test_named_rows_of_a_long_list_stay_with_their_page(spark, tmp_path, bytes_per_byte):
+    short = html_table([FUND_CELLS])
+    bodies = [short, None, long_list(), html_table([]), short]
+    data_dir = write_tables(tmp_path, fund_pages=[page(n, html) for n, html in enumerate(bodies)])
+    assert sorted(listing_steps.named_fund_rows(spark, data_dir).collect()) == [
+        (0, "ok", 1, *FUND_CELLS),
+        *((2, "ok", n, ticker, *FUND_CELLS[1:]) for n, ticker in enumerate(TICKERS, 1)),
+        (4, "ok", 1, *FUND_CELLS),
+    ]
+    assert bytes_per_byte() < MAX_BYTES_PER_BYTE

@@ -5,7 +5,7 @@ import tracemalloc
 import pytest
 
 from cotalake.functions import html_tables
-from cotalake.plans import listing_steps, listings
+from cotalake.plans import history, listing_steps, listings
 from cotalake.schemas import FUNDS, STOCKS
 from tests.builders import FUND_CELLS, STOCK_CELLS, html_table, page, write_tables
 
@@ -69,3 +69,12 @@ def test_named_rows_of_a_long_list_stay_with_their_page(spark, tmp_path, bytes_p
         (4, "ok", 1, *FUND_CELLS),
     ]
     assert bytes_per_byte() < MAX_BYTES_PER_BYTE
+
+
+def test_ingestion_reads_a_long_cut_off_list_in_little_memory(spark, tmp_path, bytes_per_byte):
+    cut_off = page(1, long_list().removesuffix("</td></tr></table>"))
+    rows = history.ingest_fund_snapshots(spark, write_tables(tmp_path, fund_pages=[cut_off]))
+    assert sorted(rows.select("papel", "vacancia_media").collect()) == [
+        (ticker, 3.2) for ticker in TICKERS
+    ]
+    assert bytes_per_byte() < MAX_BYTES_PER_BYTE

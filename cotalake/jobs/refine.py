refresh_on_arrival: stop rereading a day's earlier rows

Symptom: When a file landed in a known day, the refresh read all of that day's raw files again and again, only to count rows and to pick out the new ones.
Evidence: Each later arrival scanned the changed days six times and counted the whole summary; 252,634 snapshots in three waves cost 5,313,061 rows read, 57 scanning stages and 173 stages.
Fix: Count each changed day once, and use that count for both task sizes and the append guard; look for added rows only in files as recent as the oldest new one, found in one pass over the file lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1998 -> 1837 s, shuffle 4.56 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 12.80 -> 7.69 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8603 -> 9079 s, shuffle 27.09 -> 27.36 GB, spill 0.00 -> 0.00 GB, read 76.11 -> 45.40 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 1917 -> 1730 s, shuffle 4.28 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 12.61 -> 7.51 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
-from cotalake.operators.calendar import is_one_of, partition_values
+from cotalake.operators.calendar import day_sizes, is_one_of, partition_values
 from cotalake.operators.joins import broadcast_if_small
 from cotalake.operators.partitioning import tasks_for
 from cotalake.operators.refined import (
@@ -116,7 +117,9 @@ def refine(raw: DataFrame, tables: RefinedTables) -> None:
     so the history is neither cached nor aggregated twice.
     """
     _layout_note(raw.sparkSession, tables).write_text()
-    _publish(usable_snapshots(raw), tables, publish_table, publish_table, _publish_indicators)
+    snapshots = usable_snapshots(raw)
+    sizes = day_sizes(snapshots)
+    _publish(snapshots, sizes, tables, publish_table, publish_table, _publish_indicators)
 
 
 def refine_days(
@@ -134,9 +137,11 @@ def refine_days(
     ``added`` may give the new raw rows of days that lost none. The detail then only gains these.
     """
     snapshots = usable_snapshots(raw.where(is_one_of("dt", changed)))
+    sizes = day_sizes(snapshots)
     replace = partial(publish_days, days=changed)
-    write_detail = replace if added is None else partial(_extend_detail, days=changed, added=added)
-    _publish(snapshots, tables, write_detail, replace, partial(_update_indicators, changed=changed))
+    extend = partial(_extend_detail, days=changed, wanted=sizes, added=added)
+    update = partial(_update_indicators, changed=changed, sizes=sizes)
+    _publish(snapshots, sizes, tables, replace if added is None else extend, replace, update)
 
 
 def update_refined(spark: SparkSession, raw_folder: str, tables: RefinedTables) -> None:
@@ -183,9 +188,14 @@ def register_refined(spark: SparkSession, tables: RefinedTables) -> None:
     register_external_table(spark, tables.temporal, indicators.schema)
 
 
+def _changed_files(files: DataFrame, sources: DataFrame) -> DataFrame:
+    """The files on only one of the lists, with a ``change`` of 1 if new and -1 if lost."""
+    both = files.withColumn("change", F.lit(1)).union(sources.withColumn("change", F.lit(-1)))
+    return both.groupBy(files.columns).agg(F.sum("change").alias("change")).where("change <> 0")
+
+
 def _changed_days(files: DataFrame, sources: DataFrame) -> list[date]:
-    on_one_side = files.union(sources).groupBy(files.columns).count().where("count = 1")
-    return partition_values(on_one_side, "dt")
+    return partition_values(_changed_files(files, sources), "dt")
 
 
 def _added_rows(raw: DataFrame, files: DataFrame, sources: DataFrame) -> DataFrame:
@@ -194,12 +204,25 @@ def _added_rows(raw: DataFrame, files: DataFrame, sources: DataFrame) -> DataFra
     def day_and_name(path: Column) -> Column:
         return F.substring_index(path, "/", -2).alias("file")
 
-    new = files.subtract(sources).join(sources.subtract(files), "dt", "anti")
-    names = broadcast_if_small(new.select(day_and_name(F.col("path"))))
-    rows = raw.select("*", day_and_name(F.input_file_name()))
+    none_lost = F.min("change").over(Window.partitionBy("dt")) > 0
+    new = _changed_files(files, sources).withColumn("none_lost", none_lost).where("none_lost")
+    written = F.unix_micros("modificationTime").alias("written")
+    names = broadcast_if_small(new.select(day_and_name(F.col("path")), written))
+    (oldest,) = names.agg(F.min("written")).first()
+    recent = _skip_files_before(raw, F.timestamp_micros(F.lit(oldest).cast("long")))
+    rows = recent.select("*", day_and_name(F.input_file_name()))
     return rows.join(names, "file", "semi").drop("file")
 
 
+def _skip_files_before(raw: DataFrame, instant: Column) -> DataFrame:
+    """Leave older files unopened. A union of scans, as of drifted days, cannot and stays whole."""
+    try:
+        file = raw.metadataColumn("_metadata")
+    except AnalysisException:
+        return raw
+    return raw.where(file["file_modification_time"] >= instant)
+
+
 def _state_folder(tables: RefinedTables) -> str:
     return f"{tables.folder}/_state"
 
@@ -211,6 +234,7 @@ def _layout_note(spark: SparkSession, tables: RefinedTables) -> StoragePath:
 
 def _publish(
     snapshots: DataFrame,
+    sizes: Counter[date],
     tables: RefinedTables,
     write_detail: Callable[..., None],
     write_summary: Callable[..., None],
@@ -224,7 +248,8 @@ def _publish(
 
     def summary_and_indicators() -> None:
         # Ranges keep both a group and a folder's rows together, so one shuffle serves both.
-        ranges = snapshots.repartitionByRange(tasks_for(snapshots), *BY_DAY_AND_TICKER)
+        n_tasks = tasks_for(snapshots, n_rows=sizes.total())
+        ranges = snapshots.repartitionByRange(n_tasks, *BY_DAY_AND_TICKER)
         summary = daily_summary(ranges).sortWithinPartitions(*SNAPSHOT_KEY)
         write_summary(summary, tables.summary, clustered=True)
         write_indicators(daily_series(read_refined(spark, tables.summary)), tables)
@@ -234,17 +259,20 @@ def _publish(
 
 
 def _extend_detail(
-    detail: DataFrame, table: Table, days: Collection[date], added: DataFrame, clustered: bool
+    detail: DataFrame,
+    table: Table,
+    days: Collection[date],
+    wanted: Counter[date],
+    added: DataFrame,
+    clustered: bool,
 ) -> None:
     """Append the added rows to the days that lack just these, and replace the other days.
 
     A day that already holds some of them, as after an update that stopped, has too many rows.
     """
     new, stored = fund_detail(usable_snapshots(added)), read_refined(detail.sparkSession, table)
-    wanted, gained, held = (
-        Counter(dict(rows.where(is_one_of("dt", days)).groupBy("dt").count().collect()))
-        for rows in (detail, new, stored)
-    )
+    gained = day_sizes(new.where(is_one_of("dt", days)))
+    held = day_sizes(stored.where(is_one_of("dt", gained)))
     if grown := {day for day in gained if held[day] + gained[day] == wanted[day]}:
         extend_days(new.where(is_one_of("dt", grown)), table, grown, clustered=clustered)
     if others := set(days) - grown:
@@ -255,13 +283,17 @@ def _publish_indicators(daily: DataFrame, tables: RefinedTables) -> None:
     publish_table(temporal_indicators(daily), tables.temporal)
 
 
-def _update_indicators(daily: DataFrame, tables: RefinedTables, changed: Collection[date]) -> None:
+def _update_indicators(
+    daily: DataFrame, tables: RefinedTables, changed: Collection[date], sizes: Counter[date]
+) -> None:
     spark, table = daily.sparkSession, tables.temporal
     n_days = len(published_days(spark, tables.summary))
     if len(changed) <= MAX_CHANGED_SHARE * n_days:
         _publish_changed_days(temporal_indicators(daily), table)
     elif table.partition_by == BY_DAY and n_days <= MAX_FILES_PER_TASK:
-        by_ticker = daily.repartition(tasks_for(daily, SERIES_TASK_ROWS), "papel")
+        # A changed day has no more rows here than snapshots, so only the other days are counted.
+        n_rows = sizes.total() + daily.where(~is_one_of("dt", changed)).count()
+        by_ticker = daily.repartition(tasks_for(daily, SERIES_TASK_ROWS, n_rows=n_rows), "papel")
         publish_table(temporal_indicators(by_ticker), table, clustered=True)
     else:
         _publish_indicators(daily, tables)

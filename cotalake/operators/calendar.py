@@ -4,7 +4,9 @@ However many rows a history has, its distinct days are bounded by the calendar:
 year. That bound is what allows them to be broadcast, or brought back as a list.
 """
 
+from collections import Counter
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def partition_values(df: DataFrame, column: str) -> list:
     return sorted(row[0] for row in df.select(column).distinct().collect() if row[0] is not None)
 
 
+def day_sizes(df: DataFrame) -> Counter[date]:
+    """The number of rows of each ``dt``."""
+    return Counter(dict(df.groupBy("dt").count().collect()))
+
+
 def is_one_of(column: str, values: Iterable[object]) -> Column:
     """A filter that prunes a scan to some days, whether the column holds dates or their text."""
     return F.col(column).isin(list(map(str, values)))

@@ -9,7 +9,11 @@ MAX_TASK_ROWS = 250_000
 MIN_TASK_ROWS = 2_000
 
 
-def tasks_for(rows: DataFrame, max_rows: int = MAX_TASK_ROWS) -> int:
-    """How many tasks a table needs. It is counted, so should be a scan or stored."""
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+def tasks_for(rows: DataFrame, max_rows: int = MAX_TASK_ROWS, *, n_rows: int | None = None) -> int:
+    """How many tasks a table needs.
+
+    Unless ``n_rows`` tells its size, it is counted, so should be a scan or stored.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(n_rows / max_rows), min(cores, n_rows // MIN_TASK_ROWS))

@@ -1,5 +1,8 @@
 """What the tasks of a session did, as Spark recorded it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -8,3 +11,24 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the rows that each of its stages read from files."""
+    earlier, scans = next((stage.stageId() for stage in _newest_stages(spark)), -1), []
+    yield scans
+    for stage in _newest_stages(spark):
+        if stage.stageId() <= earlier:
+            break
+        if stage.inputRecords():
+            scans.append(stage.inputRecords())
+
+
+def _newest_stages(spark: SparkSession) -> Iterator:
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    while stages.hasNext():
+        yield stages.next()

@@ -14,7 +14,7 @@ from cotalake.checkpoints import materialize
 from cotalake.concurrency import run_together
 from cotalake.operators.calendar import day_sizes, is_one_of, partition_values
 from cotalake.operators.joins import broadcast_if_small
-from cotalake.operators.partitioning import tasks_for
+from cotalake.operators.partitioning import deal_by_day, tasks_for
 from cotalake.operators.refined import (
     changed_rows,
     daily_series,
@@ -247,10 +247,9 @@ def _publish(
         write_detail(fund_detail(snapshots), tables.detail, clustered=tables.partition_by == BY_DAY)
 
     def summary_and_indicators() -> None:
-        # Ranges keep both a group and a folder's rows together, so one shuffle serves both.
-        n_tasks = tasks_for(snapshots, n_rows=sizes.total())
-        ranges = snapshots.repartitionByRange(n_tasks, *BY_DAY_AND_TICKER)
-        summary = daily_summary(ranges).sortWithinPartitions(*SNAPSHOT_KEY)
+        # This keeps both a group and a folder's rows together, so one shuffle serves both.
+        dealt = deal_by_day(snapshots, sizes, "papel")
+        summary = daily_summary(dealt, dealt_by=["task"]).sortWithinPartitions(*SNAPSHOT_KEY)
         write_summary(summary, tables.summary, clustered=True)
         write_indicators(daily_series(read_refined(spark, tables.summary)), tables)
 

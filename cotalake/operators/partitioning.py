@@ -1,8 +1,13 @@
 """Sizing a shuffle by its rows, so that a task's memory does not grow with the table."""
 
 import math
+from collections import Counter
+from datetime import date
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Grouping this many wide rows takes a task a few hundred megabytes.
 MAX_TASK_ROWS = 250_000
@@ -17,3 +22,28 @@ def tasks_for(rows: DataFrame, max_rows: int = MAX_TASK_ROWS, *, n_rows: int | N
     n_rows = rows.count() if n_rows is None else n_rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, math.ceil(n_rows / max_rows), min(cores, n_rows // MIN_TASK_ROWS))
+
+
+def deal_by_day(rows: DataFrame, sizes: Counter[date], key: str) -> DataFrame:
+    """Shuffle rows into tasks of about equal size that hold few days each, and add ``task``.
+
+    The days are laid end to end by their ``sizes`` and cut into equal lengths. Within its day, a
+    hash of ``key`` places a row, so a large day is split but never a day's rows of one key. Unlike
+    ``repartitionByRange``, this needs no scan to sample the rows.
+    """
+    days, n_tasks = sorted(sizes), tasks_for(rows, n_rows=sizes.total())
+    lengths = [sizes[day] for day in days]
+    spans = pa.table(
+        {
+            "day_no": pa.array(days, pa.date32()).cast(pa.int32()),
+            "length": pa.array(lengths, pa.int64()),
+            "end": pa.array(accumulate(lengths), pa.int64()),
+        }
+    )
+    calendar = F.broadcast(rows.sparkSession.createDataFrame(spans))
+    # Spark's hash table takes far less memory for a key of numbers than for one of dates.
+    placed = rows.join(calendar, F.unix_date("dt") == F.col("day_no"), "left")
+    place = F.col("end") - 1 - F.pmod(F.xxhash64(key), F.col("length"))
+    # A day that has appeared since the rows were counted has no span, and goes to the first task.
+    task = F.zeroifnull(F.try_divide(place * n_tasks, F.lit(sizes.total())).cast("int"))
+    return placed.select(*rows.columns, task.alias("task")).repartitionById(n_tasks, "task")

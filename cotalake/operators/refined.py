@@ -1,7 +1,7 @@
 """The three refined tables, as functions of the usable snapshots."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -57,11 +57,16 @@ def fund_detail(snapshots: DataFrame) -> DataFrame:
     return rename_columns(snapshots, DETAIL_NAMES)
 
 
-def daily_summary(snapshots: DataFrame, *, mergeable: bool = False) -> DataFrame:
+def daily_summary(
+    snapshots: DataFrame, *, mergeable: bool = False, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """The row count, means and totals of each day, ticker and sector. Repeated rows all count.
 
     With ``mergeable``, every mean comes with the number of values behind it, as ``n_<measure>``,
     which :func:`merge_summaries` needs.
+
+    ``dealt_by`` names columns that the rows are already partitioned by, which spares a shuffle.
+    They must be the same for all rows of a group.
     """
     measures = [
         F.call_function(aggregate, F.col(measure)).alias(name)
@@ -72,9 +77,8 @@ def daily_summary(snapshots: DataFrame, *, mergeable: bool = False) -> DataFrame
         for _, aggregate, measure in SUMMARY_MEASURES
         if mergeable and aggregate == "avg"
     ]
-    return snapshots.groupBy(*SNAPSHOT_KEY).agg(
-        F.count("*").alias("qtd_registros"), *measures, *weights
-    )
+    groups = snapshots.groupBy(*SNAPSHOT_KEY, *dealt_by)
+    return groups.agg(F.count("*").alias("qtd_registros"), *measures, *weights).drop(*dealt_by)
 
 
 def merge_summaries(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from cotalake.jobs.refine import RefinedTables, update_refined
+from cotalake.jobs.refine import RefinedTables, run_refine, update_refined
+from cotalake.sources.raw_history import register_history
 from tests.builders import file_states, snapshot, write_file
 from tests.comparing import assert_refined_from
 from tests.metrics import recorded_scans
@@ -23,6 +24,19 @@ def odd_rows(dt) -> list[dict]:
     return [*unusable, snapshot(dt, "", None, ""), snapshot(dt, "A"), snapshot(dt, "A")]
 
 
+def test_refining_reads_the_history_three_times(spark, database, tmp_path):
+    raw, captures = tmp_path / "raw", [snapshot(0, f"F{n % 50}") for n in range(5_000)]
+    rows = land(raw, "funds", captures + odd_rows(0), written_at=1e9)
+    source = register_history(spark, str(raw), database).sql_name
+    with recorded_scans(spark) as scans:
+        tables = run_refine(spark, source, database, str(tmp_path / "refined"))
+
+    # To count its days, for the detail and for the summary.
+    assert [n for n in scans if n >= len(captures)] == [len(rows)] * 3
+    assert len(file_states(tables.summary.folder)) == 2
+    assert_refined_from(spark, tables, rows, tmp_path)
+
+
 def test_an_update_reads_the_earlier_files_of_a_day_twice(spark, database, tmp_path):
     raw, tables = tmp_path / "raw", RefinedTables(database, str(tmp_path / "refined"))
     rows = land(raw, "first", [snapshot(0, f"F{n}") for n in range(500)], written_at=1e9)

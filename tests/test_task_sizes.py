@@ -1,10 +1,15 @@
 """The rows that one task groups do not grow with the table."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from cotalake.operators.snapshots import distinct_snapshots
-from tests.builders import frame, snapshot
-from tests.comparing import plan_of
+from cotalake.operators.calendar import day_sizes
+from cotalake.operators.partitioning import deal_by_day
+from cotalake.operators.refined import daily_summary
+from cotalake.operators.snapshots import distinct_snapshots, usable_snapshots
+from tests.builders import day, frame, snapshot
+from tests.comparing import assert_same_rows, plan_of
 
 
 def test_copies_are_counted_in_tasks_of_bounded_size(spark, settings):
@@ -17,3 +22,26 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, settings):
         _, sizes, copies = zip(*tasks.collect())
     assert max(sizes) <= 250_000
     assert (sum(sizes), sum(copies)) == (599_990, 600_000)
+
+
+def test_a_large_day_is_split_evenly_and_small_days_stay_together(spark):
+    rows = spark.range(600_000).selectExpr(
+        "date_add(DATE '2024-01-01', int(if(id < 500000, 10, id % 20))) AS dt",
+        "string(id) AS papel",
+    )
+    dealt = deal_by_day(rows, day_sizes(rows), "papel")
+    pieces = dealt.groupBy(F.spark_partition_id().alias("part"), "dt").count().toPandas()
+    sizes = pieces.groupby("part")["count"].sum()
+    assert sizes.max() <= min(250_000, 1.05 * sizes.min())
+    assert len(pieces) < 20 + len(sizes)
+
+
+def test_dealt_rows_are_summed_up_in_one_shuffle_even_on_an_uncounted_day(spark):
+    rows = [snapshot(n, t, p) for n in range(3) for t in ("A", "B", "") for p in (1.0, None)]
+    snapshots = usable_snapshots(frame(spark, "fund_snapshots", rows))
+    expected = daily_summary(snapshots).collect()
+    for sizes in (Counter(), Counter({day(0): 500_000, day(1): 6})):
+        summary = daily_summary(deal_by_day(snapshots, sizes, "papel"), dealt_by=["task"])
+        plan = plan_of(summary)
+        assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+        assert_same_rows(summary, expected)

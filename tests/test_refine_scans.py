@@ -5,9 +5,10 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cotalake.jobs.daily_run import run_daily
 from cotalake.jobs.refine import RefinedTables, run_refine, update_refined
-from cotalake.sources.raw_history import register_history
-from tests.builders import file_states, snapshot, write_file
+from cotalake.sources.raw_history import read_history, register_history
+from tests.builders import file_states, fund_page, page, snapshot, write_file
 from tests.comparing import assert_refined_from
 from tests.metrics import recorded_scans
 
@@ -37,6 +38,20 @@ def test_refining_reads_the_history_three_times(spark, database, tmp_path):
     assert_refined_from(spark, tables, rows, tmp_path)
 
 
+def test_a_first_daily_run_reads_pages_once_and_the_history_three_times(spark, database, tmp_path):
+    raw, captures = tmp_path / "raw", [snapshot(0, f"F{n % 50}") for n in range(5_000)]
+    kept = land(raw, "funds", captures + odd_rows(0), written_at=1e9)
+    land(raw, "replaced", odd_rows(4), written_at=1e9)
+    pages = [fund_page(n, ["A", "A"]) for n in range(300)] + [page(300, None), page(301, "")]
+    pages_path = write_file(tmp_path / "pages.parquet", "fund_pages", pages)
+    with recorded_scans(spark) as scans:
+        tables = run_daily(spark, pages_path, str(raw), database, str(tmp_path / "refined"))
+
+    assert [n for n in scans if n >= len(pages)] == [len(kept) + 2] * 3 + [len(pages)]
+    stored = [row.asDict() for row in read_history(spark, str(raw)).collect()]
+    assert_refined_from(spark, tables, stored, tmp_path)
+
+
 def test_an_update_reads_the_earlier_files_of_a_day_twice(spark, database, tmp_path):
     raw, tables = tmp_path / "raw", RefinedTables(database, str(tmp_path / "refined"))
     rows = land(raw, "first", [snapshot(0, f"F{n}") for n in range(500)], written_at=1e9)
